@@ -46,7 +46,8 @@ def assert_rows(result: DataFrame, expected: Iterable[Sequence]) -> None:
     wanted = sorted(map(tuple, expected), key=_sort_key)
     for found_row, wanted_row in zip(found, wanted):
         assert _same(found_row, wanted_row), f"found {found_row}, wanted {wanted_row}"
-    assert len(found) == len(wanted), f"unmatched: {(found[len(wanted):] + wanted[len(found):])[:3]}"
+    unmatched = found[len(wanted) :] + wanted[len(found) :]
+    assert not unmatched, f"found {len(found)} rows, wanted {len(wanted)}: {unmatched[:3]}"
 
 
 def _sort_key(row: tuple) -> tuple:

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerloom.finance.quarters import earlier
+from tickerloom.finance.quarters import earlier, report_calendar
 from tickerloom.finance.ratios import ratio_on_positive_base
 from tickerloom.functions.columns import named
-from tickerloom.functions.periods import month_number
 from tickerloom.operators.learning import predict_probability
 from tickerloom.scratch import materialize
 from tickerloom.tables import REPORT_KEY
@@ -28,7 +27,7 @@ def loss_examples(financial: DataFrame) -> DataFrame:
 
     Every feature comes from the company's earlier reports only.
     """
-    history = Window.partitionBy("company_id").orderBy(month_number())
+    history = report_calendar()
     last_year = history.rangeBetween(-12, -1)
     all_earlier = history.rangeBetween(Window.unboundedPreceding, -1)
     last_margin = earlier("margin", 1, by_calendar=True)

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.functions.categories import first_true
 from tickerloom.functions.text import strip_annotations, strip_suffix
-from tickerloom.operators.joins import splittable
-from tickerloom.operators.reshape import explode_numbered, fan_out
-from tickerloom.operators.sets import union_all
+from tickerloom.operators.reshape import explode_numbered
 
 # The legal form of a joint-stock company, which people leave out.
 LEGAL_FORM = " A.Ş."
@@ -21,38 +20,25 @@ def match_names(texts: DataFrame, company: DataFrame, row_id: str, text: str) ->
     is the first ``two_words``; then one whose name is the first word (``one_word``). Namesakes go
     to the smallest id. Every rule is an equality join, so no text is compared with every company.
     """
-    cleaned = texts.select(row_id, strip_annotations(text).alias("cleaned"))
-
-    # Tickers rank by their place in the text, counted back from its end so as to precede names.
-    words = cleaned.withColumn("words", F.split("cleaned", " "))
-    by_ticker = (
-        explode_numbered(words, F.col("words"), "word_no", "ticker")
-        .where(F.col("ticker") != "")
-        .select(row_id, "ticker", (F.col("word_no") - F.array_size("words")).alias("rank"))
-        .join(company.select("ticker", "company_id"), "ticker")
-        .withColumn("matched_by", F.lit("ticker"))
-    )
-
-    short_names = company.groupBy(
-        strip_suffix(strip_annotations("company_name"), LEGAL_FORM).alias("name")
-    ).agg(F.min("company_id").alias("company_id"))
-    two_words = F.when(F.col("cleaned").contains(" "), F.substring_index("cleaned", " ", 2))
-    one_word = F.substring_index("cleaned", " ", 1)
-    openings = fan_out(
-        [
-            {"rank": F.lit(1), "matched_by": F.lit("two_words"), "name": two_words},
-            {"rank": F.lit(2), "matched_by": F.lit("one_word"), "name": one_word},
-        ]
-    )
-    by_name = (
-        cleaned.select(row_id, openings)
-        .where(F.col("name") != "")
-        .join(splittable(short_names), "name")
+    short_name = strip_suffix(strip_annotations("company_name"), LEGAL_FORM)
+    names = company.groupBy(F.nullif(short_name, F.lit("")).alias("key")).agg(
+        F.min("company_id").alias("company_id"), F.lit(False).alias("is_ticker")
     )
+    tickers = company.selectExpr("ticker AS key", "company_id", "true AS is_ticker")
 
+    # A text's probes in the order in which they win: each word, the first two, the first.
+    cleaned = texts.select(row_id, strip_annotations(text).alias("cleaned"))
+    worded = cleaned.withColumn("words", F.split("cleaned", " "))
+    first, second = F.get("words", 0), F.get("words", 1)
+    probes = F.concat("words", F.array(F.concat(first, F.lit(" "), second), first))
     best = (
-        union_all([by_ticker, by_name])
+        explode_numbered(worded, probes, "rank", "key")
+        .select(row_id, "key", (F.col("rank") - F.array_size("words")).alias("rank"))
+        .withColumn("is_ticker", F.col("rank") <= 0)
+        .join(tickers.unionByName(names), ["is_ticker", "key"])
         .groupBy(row_id)
-        .agg(*(F.min_by(name, "rank").alias(name) for name in ("company_id", "matched_by")))
+        .agg(F.min_by("company_id", "rank").alias("company_id"), F.min("rank").alias("rank"))
     )
-    return cleaned.join(best, row_id, "left")
+    rank = F.col("rank")
+    rule = first_true({"ticker": rank <= 0, "two_words": rank == 1, "one_word": rank == 2})
+    return cleaned.join(best, row_id, "left").withColumn("matched_by", rule).drop("rank")

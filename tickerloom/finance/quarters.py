@@ -9,23 +9,26 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickerloom.functions.numbers import growth, total
-from tickerloom.functions.periods import month_number
-from tickerloom.tables import PERIOD
 
 QUARTERS_PER_YEAR = 4
 
 
+def report_calendar() -> WindowSpec:
+    """A company's reports ordered by a count of months, for frames that go by the calendar."""
+    return Window.partitionBy("company_id").orderBy(F.expr("period_year * 12L + period_month"))
+
+
 def earlier(column: str, quarters: int, by_calendar: bool = False) -> Column:
     """The company's value this many quarters before the current report."""
-    company = Window.partitionBy("company_id")
     if not by_calendar:
-        return F.lag(column, quarters).over(company.orderBy(*PERIOD))
+        history = "PARTITION BY company_id ORDER BY period_year, period_month"
+        return F.expr(f"lag({column}, {quarters}) OVER ({history})")
     months = 3 * quarters
-    return F.first(column).over(company.orderBy(month_number()).rangeBetween(-months, -months))
+    return F.first(column).over(report_calendar().rangeBetween(-months, -months))
 
 
 def growth_since(column: str, quarters: int, by_calendar: bool = False) -> Column:

@@ -10,89 +10,70 @@ from pyspark.sql import functions as F
 from tickerloom.finance.prices import price_series
 from tickerloom.tables import DAY_KEY, QUOTE_COLUMNS
 
-# How far the price move may be from a split's ratio: about one day's limit move.
-PRICE_TOLERANCE = 0.1
-
-# How far the change in the implied share count may be from it.
+# How far, in logarithms, the change in the implied share count may be from a split's ratio.
 SHARE_COUNT_TOLERANCE = 0.02
 
-# The smallest change in the share count that is taken for a split, five for four.
+# How far the price move may be from it without a share count: about one day's limit move.
+PRICE_TOLERANCE = 0.1
+
+# The smallest ratio that is taken for a split, five for four.
 SMALLEST_SPLIT = 1.25
 
+# A share count that changes by more than this factor comes from a market cap in the wrong unit.
+LARGEST_SPLIT = 150
+
 # After a longer pause in trading, a price move alone proves nothing.
 MAX_QUIET_DAYS = 10
 
 
-def _log_distance(a: Column, b: Column | float) -> Column:
-    return F.abs(F.log(F.try_divide(a, F.lit(b))))
-
-
-def _nearest_ratio(observed: Column, steps_per_unit: int) -> Column:
-    """The nearest round ratio, or the inverse of one for a reverse split."""
-
-    def rounded(ratio: Column) -> Column:
-        return F.rint(ratio * steps_per_unit) / steps_per_unit
-
-    one = F.lit(1.0)
-    inverse = F.try_divide(one, rounded(F.try_divide(one, observed)))
-    return F.when(observed >= 1, rounded(observed)).otherwise(inverse)
-
-
 def with_split_ratios(price: DataFrame) -> DataFrame:
     """Add ``split_ratio``, new shares per old share, on the first day after a split.
 
     Where market caps exist on both sides, the share count that they imply must change by a round
-    ratio, and the price the other way by the same; a crash or a cap in the wrong unit moves only
-    one of them. Otherwise the price must move overnight by a whole ratio and stay there; a bad
-    quote comes back the next day. ``evidence`` is ``share_count`` or ``price``.
+    ratio and the price must move the other way; a crash or a share issue moves only one of them.
+    Otherwise the price must move overnight by a whole ratio. Either way it must stay at its new
+    level, which a bad quote does not. ``evidence`` is ``share_count`` or ``price``.
     """
-    series = price_series()
-    quoted = F.col("close") > 0
-    shares = F.when(F.col("market_cap") > 0, F.try_divide("market_cap", "close"))
-
-    def quote(offset: int) -> Column:
-        shift = "lead" if offset > 0 else "lag"
-        return F.expr(f"{shift}(_quote, {abs(offset)}) IGNORE NULLS").over(series)
-
-    neighbours = price.withColumn(
-        "_quote", F.when(quoted, F.struct("date", "close", shares.alias("shares")))
-    ).withColumns({"_second_last": quote(-2), "_last": quote(-1), "_next": quote(1)})
-
-    now, last, following = F.col("_quote"), F.col("_last"), F.col("_next")
-    drop = F.try_divide(last["close"], now["close"])
-    dilution = F.try_divide(now["shares"], last["shares"])
-
-    by_count = _nearest_ratio(dilution, steps_per_unit=4)
-    count_agrees = (
-        (_log_distance(by_count, 1.0) >= math.log(SMALLEST_SPLIT) - SHARE_COUNT_TOLERANCE)
-        & (_log_distance(dilution, by_count) < SHARE_COUNT_TOLERANCE)
-        & (_log_distance(drop, by_count) < PRICE_TOLERANCE)
+
+    def quote(shift: str, steps: int) -> Column:
+        return F.expr(f"{shift}(_now, {steps}) IGNORE NULLS").over(price_series())
+
+    # In logarithms, a split and a reverse split differ only in sign.
+    level = F.log("close").alias("level")
+    shares = (F.log("market_cap") - F.log("close")).alias("shares")
+    quotes = price.withColumn("_now", F.when(F.col("close") > 0, F.struct("date", level, shares)))
+    quotes = quotes.withColumns(
+        {"_before": quote("lag", 2), "_last": quote("lag", 1), "_next": quote("lead", 1)}
     )
-    by_price = _nearest_ratio(drop, steps_per_unit=1)
+    before, last, now, following = map(F.col, ("_before", "_last", "_now", "_next"))
+
+    def stays_with(own: Column, other: Column, outer: Column) -> Column:
+        return F.abs(outer["level"] - own["level"]) < F.abs(outer["level"] - other["level"])
+
+    drop = last["level"] - now["level"]
+    dilution = now["shares"] - last["shares"]
+    counted = F.abs(dilution) < math.log(LARGEST_SPLIT)
+    size = F.when(counted, F.rint(4 * F.exp(F.abs(dilution))) / 4).otherwise(
+        F.rint(F.exp(F.abs(drop)))
+    )
+    step = F.signum(drop) * F.log("_size")
+    price_follows = F.abs(drop - step) < F.abs(drop)
+    count_agrees = (F.abs(dilution - step) < SHARE_COUNT_TOLERANCE) & price_follows
     price_suffices = (
-        dilution.isNull()
-        & following.isNotNull()
+        (F.abs(drop - step) < PRICE_TOLERANCE)
         & (F.datediff(now["date"], last["date"]) <= MAX_QUIET_DAYS)
-        & (by_price != 1)
-        & (_log_distance(drop, by_price) < PRICE_TOLERANCE)
+        & following.isNotNull()
     )
-
-    # The quotes one further out on either side must lie nearer their own side's level.
-    def holds(outer: Column, own: Column, other: Column) -> Column:
-        near, far = (_log_distance(outer["close"], side["close"]) for side in (own, other))
-        return outer.isNull() | (near < far)
-
-    lasting = holds(following, now, last) & holds(F.col("_second_last"), last, now)
-    evidence = F.when(count_agrees, "share_count").when(price_suffices, "price")
-    return (
-        neighbours.withColumn("evidence", F.when(lasting, evidence))
-        .withColumn(
-            "split_ratio",
-            F.when(F.col("evidence") == "share_count", by_count).when(
-                F.col("evidence") == "price", by_price
-            ),
-        )
-        .select(*price.columns, "split_ratio", "evidence")
+    is_split = (
+        (F.col("_size") >= SMALLEST_SPLIT)
+        & F.when(counted, count_agrees).otherwise(price_suffices)
+        & (following.isNull() | stays_with(now, last, following))
+        & (before.isNull() | stays_with(last, now, before))
+    )
+    return quotes.withColumn("_size", size).select(
+        *price.columns,
+        F.when(is_split, F.pow("_size", F.signum(drop))).alias("split_ratio"),
+        F.when(is_split, F.when(counted, "share_count").otherwise("price")).alias("evidence"),
     )
 
 

@@ -40,7 +40,7 @@ def tier(value: ColumnOrName, floors: Mapping[str, float]) -> Column:
 
 def bin_edge(edge_no: Column, low: Column, high: Column, bins: int) -> Column:
     """The upper edge of a bin when the range is cut into equal widths; edge 0 is ``low``."""
-    return F.when(edge_no == bins, high).otherwise(low + edge_no * ((high - low) / bins))
+    return F.when(edge_no >= bins, high).otherwise(low + edge_no * ((high - low) / bins))
 
 
 def bin_number(value: ColumnOrName, low: Column, high: Column, bins: int) -> Column:

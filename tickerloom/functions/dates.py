@@ -33,30 +33,34 @@ CENTURY_PIVOT = 69
 
 
 class DateForm(NamedTuple):
-    """One way of writing a date: a pattern with three groups, and what each group holds."""
+    """One way of writing a date.
+
+    Attributes:
+        pattern: A regular expression with one group each for the year, month and day.
+        order: The letters ``y``, ``m`` and ``d`` in the order of those groups.
+    """
 
     pattern: str
-    order: tuple[str, str, str]
+    order: str
 
 
 _ISO_DATE = "([0-9]{4})-([0-9]{2})-([0-9]{2})"
 _TIME = "(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
-_DAY_FIRST = ("day", "month", "year")
 
 # The forms in which people type filing dates. Day and numeric month are never swapped.
 TYPED_DATE_FORMS = (
-    DateForm(f"{_ISO_DATE}(?: {_TIME})?", ("year", "month", "day")),
-    DateForm("([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})", _DAY_FIRST),
-    DateForm("([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})", _DAY_FIRST),
-    DateForm(r"([0-9]{1,2})\.([0-9]{1,2})\.([0-9]{2})", ("day", "month", "short_year")),
-    DateForm("([0-9]{1,2}) ([A-Za-z]+) ([0-9]{4})", ("day", "month_name", "year")),
-    DateForm("([A-Za-z]+) ([0-9]{1,2}), ([0-9]{4})", ("month_name", "day", "year")),
+    DateForm(f"{_ISO_DATE}(?: {_TIME})?", "ymd"),
+    DateForm("([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})", "dmy"),
+    DateForm("([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})", "dmy"),
+    DateForm(r"([0-9]{1,2})\.([0-9]{1,2})\.([0-9]{2})", "dmy"),
+    DateForm("([0-9]{1,2}) ([A-Za-z]+) ([0-9]{4})", "dmy"),
+    DateForm("([A-Za-z]+) ([0-9]{1,2}), ([0-9]{4})", "mdy"),
 )
 
 
 def _calendar_date(year_month_day: Column) -> Column:
     # Spark would accept the year 0000, which the calendar does not have.
-    return F.when(~year_month_day.startswith("0000"), year_month_day.try_cast("date"))
+    return F.when(year_month_day >= "0001", year_month_day.try_cast("date"))
 
 
 def parse_iso_date(text: ColumnOrName) -> Column:
@@ -66,31 +70,37 @@ def parse_iso_date(text: ColumnOrName) -> Column:
 
 
 def parse_mixed_date(text: ColumnOrName, forms: Sequence[DateForm] = TYPED_DATE_FORMS) -> Column:
-    """Read a column whose dates are written in several forms. Anything else gives null."""
-    text = F.trim(text)
-    return F.coalesce(*(_parse_form(text, form) for form in forms))
+    """Read a column whose dates are written in several forms. Anything else gives null.
+
+    A month may be an English name, whole or its first three letters, and a year may have two
+    digits. All forms are tried in a single match: the groups of the others stay empty.
+    """
+    letters = "".join(form.order for form in forms)
+    template = "-".join(
+        "".join(f"${group}" for group, letter in enumerate(letters, start=1) if letter == part)
+        for part in "ymd"
+    )
+    any_form = "|".join(form.pattern for form in forms)
+    parts = F.split(F.regexp_replace(F.trim(text), rf"(?s)\A(?:{any_form}|.*)\z", template), "-")
+    year, month, day = (F.get(parts, index) for index in range(3))
+    return _calendar_date(F.concat_ws("-", _with_century(year), _month_number(month), day))
 
 
-def _parse_form(text: Column, form: DateForm) -> Column:
-    whole = rf"\A{form.pattern}\z"
-    parts = {
-        part: F.regexp_extract(text, whole, group) for group, part in enumerate(form.order, start=1)
-    }
-    year = parts["year"] if "year" in parts else _with_century(parts["short_year"])
-    month = parts["month"] if "month" in parts else _month_from_name(parts["month_name"])
-    year_month_day = F.concat(year, F.lit("-"), month, F.lit("-"), parts["day"])
-    return F.when(text.rlike(whole), _calendar_date(year_month_day))
+def _with_century(year: Column) -> Column:
+    century = F.when(year >= str(CENTURY_PIVOT), "19").otherwise("20")
+    return F.when(F.length(year) == 2, F.concat(century, year)).otherwise(year)
 
 
-def _with_century(short_year: Column) -> Column:
-    century = F.when(short_year.try_cast("int") >= CENTURY_PIVOT, "19").otherwise("20")
-    return F.concat(century, short_year)
+def _month_number(month: Column) -> Column:
+    spellings = ",".join([*MONTH_NAMES, *(name[:3] for name in MONTH_NAMES)])
+    # An unknown name is at position 0 and so becomes month 0, which no date has.
+    named = (F.find_in_set(ascii_upper(month), F.lit(spellings)) - 1) % len(MONTH_NAMES) + 1
+    return F.when(month >= "A", named.cast("string")).otherwise(month)
 
 
-def _month_from_name(name: Column) -> Column:
-    spellings = ",".join([*MONTH_NAMES, *(month[:3] for month in MONTH_NAMES)])
-    position = F.nullifzero(F.find_in_set(ascii_upper(name), F.lit(spellings)))
-    return ((position - 1) % len(MONTH_NAMES) + 1).cast("string")
+def format_day_first(date: ColumnOrName) -> Column:
+    """The date as ``dd-MM-yyyy`` text."""
+    return F.date_format(date, "dd-MM-yyyy")
 
 
 def is_business_day(date: ColumnOrName) -> Column:

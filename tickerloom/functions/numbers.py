@@ -44,7 +44,8 @@ def without_commas(text: ColumnOrName) -> Column:
 
 def first_number(text: ColumnOrName) -> Column:
     """The first number in hand-typed text such as ``-1,200.50 TL``, or null without one."""
-    return F.regexp_extract(without_commas(text), _PLAIN_NUMBER, 0).try_cast("double")
+    numbers = F.regexp_extract_all(without_commas(text), F.lit(_PLAIN_NUMBER), 0)
+    return F.get(numbers, 0).cast("double")
 
 
 def truncate(number: ColumnOrName) -> Column:

@@ -16,11 +16,6 @@ def period_order() -> Column:
     return F.shiftleft(F.col("period_year").cast("bigint"), 32) + F.col("period_month")
 
 
-def month_number() -> Column:
-    """The period as a count of months, for measuring the distance between two periods."""
-    return F.col("period_year").cast("bigint") * 12 + F.col("period_month")
-
-
 def period_end() -> Column:
     """The period's last day, or null if there is no such month."""
     year, month = F.col("period_year"), F.col("period_month")

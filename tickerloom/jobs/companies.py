@@ -42,12 +42,12 @@ def register_companies(
     rows included, so that a new company never inherits another's history.
     """
     listing = listing.select("ticker", "company_name", "sector")
-    rules = {name: F.expr(rule) for name, rule in COMPANY.rules.items()}
-    refused = broken_rules(listing, rules).withColumnRenamed("rule_name", "reason")
+    refused = broken_rules(listing, COMPANY.rules).withColumnRenamed("rule_name", "reason")
     if not refused.isEmpty():
-        quarantine(store, COMPANY.name, refused)
+        quarantine(store, COMPANY.name, refused.distinct())
 
-    unknown = listing.where(all_of(rules.values())).join(store.read(COMPANY), "ticker", "left_anti")
+    complete = listing.where(all_of(map(F.expr, COMPANY.rules.values())))
+    unknown = complete.join(store.read(COMPANY), "ticker", "left_anti")
     if unknown.isEmpty():
         return
     newcomers = (

@@ -99,15 +99,8 @@ def load_price_sheets(store: Store, files: DataFrame) -> None:
 
 def check_price_feed(store: Store, price_feed: DataFrame) -> DataFrame:
     """Fill ``price_feed_quarantine`` with each cell once per rule it breaks, and return it."""
-    ticker, field, value = F.col("ticker"), F.col("field"), F.col("value")
-    rules = {
-        "date_missing": F.col("date").isNotNull(),
-        "ticker_missing": ticker.isNotNull(),
-        "ticker_unknown": ticker.isNull() | F.col("company_id").isNotNull(),
-        "field_unknown": field.isNotNull() & field.isin(*FEED_FIELDS),
-        "negative_value": value >= 0,
-    }
-    cells = price_feed.withColumn("value", F.nanvl(value, F.lit(None)))
+    cells = price_feed.withColumn("value", F.nanvl("value", F.lit(None)))
+    rules = {**PRICE_FEED.rules, "ticker_unknown": "ticker IS NULL OR company_id IS NOT NULL"}
     violations = broken_rules(cells.join(ticker_map(store), "ticker", "left"), rules)
     store.replace(PRICE_FEED_QUARANTINE, violations.select(*PRICE_FEED_QUARANTINE.columns))
     return store.read(PRICE_FEED_QUARANTINE)

@@ -26,4 +26,4 @@ def quarantine(store: Store, source: str, *rejected: DataFrame) -> None:
     )
     store.create(QUARANTINE)
     recorded = store.read(QUARANTINE).where(F.col("source") == source)
-    store.append(QUARANTINE, absent_from(records.distinct(), recorded, QUARANTINE.key))
+    store.append(QUARANTINE, absent_from(records, recorded, QUARANTINE.key))

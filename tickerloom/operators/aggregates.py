@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.functions.columns import ColumnOrName
@@ -51,21 +51,22 @@ def count_by_source(sources: Mapping[str, DataFrame], keys: Sequence[str]) -> Da
     return stacked.groupBy(*keys).agg(*counts)
 
 
-def with_group_size(rows: DataFrame, key: str, row_id: str, name: str) -> DataFrame:
+def with_group_size(
+    rows: DataFrame, key: str, row_id: str, name: str, details: DataFrame | None = None
+) -> DataFrame:
     """Add the number of rows that share each row's ``key``; null for a null key.
 
     A window would bring a whole group to one task. Here each group is split by a hash of
     ``row_id``, the parts' counts are added up, and each part is joined to its own copy of the sum.
+    The columns of ``details``, which holds each key at most once, are handed out in the same way.
     """
-    salted = rows.withColumn("_salt", salt(row_id))
-    sizes = (
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(row_id), F.lit(SALTS)))
+    parts = (
         salted.groupBy(key, "_salt")
         .count()
         .select(key, "_salt", F.sum("count").over(Window.partitionBy(key)).alias(name))
     )
-    return salted.join(sizes, [key, "_salt"], "left").select(*rows.columns, name)
-
-
-def salt(*columns: ColumnOrName) -> Column:
-    """A number below ``SALTS`` that depends only on the values, so a retried task repeats it."""
-    return F.pmod(F.xxhash64(*columns), F.lit(SALTS))
+    if details is not None:
+        parts = parts.join(details, key, "left")
+    added = parts.drop(key, "_salt").columns
+    return salted.join(parts, [key, "_salt"], "left").select(*rows.columns, *added)

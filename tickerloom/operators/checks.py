@@ -20,11 +20,21 @@ class KeyViolationError(ValueError):
     """Rows that must have filled and unique keys do not."""
 
 
-def broken_rules(rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
-    """Each row once per rule that it breaks, named in ``rule_name``. Only false breaks a rule."""
-    broken = F.array(*(F.when(~holds, name) for name, holds in rules.items()))
-    offenders = rows.where(any_of(~holds for holds in rules.values()))
-    return offenders.withColumn("rule_name", F.explode(broken)).where("rule_name IS NOT NULL")
+def broken_rules(rows: DataFrame, rules: Mapping[str, str]) -> DataFrame:
+    """Each row once per rule that it breaks, named in ``rule_name``.
+
+    A rule is a SQL condition. As with a CHECK constraint, only false breaks it.
+    """
+    breaks = {name: ~F.expr(rule) for name, rule in rules.items()}
+    names = F.array(*(F.when(broken, name) for name, broken in breaks.items()))
+    offenders = rows.where(any_of(breaks.values()))
+    return offenders.withColumn("rule_name", F.explode(names)).where("rule_name IS NOT NULL")
+
+
+def count_broken_rules(rows: DataFrame, rules: Mapping[str, str]) -> DataFrame:
+    """Per ``rule_name``, the number of ``rows`` that break it, from a single pass."""
+    counts = rows.agg(*(F.count_if(~F.expr(rule)).alias(name) for name, rule in rules.items()))
+    return counts.unpivot([], list(rules), "rule_name", "rows")
 
 
 def duplicate_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -10,15 +10,6 @@ from pyspark.sql import functions as F
 from tickerloom.functions.categories import first_true
 
 
-def splittable(per_key: DataFrame) -> DataFrame:
-    """Prepare an aggregate for a join, on its own key, to rows that may share a hot key.
-
-    Adaptive execution splits a hot key over many tasks only if both sides come straight from the
-    join's own shuffle. An aggregate is already partitioned by its key and would skip that shuffle.
-    """
-    return per_key.hint("rebalance")
-
-
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -38,8 +29,14 @@ def with_totals(rows: DataFrame, totals: DataFrame) -> DataFrame:
 
 
 def with_group_values(rows: DataFrame, per_group: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add each group's values to its rows. Null is a group; without keys, all rows are one."""
-    return join_null_safe(rows, per_group, keys) if keys else with_totals(rows, per_group)
+    """Add each group's values to its rows. Null is a group; without keys, all rows are one.
+
+    A summary that ``scratch.settle`` found to be small is broadcast. Any other is joined with both
+    sides shuffled, so that adaptive execution can split a hot group.
+    """
+    if not keys:
+        return with_totals(rows, per_group)
+    return join_null_safe(rows, F.broadcast(per_group) if per_group.isLocal() else per_group, keys)
 
 
 def join_with_indicator(

@@ -18,12 +18,18 @@ def _vector(columns: Sequence[Column | str]) -> Column:
 
 
 def assign_clusters(
-    rows: DataFrame, features: Sequence[str], clusters: int, name: str, starts: int = 3
+    rows: DataFrame,
+    features: Sequence[str],
+    clusters: int,
+    name: str,
+    max_starts: int = 6,
+    tight_enough: float = 0.66,
 ) -> DataFrame:
     """Add the column ``name``: each row's k-means cluster, from 0, on standardized features.
 
     The features must be filled. A constant one carries no weight. K-means can end in a poor local
-    optimum, so the tightest result of several seeded ``starts`` is used.
+    optimum, so it starts again from other seeds until the share of the variance left inside the
+    clusters is ``tight_enough``. The tightest result is used.
     """
     rows = materialize(rows)
     spreads = (F.when(F.min(x) < F.max(x), F.stddev_pop(x)) for x in features)
@@ -38,7 +44,12 @@ def assign_clusters(
     ]
     points = rows.withColumn("_point", _vector(standardized))
     estimator = KMeans(k=clusters, featuresCol="_point", predictionCol=name, maxIter=50, tol=1e-2)
-    models = (estimator.setSeed(seed).fit(points) for seed in range(starts))
+    total_cost = count * sum(deviation is not None for deviation in deviations)
+    models = []
+    for seed in range(max_starts):
+        models.append(estimator.setSeed(seed).fit(points))
+        if models[-1].summary.trainingCost <= tight_enough * total_cost:
+            break
     tightest = min(models, key=lambda model: model.summary.trainingCost)
     return tightest.transform(points).drop("_point")
 

@@ -38,8 +38,8 @@ def mean_and_median(
     narrowed = values
     for per_doubling in _RESOLUTIONS:
         middle = settle(_middle(narrowed, keys, magnitude_bucket("_value", per_doubling)))
-        narrowed = with_group_values(values, middle.select(*keys, "_low", "_high"), keys)
-        narrowed = narrowed.withColumn("_value", F.least(F.greatest("_value", "_low"), "_high"))
+        moved = F.least(F.greatest("_value", "_low"), "_high").alias("_value")
+        narrowed = with_group_values(values, middle, keys).select(*keys, "_original", moved)
         crowded = (F.col("_inside") > sort_limit) & (F.col("_low") < F.col("_high"))
         if middle.where(crowded).isEmpty():
             break

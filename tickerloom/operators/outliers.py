@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.numbers import finite
-from tickerloom.operators.joins import join_null_safe
+from tickerloom.operators.joins import with_group_values
 from tickerloom.scratch import materialize, settle
 
 
@@ -45,8 +45,8 @@ def clip_outliers(
     # Equal values are never outliers, even if rounding puts their mean a hair beside them.
     unfinished = (F.col("_low") < F.col("_high")) & (is_outlier("_low") | is_outlier("_high"))
     while not state.where(unfinished).isEmpty():
-        remaining = join_null_safe(values, state.where(unfinished), keys).where(
-            number.between(F.col("_low"), F.col("_high")) & ~is_outlier("_value")
+        remaining = with_group_values(values, state, keys).where(
+            unfinished & number.between(F.col("_low"), F.col("_high")) & ~is_outlier("_value")
         )
         advanced = remaining.groupBy(*keys).agg(
             F.max("_total").alias("_total"), (F.max("passes") + 1).alias("passes"), *moments

@@ -1,7 +1,8 @@
 """Running a caller's own pandas code over rows and groups.
 
-Data moves in Arrow batches. Null reaches the caller's code as NaN or None, and either comes back
-as null. The code must be importable on the executors, or be a lambda or a nested function.
+Data moves in Arrow batches. Dates reach the caller's code as datetime64 and nulls as NaN, NaT or
+None, which come back as null. The code must be importable on the executors, or be a lambda or a
+nested function.
 """
 
 from __future__ import annotations
@@ -10,6 +11,8 @@ import itertools
 import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import itemgetter
 from typing import Any
 
 import numpy as np
@@ -19,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import BinaryType, StructField, StructType
+from pyspark.sql.types import StructType
 
 # This module's helpers travel with the tasks, so the executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -28,6 +31,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # series always fits.
 GROUP_ROW_LIMIT = 4_000_000
 
+_BATCH_BYTES = 256 * 1024
+
+Batches = Iterator[pa.RecordBatch]
+Columns = pd.DataFrame | Mapping[str, list]
 FrameFunction = Callable[[pd.DataFrame], pd.DataFrame]
 
 
@@ -78,9 +85,9 @@ def apply_rows(
     output = _output_schema(rows, keep, schema)
     arrow_output = to_arrow_schema(output)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Batches) -> Batches:
         for batch in batches:
-            result = function(batch.to_pandas())
+            result = function(_to_pandas(batch))
             if len(result) != batch.num_rows:
                 raise ValueError(f"a row function turned {batch.num_rows} rows into {len(result)}")
             yield _to_batch([batch[name] for name in keep], result, arrow_output)
@@ -100,17 +107,9 @@ def apply_groups(
     This is for groups with a known bound, such as a daily series. One above ``row_limit`` fails
     the job with a clear message before it can exhaust an executor's memory.
     """
-    output = _output_schema(rows, keys, schema)
-    arrow_output = to_arrow_schema(output)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for key, pieces in _groups(batches, keys):
-            result = function(_concatenate((piece.to_pandas() for piece in pieces), row_limit))
-            if len(result):
-                repeated_key = [pa.repeat(part, len(result)) for part in key]
-                yield _to_batch(repeated_key, result, arrow_output)
-
-    return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, output)
+    return _map_groups(
+        _gather(rows, keys), keys, lambda pieces: function(_concatenate(pieces, row_limit)), schema
+    )
 
 
 def reduce_groups(
@@ -121,38 +120,58 @@ def reduce_groups(
     Rebalancing keeps small groups together and cuts large ones across tasks. Each piece is
     summarized where it lands, and only the summaries of a group meet in one task.
     """
-    key_fields = [rows.schema[key] for key in keys]
-    partial = StructType([*key_fields, StructField("_summaries", BinaryType())])
+
+    def merge(a: dict, b: dict) -> dict:
+        return {name: reducer.merge(a[name], b[name]) for name, reducer in reducers.items()}
+
+    def summarize(pieces: Iterator[pd.DataFrame]) -> dict:
+        summaries = (
+            {name: reducer.summarize(piece) for name, reducer in reducers.items()}
+            for piece in pieces
+        )
+        return {"_summary": [cloudpickle.dumps(reduce(merge, summaries))]}
+
+    def finish(pieces: Iterator[pd.DataFrame]) -> dict:
+        summaries = (cloudpickle.loads(packed) for piece in pieces for packed in piece["_summary"])
+        whole = reduce(merge, summaries)
+        return {name: [reducer.finish(whole[name])] for name, reducer in reducers.items()}
+
     results = ", ".join(f"`{name}` {reducer.returns}" for name, reducer in reducers.items())
-    output = _output_schema(rows, keys, results)
-    arrow_partial, arrow_output = to_arrow_schema(partial), to_arrow_schema(output)
-    steps = list(reducers.values())
-
-    def merged(summaries: Iterator[list[Any]]) -> list[Any]:
-        so_far = next(summaries)
-        for other in summaries:
-            so_far = [step.merge(a, b) for step, a, b in zip(steps, so_far, other)]
-        return so_far
-
-    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for key, pieces in _groups(batches, keys):
-            frames = (piece.to_pandas() for piece in pieces)
-            summaries = merged([step.summarize(frame) for step in steps] for frame in frames)
-            yield *key, cloudpickle.dumps(summaries)
-
-    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for key, pieces in _groups(batches, keys):
-            packed = (value for piece in pieces for value in piece["_summaries"].to_pylist())
-            summaries = merged(map(cloudpickle.loads, packed))
-            yield *key, *(step.finish(summary) for step, summary in zip(steps, summaries))
-
-    return (
-        rows.hint("rebalance", *keys)
-        .sortWithinPartitions(*keys)
-        .mapInArrow(lambda batches: _in_batches(summarize(batches), arrow_partial), partial)
-        .repartition(*keys)
-        .sortWithinPartitions(*keys)
-        .mapInArrow(lambda batches: _in_batches(finish(batches), arrow_output), output)
+    partial = _map_groups(rows.hint("rebalance", *keys), keys, summarize, "_summary binary")
+    return _map_groups(_gather(partial, keys), keys, finish, results)
+
+
+def _gather(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    # A stated number of partitions keeps Spark from merging them by size in bytes, which says
+    # little about the time that Python code will take.
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def _map_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    function: Callable[[Iterator[pd.DataFrame]], Columns],
+    schema: str,
+) -> DataFrame:
+    """Call ``function`` with the pieces of each group within each partition.
+
+    Many small groups share one Arrow batch each way, where ``applyInPandas`` would send and
+    convert every group on its own.
+    """
+    output = _output_schema(rows, keys, schema)
+    arrow_output = to_arrow_schema(output)
+    first_result = output.names[len(keys)]
+
+    def results(batches: Batches) -> Batches:
+        keyed = (piece for batch in batches for piece in _split_at_key_changes(batch, keys))
+        for key, group in itertools.groupby(keyed, itemgetter(0)):
+            result = function(piece for _, piece in group)
+            if len(result):
+                repeated_key = [pa.repeat(part, len(result[first_result])) for part in key]
+                yield _to_batch(repeated_key, result, arrow_output)
+
+    return rows.sortWithinPartitions(*keys).mapInArrow(
+        lambda batches: _combine_small(results(batches)), output
     )
 
 
@@ -160,19 +179,28 @@ def _output_schema(rows: DataFrame, leading: Sequence[str], schema: str) -> Stru
     return StructType([*(rows.schema[name] for name in leading), *StructType.fromDDL(schema)])
 
 
-def _to_batch(leading: list[pa.Array], frame: pd.DataFrame, schema: pa.Schema) -> pa.RecordBatch:
+def _to_pandas(batch: pa.RecordBatch) -> pd.DataFrame:
+    return batch.to_pandas(date_as_object=False)
+
+
+def _to_batch(leading: list[pa.Array], result: Columns, schema: pa.Schema) -> pa.RecordBatch:
     computed = [
-        pa.array(frame[field.name], field.type, from_pandas=True)
+        pa.array(result[field.name], field.type, from_pandas=True)
         for field in list(schema)[len(leading) :]
     ]
     return pa.record_batch([*leading, *computed], schema=schema)
 
 
-def _in_batches(records: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    while chunk := list(itertools.islice(records, 256)):
-        columns = zip(zip(*chunk), schema.types)
-        arrays = [pa.array(values, kind, from_pandas=True) for values, kind in columns]
-        yield pa.record_batch(arrays, schema=schema)
+def _combine_small(batches: Batches) -> Batches:
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= _BATCH_BYTES:
+            yield pa.concat_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.concat_batches(held)
 
 
 def _concatenate(frames: Iterable[pd.DataFrame], row_limit: int) -> pd.DataFrame:
@@ -185,16 +213,12 @@ def _concatenate(frames: Iterable[pd.DataFrame], row_limit: int) -> pd.DataFrame
     return held[0] if len(held) == 1 else pd.concat(held, ignore_index=True)
 
 
-def _groups(
-    batches: Iterator[pa.RecordBatch], keys: Sequence[str]
-) -> Iterator[tuple[list[pa.Scalar], Iterator[pa.RecordBatch]]]:
-    """Each key of batches sorted by key, with the pieces of those batches that hold its rows."""
-    pieces = (piece for batch in batches for piece in _split_at_key_changes(batch, keys))
-    return itertools.groupby(pieces, lambda piece: [piece[key][0] for key in keys])
-
-
-def _split_at_key_changes(batch: pa.RecordBatch, keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
+def _split_at_key_changes(
+    batch: pa.RecordBatch, keys: Sequence[str]
+) -> Iterator[tuple[list[pa.Scalar], pd.DataFrame]]:
+    """Each run of equal keys in a batch. Keys stay in Arrow, where large integers are exact."""
     codes = np.array([pc.dictionary_encode(batch[key], "encode").indices for key in keys])
     starts = np.flatnonzero(np.diff(codes, prepend=-1).any(axis=0))
+    frame = _to_pandas(batch)
     for start, end in itertools.pairwise([*starts, batch.num_rows]):
-        yield batch.slice(start, end - start)
+        yield [batch[key][start] for key in keys], frame.iloc[start:end].reset_index(drop=True)

@@ -5,20 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.finance.prices import TICKER_DAY
+from tickerloom.finance.prices import TICKER_DAY, download_bars
 from tickerloom.finance.statements import HEADLINE_COLUMNS, line_label
-from tickerloom.functions.categories import column_named_by, first_true
+from tickerloom.functions.categories import first_true
 from tickerloom.functions.numbers import finite
 from tickerloom.functions.tickers import to_ticker
 from tickerloom.jobs.prices import check_price_feed
 from tickerloom.jobs.quarantine import quarantine
 from tickerloom.operators.aggregates import count_by_source
 from tickerloom.operators.checks import duplicate_keys
-from tickerloom.operators.reshape import fan_out
+from tickerloom.operators.reshape import fan_out, pivot_cells
 from tickerloom.operators.sets import union_tagged
 from tickerloom.plans.inputs import read_statement_items, read_table, read_tables, working_copy
 from tickerloom.sources.ticker_maps import mapped_tickers, unreadable_maps
 from tickerloom.tables import (
+    BAR_COLUMNS,
     COMPANY,
     DAY_KEY,
     FEED_FIELDS,
@@ -45,17 +46,30 @@ def price_feed_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_price_feed(working_copy(spark, data_dir, COMPANY), feed)
 
 
+def _duplicate_cells(feed: DataFrame) -> DataFrame:
+    """``duplicate_keys`` for price cells, shuffling one row per bar in place of five."""
+    field = F.col("field")
+    bars = (
+        feed.na.drop(subset=[*TICKER_DAY, "field"])
+        .groupBy("fetch_id", *TICKER_DAY, F.when(~field.isin(*FEED_FIELDS), field).alias("other"))
+        .agg(F.count("*").alias("cells"), *pivot_cells(field, field, FEED_FIELDS, F.count))
+    )
+    usual = ({"field": F.lit(name), "copies": column} for name, column in FEED_FIELDS.items())
+    counts = fan_out([*usual, {"field": "other", "copies": "cells"}])
+    return bars.select("fetch_id", *TICKER_DAY, counts).where("copies > 1 AND field IS NOT NULL")
+
+
 def duplicate_feed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The natural keys that occur more than once in each of the three feeds."""
-    keys = {
-        PRICE_FEED: ["fetch_id", "ticker AS code", "date", "field AS label"],
-        MARKET_CAP_FEED: ["hgdg_hs_kodu AS code", "hgdg_tarih AS date"],
-        STATEMENT_FEED: ["symbol AS code", "financial_item_name_en AS label"],
+    cells, caps, lines = read_tables(spark, data_dir, PRICE_FEED, MARKET_CAP_FEED, STATEMENT_FEED)
+    caps = caps.selectExpr("hgdg_hs_kodu AS code", "hgdg_tarih AS date")
+    lines = lines.selectExpr("symbol AS code", "financial_item_name_en AS label")
+    shared_names = {"ticker": "code", "field": "label"}
+    found = {
+        PRICE_FEED.name: _duplicate_cells(cells).withColumnsRenamed(shared_names),
+        MARKET_CAP_FEED.name: duplicate_keys(caps, caps.columns),
+        STATEMENT_FEED.name: duplicate_keys(lines, lines.columns),
     }
-    found = {}
-    for feed, key in keys.items():
-        rows = read_table(spark, data_dir, feed).selectExpr(*key)
-        found[feed.name] = duplicate_keys(rows, rows.columns)
     return union_tagged(found, "feed")
 
 
@@ -93,36 +107,35 @@ def price_revision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Field by field, where downloads overlap stored prices and whether the last one differs."""
     feed, company, price = read_tables(spark, data_dir, PRICE_FEED, COMPANY, PRICE)
     # Most of a feed lies after the stored days, and this bound drops it at the scan.
-    overlapping = feed.where(
-        (F.col("date") <= price.agg(F.max("date")).scalar())
-        & F.col("field").isin(*FEED_FIELDS)
-        & finite("value").isNotNull()
-    )
-    delivered = (
-        overlapping.groupBy(*TICKER_DAY, "field", "fetch_id")
-        .agg(F.avg("value").alias("value"))
-        .groupBy(*TICKER_DAY, "field")
-        .agg(
-            F.count("*").alias("downloads"),
-            F.max_by("value", "fetch_id").alias("feed_value"),
-            F.min("value").alias("lowest"),
-            F.max("value").alias("highest"),
+    bars = download_bars(feed.where(F.col("date") <= price.agg(F.max("date")).scalar()))
+    measures = {
+        "downloads": F.count,
+        "feed_value": lambda value: F.max_by(value, F.when(value.isNotNull(), F.col("fetch_id"))),
+        "lowest": F.min,
+        "highest": F.max,
+    }
+    days = bars.groupBy(*TICKER_DAY).agg(
+        *(
+            measure(F.col(column)).alias(f"{column}_{name}")
+            for column in BAR_COLUMNS
+            for name, measure in measures.items()
         )
     )
-    stored_value = column_named_by("field", FEED_FIELDS)
+    per_field = fan_out(
+        {
+            "field": F.lit(field),
+            "downloads": f"{column}_downloads",
+            "stored_value": F.col(column).cast("double"),
+            **{name: f"{column}_{name}" for name in ("feed_value", "lowest", "highest")},
+        }
+        for field, column in FEED_FIELDS.items()
+    )
     return (
-        delivered.join(company, "ticker")
+        days.join(company, "ticker")
         .join(price, list(DAY_KEY))
-        .select(
-            *DAY_KEY,
-            "field",
-            "downloads",
-            stored_value.alias("stored_value"),
-            "feed_value",
-            "lowest",
-            "highest",
-            (~stored_value.eqNullSafe(F.col("feed_value"))).alias("revised"),
-        )
+        .select(*DAY_KEY, per_field)
+        .where(F.col("downloads") > 0)
+        .withColumn("revised", ~F.col("stored_value").eqNullSafe(F.col("feed_value")))
     )
 
 

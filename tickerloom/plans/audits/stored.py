@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,12 +15,19 @@ from tickerloom.functions.columns import named
 from tickerloom.functions.numbers import first_number
 from tickerloom.functions.periods import parse_period
 from tickerloom.functions.text import ascii_upper
-from tickerloom.functions.tickers import to_ticker
+from tickerloom.functions.tickers import to_symbol, to_ticker
 from tickerloom.operators.aggregates import count_by_source
-from tickerloom.operators.checks import null_profile, orphans, reconcile
+from tickerloom.operators.checks import (
+    count_broken_rules,
+    invalid_keys,
+    null_profile,
+    orphans,
+    reconcile,
+)
 from tickerloom.operators.joins import with_totals
-from tickerloom.operators.sets import union_tagged
-from tickerloom.plans.inputs import read_table, read_tables
+from tickerloom.operators.sets import union_all, union_tagged
+from tickerloom.plans.inputs import AS_OF, read_table, read_tables
+from tickerloom.sources.store import Store
 from tickerloom.tables import (
     CHECKED_QUOTES,
     COMPANY,
@@ -30,12 +39,36 @@ from tickerloom.tables import (
     PRICE,
     QUOTE_COLUMNS,
     REPORT_KEY,
+    STORE_TABLES,
+    Table,
 )
 
 # Sources round volumes and market caps more coarsely than prices.
 _TOLERANCES = {**dict.fromkeys(QUOTE_COLUMNS, 0.01), "volume": 0.05, "market_cap": 0.05}
 
 
+def _violation_counts(store: Store, table: Table) -> DataFrame:
+    """Per constraint of the table, the number of rows that break it."""
+    rows = store.read(table)
+    counts = {"key_invalid": invalid_keys(rows, table.key).agg(F.zeroifnull(F.sum("copies")))}
+    if table is not COMPANY and "company_id" in table.columns:
+        unknown = orphans(rows.groupBy("company_id").count(), store.read(COMPANY), "company_id")
+        counts["company_unknown"] = unknown.agg(F.zeroifnull(F.sum("count")))
+    tagged = union_tagged({name: count.toDF("rows") for name, count in counts.items()}, "rule_name")
+    return union_all([tagged, count_broken_rules(rows, table.rules)]) if table.rules else tagged
+
+
+def store_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every key, foreign key and rule of the stored tables, how many rows break it.
+
+    Parquet enforces none of them, so this is the check to run after a restore or a manual edit.
+    """
+    store = Store(spark, data_dir)
+    present = [table for table in STORE_TABLES if store.has(table)]
+    counts = {table.name: _violation_counts(store, table) for table in present}
+    return union_tagged(counts, "table_name")
+
+
 def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows whose company is not registered, since the store does not enforce foreign keys."""
     children = {
@@ -115,6 +148,33 @@ def missing_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def price_fetch_plan(spark: SparkSession, data_dir: str, as_of: datetime.date = AS_OF) -> DataFrame:
+    """What to download next for each company, in the spelling that each provider expects.
+
+    A request starts at the company's last stored day, which may have been revised, or at the
+    store's first day if it has none. The price provider takes tickers and ISO dates, and the
+    market-cap provider symbols and day-first dates.
+    """
+    company, price = read_tables(spark, data_dir, COMPANY, PRICE)
+    marks = price.groupBy("company_id").agg(F.max("date").alias("high_water"))
+    end = F.lit(as_of)
+    start = F.coalesce("high_water", price.agg(F.min("date")).scalar(), end)
+    return (
+        company.join(marks, "company_id", "left")
+        .withColumn("start_date", start)
+        .where(F.col("start_date") <= end)
+        .select(
+            "company_id",
+            "ticker",
+            "start_date",
+            end.alias("end_date"),
+            to_symbol("ticker").alias("symbol"),
+            format_day_first("start_date").alias("start_text"),
+            format_day_first(end).alias("end_text"),
+        )
+    )
+
+
 def company_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many prices, reports, lots and checks each company has, also when it has none."""
     company, price, financial, portfolio, checks = read_tables(

@@ -18,6 +18,7 @@ from tickerloom.operators.medians import mean_and_median
 from tickerloom.operators.outliers import clip_outliers
 from tickerloom.operators.reshape import fan_out, pivot_cells, pivot_with_totals
 from tickerloom.plans.inputs import read_tables
+from tickerloom.scratch import settle
 from tickerloom.tables import COMPANY, FINANCIAL, PERIOD, REPORT_KEY
 
 _PEERS = ("sector", *PERIOD)
@@ -51,7 +52,7 @@ def sector_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
 def roe_against_peers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each report's return on equity beside its peers', in sectors profitable on average."""
     reports = _reports_with(spark, data_dir, "roe", "roe_ttm")
-    peers = mean_and_median(reports, _PEERS, "roe").where(F.col("mean") > 0)
+    peers = settle(mean_and_median(reports, _PEERS, "roe").where(F.col("mean") > 0))
     roe = F.col("roe")
     return with_group_values(reports, peers, _PEERS).select(
         *reports.columns,

@@ -42,10 +42,10 @@ def _value_and_volume(days: pd.DataFrame) -> np.ndarray:
 
 
 def _smooth(history: pd.DataFrame) -> pd.DataFrame:
-    days = history[history["close"].notna()].sort_values("date")
-    return days.assign(
-        mean_close=days["close"].mean(),
-        smoothed_close=days["close"].ewm(alpha=_SMOOTHING, adjust=False).mean(),
+    closes = history["close"].set_axis(history["date"]).dropna().sort_index()
+    smoothed = closes.ewm(alpha=_SMOOTHING, adjust=False).mean().to_numpy()
+    return pd.DataFrame(
+        {"date": closes.index, "mean_close": closes.mean(), "smoothed_close": smoothed}
     )
 
 

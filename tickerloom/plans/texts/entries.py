@@ -13,7 +13,6 @@ from tickerloom.functions.periods import is_quarter, parse_period
 from tickerloom.operators.aggregates import with_group_size
 from tickerloom.operators.chains import trace_roots
 from tickerloom.operators.cleaning import mask_unless
-from tickerloom.operators.joins import join_with_indicator
 from tickerloom.plans.inputs import read_table, read_tables
 from tickerloom.tables import COMPANY, MANUAL_ENTRIES, PERIOD
 
@@ -42,11 +41,14 @@ def entry_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     corrections = entries.where(F.col(link).isNotNull()).select(
         "entry_id", link, F.col("amount_text").alias("new_amount_text")
     )
-    targets = entries.select("entry_id", "amount_text").toDF(link, "old_amount_text")
-    counted = with_group_size(corrections, link, "entry_id", "corrections")
-    found = F.col("found_in") == "both"
+    targets = entries.select(
+        F.col("entry_id").alias(link),
+        F.col("amount_text").alias("old_amount_text"),
+        F.lit(True).alias("is_target"),
+    )
+    found = F.col("is_target").isNotNull()
     differs = ~F.col("old_amount_text").eqNullSafe(F.col("new_amount_text"))
-    return join_with_indicator(counted, targets, [link]).select(
+    return with_group_size(corrections, link, "entry_id", "corrections", details=targets).select(
         "entry_id",
         link,
         found.alias("target_found"),

@@ -48,7 +48,7 @@ def log_alert_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         read_table(spark, data_dir, APP_LOGS)
         .withColumn("level_rank", level_rank("level", _LEVELS))
-        .where(F.col("level_rank") > level_rank(F.lit("INFO"), _LEVELS))
+        .where(F.col("level_rank") > 1 + _LEVELS.index("INFO"))
         .select(
             "log_id",
             "level",

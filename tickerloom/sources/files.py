@@ -39,7 +39,7 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
-        """Create a file that readers see whole or not at all. An existing file is never replaced."""
+        """Create a file that readers see whole or not at all. Never replaces an existing one."""
         target = self._child(name)
         draft = self._hadoop_path(target.getParent(), f".draft-{uuid.uuid4().hex}")
         stream = self._fs.create(draft, False)

@@ -162,6 +162,12 @@ PRICE_FEED = Table(
     "price_feed",
     "fetch_id bigint, fetched_at timestamp_ntz, date date, ticker string, field string,"
     " value double",
+    rules={
+        "date_missing": "date IS NOT NULL",
+        "ticker_missing": "ticker IS NOT NULL",
+        "field_unknown": f"field IS NOT NULL AND field IN {tuple(FEED_FIELDS)}",
+        "negative_value": "value >= 0",
+    },
 )
 MARKET_CAP_FEED = Table(
     "market_cap_feed",
@@ -190,7 +196,6 @@ QUARANTINE = Table(
     "quarantine",
     "source string, reason string, record string",
     key=("source", "reason", "record"),
-    partition_by="source",
 )
 PRICE_FEED_QUARANTINE = Table(
     "price_feed_quarantine",
