@@ -29,8 +29,12 @@ day = datetime.date.fromisoformat
 moment = datetime.datetime.fromisoformat
 
 
+def _types(table: Table | str) -> dict[str, str]:
+    return (Table("made_up", table) if isinstance(table, str) else table).types
+
+
 def _to_arrow(table: Table | str, rows: Rows) -> pa.Table:
-    types = (Table("made_up", table) if isinstance(table, str) else table).types
+    types = _types(table)
     records = [row if isinstance(row, Mapping) else dict(zip(types, row)) for row in rows]
     assert all(set(record) <= set(types) for record in records)
     schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in types.items()})
@@ -38,8 +42,8 @@ def _to_arrow(table: Table | str, rows: Rows) -> pa.Table:
 
 
 def frame(spark: SparkSession, table: Table | str, rows: Rows = ()) -> DataFrame:
-    """A DataFrame with the columns of a table or of a DDL text."""
-    ddl = table if isinstance(table, str) else table.ddl
+    """A DataFrame with the columns of a table, or of comma-separated ``name type`` pairs."""
+    ddl = ", ".join(f"`{name}` {kind}" for name, kind in _types(table).items())
     return spark.createDataFrame(_to_arrow(table, rows), ddl)
 
 

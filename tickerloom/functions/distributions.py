@@ -5,9 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tickerloom.functions.numbers import clamp
+
 # Anything smaller says no more than "certain" and is reported as zero.
 SMALLEST_P_VALUE = 1e-12
 
+# Beyond this, Student's t is closer to the normal distribution than doubles can compute it.
+_NORMAL_DEGREES = 1e9
+
 # Apache Commons Math ships with Spark.
 _BETA_FUNCTIONS = "org.apache.commons.math3.special.Beta"
 
@@ -18,12 +23,11 @@ def _regularized_beta(x: Column, a: Column, b: Column) -> Column:
 
 def two_sided_p_value(t_stat: Column, degrees_of_freedom: Column) -> Column:
     """The probability under Student's t of a statistic at least this far from zero."""
-    degrees = degrees_of_freedom.cast("double")
+    degrees = clamp(degrees_of_freedom.cast("double"), 0.0, _NORMAL_DEGREES)
     square = t_stat * t_stat
     half = F.lit(0.5)
-    # The two forms are equal. The first keeps its precision near zero even with billions of
-    # degrees of freedom, and the second keeps it in the tails.
+    # The two forms are equal. The first keeps its precision near zero, the second in the tails.
     central = 1 - _regularized_beta(square / (degrees + square), half, degrees / 2)
     tail = _regularized_beta(degrees / (degrees + square), degrees / 2, half)
-    p_value = F.when(square < 4, central).when(tail < SMALLEST_P_VALUE, 0.0).otherwise(tail)
+    p_value = F.when(square < 2, central).when(tail < SMALLEST_P_VALUE, 0.0).otherwise(tail)
     return F.when(t_stat.isNotNull() & (degrees > 0), p_value)

@@ -15,9 +15,6 @@ from tickerloom.functions.columns import ColumnOrName, as_column
 _DECIMAL = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
 _PLAIN_NUMBER = r"-?[0-9]+(?:\.[0-9]+)?"
 
-# Room for the digits of the smallest double, which start 324 places after the point.
-_THOUSANDS_FORMAT = "#,##0." + "#" * 340
-
 # Lifts the base-2 logarithm of every non-zero double above zero.
 _EXPONENT_OFFSET = 1075
 
@@ -70,8 +67,27 @@ def clamp(number: ColumnOrName, low: float, high: float) -> Column:
 
 
 def format_thousands(number: ColumnOrName) -> Column:
-    """The number with commas between thousands, unrounded and without an exponent."""
-    return F.call_function("format_number", number, F.lit(_THOUSANDS_FORMAT))
+    """The number with thousands commas, no exponent, and the fewest digits that identify it.
+
+    Before Java 19 the JVM prints a digit too many for some doubles, so shorter forms are tried.
+    """
+    number = finite(number)
+    size = F.abs(number)
+    forms = [F.format_string(f"%.{digits - 1}e", size) for digits in (15, 16, 17)]
+    exact_forms = F.filter(F.array(*forms), lambda form: form.try_cast("double") == size)
+    sign = F.when(number < 0, "-").otherwise("")
+    return F.concat(sign, F.get(F.transform(exact_forms, _spell_out), 0))
+
+
+def _spell_out(scientific: Column) -> Column:
+    """From ``1.23450e+03`` to ``1,234.5``."""
+    exponent = F.substring_index(scientific, "e", -1).cast("int")
+    mantissa = F.replace(F.substring_index(scientific, "e", 1), F.lit("."))
+    digits = F.concat(F.repeat(F.lit("0"), -exponent), mantissa, F.repeat(F.lit("0"), exponent))
+    whole_digits = F.greatest(exponent, F.lit(0)) + 1
+    whole = F.regexp_replace(F.left(digits, whole_digits), r"\B(?=(?:...)+$)", ",")
+    fraction = F.concat(F.lit("."), F.substr(digits, whole_digits + 1))
+    return F.concat(whole, F.regexp_replace(fraction, r"\.?0*$", ""))
 
 
 def magnitude_bucket(number: ColumnOrName, per_doubling: int) -> Column:

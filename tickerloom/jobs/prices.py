@@ -21,7 +21,6 @@ from tickerloom.sources.store import Store
 from tickerloom.tables import (
     BAR_COLUMNS,
     DAY_KEY,
-    FEED_FIELDS,
     PRICE,
     PRICE_FEED,
     PRICE_FEED_QUARANTINE,

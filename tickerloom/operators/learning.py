@@ -36,7 +36,7 @@ def assign_clusters(
     count, means, deviations = rows.agg(
         F.count("*"), F.array(*map(F.avg, features)), F.array(*spreads)
     ).first()
-    if count == 0:
+    if not any(deviations):
         return rows.withColumn(name, F.lit(0))
     standardized = [
         (F.col(feature) - mean) / deviation if deviation else F.lit(0.0)

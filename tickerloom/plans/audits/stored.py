@@ -12,6 +12,7 @@ from tickerloom.finance.prices import share_count_changes
 from tickerloom.finance.statements import HEADLINE_COLUMNS
 from tickerloom.functions.categories import column_named_by, first_true
 from tickerloom.functions.columns import named
+from tickerloom.functions.dates import format_day_first
 from tickerloom.functions.numbers import first_number
 from tickerloom.functions.periods import parse_period
 from tickerloom.functions.text import ascii_upper

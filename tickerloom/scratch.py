@@ -18,7 +18,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 INLINE_ROW_LIMIT = 10_000
 
 
-def _checkpoint_root(spark: SparkSession) -> str:
+def checkpoint_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only on a single machine is one made up if none is set."""
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root:
@@ -31,7 +32,7 @@ def _checkpoint_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new, uniquely named shared folder, which is removed when the application ends."""
-    folder = Folder(spark, f"{_checkpoint_root(spark)}/tickerloom-{purpose}-{uuid.uuid4().hex}")
+    folder = Folder(spark, f"{checkpoint_root(spark)}/tickerloom-{purpose}-{uuid.uuid4().hex}")
     folder.create_temporary()
     return folder.path
 

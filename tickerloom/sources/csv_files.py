@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
@@ -21,14 +22,11 @@ def write_csv(rows: DataFrame, path: str, compression: str = "gzip") -> None:
     rows.write.options(**_DIALECT, lineSep="\n", compression=compression).csv(path)
 
 
-def read_csv(
-    spark: SparkSession, path: str, ddl: str, separator: str = ",", line_end: str = "\n"
-) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, ddl: str, separator: str = ",") -> DataFrame:
     """Read files of a known schema. A foreign header or a malformed row fails the job."""
     reader = spark.read.schema(ddl).options(
         **_DIALECT,
         sep=separator,
-        lineSep=line_end,
         # Only text can hold a line break; without it, Spark can split large files.
         multiLine="string" in ddl,
         # Spark reads an empty field as this marker and the marker as null. Its default marker is
