@@ -118,12 +118,18 @@ def test_rejected_bars_are_quarantined_once_with_their_reason(market):
     assert_rows(prices(market), STORED)
 
 
-def test_loading_again_rewrites_no_file(market):
+def test_a_revision_rewrites_only_its_month(market):
+    before = set(prices(market).inputFiles())
+    load(market, bar(1, MONDAY, "AAA.IS", 1))
+    assert before & set(prices(market).inputFiles()) == {p for p in before if "202507" in p}
+
+
+def test_inserting_and_loading_again_rewrite_no_file(market):
     cells = bar(1, TUESDAY, "AAA.IS", 1, 2, 3, 1, 4)
-    july = {path for path in prices(market).inputFiles() if "202507" in path}
+    before = set(prices(market).inputFiles())
     load(market, cells)
     files = set(prices(market).inputFiles())
-    assert july < files
+    assert before < files
     assert load(market, cells).rows.first().outcome == "unchanged"
     assert set(prices(market).inputFiles()) == files
 

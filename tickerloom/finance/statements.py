@@ -46,7 +46,7 @@ def statement_items(
     An item is the mean of its numeric cells, so lines sent twice, and two lines under one name,
     are averaged. With ``any_line_counts``, a number on any named line is enough for a row.
     """
-    periods = period_columns(feed)
+    periods = list(period_columns(feed))
     if not periods:
         feed, periods = feed.withColumn("_none", F.lit(None).cast("string")), ["_none"]
     # There is one label per item, so this side holds a few dozen rows at most.

@@ -24,7 +24,6 @@ from tickerloom.tables import (
     PRICE,
     PRICE_FEED,
     PRICE_FEED_QUARANTINE,
-    PRICE_VALUES,
     SHEET_PRICE,
 )
 
@@ -59,8 +58,6 @@ def load_price_feed(
 ) -> PriceLoad:
     """Insert new days into the price table and overwrite revised ones.
 
-    Only the months that hold an inserted or changed row are written again.
-
     Args:
         store: The store to change.
         price_feed: The downloaded cells.
@@ -80,19 +77,32 @@ def load_price_feed(
     incoming = incoming_prices(bars, caps)
     if new_days_only:
         incoming = from_high_water(incoming, store.read(PRICE), ["company_id"], "date")
-    stored = store.read(PRICE, near=bars)
-    rows = materialize(classify_changes(incoming, stored, DAY_KEY, PRICE_VALUES))
-    changed = rows.where(F.col("outcome") != "unchanged")
-    store.upsert(PRICE, changed.select(*DAY_KEY, *PRICE_VALUES))
+    rows = materialize(classify_changes(incoming, store.read(PRICE, near=bars), DAY_KEY))
+    write_price_changes(store, rows)
     return PriceLoad(rows, rejected)
 
 
+def write_price_changes(store: Store, classified: DataFrame) -> None:
+    """Store the inserts and updates among the rows of ``classify_changes``, as one change.
+
+    Inserts are simply added. Only a month that holds an update is written again, and its rows
+    meet only the keys of the updates, which are few.
+    """
+    changed = classified.where(F.col("outcome") != "unchanged").select(*PRICE.columns)
+    revised = classified.where(F.col("outcome") == "update").select(*DAY_KEY)
+    store.rewrite(
+        PRICE,
+        lambda stored: stored.join(revised, list(DAY_KEY), "left_anti").unionByName(changed),
+        near=revised,
+    )
+
+
 def load_price_sheets(store: Store, files: DataFrame) -> None:
     """Load landed wide sheets into ``sheet_price``. Each day is taken from its newest file."""
     undated = undated_lines(files).withColumn("reason", F.lit("date_invalid"))
     quarantine(store, "price_sheet", undated)
     bars = download_bars(sheet_cells(files), "file_id").where(any_filled(BAR_COLUMNS))
-    rows = materialize(latest_bars(bars, "file_id").join(ticker_map(store), "ticker", "left"))
+    rows = latest_bars(bars, "file_id").join(ticker_map(store), "ticker", "left")
     store.upsert(SHEET_PRICE, rows, version="file_id")
 
 

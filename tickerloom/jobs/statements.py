@@ -16,7 +16,7 @@ from tickerloom.finance.statements import (
 from tickerloom.functions.tickers import to_ticker
 from tickerloom.jobs.companies import ticker_map
 from tickerloom.jobs.quarantine import quarantine
-from tickerloom.operators.changes import present_in
+from tickerloom.operators.changes import absent_from, present_in
 from tickerloom.scratch import materialize
 from tickerloom.sources.feeds import period_columns
 from tickerloom.sources.manual_files import figure_lines, newest_versions, unreadable_files
@@ -72,11 +72,13 @@ def load_statement_feed(
     reason = F.when(F.col("symbol").isNull(), "symbol_missing").otherwise("symbol_unknown")
     quarantine(store, STATEMENT_FEED.name, unknown.withColumn("reason", reason))
 
-    in_range = feed.select(*STATEMENT_FEED.columns, *period_columns(feed, first_year, last_year))
+    periods = period_columns(feed, first_year, last_year)
+    in_range = feed.select(*STATEMENT_FEED.columns, *periods)
     items = statement_items(in_range, labels, tickers, any_line_counts=True)
-    reports = materialize(build_reports(items, **definitions))
-    already_stored = present_in(reports.select(*REPORT_KEY), store.read(FINANCIAL), REPORT_KEY)
-    return StatementLoad(store.insert_missing(FINANCIAL, reports), already_stored, unknown)
+    reports = build_reports(items, **definitions)
+    stored = store.read(FINANCIAL).where(F.col("period_year").isin(*set(periods.values())))
+    added = store.append(FINANCIAL, absent_from(reports, stored, REPORT_KEY))
+    return StatementLoad(added, present_in(items.select(*REPORT_KEY), stored, REPORT_KEY), unknown)
 
 
 def restate_from_feed(

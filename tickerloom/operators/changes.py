@@ -21,17 +21,19 @@ def present_in(incoming: DataFrame, stored: DataFrame, keys: Sequence[str]) -> D
     return join_null_safe(incoming, stored.select(*keys), keys, "left_semi")
 
 
-def classify_changes(
-    incoming: DataFrame, stored: DataFrame, keys: Sequence[str], compared: Sequence[str]
-) -> DataFrame:
-    """Add ``outcome``: ``insert``, ``update`` or ``unchanged``. Null equals null."""
-    joined = join_with_indicator(
-        incoming, stored.select(*keys, *compared), keys, suffixes=("", "_stored")
-    )
+def classify_changes(incoming: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``outcome``: ``insert``, ``update`` or ``unchanged``.
+
+    The columns that both sides have are compared, and null equals null. Those that only ``stored``
+    has are added, so that an updated row is complete.
+    """
+    compared = [name for name in stored.columns if name in incoming.columns and name not in keys]
+    joined = join_with_indicator(incoming, stored, keys, suffixes=("", "_stored"))
     same = all_of(F.col(name).eqNullSafe(F.col(f"{name}_stored")) for name in compared)
     is_new = F.col("found_in") == "left_only"
     outcome = F.when(is_new, "insert").when(same, "unchanged").otherwise("update")
-    return joined.select(*incoming.columns, outcome.alias("outcome"))
+    leftovers = ["found_in", *(f"{name}_stored" for name in compared)]
+    return joined.withColumn("outcome", outcome).drop(*leftovers)
 
 
 def upsert(

@@ -25,8 +25,9 @@ def fan_out(variants: Iterable[Mapping[str, ColumnOrName]]) -> Column:
 
 def explode_numbered(rows: DataFrame, elements: Column, number: str, name: str) -> DataFrame:
     """One row per array element, in the column ``name``, with its ``number`` counted from 1."""
-    exploded = rows.select("*", F.posexplode(elements).alias(number, name))
-    return exploded.withColumn(number, F.col(number) + 1)
+    # Before a plain explode, Spark tests for empty arrays and computes each array again to do so.
+    exploded = rows.select("*", F.posexplode_outer(elements).alias(number, name))
+    return exploded.where(F.col(number).isNotNull()).withColumn(number, F.col(number) + 1)
 
 
 def pivot_cells(

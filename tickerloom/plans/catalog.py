@@ -4,26 +4,32 @@ from __future__ import annotations
 
 import importlib
 import inspect
+import pkgutil
 import re
 from collections.abc import Callable
-from pathlib import Path
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_HOME = Path(__file__).parent
+TOPICS = ("loading", "fundamentals", "audits", "market", "companies", "texts", "research")
 
 
 def all_queries() -> dict[str, Query]:
-    """Every public function of the topic modules, by name."""
-    found = {}
-    for path in sorted(_HOME.glob("*/[!_]*.py")):
-        module = importlib.import_module(f"{__package__}.{path.parent.name}.{path.stem}")
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            if function.__module__ == module.__name__ and not name.startswith("_"):
-                found[name] = function
-    return found
+    """Every public function in the modules of the topic packages, by name."""
+    packages = (importlib.import_module(f"{__package__}.{topic}") for topic in TOPICS)
+    modules = (
+        importlib.import_module(f"{package.__name__}.{member.name}")
+        for package in packages
+        for member in pkgutil.iter_modules(package.__path__)
+    )
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
 
 
 def sql_for(name: str) -> str | None:
@@ -31,7 +37,8 @@ def sql_for(name: str) -> str | None:
 
     In the files, ``${other}`` stands for the text of ``other.sql``.
     """
-    path = next(_HOME.glob(f"*/{name}.sql"), None)
-    if path is None:
-        return None
-    return re.sub(r"\$\{(\w+)\}", lambda part: sql_for(part[1]), path.read_text(encoding="utf-8"))
+    for topic in TOPICS:
+        file = resources.files(__package__) / topic / f"{name}.sql"
+        if file.is_file():
+            return re.sub(r"\$\{(\w+)\}", lambda part: sql_for(part[1]), file.read_text("utf-8"))
+    return None

@@ -62,13 +62,11 @@ def read_statement_feed(spark: SparkSession, path: str) -> DataFrame:
 
 def period_columns(
     feed: DataFrame, first_year: int | None = None, last_year: int | None = None
-) -> list[str]:
-    """The names of a statement feed's period columns, optionally within a range of years."""
+) -> dict[str, int]:
+    """A statement feed's period columns with the year of each, optionally within a range."""
     matches = filter(None, (re.match(PERIOD_COLUMN, name) for name in feed.columns))
-    years = {match.string: int(match[1]) for match in matches}
-    return [
-        name for name, year in years.items() if (first_year or year) <= year <= (last_year or year)
-    ]
+    wanted = range(first_year or 0, (last_year or 9999) + 1)
+    return {match.string: int(match[1]) for match in matches if int(match[1]) in wanted}
 
 
 def read_statement_labels(spark: SparkSession, path: str | None = None) -> DataFrame:

@@ -22,7 +22,7 @@ _RECORD = rf"\A{';'.join([_FIELD] * len(_FIELD_NAMES))}\z"
 def _header_line_no(lines: Column) -> Column:
     """The number of the header line, or 0 without one."""
     is_header = F.transform(lines, lambda line: F.replace(line, F.lit(" ")).rlike(_HEADER))
-    return F.array_position(is_header, True)
+    return F.array_position(is_header, True).cast("int")
 
 
 def _unquote(field: Column) -> Column:
@@ -55,14 +55,15 @@ def figure_lines(files: DataFrame) -> DataFrame:
         .select("file_id", "file_name", split_lines("body").alias("lines"))
         .withColumn("header_no", F.nullifzero(_header_line_no(F.col("lines"))))
     )
+    after_header = F.slice("lines", F.col("header_no") + 1, F.array_size("lines"))
     fields = (
-        explode_numbered(headed, F.col("lines"), "line_no", "line")
-        .where((F.col("line_no") > F.col("header_no")) & (F.col("line") != ""))
+        explode_numbered(headed, after_header, "figure_no", "line")
+        .where(F.col("line") != "")
         .withColumns(extract_fields("line", _RECORD, _FIELD_NAMES))
     )
     return fields.select(
         "file_id",
-        "line_no",
+        (F.col("header_no") + F.col("figure_no")).alias("line_no"),
         "file_name",
         "line",
         F.col("line").rlike(_RECORD).alias("accepted"),

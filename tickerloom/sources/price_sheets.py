@@ -13,7 +13,7 @@ from tickerloom.functions.dates import parse_iso_date
 from tickerloom.functions.numbers import parse_decimal
 from tickerloom.functions.text import split_lines, text_after, text_before
 from tickerloom.operators.reshape import explode_numbered
-from tickerloom.sources.landed import of_kind
+from tickerloom.sources.landed import of_kind, spread
 
 
 def _data_lines(files: DataFrame) -> DataFrame:
@@ -31,12 +31,11 @@ def _data_lines(files: DataFrame) -> DataFrame:
 
 def sheet_cells(files: DataFrame) -> DataFrame:
     """The cells of the dated lines: ``file_id``, ``ticker``, ``date``, ``field`` and ``value``."""
-    dated = _data_lines(files).where(F.col("date").isNotNull())
+    dated = _data_lines(spread(files)).where(F.col("date").isNotNull())
     cells = explode_numbered(dated, F.split("line", ","), "cell_no", "text")
     return (
         cells.where(F.col("cell_no") > 1)
         .withColumn("header", F.try_element_at("headers", "cell_no"))
-        .where(F.col("header").contains("_"))
         .select(
             "file_id",
             text_after("header", "_").alias("ticker"),
@@ -44,6 +43,7 @@ def sheet_cells(files: DataFrame) -> DataFrame:
             text_before("header", "_").alias("field"),
             parse_decimal("text").alias("value"),
         )
+        .where(F.col("ticker").isNotNull())
     )
 
 

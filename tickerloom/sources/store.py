@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.operators import changes
+from tickerloom.scratch import materialize
 from tickerloom.sources.files import Folder
 from tickerloom.tables import Table
 
@@ -106,6 +107,9 @@ class Store:
 
     def upsert(self, table: Table, rows: DataFrame, version: str | None = None) -> None:
         """Insert or overwrite rows by key, as ``changes.upsert`` describes."""
+        if any(map(_partition_of, self._current(table).folders)):
+            # The rows are needed twice: to find their partitions, and to be written.
+            rows = materialize(rows)
         self.rewrite(table, lambda old: changes.upsert(old, rows, table.key, version), near=rows)
 
     def update(self, table: Table, assignments: Mapping[str, Column], where: Column) -> None:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.scratch import materialize
 from tickerloom.sources.store import Store
 from tickerloom.streaming.landing import drain, read_landing
 from tickerloom.tables import APP_LOGS, HOURLY_LOG_COUNT
@@ -37,7 +36,7 @@ def stream_hourly_counts(
     """
 
     def apply_batch(totals: DataFrame, _batch_id: int) -> None:
-        store.upsert(HOURLY_LOG_COUNT, materialize(totals))
+        store.upsert(HOURLY_LOG_COUNT, totals)
 
     store.create(HOURLY_LOG_COUNT)
     counts = hourly_counts(read_landing(store.spark, landing, APP_LOGS, files_per_batch))

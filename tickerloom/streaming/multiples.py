@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from tickerloom.finance.prices import latest_market_caps
 from tickerloom.finance.valuation import REPORT_LAG_DAYS, multiples, with_lagged_report
 from tickerloom.jobs.companies import ticker_map
-from tickerloom.scratch import materialize
 from tickerloom.sources.store import Store
 from tickerloom.streaming.landing import drain, read_landing
 from tickerloom.tables import DAY_KEY, FINANCIAL, LIVE_MULTIPLE, MARKET_CAP_FEED, PERIOD
@@ -31,7 +30,7 @@ def stream_valuations(
         valued = with_lagged_report(days, store.read(FINANCIAL), lag_days).select(
             *DAY_KEY, *PERIOD, "market_cap", *multiples(), "line_id"
         )
-        store.upsert(LIVE_MULTIPLE, materialize(valued), version="line_id")
+        store.upsert(LIVE_MULTIPLE, valued, version="line_id")
 
     store.create(LIVE_MULTIPLE)
     stream = read_landing(store.spark, landing, MARKET_CAP_FEED, files_per_batch)

@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from tickerloom.finance.prices import TICKER_DAY, incoming_prices, judge_bars
 from tickerloom.functions.numbers import finite
 from tickerloom.jobs.companies import ticker_map
+from tickerloom.jobs.prices import write_price_changes
 from tickerloom.jobs.quarantine import quarantine
-from tickerloom.operators.changes import present_in
+from tickerloom.operators.changes import classify_changes
 from tickerloom.operators.reshape import pivot_cells
 from tickerloom.operators.sets import union_all
 from tickerloom.scratch import materialize
@@ -50,26 +51,29 @@ def stream_prices(
     """Upsert the price files that have landed since the last run into the store, then stop."""
 
     def apply_batch(cells: DataFrame, batch_id: int) -> None:
-        apply_price_batch(store, cells, market_cap_feed, f"{checkpoint}#{batch_id}")
+        _apply_cells(store, cells, market_cap_feed, f"{checkpoint}#{batch_id}")
 
+    for table in (PRICE, STREAMED_CELLS, DISPLACED_PRICE):
+        store.create(table)
     drain(read_landing(store.spark, landing, PRICE_FEED, files_per_batch), checkpoint, apply_batch)
 
 
-def apply_price_batch(
-    store: Store, cells: DataFrame, market_cap_feed: DataFrame, batch: str
-) -> None:
+def _apply_cells(store: Store, cells: DataFrame, market_cap_feed: DataFrame, batch: str) -> None:
     """Decide anew every day that the cells touch. Repeating the last ``batch`` changes nothing."""
-    arrived = store.append(STREAMED_CELLS, _cell_totals(cells), batch)
-    history = present_in(store.read(STREAMED_CELLS, near=arrived), arrived, TICKER_DAY)
+    earlier = store.read(STREAMED_CELLS, near=cells).where(F.col("batch") != batch)
+    totals = _cell_totals(cells).withColumn("batch", F.lit(batch))
+    arrived = store.append(STREAMED_CELLS, totals, batch)
+    history = arrived.unionByName(earlier.join(arrived, TICKER_DAY, "left_semi"))
+
     bars = materialize(judge_bars(_bars_from_totals(history), ticker_map(store)))
     rejected = bars.where(F.col("reason").isNotNull())
     quarantine(store, PRICE_FEED.name, rejected)
 
-    winners = materialize(incoming_prices(bars, market_cap_feed))
-    stored = store.read(PRICE, near=winners).withColumn("was_stored", F.lit(True))
-    store.insert_missing(DISPLACED_PRICE, winners.select(*_DAY).join(stored, _DAY, "left"))
-    store.upsert(PRICE, winners)
+    stored = store.read(PRICE, near=bars)
+    winners = materialize(classify_changes(incoming_prices(bars, market_cap_feed), stored, _DAY))
     _undo_days(store, rejected.select(*_DAY).join(winners, _DAY, "left_anti"))
+    store.insert_missing(DISPLACED_PRICE, _displaced_by(winners, stored))
+    write_price_changes(store, winners)
 
 
 def _cell_totals(cells: DataFrame) -> DataFrame:
@@ -90,6 +94,12 @@ def _bars_from_totals(totals: DataFrame) -> DataFrame:
     return totals.groupBy("fetch_id", *TICKER_DAY).agg(*means)
 
 
+def _displaced_by(winners: DataFrame, stored: DataFrame) -> DataFrame:
+    overwritten = stored.join(winners.where(F.col("outcome") == "update"), _DAY, "left_semi")
+    vacant = winners.where(F.col("outcome") == "insert").select(*_DAY)
+    return union_all([overwritten.withColumn("was_stored", F.lit(True)), vacant])
+
+
 def _undo_days(store: Store, days: DataFrame) -> None:
     """Put these days back as they were before the stream wrote them, if it ever did."""
     originals = store.read(DISPLACED_PRICE, near=days).join(days, _DAY, "left_semi")

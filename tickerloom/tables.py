@@ -221,7 +221,7 @@ PENDING_REMOVAL = Table(
 )
 STREAMED_CELLS = Table(
     "streamed_cells",
-    "fetch_id bigint, ticker string, date date, "
+    "batch string, fetch_id bigint, ticker string, date date, "
     + ", ".join(f"{column}_sum double, {column}_cells bigint" for column in BAR_COLUMNS),
     partition_by=_month_of("date"),
 )
