@@ -42,7 +42,8 @@ def test_the_jobs_one_by_one_then_a_backup(spark, store, run, tmp_path):
     run("multiples @store --lag-days 30")
     question = "SELECT pb FROM multiple JOIN company_snapshot USING (company_id)"
     assert "5.0" in run("sql @store", question)
-    assert run("unused-folders @store") == ""
+    run("compact @store")
+    assert "quarantine" in run("unused-folders @store")
 
     run("export @store --backup @backup")
     run("restore @copy --backup @backup")

@@ -114,7 +114,7 @@ def test_text_helpers(check):
     check(text.text_after("x", "_"), "string", {"a_b_c": "b_c", "a_": ""}, ["a"])
     check(text.match_position("x", "b+"), "string", {"😀abb": 3, "b": 1}, ["a"])
     check(text.split_lines("x"), "string", {"\ufeffa\r\nb\rc\n": ["a", "b\rc", ""]})
-    holding = text.contains_ignoring_case("x", "holding")
+    holding = text.like_ignoring_case("x", "_ %holding")
     check(holding, "string", {"X HOLDING": True, "X HOLDİNG": False, "holdıng": False})
 
 

@@ -20,7 +20,7 @@ from tickerloom.operators.joins import asof_join, join_with_indicator
 from tickerloom.operators.medians import mean_and_median
 from tickerloom.operators.outliers import clip_outliers
 from tickerloom.operators.ranking import number_rows, percentile_ranks
-from tickerloom.operators.reshape import normalize_column_names, stack, unstack
+from tickerloom.operators.reshape import normalize_column_names, pivot_cells, stack, unstack
 from tickerloom.tables import FINANCIAL, INCOME_ITEMS, REPORT_KEY
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -187,6 +187,12 @@ def test_unstacking_restores_the_stacked_columns(spark, awkward_dir):
     assert_rows(restored, financial.select(*restored.columns).collect())
 
 
+def test_pivot_labels_may_hold_quotes_and_backslashes(spark):
+    rows = frame(spark, "label string, x double", [("it's", 1.0), ("it's", 2.0), ("a\\", 5.0)])
+    cells = pivot_cells("label", "x", {"it's": "first", "a\\": "second", "absent": "third"})
+    assert_rows(rows.agg(*cells), [(1.5, 5.0, None)])
+
+
 def test_column_names_are_normalized(spark):
     untidy = spark.range(1).toDF(" Net\xa0Sales  TL ")
     assert normalize_column_names(untidy).columns == ["net_sales_tl"]

@@ -97,6 +97,8 @@ def test_scores_order_companies_by_what_was_public(spark):
     reports += [report(3, 2025, 99, published=nth_day(301))]
     last_days = {1: nth_day(300), 2: nth_day(290), 3: nth_day(300), 4: nth_day(200)}
     price = [{"company_id": n, "date": date, "market_cap": 500.0} for n, date in last_days.items()]
+    price += [{"company_id": 2, "date": nth_day(280), "market_cap": 500.0}]
+    price += [{"company_id": 2, "date": nth_day(295), "market_cap": 500_000.0}]
     scores = score_companies(
         frame(spark, COMPANY, [(company,) for company in range(1, 6)]),
         frame(spark, PRICE, price),
@@ -114,5 +116,5 @@ def test_scores_are_weighted_means_and_ranked_without_gaps(spark, request, folde
     assert [row.score_rank for row in rows] == list(range(1, len(rows) + 1)) != []
     assert all(100 > a.score >= b.score > 0 for a, b in itertools.pairwise(rows))
     for row in rows:
-        parts = (weight * (row[f"{name}_score"] or 50) for name, weight in DEFAULT_WEIGHTS.items())
+        parts = (weight * row[f"{name}_score"] for name, weight in DEFAULT_WEIGHTS.items())
         assert row.score == pytest.approx(sum(parts))

@@ -115,7 +115,18 @@ def test_earlier_reads_stay_valid_and_no_file_is_deleted(spark, notes, tmp_path)
     notes.replace(NOTES, frame(spark, NOTES, [(7, 2024, "new")]))
     assert_rows(earlier, ROWS)
     assert files <= set(tmp_path.rglob("*"))
-    assert len(notes.unused_folders(NOTES)) == 2
+    assert len(notes.unused_folders(NOTES)) == 1
+
+
+def test_compacting_merges_only_scattered_partitions(spark, notes):
+    notes.append(NOTES, frame(spark, NOTES, [(4, 2024, "d")]))
+    whole = files_of(notes, 2023)
+    notes.compact(NOTES)
+    assert (files_of(notes, 2023), len(files_of(notes, 2024))) == (whole, 1)
+    assert_rows(notes.read(NOTES), [*ROWS, (4, 2024, "d")])
+    unused = [folder.removeprefix("file:") for folder in notes.unused_folders(NOTES)]
+    assert len(unused) == 2
+    assert not any(folder in file for folder in unused for file in notes.read(NOTES).inputFiles())
 
 
 def test_a_repeated_stream_batch_is_added_once(spark, store):

@@ -1,4 +1,4 @@
-"""Log files, web pages and ticker maps. All of their text is made up for the tests."""
+"""Log files, web pages, ticker maps and names. All of their text is made up for the tests."""
 
 from __future__ import annotations
 
@@ -7,11 +7,12 @@ import json
 
 from tests.builders import frame
 from tests.comparison import assert_rows
+from tickerloom.finance.names import match_names
 from tickerloom.sources.access_logs import read_access_logs
 from tickerloom.sources.manual_files import figure_lines
 from tickerloom.sources.ticker_maps import mapped_tickers, unreadable_maps
 from tickerloom.sources.web_tables import table_cells
-from tickerloom.tables import LANDED_FILES
+from tickerloom.tables import COMPANY, LANDED_FILES
 
 
 def landed(spark, kind, *bodies):
@@ -41,6 +42,13 @@ def test_unreadable_maps_are_reported(spark):
     )
 
 
+def test_the_first_alias_overrules_every_other_match(spark):
+    company = frame(spark, COMPANY, [(1, "AAA.IS", "Alfa A.Ş.")])
+    texts = frame(spark, "id int, text string", enumerate(["Alfa", "Alfa Old Mill AAA.IS", None]))
+    matched = match_names(texts, company, "id", "text", aliases={"Mill": 7, "Old": 8})
+    assert_rows(matched.drop("cleaned"), [(0, 1, "one_word"), (1, 7, "alias"), (2, None, None)])
+
+
 def test_long_texts_are_read_to_their_end(spark):
     size = 50_000
     ticker_map = json.dumps({f'T"{number}': number for number in range(size)})

@@ -225,6 +225,13 @@ def _restore(store: Store, args: Namespace) -> None:
     backup.restore_tables(store, STORE_TABLES, args.backup)
 
 
+@_command("compact")
+def _compact(store: Store, _args: Namespace) -> None:
+    """merge the small files that many appends leave behind"""
+    for table in ALL_TABLES:
+        store.compact(table)
+
+
 @_command("unused-folders")
 def _unused_folders(store: Store, _args: Namespace) -> None:
     """list the folders that no table uses any more"""

@@ -2,23 +2,35 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.categories import first_true
 from tickerloom.functions.text import strip_annotations, strip_suffix
+from tickerloom.operators.changes import update_columns
 from tickerloom.operators.reshape import explode_numbered
 
 # The legal form of a joint-stock company, which people leave out.
 LEGAL_FORM = " A.Ş."
 
 
-def match_names(texts: DataFrame, company: DataFrame, row_id: str, text: str) -> DataFrame:
+def match_names(
+    texts: DataFrame,
+    company: DataFrame,
+    row_id: str,
+    text: str,
+    aliases: Mapping[str, int] | None = None,
+) -> DataFrame:
     """For each text: its ``cleaned`` form, the ``company_id`` meant, and how it was ``matched_by``.
 
     The leftmost word that is a ``ticker`` wins; then a company whose name, without its legal form,
     is the first ``two_words``; then one whose name is the first word (``one_word``). Namesakes go
     to the smallest id. Every rule is an equality join, so no text is compared with every company.
+
+    A few hand-kept ``aliases``, from a phrase to an id, overrule all that for nicknames and former
+    names. The first one whose phrase occurs in the text wins.
     """
     short_name = strip_suffix(strip_annotations("company_name"), LEGAL_FORM)
     names = company.groupBy(F.nullif(short_name, F.lit("")).alias("key")).agg(
@@ -41,4 +53,11 @@ def match_names(texts: DataFrame, company: DataFrame, row_id: str, text: str) ->
     )
     rank = F.col("rank")
     rule = first_true({"ticker": rank <= 0, "two_words": rank == 1, "one_word": rank == 2})
-    return cleaned.join(best, row_id, "left").withColumn("matched_by", rule).drop("rank")
+    matched = cleaned.join(best, row_id, "left").withColumn("matched_by", rule).drop("rank")
+    if not aliases:
+        return matched
+    meant = F.coalesce(
+        *(F.when(F.col("cleaned").contains(phrase), number) for phrase, number in aliases.items())
+    )
+    overruled = {"company_id": meant, "matched_by": F.lit("alias")}
+    return update_columns(matched, overruled, where=meant.isNotNull())

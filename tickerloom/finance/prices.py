@@ -38,8 +38,8 @@ def turnover() -> Column:
 
 def download_bars(cells: DataFrame, download: str = "fetch_id") -> DataFrame:
     """One bar per download, ticker and date. Each field is the mean of its finite cells."""
-    fields = pivot_cells("field", finite("value"), FEED_FIELDS)
-    return cells.groupBy(download, *TICKER_DAY).agg(*fields)
+    usable = cells.withColumn("value", finite("value"))
+    return usable.groupBy(download, *TICKER_DAY).agg(*pivot_cells("field", "value", FEED_FIELDS))
 
 
 def judge_bars(bars: DataFrame, tickers: DataFrame) -> DataFrame:

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.finance.quarters import QUARTERS_PER_YEAR, earlier
 from tickerloom.finance.ratios import ratio_on_positive_base
 from tickerloom.finance.snapshots import company_snapshots
 from tickerloom.finance.valuation import REPORT_LAG_DAYS
-from tickerloom.functions.arrays import array_mean
 from tickerloom.functions.columns import named
 from tickerloom.functions.numbers import total
 from tickerloom.functions.periods import period_end
@@ -40,10 +39,15 @@ def _yearly_change(column: str) -> Column:
 
 
 def _measures(company: DataFrame, price: DataFrame, financial: DataFrame) -> DataFrame:
-    """Every measure for each company still trading, from what was public on the last day."""
+    """Every measure for each company still trading, from what was public on the last day.
+
+    A market cap ten times above or below the company's recent ones is in the wrong unit.
+    """
     last_day = price.agg(F.max("date")).scalar()
     cap = F.col("market_cap")
     recent = price.where((cap > 0) & (F.col("date") >= F.date_sub(last_day, MAX_PRICE_AGE_DAYS)))
+    usual_cap = F.median(cap).over(Window.partitionBy("company_id"))
+    recent = recent.withColumn("off_by", F.abs(F.log10(cap / usual_cap))).where("off_by < 1")
     public_since = F.coalesce("date_of_publish", F.date_add(period_end(), REPORT_LAG_DAYS + 1))
     reports = financial.where(public_since <= last_day).withColumns(
         {f"{item}_change": _yearly_change(f"{item}_ttm") for item in ("revenue", "net_income")}
@@ -74,18 +78,17 @@ def score_companies(
 
     Each measure becomes a percentile among the companies that have it, so no extreme value can
     dominate. A factor's score is the mean of its percentiles, and ``score`` the weighted mean of
-    the factors, in which a factor without data counts as the middle of the field.
+    the factors. A missing measure counts as the middle of the field, so little data cannot put a
+    company at the top.
     """
     names = [name for members in FACTORS.values() for name in members]
     measures = materialize(_measures(company, price, financial))
     percentiles = percentile_ranks(measures, "company_id", names)
     factors = {
-        f"{factor}_score": 100 * array_mean(F.array(*members))
+        f"{factor}_score": 100 * total(F.nvl(name, F.lit(0.5)) for name in members) / len(members)
         for factor, members in FACTORS.items()
     }
-    weighted = total(
-        weight * F.coalesce(f"{factor}_score", F.lit(50.0)) for factor, weight in weights.items()
-    )
+    weighted = total(weight * F.col(f"{factor}_score") for factor, weight in weights.items())
     scores = percentiles.select(
         "company_id",
         F.array_size(F.array_compact(F.array(*names))).alias("measures_used"),

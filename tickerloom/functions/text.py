@@ -45,9 +45,9 @@ def ascii_upper(text: ColumnOrName) -> Column:
     return F.translate(text, string.ascii_lowercase, string.ascii_uppercase)
 
 
-def contains_ignoring_case(text: ColumnOrName, needle: str) -> Column:
-    """Whether the text holds ``needle``, with a to z matching A to Z."""
-    return ascii_upper(text).contains(ascii_upper(F.lit(needle)))
+def like_ignoring_case(text: ColumnOrName, pattern: str) -> Column:
+    """SQL's LIKE, with a to z matching A to Z. Unlike ``ilike``, it folds no other letters."""
+    return ascii_upper(text).like(pattern.encode().upper().decode())
 
 
 def split_lines(text: ColumnOrName) -> Column:

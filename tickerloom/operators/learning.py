@@ -28,8 +28,8 @@ def assign_clusters(
     """Add the column ``name``: each row's k-means cluster, from 0, on standardized features.
 
     The features must be filled. A constant one carries no weight. K-means can end in a poor local
-    optimum, so it starts again from other seeds until the share of the variance left inside the
-    clusters is ``tight_enough``. The tightest result is used.
+    optimum, so it starts again from other seeds until no cluster is empty and the share of the
+    variance left inside them is ``tight_enough``. The best attempt is used.
     """
     rows = materialize(rows)
     spreads = (F.when(F.min(x) < F.max(x), F.stddev_pop(x)) for x in features)
@@ -45,13 +45,16 @@ def assign_clusters(
     points = rows.withColumn("_point", _vector(standardized))
     estimator = KMeans(k=clusters, featuresCol="_point", predictionCol=name, maxIter=50, tol=1e-2)
     total_cost = count * sum(deviation is not None for deviation in deviations)
-    models = []
+    attempts = []
     for seed in range(max_starts):
-        models.append(estimator.setSeed(seed).fit(points))
-        if models[-1].summary.trainingCost <= tight_enough * total_cost:
+        model = estimator.setSeed(seed).fit(points)
+        empty = clusters - sum(size > 0 for size in model.summary.clusterSizes)
+        share_left = model.summary.trainingCost / total_cost
+        attempts.append((empty, share_left, seed, model))
+        if not empty and share_left <= tight_enough:
             break
-    tightest = min(models, key=lambda model: model.summary.trainingCost)
-    return tightest.transform(points).drop("_point")
+    *_, best = min(attempts)
+    return best.transform(points).drop("_point")
 
 
 def predict_probability(

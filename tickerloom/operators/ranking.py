@@ -74,5 +74,5 @@ def percentile_ranks(rows: DataFrame, row_id: str, measures: Sequence[str]) -> D
     return (
         cells.join(shares, ["_measure", "_value"])
         .groupBy(row_id)
-        .agg(*pivot_cells("_measure", "_share", dict(zip(measures, measures)), F.max))
+        .agg(*pivot_cells("_measure", "_share", dict(zip(measures, measures)), "max"))
     )

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.functions.columns import ColumnOrName, any_filled, as_column, named
+from tickerloom.functions.columns import ColumnOrName, any_filled, named
+from tickerloom.functions.text import find_all
 from tickerloom.operators.sets import union_all
 
-Aggregate = Callable[[Column], Column]
+Label = int | str
 
 
 def normalize_column_names(rows: DataFrame) -> DataFrame:
@@ -30,33 +31,48 @@ def explode_numbered(rows: DataFrame, elements: Column, number: str, name: str)
     return exploded.where(F.col(number).isNotNull()).withColumn(number, F.col(number) + 1)
 
 
+def extract_records(
+    rows: DataFrame, ids: Sequence[str], text: str, pattern: str, fields: Sequence[str]
+) -> DataFrame:
+    """One row per match in a text: the ``ids``, a ``record_no`` from 1, and a field per group."""
+    groups = {name: find_all(text, pattern, group) for group, name in enumerate(fields, start=1)}
+    records = explode_numbered(rows, F.arrays_zip(*named(groups)), "record_no", "_record")
+    return records.select(*ids, "record_no", "_record.*")
+
+
 def pivot_cells(
-    label: ColumnOrName,
-    value: ColumnOrName,
-    names: Mapping[object, str],
-    aggregate: Aggregate = F.avg,
+    label: str, value: str, names: Mapping[Label, str], aggregate: str = "avg"
 ) -> list[Column]:
-    """For ``agg``: one column per label in ``names``, aggregating the values under that label.
+    """For ``agg``: one column per label in ``names``, with the SQL ``aggregate`` of its values.
 
     Unlike ``GroupedData.pivot`` this takes a single shuffle, can stand beside other aggregates,
-    and lets Spark drop the cells that nothing reads.
+    and lets Spark drop the cells that nothing reads. With FILTER, which only SQL offers, a row
+    updates its own cell and no other.
     """
-    label, value = as_column(label), as_column(value)
-    return [aggregate(F.when(label == known, value)).alias(name) for known, name in names.items()]
+    return [
+        F.expr(f"{aggregate}(`{value}`) FILTER (WHERE `{label}` = {_literal(known)}) AS `{name}`")
+        for known, name in names.items()
+    ]
+
+
+def _literal(label: Label) -> str:
+    if isinstance(label, int):
+        return str(label)
+    return "'" + label.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def pivot_with_totals(
     rows: DataFrame,
     index: str,
     label: str,
-    labels: Sequence[object],
+    labels: Sequence[Label],
     value: str,
-    aggregates: Mapping[str, Aggregate],
+    aggregates: Mapping[str, str],
 ) -> DataFrame:
     """A cross table with columns ``<aggregate>_<label>`` and ``<aggregate>_all``.
 
-    It has a row per ``index`` value and one, marked ``is_total``, over all of them. Every total
-    is computed from the rows themselves, never from cells.
+    ``aggregates`` maps names to SQL functions. There is a row per ``index`` value and one, marked
+    ``is_total``, over all of them. Every total is computed from the rows, never from cells.
     """
     cells = [
         cell
@@ -64,7 +80,7 @@ def pivot_with_totals(
         for name, aggregate in aggregates.items()
         for cell in pivot_cells(label, value, {known: f"{name}_{known}"}, aggregate)
     ]
-    cells += [function(F.col(value)).alias(f"{name}_all") for name, function in aggregates.items()]
+    cells += [F.call_function(sql, value).alias(f"{name}_all") for name, sql in aggregates.items()]
     rows = rows.where(F.col(label).isin(*labels))
     return union_all(
         [
@@ -105,13 +121,13 @@ def unstack(
         cell
         for stem in stems
         for suffix in suffixes
-        for cell in pivot_cells(label, f"value_{suffix}", {stem: f"{stem}_{suffix}"}, F.max)
+        for cell in pivot_cells(label, f"value_{suffix}", {stem: f"{stem}_{suffix}"}, "max")
     )
     return rows.groupBy(*ids).agg(*cells)
 
 
 def transpose(
-    report: DataFrame, ids: Sequence[str], index: str, names: Mapping[object, str], label: str
+    report: DataFrame, ids: Sequence[str], index: str, names: Mapping[Label, str], label: str
 ) -> DataFrame:
     """Within each group of ``ids``, swap rows and columns.
 
@@ -122,5 +138,5 @@ def transpose(
     return (
         report.unpivot([*ids, index], measures, label, "_value")
         .groupBy(*ids, label)
-        .agg(*pivot_cells(index, "_value", names, F.max))
+        .agg(*pivot_cells(index, "_value", names, "max"))
     )

@@ -52,7 +52,7 @@ def _duplicate_cells(feed: DataFrame) -> DataFrame:
     bars = (
         feed.na.drop(subset=[*TICKER_DAY, "field"])
         .groupBy("fetch_id", *TICKER_DAY, F.when(~field.isin(*FEED_FIELDS), field).alias("other"))
-        .agg(F.count("*").alias("cells"), *pivot_cells(field, field, FEED_FIELDS, F.count))
+        .agg(F.count("*").alias("cells"), *pivot_cells("field", "field", FEED_FIELDS, "count"))
     )
     usual = ({"field": F.lit(name), "copies": column} for name, column in FEED_FIELDS.items())
     counts = fan_out([*usual, {"field": "other", "copies": "cells"}])

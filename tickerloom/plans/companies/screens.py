@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickerloom.finance.scores import score_companies
 from tickerloom.finance.snapshots import company_snapshots
 from tickerloom.finance.valuation import multiple
-from tickerloom.functions.text import contains_ignoring_case
+from tickerloom.functions.text import like_ignoring_case
 from tickerloom.operators.ranking import number_rows
 from tickerloom.plans.inputs import read_tables
 from tickerloom.tables import COMPANY, FINANCIAL, PRICE
@@ -20,7 +20,7 @@ def value_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     Banks and property companies are left out, and holdings pass whatever their debt.
     """
     latest = company_snapshots(*read_tables(spark, data_dir, COMPANY, PRICE, FINANCIAL), "inner")
-    is_holding = contains_ignoring_case("company_name", "holding")
+    is_holding = like_ignoring_case("company_name", "%holding%")
     kept = latest.withColumn("pe", multiple("pe")).where(
         F.col("pe").between(5, 15)
         & ~F.col("sector").isin("Banking", "Property")

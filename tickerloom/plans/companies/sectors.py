@@ -88,8 +88,8 @@ def sector_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     sizes = reports.groupBy(*_PEERS).agg(F.count("*").alias("companies"))
     podium = top_rows_per_group(reports, _PEERS, [F.desc("revenue_ttm"), "company_id"], 3, "place")
     places = podium.groupBy(*_PEERS).agg(
-        *pivot_cells("place", "company_id", {1: "leader_id", 3: "third_id"}, F.max),
-        *pivot_cells("place", "revenue_ttm", {1: "leader_revenue", 3: "third_revenue"}, F.max),
+        *pivot_cells("place", "company_id", {1: "leader_id", 3: "third_id"}, "max"),
+        *pivot_cells("place", "revenue_ttm", {1: "leader_revenue", 3: "third_revenue"}, "max"),
     )
     return with_group_values(sizes, places, _PEERS).select(
         *_PEERS, "companies", "leader_id", "leader_revenue", "third_id", "third_revenue"
@@ -105,7 +105,7 @@ def sector_quarter_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
         label="period_month",
         labels=QUARTER_MONTHS,
         value="revenue_q",
-        aggregates={"mean": F.avg, "max": F.max},
+        aggregates={"mean": "avg", "max": "max"},
     )
 
 

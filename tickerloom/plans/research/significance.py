@@ -57,8 +57,12 @@ def early_filer_ttests(spark: SparkSession, data_dir: str, alpha: float = 0.1) -
 def seasonal_paired_ttests(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every two quarters of the year, whether the same companies' gross margins differ."""
     columns = {month: f"month_{month}" for month in QUARTER_MONTHS}
-    margins = pivot_cells("period_month", ratio_on_positive_base("gross_profit_margin_q"), columns)
-    companies = read_table(spark, data_dir, FINANCIAL).groupBy("company_id").agg(*margins)
+    companies = (
+        read_table(spark, data_dir, FINANCIAL)
+        .withColumn("margin", ratio_on_positive_base("gross_profit_margin_q"))
+        .groupBy("company_id")
+        .agg(*pivot_cells("period_month", "margin", columns))
+    )
     return paired_ttests(companies, columns).withColumnsRenamed({"a": "month_a", "b": "month_b"})
 
 

@@ -5,10 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tickerloom.functions.text import find_all
-from tickerloom.operators.reshape import explode_numbered
+from tickerloom.operators.reshape import extract_records
 
 # host - user_name [time_text] "request" status size
 _RECORD = (
@@ -20,12 +18,7 @@ _FIELDS = ("host", "user_name", "time_text", "request")
 
 def access_records(logs: DataFrame, ids: Sequence[str], text: str = "message") -> DataFrame:
     """One row per record in a text, with the text's ``ids`` and a ``record_no`` counted from 1."""
-    records = explode_numbered(logs, find_all(text, _RECORD), "record_no", "_record")
-    fields = (
-        F.regexp_extract("_record", _RECORD, group).alias(name)
-        for group, name in enumerate(_FIELDS, start=1)
-    )
-    return records.select(*ids, "record_no", *fields)
+    return extract_records(logs, ids, text, _RECORD, _FIELDS)
 
 
 def read_access_logs(spark: SparkSession, path: str, whole_files: bool = False) -> DataFrame:

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -136,24 +137,31 @@ class Store:
     ) -> None:
         """Replace the partitions that ``near`` falls in (by default all) by ``change`` of them."""
         version = self._current(table)
-        touched = set(self._folders_near(table, version, near))
-        written = self._write(table, change(self._scan(table, sorted(touched))))
-        untouched = [folder for folder in version.folders if folder not in touched]
-        self._publish(table, version, [*untouched, *written])
+        touched = self._folders_near(table, version, near)
+        self._swap(table, version, touched, change(self._scan(table, touched)))
+
+    def compact(self, table: Table) -> None:
+        """Merge the folders of every partition that appends have scattered over several."""
+        version = self._current(table)
+        counts = Counter(map(_partition_of, version.folders))
+        if scattered := [name for name in version.folders if counts[_partition_of(name)] > 1]:
+            self._swap(table, version, scattered, self._scan(table, scattered))
 
     def unused_folders(self, table: Table) -> list[str]:
         """The table's folders that were superseded or left behind by a stopped job.
 
         They can be removed once no running job and no clone of this store reads them.
         """
-        writes = [
-            f"{table.name}/{name}"
-            for name in self._folder.names(table.name)
-            if name.startswith("rows-")
-        ]
         in_use = set(self._current(table).folders)
-        found = [folder for write in writes for folder in self._folders_of(table, write)]
-        return [folder for folder in found if folder not in in_use]
+        unused = []
+        for name in self._folder.names(table.name):
+            if name.startswith("rows-"):
+                parts = self._folders_of(table, f"{table.name}/{name}")
+                if in_use.isdisjoint(parts):
+                    unused.append(f"{self.root}/{table.name}/{name}")
+                else:
+                    unused.extend(part for part in parts if part not in in_use)
+        return unused
 
     def _current(self, table: Table) -> _Version:
         history = f"{table.name}/_versions"
@@ -171,6 +179,10 @@ class Store:
             raise MissingTableError(f"no table {table.name} in {self.root}")
         return version
 
+    def _swap(self, table: Table, version: _Version, old: Sequence[str], rows: DataFrame) -> None:
+        untouched = sorted(set(version.folders) - set(old))
+        self._publish(table, version, [*untouched, *self._write(table, rows)])
+
     def _publish(
         self, table: Table, previous: _Version, folders: Sequence[str], batch: str | None = None
     ) -> None:

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.tables import Table
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def read_landing(
     spark: SparkSession, landing: str, table: Table, files_per_batch: int | None = None
@@ -25,17 +27,26 @@ def drain(
     checkpoint: str,
     apply_batch: Callable[[DataFrame, int], None],
     output_mode: str = "append",
+    max_partitions: int | None = None,
 ) -> None:
     """Process everything that has landed since the last run on this checkpoint, then stop.
 
     After a stop, Spark hands over the unfinished batch again, so ``apply_batch`` must be safe to
-    repeat.
+    repeat. A stream with little state sets ``max_partitions``, because every shuffle partition
+    writes a state file in every batch.
     """
-    (
+    writer = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
         .foreachBatch(apply_batch)
         .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
     )
+    # A stream copies the session's settings as it starts, so the change is undone at once.
+    settings = stream.sparkSession.conf
+    usual = int(settings.get(_PARTITIONS))
+    settings.set(_PARTITIONS, min(usual, max_partitions or usual))
+    try:
+        query = writer.start()
+    finally:
+        settings.set(_PARTITIONS, usual)
+    query.awaitTermination()

@@ -9,6 +9,9 @@ from tickerloom.sources.store import Store
 from tickerloom.streaming.landing import drain, read_landing
 from tickerloom.tables import APP_LOGS, HOURLY_LOG_COUNT
 
+# Tasks count their own lines first, so only one row per task, hour and action reaches the state.
+_STATE_PARTITIONS = 16
+
 
 def hourly_counts(logs: DataFrame) -> DataFrame:
     """Lines, warnings and errors per clock hour and action, for a stream or a table."""
@@ -40,4 +43,4 @@ def stream_hourly_counts(
 
     store.create(HOURLY_LOG_COUNT)
     counts = hourly_counts(read_landing(store.spark, landing, APP_LOGS, files_per_batch))
-    drain(counts, checkpoint, apply_batch, output_mode="update")
+    drain(counts, checkpoint, apply_batch, output_mode="update", max_partitions=_STATE_PARTITIONS)

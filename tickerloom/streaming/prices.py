@@ -69,8 +69,9 @@ def _apply_cells(store: Store, cells: DataFrame, market_cap_feed: DataFrame, bat
     rejected = bars.where(F.col("reason").isNotNull())
     quarantine(store, PRICE_FEED.name, rejected)
 
+    caps = market_cap_feed.where(F.col("hgdg_tarih") >= bars.agg(F.min("date")).scalar())
     stored = store.read(PRICE, near=bars)
-    winners = materialize(classify_changes(incoming_prices(bars, market_cap_feed), stored, _DAY))
+    winners = materialize(classify_changes(incoming_prices(bars, caps), stored, _DAY))
     _undo_days(store, rejected.select(*_DAY).join(winners, _DAY, "left_anti"))
     store.insert_missing(DISPLACED_PRICE, _displaced_by(winners, stored))
     write_price_changes(store, winners)
@@ -80,9 +81,10 @@ def _cell_totals(cells: DataFrame) -> DataFrame:
     def per_field(suffix: str) -> dict[str, str]:
         return {field: f"{column}_{suffix}" for field, column in FEED_FIELDS.items()}
 
-    return cells.groupBy("fetch_id", *TICKER_DAY).agg(
-        *pivot_cells("field", finite("value"), per_field("sum"), F.sum),
-        *pivot_cells("field", finite("value"), per_field("cells"), F.count),
+    usable = cells.withColumn("value", finite("value"))
+    return usable.groupBy("fetch_id", *TICKER_DAY).agg(
+        *pivot_cells("field", "value", per_field("sum"), "sum"),
+        *pivot_cells("field", "value", per_field("cells"), "count"),
     )
 
 
