@@ -15,12 +15,19 @@ from tickerloom import Store
 
 pytest.register_assert_rewrite("tests.comparison")
 
+# Makes small data behave like large: nothing is broadcast and no partitions are merged.
+LIKE_LARGE_DATA = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
@@ -76,6 +83,5 @@ def set_conf(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
 
 @pytest.fixture
 def many_partitions(set_conf: Callable[[str, object], None]) -> None:
-    """Makes small data behave like large: nothing is broadcast and no partitions are merged."""
-    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
-    set_conf("spark.sql.adaptive.coalescePartitions.enabled", False)
+    for name, value in LIKE_LARGE_DATA.items():
+        set_conf(name, value)

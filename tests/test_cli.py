@@ -78,6 +78,8 @@ def test_text_files_from_folders(store, run, tmp_path):
         (tmp_path / folder / "file.csv").write_text(text)
         run(f"load-{folder} @store --files @{folder}")
     run("check-prices @store --prices @prices")
+    assert "unmapped" in run("check-ticker-maps @store --files @typed")
+    assert store.read(tables.QUARANTINE).first().reason == "not_a_ticker_map"
     assert store.read(tables.SHEET_PRICE).first().close == 7
     assert store.read(tables.MANUAL_FIGURE).first().amount == 8
     assert store.read(tables.PRICE_FEED_QUARANTINE).isEmpty()

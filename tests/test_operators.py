@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from tests.builders import day, frame
 from tests.comparison import assert_rows
 from tickerloom import Store
-from tickerloom.operators.aggregates import latest_per_key, with_group_size
+from tickerloom.operators.aggregates import latest_per_key
 from tickerloom.operators.chains import trace_roots
 from tickerloom.operators.cleaning import fill_with_mean, fill_with_median
-from tickerloom.operators.joins import asof_join, join_with_indicator
+from tickerloom.operators.joins import asof_join, join_with_indicator, salted_lookup
 from tickerloom.operators.medians import mean_and_median
 from tickerloom.operators.outliers import clip_outliers
 from tickerloom.operators.ranking import number_rows, percentile_ranks
@@ -132,18 +132,24 @@ def test_chains_are_followed_to_any_depth_and_loops_give_null(spark):
         return None, None
 
     links = frame(spark, "id bigint, parent bigint", parents.items())
-    assert_rows(trace_roots(links, "id", "parent"), [(node, *walk(node)) for node in parents])
+    walks = {node: walk(node) for node in parents}
+    sizes = collections.Counter(root for root, _ in walks.values() if root is not None)
+    assert_rows(
+        trace_roots(links, "id", "parent"),
+        [(node, root, depth, sizes.get(root)) for node, (root, depth) in walks.items()],
+    )
 
 
-def test_group_sizes_add_up_over_the_salts(spark):
+def test_a_salted_lookup_spreads_a_hot_key_over_the_tasks(spark):
     keys = ["hot"] * 9000 + ["a", "a", "b", None]
     rows = frame(spark, "id int, key string", enumerate(keys))
-    details = frame(spark, "key string, label string", [("hot", "H"), ("unused", "U")])
-    sized = with_group_size(rows, "key", "id", "size", details)
+    table = frame(spark, "key string, label string", [("hot", "H"), ("a", "A"), (None, "N")])
+    found = salted_lookup(rows, table, "key", "id").withColumn("task", F.spark_partition_id())
     assert_rows(
-        sized.groupBy("key", "size", "label").count(),
-        [("hot", 9000, "H", 9000), ("a", 2, None, 2), ("b", 1, None, 1), (None, None, None, 1)],
+        found.groupBy("key", "label").count(),
+        [("hot", "H", 9000), ("a", "A", 2), ("b", None, 1), (None, None, 1)],
     )
+    assert max(row["count"] for row in found.groupBy("task").count().collect()) < 1500
 
 
 def test_the_latest_row_is_kept_with_its_nulls(spark):

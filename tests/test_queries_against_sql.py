@@ -1,39 +1,58 @@
-"""Every ready-made query gives what its SQL gives, on ordinary, awkward and empty tables."""
+"""Every ready-made query gives what its SQL gives, on ordinary, awkward and empty tables.
+
+On tables this small most of the time goes into planning, so the comparisons run side by side and
+each test waits for its own.
+"""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.awkward import awkward_tables
 from tests.builders import write_tables
 from tests.comparison import assert_matches_sql
+from tests.conftest import LIKE_LARGE_DATA
 from tickerloom.plans.catalog import all_queries, sql_for
 
 QUERIES = all_queries()
-WITH_SQL = [name for name in QUERIES if sql_for(name)]
-
-
-@pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(awkward_tables(0), []))
+CASES = [
+    (tables, name)
+    for tables in ("sample", "awkward", "empty")
+    for name in QUERIES
+    if sql_for(name) or tables == "empty"
+]
 
+# The queries without SQL that return rows even for empty tables.
+FIXED_SIZES = {"early_filer_ttests": 5, "seasonal_paired_ttests": 16}
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(QUERIES[name](spark, sample_dir), sql_for(name), sample_dir)
 
-
-@pytest.mark.usefixtures("many_partitions")
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_awkward_tables(spark, awkward_dir, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), sql_for(name), awkward_dir)
+def compare(name, spark, folder):
+    result = QUERIES[name](spark, folder)
+    if sql := sql_for(name):
+        assert_matches_sql(result, sql, folder)
+    else:
+        assert len(result.collect()) == FIXED_SIZES.get(name, 0)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    if name in WITH_SQL:
-        assert_matches_sql(result, sql_for(name), empty_dir)
-    else:
-        fixed_sizes = {"early_filer_ttests": 5, "seasonal_paired_ttests": 16}
-        assert len(result.collect()) == fixed_sizes.get(name, 0)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, awkward_dir, tmp_path_factory):
+    empty_dir = write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(awkward_tables(0), []))
+    folders = {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
+    sessions = {tables: spark.newSession() for tables in folders}
+    for setting, value in LIKE_LARGE_DATA.items():
+        sessions["awkward"].conf.set(setting, value)
+
+    selected = (item.callspec.params for item in request.session.items if item.path == request.path)
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {
+        (tables, name): pool.submit(compare, name, sessions[tables], folders[tables])
+        for tables, name in (case.values() for case in selected)
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("tables", "name"), CASES)
+def test_query(comparisons, tables, name):
+    comparisons[tables, name].result()

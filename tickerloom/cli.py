@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import datetime
+import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 
@@ -166,6 +167,13 @@ def _check_prices(store: Store, args: Namespace) -> None:
     prices.check_price_feed(store, cells).groupBy("rule_name").count().show()
 
 
+@_command("check-ticker-maps", "--files", "--output")
+def _check_ticker_maps(store: Store, args: Namespace) -> None:
+    """compare JSON ticker maps with the registered companies"""
+    files = read_landed_files(store.spark, args.files, "tickers")
+    _deliver(companies.check_ticker_maps(store, files), args)
+
+
 @_command("ratios", "--by-calendar")
 def _ratios(store: Store, args: Namespace) -> None:
     """rebuild the ratio table"""
@@ -267,4 +275,8 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command, in the given session or in one of its own."""
     args = _parser().parse_args(argv)
-    args.command(Store(spark or session_builder().getOrCreate(), args.store), args)
+    if spark is None:
+        logging.basicConfig(format="%(levelname)s %(message)s")
+        logging.getLogger(__package__).setLevel(logging.INFO)
+        spark = session_builder().getOrCreate()
+    args.command(Store(spark, args.store), args)

@@ -7,6 +7,7 @@ import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.functions.categories import first_true
 from tickerloom.functions.columns import all_of
 from tickerloom.jobs.quarantine import quarantine
 from tickerloom.operators.aggregates import count_by_source
@@ -15,6 +16,7 @@ from tickerloom.operators.ranking import number_rows
 from tickerloom.operators.sets import union_all
 from tickerloom.scratch import materialize
 from tickerloom.sources.store import Store
+from tickerloom.sources.ticker_maps import mapped_tickers, unreadable_maps
 from tickerloom.tables import (
     COMPANY,
     COMPANY_DEPENDENTS,
@@ -77,6 +79,25 @@ def ticker_map(store: Store, tickers: DataFrame | None = None) -> DataFrame:
     return tickers
 
 
+def check_ticker_maps(store: Store, files: DataFrame) -> DataFrame:
+    """Each ticker's id in the landed JSON maps beside its registered id, with a ``status``.
+
+    Lost and unreadable maps count as empty and are quarantined.
+    """
+    quarantine(store, "ticker_map", unreadable_maps(files))
+    mapped, registered = F.col("mapped_id"), F.col("company_id")
+    status = first_true(
+        {
+            "unmapped": mapped.isNull(),
+            "unregistered": registered.isNull(),
+            "ok": mapped == registered,
+            "wrong_id": mapped != registered,
+        }
+    )
+    both_sides = mapped_tickers(files).join(ticker_map(store), "ticker", "full")
+    return both_sides.withColumn("status", status)
+
+
 def dormant_companies(price: DataFrame, quiet_days: int = 90) -> DataFrame:
     """The ids whose last price lies more than ``quiet_days`` before the market's last."""
     last_dates = price.groupBy("company_id").agg(F.max("date").alias("last_date"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from tickerloom.operators.sets import union_all
 from tickerloom.sources.store import Store
 from tickerloom.tables import QUARANTINE
 
+_log = logging.getLogger(__name__)
+
 
 def quarantine(store: Store, source: str, *rejected: DataFrame) -> None:
     """Record rows with their ``reason``, and their other columns as JSON.
@@ -26,4 +30,6 @@ def quarantine(store: Store, source: str, *rejected: DataFrame) -> None:
     )
     store.create(QUARANTINE)
     recorded = store.read(QUARANTINE).where(F.col("source") == source)
-    store.append(QUARANTINE, absent_from(records, recorded, QUARANTINE.key))
+    added = store.append(QUARANTINE, absent_from(records, recorded, QUARANTINE.key))
+    if _log.isEnabledFor(logging.INFO):
+        _log.info("quarantined %d new rows of %s", added.count(), source)

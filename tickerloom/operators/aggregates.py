@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 from tickerloom.functions.columns import ColumnOrName
 from tickerloom.operators.sets import union_tagged
 
-# How many ways a hot group is split.
-SALTS = 4096
-
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: ColumnOrName) -> DataFrame:
     """Keep each key's row with the greatest ``order``, nulls and all.
@@ -49,24 +46,3 @@ def count_by_source(sources: Mapping[str, DataFrame], keys: Sequence[str]) -> Da
     stacked = union_tagged({name: rows.select(*keys) for name, rows in sources.items()}, "_source")
     counts = (F.count_if(F.col("_source") == name).alias(name) for name in sources)
     return stacked.groupBy(*keys).agg(*counts)
-
-
-def with_group_size(
-    rows: DataFrame, key: str, row_id: str, name: str, details: DataFrame | None = None
-) -> DataFrame:
-    """Add the number of rows that share each row's ``key``; null for a null key.
-
-    A window would bring a whole group to one task. Here each group is split by a hash of
-    ``row_id``, the parts' counts are added up, and each part is joined to its own copy of the sum.
-    The columns of ``details``, which holds each key at most once, are handed out in the same way.
-    """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(row_id), F.lit(SALTS)))
-    parts = (
-        salted.groupBy(key, "_salt")
-        .count()
-        .select(key, "_salt", F.sum("count").over(Window.partitionBy(key)).alias(name))
-    )
-    if details is not None:
-        parts = parts.join(details, key, "left")
-    added = parts.drop(key, "_salt").columns
-    return salted.join(parts, [key, "_salt"], "left").select(*rows.columns, *added)

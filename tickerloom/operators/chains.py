@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.operators.sets import union_all
+from tickerloom.operators.joins import salted_lookup
 from tickerloom.scratch import materialize
 
 # Joins between two writes. With three, the distance covered grows fourfold in every pass.
@@ -13,48 +13,73 @@ _JUMPS_PER_PASS = 3
 
 
 def trace_roots(rows: DataFrame, node: str, parent: str) -> DataFrame:
-    """For each ``node``, the ``root`` that its ``parent`` links lead to, and the ``depth``.
+    """For each ``node``: the ``root`` that its links lead to, its ``depth`` and ``family_size``.
 
-    A root is a node whose parent is null or names no row. A node on a loop, or leading into one,
-    has neither root nor depth.
+    A root is a node whose ``parent`` is null or names no row, and a family is all nodes with one
+    root. A node on a loop, or leading into one, has null in all three columns.
 
-    Each unfinished node points at an ancestor and jumps to wherever that ancestor points, so the
-    number of passes grows with the logarithm of the longest chain. A pass that finishes no node
-    shows that only loops are left. Every join is between two written tables, which is the shape
-    in which adaptive execution splits an ancestor shared by very many nodes.
+    Only the nodes that have children are traced, each once however many they are. Every node then
+    looks up its parent.
     """
     nodes = rows.select(F.col(node).alias("_node"), F.col(parent).alias("_parent"))
-    links = nodes.join(rows.select(F.col(node).alias("_parent")), "_parent", "left_semi")
-    frontier = materialize(
-        links.select(
+    children = rows.groupBy(F.col(parent).alias("_node")).agg(F.count("*").alias("_children"))
+    parents = _walk_to_roots(nodes.join(children, "_node"))
+
+    done = F.col("_done")
+    families = parents.where(done).groupBy("_ancestor").agg((F.sum("_children") + 1).alias("_size"))
+    by_parent = salted_lookup(parents, families, "_ancestor", "_node")
+    by_parent = by_parent.withColumnRenamed("_node", "_parent")
+    traced = salted_lookup(nodes, by_parent, "_parent", "_node")
+
+    is_root = done.isNull()
+    size = F.when(is_root, F.coalesce("_own_size", F.lit(1))).otherwise(F.col("_size"))
+    return traced.join(families.toDF("_node", "_own_size"), "_node", "left").select(
+        F.col("_node").alias(node),
+        F.when(is_root, F.col("_node")).when(done, F.col("_ancestor")).alias("root"),
+        F.when(is_root, 0).when(done, F.col("_depth") + 1).alias("depth"),
+        size.alias("family_size"),
+    )
+
+
+def _walk_to_roots(nodes: DataFrame) -> DataFrame:
+    """Point each node's ``_ancestor`` at its root. Those that have one are ``_done``.
+
+    An unfinished node jumps to wherever its ancestor points, so the number of passes grows with
+    the logarithm of the longest chain. A pass that finishes no node shows that only loops are left.
+    """
+    known = nodes.select(F.col("_node").alias("_known"))
+    # A node without a link looks itself up, which keeps the null keys from meeting in one task.
+    sought = F.coalesce("_parent", "_node")
+    has_parent = F.col("_parent").isNotNull() & F.col("_known").isNotNull()
+    pointers = materialize(
+        nodes.join(known, sought == F.col("_known"), "left").select(
             "_node",
-            F.col("_parent").alias("_ancestor"),
-            F.lit(1).cast("bigint").alias("_depth"),
-            F.lit(False).alias("_done"),
+            "_children",
+            F.coalesce("_known", "_node").alias("_ancestor"),
+            has_parent.cast("bigint").alias("_depth"),
+            (~has_parent).alias("_done"),
         )
     )
-    open_before, still_open = None, frontier.count()
+    unfinished = ~F.col("_done")
+    open_before, still_open = None, pointers.where(unfinished).count()
     while still_open not in (0, open_before):
-        advanced = frontier.where(~F.col("_done"))
+        walkers = pointers.where(unfinished)
         for _ in range(_JUMPS_PER_PASS):
-            advanced = _jump(advanced, frontier)
-        frontier = materialize(union_all([frontier.where("_done"), advanced]))
-        open_before, still_open = still_open, frontier.where(~F.col("_done")).count()
-
-    is_root, done = F.col("_done").isNull(), F.col("_done")
-    return nodes.join(frontier, "_node", "left").select(
-        F.col("_node").alias(node),
-        F.when(is_root, F.col("_node")).when(done, F.col("_ancestor")).alias("root"),
-        F.when(is_root, 0).when(done, F.col("_depth")).alias("depth"),
-    )
+            walkers = _jump(walkers, pointers)
+        pointers = materialize(pointers.where(~unfinished).unionByName(walkers))
+        open_before, still_open = still_open, pointers.where(unfinished).count()
+    return pointers
 
 
-def _jump(walkers: DataFrame, frontier: DataFrame) -> DataFrame:
-    """Move each walker on by its ancestor's pointer. An ancestor without one is a root."""
-    pointers = frontier.toDF("_ancestor", "_next", "_distance", "_arrives")
-    return walkers.join(pointers, "_ancestor", "left").select(
+def _jump(walkers: DataFrame, pointers: DataFrame) -> DataFrame:
+    """Move each walker on by its ancestor's pointer. A root points at itself."""
+    onward = pointers.selectExpr(
+        "_node AS _ancestor", "_ancestor AS _next", "_depth AS _distance", "_done AS _arrives"
+    )
+    return walkers.join(onward, "_ancestor", "left").selectExpr(
         "_node",
-        F.coalesce("_next", "_ancestor").alias("_ancestor"),
-        (F.col("_depth") + F.zeroifnull("_distance")).alias("_depth"),
-        F.coalesce("_arrives", F.lit(True)).alias("_done"),
+        "_children",
+        "_next AS _ancestor",
+        "_depth + _distance AS _depth",
+        "_arrives AS _done",
     )

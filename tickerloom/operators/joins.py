@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.categories import first_true
 
+# How many ways a hot key is split.
+SALTS = 4096
+
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -19,6 +22,18 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def salted_lookup(rows: DataFrame, table: DataFrame, key: str, row_id: str) -> DataFrame:
+    """A left join to a table that holds each ``key`` once, for rows that may share a hot key.
+
+    The rows of a key are split by a hash of ``row_id``, so a retried task splits them the same
+    way. The table's row is copied once for each part that really occurs.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(row_id), F.lit(SALTS)))
+    copies = salted.select(key, "_salt").distinct().join(table, key)
+    joined = salted.join(copies, [key, "_salt"], "left")
+    return joined.select(*rows.columns, *table.drop(key).columns)
+
+
 def with_totals(rows: DataFrame, totals: DataFrame) -> DataFrame:
     """Add the columns of a one-row DataFrame to every row.
 

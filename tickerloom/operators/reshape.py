@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.columns import ColumnOrName, any_filled, named
-from tickerloom.functions.text import find_all
+from tickerloom.functions.text import extract_fields, find_all
 from tickerloom.operators.sets import union_all
 
 Label = int | str
@@ -34,10 +34,13 @@ def explode_numbered(rows: DataFrame, elements: Column, number: str, name: str)
 def extract_records(
     rows: DataFrame, ids: Sequence[str], text: str, pattern: str, fields: Sequence[str]
 ) -> DataFrame:
-    """One row per match in a text: the ``ids``, a ``record_no`` from 1, and a field per group."""
-    groups = {name: find_all(text, pattern, group) for group, name in enumerate(fields, start=1)}
-    records = explode_numbered(rows, F.arrays_zip(*named(groups)), "record_no", "_record")
-    return records.select(*ids, "record_no", "_record.*")
+    """One row per match in a text: the ``ids``, a ``record_no`` from 1, and a field per group.
+
+    The text is searched once and the fields are read from each match, so the pattern must not look
+    ahead or behind past the match.
+    """
+    records = explode_numbered(rows, find_all(text, pattern), "record_no", "_record")
+    return records.select(*ids, "record_no", *named(extract_fields("_record", pattern, fields)))
 
 
 def pivot_cells(

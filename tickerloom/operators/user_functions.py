@@ -34,8 +34,10 @@ GROUP_ROW_LIMIT = 4_000_000
 _BATCH_BYTES = 256 * 1024
 
 Batches = Iterator[pa.RecordBatch]
-Columns = pd.DataFrame | Mapping[str, list]
-FrameFunction = Callable[[pd.DataFrame], pd.DataFrame]
+
+# A function returns a frame, or a mapping of equally long columns, which is cheaper to build.
+Columns = pd.DataFrame | Mapping[str, np.ndarray | list]
+FrameFunction = Callable[[pd.DataFrame], Columns]
 
 
 @dataclass(frozen=True)

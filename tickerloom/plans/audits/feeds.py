@@ -7,17 +7,15 @@ from pyspark.sql import functions as F
 
 from tickerloom.finance.prices import TICKER_DAY, download_bars
 from tickerloom.finance.statements import HEADLINE_COLUMNS, line_label
-from tickerloom.functions.categories import first_true
 from tickerloom.functions.numbers import finite
 from tickerloom.functions.tickers import to_ticker
+from tickerloom.jobs.companies import check_ticker_maps
 from tickerloom.jobs.prices import check_price_feed
-from tickerloom.jobs.quarantine import quarantine
 from tickerloom.operators.aggregates import count_by_source
 from tickerloom.operators.checks import duplicate_keys
 from tickerloom.operators.reshape import fan_out, pivot_cells
 from tickerloom.operators.sets import union_tagged
 from tickerloom.plans.inputs import read_statement_items, read_table, read_tables, working_copy
-from tickerloom.sources.ticker_maps import mapped_tickers, unreadable_maps
 from tickerloom.tables import (
     BAR_COLUMNS,
     COMPANY,
@@ -170,20 +168,6 @@ def unlabelled_statement_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ticker_map_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ticker's id in the landed JSON maps beside its registered id.
-
-    Lost and unreadable maps count as empty and are quarantined.
-    """
-    files, company = read_tables(spark, data_dir, LANDED_FILES, COMPANY)
-    quarantine(working_copy(spark, data_dir), "ticker_map", unreadable_maps(files))
-    mapped, registered = F.col("mapped_id"), F.col("company_id")
-    status = first_true(
-        {
-            "unmapped": mapped.isNull(),
-            "unregistered": registered.isNull(),
-            "ok": mapped == registered,
-            "wrong_id": mapped != registered,
-        }
-    )
-    both_sides = mapped_tickers(files).join(company, "ticker", "full")
-    return both_sides.select("ticker", mapped, "file_id", registered, status.alias("status"))
+    """Each ticker's id in the landed JSON maps beside its registered id, and whether they agree."""
+    files = read_table(spark, data_dir, LANDED_FILES)
+    return check_ticker_maps(working_copy(spark, data_dir, COMPANY), files)

@@ -41,12 +41,16 @@ def _value_and_volume(days: pd.DataFrame) -> np.ndarray:
     return np.array([value[complete].sum(), volume[complete].sum()])
 
 
-def _smooth(history: pd.DataFrame) -> pd.DataFrame:
-    closes = history["close"].set_axis(history["date"]).dropna().sort_index()
-    smoothed = closes.ewm(alpha=_SMOOTHING, adjust=False).mean().to_numpy()
-    return pd.DataFrame(
-        {"date": closes.index, "mean_close": closes.mean(), "smoothed_close": smoothed}
-    )
+def _smooth(history: pd.DataFrame) -> dict[str, np.ndarray]:
+    dates, closes = history["date"].to_numpy(), history["close"].to_numpy()
+    order = dates.argsort()
+    order = order[~np.isnan(closes[order])]
+    series = pd.Series(closes[order])
+    return {
+        "date": dates[order],
+        "mean_close": np.full(len(order), series.mean()),
+        "smoothed_close": series.ewm(alpha=_SMOOTHING, adjust=False).mean().to_numpy(),
+    }
 
 
 def custom_row_function(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,9 +10,9 @@ from tickerloom.functions.columns import named
 from tickerloom.functions.dates import parse_mixed_date
 from tickerloom.functions.numbers import first_number
 from tickerloom.functions.periods import is_quarter, parse_period
-from tickerloom.operators.aggregates import with_group_size
 from tickerloom.operators.chains import trace_roots
 from tickerloom.operators.cleaning import mask_unless
+from tickerloom.operators.joins import salted_lookup
 from tickerloom.plans.inputs import read_table, read_tables
 from tickerloom.tables import COMPANY, MANUAL_ENTRIES, PERIOD
 
@@ -41,28 +41,28 @@ def entry_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     corrections = entries.where(F.col(link).isNotNull()).select(
         "entry_id", link, F.col("amount_text").alias("new_amount_text")
     )
-    targets = entries.select(
-        F.col("entry_id").alias(link),
+    counts = corrections.groupBy(link).agg((F.count("*") - 1).alias("rivals"))
+    targets = counts.join(entries.drop(link), F.col(link) == F.col("entry_id"), "left").select(
+        link,
+        F.col("entry_id").isNotNull().alias("target_found"),
         F.col("amount_text").alias("old_amount_text"),
-        F.lit(True).alias("is_target"),
+        "rivals",
     )
-    found = F.col("is_target").isNotNull()
     differs = ~F.col("old_amount_text").eqNullSafe(F.col("new_amount_text"))
-    return with_group_size(corrections, link, "entry_id", "corrections", details=targets).select(
+    return salted_lookup(corrections, targets, link, "entry_id").select(
         "entry_id",
         link,
-        found.alias("target_found"),
+        "target_found",
         "old_amount_text",
         "new_amount_text",
-        F.when(found, differs).alias("amount_differs"),
-        (F.col("corrections") - 1).alias("rivals"),
+        F.when(F.col("target_found"), differs).alias("amount_differs"),
+        "rivals",
     )
 
 
 def entry_correction_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The original entry behind each chain of corrections; null for an entry caught in a loop."""
     entries = read_table(spark, data_dir, MANUAL_ENTRIES)
-    traced = trace_roots(entries, "entry_id", "corrects_entry_id").select(
-        "entry_id", F.col("root").alias("root_entry_id"), F.col("depth").cast("int")
+    return trace_roots(entries, "entry_id", "corrects_entry_id").select(
+        "entry_id", F.col("root").alias("root_entry_id"), F.col("depth").cast("int"), "family_size"
     )
-    return with_group_size(traced, "root_entry_id", "entry_id", "family_size")

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 
 from tickerloom.finance.snapshots import company_snapshots
 from tickerloom.sources.store import Store
-from tickerloom.tables import ALL_TABLES, COMPANY, FINANCIAL, PRICE
+from tickerloom.tables import ALL_TABLES, COMPANY, FINANCIAL, PRICE, STORE_TABLES, Table
 
 SNAPSHOT_VIEW = "company_snapshot"
 SNAPSHOT_COLUMNS = (
@@ -22,12 +24,12 @@ SNAPSHOT_COLUMNS = (
 )
 
 
-def register_views(store: Store) -> list[str]:
+def register_views(store: Store, tables: Iterable[Table] = STORE_TABLES) -> list[str]:
     """Make each stored table, as it is now, a temporary view of the same name; return the names.
 
     The view ``company_snapshot`` adds each company's latest price and latest report.
     """
-    views = {table.name: store.read(table) for table in ALL_TABLES if store.has(table)}
+    views = {table.name: store.read(table) for table in tables if store.has(table)}
     sources = [views.get(table.name) for table in (COMPANY, PRICE, FINANCIAL)]
     if all(source is not None for source in sources):
         views[SNAPSHOT_VIEW] = company_snapshots(*sources).select(*SNAPSHOT_COLUMNS)
@@ -37,6 +39,8 @@ def register_views(store: Store) -> list[str]:
 
 
 def run_sql(store: Store, text: str) -> DataFrame:
-    """Answer a Spark SQL query over the store's views."""
-    register_views(store)
+    """Answer a Spark SQL query over the store's tables and ``company_snapshot``."""
+    # Opening a table lists its files, so feeds and side tables are opened only if they are named.
+    named = (table for table in ALL_TABLES if table.name in text.lower())
+    register_views(store, {*STORE_TABLES, *named})
     return store.spark.sql(text)

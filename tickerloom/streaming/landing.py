@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickerloom.sources.files import Folder
 from tickerloom.tables import Table
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
@@ -25,20 +27,29 @@ def read_landing(
 def drain(
     stream: DataFrame,
     checkpoint: str,
-    apply_batch: Callable[[DataFrame, int], None],
+    apply_batch: Callable[[DataFrame, str], None],
     output_mode: str = "append",
     max_partitions: int | None = None,
 ) -> None:
     """Process everything that has landed since the last run on this checkpoint, then stop.
 
-    After a stop, Spark hands over the unfinished batch again, so ``apply_batch`` must be safe to
-    repeat. A stream with little state sets ``max_partitions``, because every shuffle partition
-    writes a state file in every batch.
+    ``apply_batch`` gets each batch's rows and a name that no other batch has. After a stop, Spark
+    hands over the unfinished batch again under the same name, so it must be safe to repeat.
+
+    A stream with little state sets ``max_partitions``, because every shuffle partition writes a
+    state file in every batch.
     """
+    progress = Folder(stream.sparkSession, checkpoint)
+
+    def apply_named(rows: DataFrame, batch_id: int) -> None:
+        # Batch ids start again from 0 with a new checkpoint, but the stream's id is then new too.
+        stream_id = json.loads(progress.read_text("metadata"))["id"]
+        apply_batch(rows, f"{stream_id}#{batch_id}")
+
     writer = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(apply_batch)
+        .foreachBatch(apply_named)
         .trigger(availableNow=True)
     )
     # A stream copies the session's settings as it starts, so the change is undone at once.

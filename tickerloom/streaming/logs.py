@@ -38,7 +38,7 @@ def stream_hourly_counts(
     so repeating it counts nothing twice.
     """
 
-    def apply_batch(totals: DataFrame, _batch_id: int) -> None:
+    def apply_batch(totals: DataFrame, _batch: str) -> None:
         store.upsert(HOURLY_LOG_COUNT, totals)
 
     store.create(HOURLY_LOG_COUNT)

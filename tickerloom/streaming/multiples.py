@@ -25,7 +25,7 @@ def stream_valuations(
     the order of arrival nor a repeated batch changes the result.
     """
 
-    def apply_batch(lines: DataFrame, _batch_id: int) -> None:
+    def apply_batch(lines: DataFrame, _batch: str) -> None:
         days = latest_market_caps(lines).join(ticker_map(store), "ticker")
         valued = with_lagged_report(days, store.read(FINANCIAL), lag_days).select(
             *DAY_KEY, *PERIOD, "market_cap", *multiples(), "line_id"

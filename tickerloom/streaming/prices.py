@@ -14,6 +14,8 @@ would sit in the executors forever, whereas a batch reads only the months that i
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,16 +51,13 @@ def stream_prices(
     files_per_batch: int | None = None,
 ) -> None:
     """Upsert the price files that have landed since the last run into the store, then stop."""
-
-    def apply_batch(cells: DataFrame, batch_id: int) -> None:
-        _apply_cells(store, cells, market_cap_feed, f"{checkpoint}#{batch_id}")
-
     for table in (PRICE, STREAMED_CELLS, DISPLACED_PRICE):
         store.create(table)
-    drain(read_landing(store.spark, landing, PRICE_FEED, files_per_batch), checkpoint, apply_batch)
+    cells = read_landing(store.spark, landing, PRICE_FEED, files_per_batch)
+    drain(cells, checkpoint, partial(_apply_batch, store, market_cap_feed))
 
 
-def _apply_cells(store: Store, cells: DataFrame, market_cap_feed: DataFrame, batch: str) -> None:
+def _apply_batch(store: Store, market_cap_feed: DataFrame, cells: DataFrame, batch: str) -> None:
     """Decide anew every day that the cells touch. Repeating the last ``batch`` changes nothing."""
     earlier = store.read(STREAMED_CELLS, near=cells).where(F.col("batch") != batch)
     totals = _cell_totals(cells).withColumn("batch", F.lit(batch))
