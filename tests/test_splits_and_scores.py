@@ -11,11 +11,12 @@ import pytest
 
 from tests.builders import day, frame
 from tests.comparison import assert_rows
+from tickerloom.finance.holdings import current_positions
 from tickerloom.finance.scores import DEFAULT_WEIGHTS, score_companies
 from tickerloom.finance.splits import adjust_for_splits, with_split_ratios
 from tickerloom.plans.companies.screens import company_score
 from tickerloom.plans.market.series import share_splits, split_adjusted_prices
-from tickerloom.tables import COMPANY, FINANCIAL, PRICE
+from tickerloom.tables import COMPANY, FINANCIAL, PORTFOLIO, PRICE
 
 
 def nth_day(number):
@@ -79,6 +80,22 @@ def test_the_sample_histories_become_continuous(spark, sample_dir):
     assert_rows(found, [(b.company_id, b.date, b.split_ratio) for _, b in breaks])
 
 
+def test_positions_count_the_shares_that_a_split_added(spark):
+    closes = [20.0, 20.0, 10.0, 11.0, None]
+    price = [{"company_id": 1, "date": nth_day(2 * n), "close": x} for n, x in enumerate(closes)]
+    price += [{"company_id": company, "date": nth_day(0), "close": 5.0} for company in (2, 9)]
+    lots = [(1, 1, 10, 20.0), (1, 1, 10, 20.0), (1, 4, 10, 10.0), (2, 7, 90, 0.0), (3, 0, 1, 4.0)]
+    portfolio = [(None, company, nth_day(number), *lot) for company, number, *lot in lots]
+    assert_rows(
+        current_positions(frame(spark, PORTFOLIO, portfolio), frame(spark, PRICE, price)),
+        [
+            (1, 50.0, 500.0, nth_day(6), 11.0, 550.0, 0.1, 0.55),
+            (2, 90.0, 0.0, nth_day(0), 5.0, 450.0, None, 0.45),
+            (3, 1.0, 4.0, None, None, None, None, None),
+        ],
+    )
+
+
 def report(company, year, strength, published=None):
     larger_is_better = ["net_income_ttm", "operating_profit_ttm", "ebitda_ttm", "dividend_ttm"]
     return {

@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.finance.prices import price_series
+from tickerloom.finance.splits import later_splits, with_split_ratios
+from tickerloom.functions.numbers import growth
 from tickerloom.operators.sets import union_all
+from tickerloom.scratch import materialize
 from tickerloom.tables import DAY_KEY
 
 
@@ -37,3 +40,29 @@ def daily_holdings(portfolio: DataFrame, price: DataFrame) -> DataFrame:
         .withColumn("market_value", F.col("shares_held") * F.col("close"))
         .select(*DAY_KEY, "shares_held", "cost", "market_value")
     )
+
+
+def current_positions(portfolio: DataFrame, price: DataFrame) -> DataFrame:
+    """Each held company at its last close, with the shares that splits have since added to a lot.
+
+    ``weight`` is its part of the portfolio's market value. A company without a close has no value.
+    """
+    held = price.join(portfolio.select("company_id").distinct(), "company_id", "left_semi")
+    days = with_split_ratios(held).select(*DAY_KEY, "close", "split_ratio")
+    quoted_on = F.when(F.col("close") > 0, F.col("date"))
+    positions = materialize(
+        days.join(daily_purchases(portfolio), list(DAY_KEY), "full")
+        .withColumn("shares", F.col("shares") * later_splits())
+        .groupBy("company_id")
+        .agg(
+            F.sum("shares").alias("shares_held"),
+            F.sum("cost").alias("cost"),
+            F.max(quoted_on).alias("close_date"),
+            F.max_by("close", quoted_on).alias("close"),
+        )
+        .withColumn("market_value", F.col("shares_held") * F.col("close"))
+    )
+    whole = positions.agg(F.sum("market_value")).scalar()
+    return positions.withColumns(
+        {"gain": growth("market_value", "cost"), "weight": F.try_divide("market_value", whole)}
+    )

@@ -77,24 +77,27 @@ def with_split_ratios(price: DataFrame) -> DataFrame:
     )
 
 
-def adjust_for_splits(price: DataFrame) -> DataFrame:
-    """Restate every row in the company's latest shares. Market cap and traded value do not change.
-
-    ``adjustment_factor`` is the product of all later split ratios. Prices are divided by it and
-    volumes multiplied.
-    """
+def later_splits() -> Column:
+    """The product of the company's ``split_ratio`` after the current day; 1 without any."""
     # Newest first, so that the later rows form a growing frame, which costs one step per row.
     later_rows = (
         Window.partitionBy("company_id")
         .orderBy(F.desc("date"))
         .rowsBetween(Window.unboundedPreceding, -1)
     )
+    return F.coalesce(F.product("split_ratio").over(later_rows), F.lit(1.0))
+
+
+def adjust_for_splits(price: DataFrame) -> DataFrame:
+    """Restate every row in the company's latest shares. Market cap and traded value do not change.
+
+    ``adjustment_factor`` is the product of all later split ratios. Prices are divided by it and
+    volumes multiplied.
+    """
     factor = F.col("adjustment_factor")
     return (
         with_split_ratios(price)
-        .withColumn(
-            "adjustment_factor", F.coalesce(F.product("split_ratio").over(later_rows), F.lit(1.0))
-        )
+        .withColumn("adjustment_factor", later_splits())
         .select(
             *DAY_KEY,
             *(F.try_divide(name, factor).alias(name) for name in QUOTE_COLUMNS),

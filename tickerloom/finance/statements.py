@@ -29,6 +29,11 @@ REPORTED_INCOME = ("revenue", "gross_profit", "operating_profit", "net_income")
 HEADLINE_COLUMNS = {"revenue": "revenue_c", "net_income": "net_income_c", "equity": "equity"}
 
 
+def differs_materially(stored: Column, other: Column) -> Column:
+    """Whether a stored figure is missing, or off by more than rounding to whole currency units."""
+    return stored.isNull() | (F.abs(other - stored) > 0.5)
+
+
 def line_label() -> Column:
     """A feed line's English name in the form that the label table uses."""
     return F.lower(F.replace("financial_item_name_en", F.lit(NO_BREAK_SPACE), F.lit(" ")))

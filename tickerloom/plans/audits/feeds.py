@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.finance.prices import TICKER_DAY, download_bars
-from tickerloom.finance.statements import HEADLINE_COLUMNS, line_label
+from tickerloom.finance.statements import HEADLINE_COLUMNS, differs_materially, line_label
 from tickerloom.functions.numbers import finite
 from tickerloom.functions.tickers import to_ticker
 from tickerloom.jobs.companies import check_ticker_maps
@@ -34,9 +34,6 @@ from tickerloom.tables import (
 # Sketches of 2**14 registers have a standard error of 0.8%.
 _SKETCH_BITS = 14
 
-# Statement figures are whole currency units, so a smaller difference is rounding.
-_RESTATEMENT_THRESHOLD = 0.5
-
 
 def price_feed_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every downloaded price cell once for each rule that it breaks."""
@@ -144,15 +141,14 @@ def statement_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
         {"item": F.lit(item), "stored_value": column, "feed_value": f"fed_{item}"}
         for item, column in HEADLINE_COLUMNS.items()
     )
-    stored = F.col("stored_value")
-    change = F.col("feed_value") - stored
+    stored, fed = F.col("stored_value"), F.col("feed_value")
     return (
         items.withColumnsRenamed({item: f"fed_{item}" for item in HEADLINE_COLUMNS})
         .join(read_table(spark, data_dir, FINANCIAL), list(REPORT_KEY))
         .select(*REPORT_KEY, figures)
-        .where(F.col("feed_value").isNotNull())
-        .withColumn("deviation", F.try_divide(change, F.abs(stored)))
-        .withColumn("restated", stored.isNull() | (F.abs(change) > _RESTATEMENT_THRESHOLD))
+        .where(fed.isNotNull())
+        .withColumn("deviation", F.try_divide(fed - stored, F.abs(stored)))
+        .withColumn("restated", differs_materially(stored, fed))
     )
 
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tickerloom.finance.holdings import dated_lots
 from tickerloom.finance.prices import share_count_changes
-from tickerloom.finance.statements import HEADLINE_COLUMNS
+from tickerloom.finance.quarters import with_quarterly_and_trailing
+from tickerloom.finance.statements import HEADLINE_COLUMNS, differs_materially
 from tickerloom.functions.categories import column_named_by, first_true
 from tickerloom.functions.columns import named
 from tickerloom.functions.dates import format_day_first
@@ -26,6 +27,7 @@ from tickerloom.operators.checks import (
     reconcile,
 )
 from tickerloom.operators.joins import with_totals
+from tickerloom.operators.reshape import fan_out
 from tickerloom.operators.sets import union_all, union_tagged
 from tickerloom.plans.inputs import AS_OF, read_table, read_tables
 from tickerloom.sources.store import Store
@@ -34,6 +36,7 @@ from tickerloom.tables import (
     COMPANY,
     DAY_KEY,
     FINANCIAL,
+    INCOME_ITEMS,
     MANUAL_ENTRIES,
     PERIOD,
     PORTFOLIO,
@@ -114,6 +117,28 @@ def reconcile_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stale_report_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored quarterly and trailing figures that the stored year-to-date ones contradict.
+
+    They arise where a load saw other periods than the store holds, and show what a restatement
+    over the full history would change.
+    """
+    derived = [f"{item}_{basis}" for item in INCOME_ITEMS for basis in ("q", "ttm")]
+    reports = read_table(spark, data_dir, FINANCIAL).withColumnsRenamed(
+        {name: f"stored_{name}" for name in derived}
+    )
+    figures = fan_out(
+        {"measure": F.lit(name), "stored_value": f"stored_{name}", "rebuilt_value": name}
+        for name in derived
+    )
+    stored, rebuilt = F.col("stored_value"), F.col("rebuilt_value")
+    return (
+        with_quarterly_and_trailing(reports, INCOME_ITEMS)
+        .select(*REPORT_KEY, figures)
+        .where(rebuilt.isNotNull() & differs_materially(stored, rebuilt))
+    )
+
+
 def implied_share_jumps(spark: SparkSession, data_dir: str, threshold: float = 0.1) -> DataFrame:
     """Days on which the share count implied by close and market cap jumps by over a tenth."""
     changes = share_count_changes(read_table(spark, data_dir, PRICE))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.finance.holdings import daily_holdings, dated_lots
+from tickerloom.finance.holdings import current_positions, daily_holdings, dated_lots
 from tickerloom.functions.categories import column_named_by, first_true
 from tickerloom.operators.aggregates import count_by_source
 from tickerloom.operators.joins import with_totals
@@ -22,6 +22,11 @@ def portfolio_daily_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_holdings(*read_tables(spark, data_dir, PORTFOLIO, PRICE))
 
 
+def portfolio_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each holding is worth now, allowing for splits, with its gain and portfolio weight."""
+    return current_positions(*read_tables(spark, data_dir, PORTFOLIO, PRICE))
+
+
 def lots_outside_day_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchase lots priced outside the range traded that day, and what the difference cost."""
     portfolio, price = read_tables(spark, data_dir, PORTFOLIO, PRICE)

@@ -1,4 +1,4 @@
-WITH incoming AS (${incoming_prices})
+WITH incoming AS (${prices_from_feeds})
 SELECT n.*,
        CASE WHEN p.price_id IS NULL THEN 'insert'
             WHEN (n.open, n.close, n.high, n.low, n.volume, n.market_cap)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickerloom.finance.prices import download_bars, incoming_prices, judge_bars
 from tickerloom.jobs.prices import load_price_feed, load_price_sheets
 from tickerloom.plans.inputs import read_table, read_tables, working_copy
 from tickerloom.tables import (
@@ -18,6 +19,12 @@ from tickerloom.tables import (
 )
 
 
+def prices_from_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that the price load would bring, without reading or writing the price table."""
+    cells, caps, company = read_tables(spark, data_dir, PRICE_FEED, MARKET_CAP_FEED, COMPANY)
+    return incoming_prices(judge_bars(download_bars(cells), company), caps)
+
+
 def load_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price table after the daily load, with what the load did to each row.
 

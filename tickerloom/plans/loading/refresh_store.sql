@@ -1,6 +1,6 @@
 WITH days AS (
     SELECT company_id, date FROM price
-    UNION SELECT company_id, date FROM (${incoming_prices})
+    UNION SELECT company_id, date FROM (${prices_from_feeds})
 ), periods AS (
     SELECT company_id, period_year, period_month FROM financial
     UNION SELECT company_id, period_year, period_month FROM (${statement_cells})

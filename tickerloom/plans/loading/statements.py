@@ -4,11 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickerloom.finance.statements import build_reports, statement_items
 from tickerloom.jobs.statements import load_statement_feed, load_typed_files, restate_from_feed
 from tickerloom.plans.inputs import read_statements, read_table, working_copy
 from tickerloom.tables import COMPANY, FINANCIAL, LANDED_FILES
 
 
+def financials_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every report in the statement feed, stored or not, as the statement load would build it."""
+    feed, labels = read_statements(spark, data_dir)
+    company = read_table(spark, data_dir, COMPANY)
+    return build_reports(statement_items(feed, labels, company, any_line_counts=True))
+
+
 def load_financials(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reports that the statement load appends: the feed's periods that are not stored yet."""
     store = working_copy(spark, data_dir, COMPANY, FINANCIAL)
