@@ -1,8 +1,8 @@
 """From downloaded cells to one price bar per company and day.
 
-A bar is the open, close, high, low and volume of one ticker and date. Cells are always reduced
-to bars before they meet another table, and each later step groups by ticker and date together, so
-a ticker that is in every download is spread over as many tasks as it has dates.
+A bar is the open, close, high, low and volume of one ticker and date. The feed is reduced to
+one row per ticker and date before it meets another table, so even a ticker that is in every
+download brings no more rows to a join than the calendar has days.
 """
 
 from __future__ import annotations
@@ -42,19 +42,17 @@ def download_bars(cells: DataFrame, download: str = "fetch_id") -> DataFrame:
     return usable.groupBy(download, *TICKER_DAY).agg(*pivot_cells("field", "value", FEED_FIELDS))
 
 
-def judge_bars(bars: DataFrame, tickers: DataFrame) -> DataFrame:
-    """Add each bar's ``company_id`` and, if it cannot be stored, the ``reason``."""
+def judge_bars(bars: DataFrame) -> DataFrame:
+    """Add the ``reason`` why a bar cannot be stored; null for an acceptable one."""
     reason = first_true(
         {
             "date_missing": F.col("date").isNull(),
             "ticker_missing": F.col("ticker").isNull(),
-            "ticker_unknown": F.col("company_id").isNull(),
             "no_usable_value": ~any_filled(BAR_COLUMNS),
             "negative_value": F.least(*BAR_COLUMNS) < 0,
         }
     )
-    known = tickers.select("ticker", "company_id")
-    return bars.join(known, "ticker", "left").withColumn("reason", reason)
+    return bars.withColumn("reason", reason)
 
 
 def latest_bars(bars: DataFrame, download: str = "fetch_id") -> DataFrame:
@@ -73,13 +71,20 @@ def latest_market_caps(feed: DataFrame) -> DataFrame:
     return latest_per_key(lines, TICKER_DAY, "line_id")
 
 
-def incoming_prices(judged_bars: DataFrame, market_cap_feed: DataFrame) -> DataFrame:
-    """Rows for the price table: each day's latest acceptable bar, with its market cap."""
-    accepted = judged_bars.where(F.col("reason").isNull()).drop("reason")
+def winning_bars(judged_bars: DataFrame) -> DataFrame:
+    """Per ticker and date, the latest acceptable bar."""
+    return latest_bars(judged_bars.where(F.col("reason").isNull()).drop("reason"))
+
+
+def incoming_prices(
+    judged_bars: DataFrame, market_cap_feed: DataFrame, tickers: DataFrame
+) -> DataFrame:
+    """The winning bars with ``market_cap`` and ``company_id``, each null if it is not known."""
     return (
-        latest_bars(accepted)
+        winning_bars(judged_bars)
         .join(latest_market_caps(market_cap_feed), TICKER_DAY, "left")
-        .select(*DAY_KEY, *PRICE_VALUES)
+        .join(tickers, "ticker", "left")
+        .select(*DAY_KEY, *PRICE_VALUES, "ticker", "fetch_id")
     )
 
 

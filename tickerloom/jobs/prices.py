@@ -70,26 +70,40 @@ def load_price_feed(
     """
     cells = price_feed.where(in_date_range("date", first_date, last_date))
     caps = market_cap_feed.where(in_date_range("hgdg_tarih", first_date, last_date))
-    bars = materialize(judge_bars(download_bars(cells), ticker_map(store, tickers)))
-    rejected = bars.where(F.col("reason").isNotNull())
-    quarantine(store, PRICE_FEED.name, rejected)
+    load = prepare_price_load(store, download_bars(cells), caps, tickers, new_days_only)
+    write_price_changes(store, load)
+    return load
+
 
-    incoming = incoming_prices(bars, caps)
+def prepare_price_load(
+    store: Store,
+    bars: DataFrame,
+    market_cap_feed: DataFrame,
+    tickers: DataFrame | None = None,
+    new_days_only: bool = False,
+) -> PriceLoad:
+    """Quarantine the bars that cannot be stored, and compare the winners with the price table."""
+    judged = materialize(judge_bars(bars))
+    incoming = incoming_prices(judged, market_cap_feed, ticker_map(store, tickers))
     if new_days_only:
         incoming = from_high_water(incoming, store.read(PRICE), ["company_id"], "date")
-    rows = materialize(classify_changes(incoming, store.read(PRICE, near=bars), DAY_KEY))
-    write_price_changes(store, rows)
-    return PriceLoad(rows, rejected)
+    days = materialize(classify_changes(incoming, store.read(PRICE, near=judged), DAY_KEY))
+
+    is_known = F.col("company_id").isNotNull()
+    unknown = days.where(~is_known).select(*bars.columns, F.lit("ticker_unknown").alias("reason"))
+    rejected = judged.where(F.col("reason").isNotNull()).unionByName(unknown)
+    quarantine(store, PRICE_FEED.name, rejected)
+    return PriceLoad(days.where(is_known), rejected)
 
 
-def write_price_changes(store: Store, classified: DataFrame) -> None:
-    """Store the inserts and updates among the rows of ``classify_changes``, as one change.
+def write_price_changes(store: Store, load: PriceLoad) -> None:
+    """Store the inserts and updates of a prepared load, as one change.
 
     Inserts are simply added. Only a month that holds an update is written again, and its rows
     meet only the keys of the updates, which are few.
     """
-    changed = classified.where(F.col("outcome") != "unchanged").select(*PRICE.columns)
-    revised = classified.where(F.col("outcome") == "update").select(*DAY_KEY)
+    changed = load.rows.where(F.col("outcome") != "unchanged").select(*PRICE.columns)
+    revised = load.rows.where(F.col("outcome") == "update").select(*DAY_KEY)
     store.rewrite(
         PRICE,
         lambda stored: stored.join(revised, list(DAY_KEY), "left_anti").unionByName(changed),

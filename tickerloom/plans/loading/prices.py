@@ -22,7 +22,8 @@ from tickerloom.tables import (
 def prices_from_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the price load would bring, without reading or writing the price table."""
     cells, caps, company = read_tables(spark, data_dir, PRICE_FEED, MARKET_CAP_FEED, COMPANY)
-    return incoming_prices(judge_bars(download_bars(cells), company), caps)
+    incoming = incoming_prices(judge_bars(download_bars(cells)), caps, company)
+    return incoming.na.drop(subset="company_id").select(*DAY_KEY, *PRICE_VALUES)
 
 
 def load_prices(spark: SparkSession, data_dir: str) -> DataFrame:

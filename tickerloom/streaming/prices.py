@@ -19,15 +19,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.finance.prices import TICKER_DAY, incoming_prices, judge_bars
+from tickerloom.finance.prices import TICKER_DAY
 from tickerloom.functions.numbers import finite
 from tickerloom.jobs.companies import ticker_map
-from tickerloom.jobs.prices import write_price_changes
-from tickerloom.jobs.quarantine import quarantine
-from tickerloom.operators.changes import classify_changes
+from tickerloom.jobs.prices import prepare_price_load, write_price_changes
+from tickerloom.operators.changes import present_in
 from tickerloom.operators.reshape import pivot_cells
 from tickerloom.operators.sets import union_all
-from tickerloom.scratch import materialize
 from tickerloom.sources.store import Store
 from tickerloom.streaming.landing import drain, read_landing
 from tickerloom.tables import (
@@ -62,18 +60,15 @@ def _apply_batch(store: Store, market_cap_feed: DataFrame, cells: DataFrame, bat
     earlier = store.read(STREAMED_CELLS, near=cells).where(F.col("batch") != batch)
     totals = _cell_totals(cells).withColumn("batch", F.lit(batch))
     arrived = store.append(STREAMED_CELLS, totals, batch)
-    history = arrived.unionByName(earlier.join(arrived, TICKER_DAY, "left_semi"))
+    touched = arrived.select(*TICKER_DAY).distinct()
+    bars = _bars_from_totals(arrived.unionByName(present_in(earlier, touched, TICKER_DAY)))
+    caps = market_cap_feed.where(F.col("hgdg_tarih") >= arrived.agg(F.min("date")).scalar())
+    load = prepare_price_load(store, bars, caps)
 
-    bars = materialize(judge_bars(_bars_from_totals(history), ticker_map(store)))
-    rejected = bars.where(F.col("reason").isNotNull())
-    quarantine(store, PRICE_FEED.name, rejected)
-
-    caps = market_cap_feed.where(F.col("hgdg_tarih") >= bars.agg(F.min("date")).scalar())
-    stored = store.read(PRICE, near=bars)
-    winners = materialize(classify_changes(incoming_prices(bars, caps), stored, _DAY))
-    _undo_days(store, rejected.select(*_DAY).join(winners, _DAY, "left_anti"))
-    store.insert_missing(DISPLACED_PRICE, _displaced_by(winners, stored))
-    write_price_changes(store, winners)
+    doubtful = load.rejected.select(*TICKER_DAY).distinct().join(ticker_map(store), "ticker")
+    _undo_days(store, doubtful.join(load.rows, _DAY, "left_anti"))
+    store.insert_missing(DISPLACED_PRICE, _displaced_by(store, load.rows))
+    write_price_changes(store, load)
 
 
 def _cell_totals(cells: DataFrame) -> DataFrame:
@@ -95,8 +90,9 @@ def _bars_from_totals(totals: DataFrame) -> DataFrame:
     return totals.groupBy("fetch_id", *TICKER_DAY).agg(*means)
 
 
-def _displaced_by(winners: DataFrame, stored: DataFrame) -> DataFrame:
-    overwritten = stored.join(winners.where(F.col("outcome") == "update"), _DAY, "left_semi")
+def _displaced_by(store: Store, winners: DataFrame) -> DataFrame:
+    updates = winners.where(F.col("outcome") == "update")
+    overwritten = store.read(PRICE, near=updates).join(updates, _DAY, "left_semi")
     vacant = winners.where(F.col("outcome") == "insert").select(*_DAY)
     return union_all([overwritten.withColumn("was_stored", F.lit(True)), vacant])
 
