@@ -84,7 +84,7 @@ def test_parse_mixed_date_with_own_forms(check):
 def test_calendar_offsets(check):
     january, leap_day = day("2024-01-31"), day("2024-02-29")
     check(dates.next_month_end("x"), "date", {day("2024-01-30"): january, january: leap_day})
-    check(periods.quarter_end("x"), "date", {january: day("2024-03-31")})
+    check(periods.reported_quarter_end("x", 30), "date", {january: day("2023-12-31")})
     check(dates.years_since("x", day("2025-01-01")), "date", {day("2024-12-31"): 1})
     check(dates.format_day_first("x"), "date", {leap_day: "29-02-2024"})
 

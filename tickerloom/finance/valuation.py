@@ -6,12 +6,12 @@ columns. None pairs a day with more than one report.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.finance.ratios import ratio
 from tickerloom.functions.columns import named
-from tickerloom.functions.periods import is_quarter, period_end, quarter_end, reported_quarter_end
+from tickerloom.functions.periods import is_quarter, period_end, reported_quarter_end
 from tickerloom.operators.joins import asof_join
 from tickerloom.tables import DAY_KEY, MULTIPLE_MEASURES, PERIOD, REPORT_KEY
 
@@ -48,11 +48,6 @@ def multiples(*names: str) -> list[Column]:
     return named({name: multiple(name) for name in names or MULTIPLE_MEASURES})
 
 
-def _with_report_ending(days: DataFrame, reports: DataFrame, end: Column, how: str) -> DataFrame:
-    dated_reports = reports.withColumn("period_end", period_end())
-    return days.withColumn("period_end", end).join(dated_reports, ["company_id", "period_end"], how)
-
-
 def with_lagged_report(
     days: DataFrame, reports: DataFrame, lag_days: int = REPORT_LAG_DAYS, how: str = "left"
 ) -> DataFrame:
@@ -60,7 +55,9 @@ def with_lagged_report(
 
     If the company lacks that report, an older one does not stand in.
     """
-    return _with_report_ending(days, reports, reported_quarter_end("date", lag_days), how)
+    due = days.withColumn("period_end", reported_quarter_end("date", lag_days))
+    dated = reports.withColumn("period_end", period_end())
+    return due.join(dated, ["company_id", "period_end"], how)
 
 
 def with_published_report(days: DataFrame, reports: DataFrame) -> DataFrame:
@@ -74,11 +71,17 @@ def with_same_quarter_report(days: DataFrame, reports: DataFrame) -> DataFrame:
 
     Days without that report are dropped.
     """
-    quarters = reports.where(is_quarter())
-    last_ends = quarters.groupBy("company_id").agg(F.max(period_end()).alias("_last_end"))
-    end = F.least(quarter_end("date"), F.col("_last_end"))
-    matched = _with_report_ending(days.join(last_ends, "company_id"), quarters, end, "inner")
-    return matched.drop("_last_end")
+    end = F.col("period_end")
+    dated = reports.where(is_quarter()).withColumn("period_end", period_end())
+    quarters = dated.select(
+        *REPORT_KEY,
+        *VALUATION_FIGURES,
+        end,
+        F.trunc(end, "quarter").alias("period_start"),
+        (end == F.max(end).over(Window.partitionBy("company_id"))).alias("is_last"),
+    )
+    begun = asof_join(days, quarters, ["company_id"], "date", "period_start")
+    return begun.where((F.col("date") <= end) | F.col("is_last"))
 
 
 def daily_multiples(

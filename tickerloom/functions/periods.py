@@ -28,11 +28,6 @@ def is_quarter() -> Column:
     return F.col("period_month").isin(*QUARTER_MONTHS)
 
 
-def quarter_end(date: ColumnOrName) -> Column:
-    """The last day of the calendar quarter that holds the date."""
-    return F.last_day(F.add_months(F.trunc(date, "quarter"), 2))
-
-
 def reported_quarter_end(date: ColumnOrName, lag_days: int) -> Column:
     """The end of the last calendar quarter that ended strictly before ``date - lag_days``."""
     return F.date_sub(F.trunc(F.date_sub(date, lag_days), "quarter"), 1)

@@ -14,7 +14,7 @@ from tickerloom.functions.dates import in_date_range
 from tickerloom.jobs.companies import ticker_map
 from tickerloom.jobs.quarantine import quarantine
 from tickerloom.operators.changes import classify_changes, from_high_water
-from tickerloom.operators.checks import broken_rules
+from tickerloom.operators.checks import broken_rules, flag_orphans
 from tickerloom.scratch import materialize
 from tickerloom.sources.price_sheets import sheet_cells, undated_lines
 from tickerloom.sources.store import Store
@@ -123,7 +123,7 @@ def load_price_sheets(store: Store, files: DataFrame) -> None:
 def check_price_feed(store: Store, price_feed: DataFrame) -> DataFrame:
     """Fill ``price_feed_quarantine`` with each cell once per rule it breaks, and return it."""
     cells = price_feed.withColumn("value", F.nanvl("value", F.lit(None)))
-    rules = {**PRICE_FEED.rules, "ticker_unknown": "ticker IS NULL OR company_id IS NOT NULL"}
-    violations = broken_rules(cells.join(ticker_map(store), "ticker", "left"), rules)
+    rules = {**PRICE_FEED.rules, "ticker_unknown": "NOT is_orphan"}
+    violations = broken_rules(flag_orphans(cells, ticker_map(store), "ticker"), rules)
     store.replace(PRICE_FEED_QUARANTINE, violations.select(*PRICE_FEED_QUARANTINE.columns))
     return store.read(PRICE_FEED_QUARANTINE)

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from tickerloom.functions.categories import first_true
 from tickerloom.functions.columns import all_of, any_of
 from tickerloom.functions.numbers import finite
-from tickerloom.operators.joins import join_with_indicator
+from tickerloom.operators.joins import join_with_indicator, with_group_values
 from tickerloom.operators.reshape import fan_out
+from tickerloom.scratch import settle
 
 _EXAMPLES_IN_ERROR = 3
 
@@ -57,9 +58,15 @@ def require_valid_keys(rows: DataFrame, keys: Sequence[str], what: str) -> None:
         raise KeyViolationError(f"{what} has missing or repeated keys, such as {shown}")
 
 
-def orphans(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
-    """The child rows whose key is filled but found in no parent row."""
-    return children.where(F.col(key).isNotNull()).join(parents.select(key), key, "left_anti")
+def flag_orphans(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+    """Add ``is_orphan``: whether the row's key is filled but found in no parent row.
+
+    The unknown keys are found among the distinct ones first. They are far fewer than the parents,
+    so the children, hot keys and all, can usually stay where they are.
+    """
+    used = children.select(key).where(F.col(key).isNotNull()).distinct()
+    unknown = used.join(parents, key, "left_anti").withColumn("is_orphan", F.lit(True))
+    return with_group_values(children, settle(unknown), [key], "left").na.fill({"is_orphan": False})
 
 
 def reconcile(
@@ -104,21 +111,19 @@ def null_profile(rows: DataFrame, owner: str) -> DataFrame:
 
     Counting per ``owner`` first gives every column's distinct count from a single shuffle.
     """
-    columns = rows.columns
+    columns = [f"`{name}`" for name in rows.columns]
     per_owner = rows.groupBy(F.col(owner).alias("_owner")).agg(
-        F.count("*").alias("_rows"),
-        *(F.count_if(F.col(name).isNull()).alias(name) for name in columns),
+        F.count("*").alias("_rows"), *(F.expr(f"count({name}) AS {name}") for name in columns)
     )
+    tally = "struct(sum(_rows - {0}) AS null_rows, count_if({0} < _rows) AS owners) AS {0}"
     totals = per_owner.agg(
         F.zeroifnull(F.sum("_rows")).alias("total_rows"),
-        *(F.zeroifnull(F.sum(name)).alias(f"_nulls_{name}") for name in columns),
-        *(F.count_if(F.col(name) > 0).alias(f"_owners_{name}") for name in columns),
-    )
-    profile = fan_out(
-        {"column_name": F.lit(name), "null_rows": f"_nulls_{name}", "owners": f"_owners_{name}"}
-        for name in columns
+        *(F.expr(tally.format(name)) for name in columns),
     )
-    share = F.try_divide("null_rows", "total_rows").alias("null_share")
-    return totals.select("total_rows", profile).select(
-        "column_name", "total_rows", "null_rows", share, "owners"
+    return totals.unpivot("total_rows", None, "column_name", "tally").select(
+        "column_name",
+        "total_rows",
+        F.zeroifnull("tally.null_rows").alias("null_rows"),
+        F.try_divide("tally.null_rows", "total_rows").alias("null_share"),
+        "tally.owners",
     )

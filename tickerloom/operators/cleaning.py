@@ -16,25 +16,25 @@ def mask_unless(rows: DataFrame, condition: Column, columns: Sequence[str]) -> D
     return rows.withColumns({name: F.when(condition, F.col(name)) for name in columns})
 
 
-def fill_with_mean(rows: DataFrame, column: str, flag: str, keys: Sequence[str] = ()) -> DataFrame:
-    """Replace nulls by the group's mean, truncated if the column holds integers.
+def fill_nulls(rows: DataFrame, column: str, fill: str, flag: str) -> DataFrame:
+    """Replace nulls by the column ``fill``, truncated if ``column`` holds integers.
 
-    The new column ``flag`` is true where a number was filled in.
+    ``fill`` gives way to the new column ``flag``, which is true where a number was filled in.
     """
-    return _fill(rows, rows.groupBy(*keys).agg(F.avg(column).alias("_fill")), column, flag, keys)
+    value = F.col(fill).try_cast(rows.schema[column].dataType)
+    filled = {flag: F.col(column).isNull() & value.isNotNull(), column: F.coalesce(column, value)}
+    return rows.withColumns(filled).drop(fill)
+
+
+def fill_with_mean(rows: DataFrame, column: str, flag: str, keys: Sequence[str] = ()) -> DataFrame:
+    """``fill_nulls`` with the group's mean."""
+    means = rows.groupBy(*keys).agg(F.avg(column).alias("_fill"))
+    return fill_nulls(with_group_values(rows, means, keys), column, "_fill", flag)
 
 
 def fill_with_median(
     rows: DataFrame, column: str, flag: str, keys: Sequence[str] = ()
 ) -> DataFrame:
-    """As ``fill_with_mean``, with the group's exact median."""
+    """``fill_nulls`` with the group's exact median."""
     medians = mean_and_median(rows, keys, column).select(*keys, F.col("median").alias("_fill"))
-    return _fill(rows, medians, column, flag, keys)
-
-
-def _fill(
-    rows: DataFrame, fills: DataFrame, column: str, flag: str, keys: Sequence[str]
-) -> DataFrame:
-    fill = F.col("_fill").try_cast(rows.schema[column].dataType)
-    filled = {flag: F.col(column).isNull() & fill.isNotNull(), column: F.coalesce(column, fill)}
-    return with_group_values(rows, fills, keys).withColumns(filled).drop("_fill")
+    return fill_nulls(with_group_values(rows, medians, keys), column, "_fill", flag)

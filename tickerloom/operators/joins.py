@@ -43,7 +43,9 @@ def with_totals(rows: DataFrame, totals: DataFrame) -> DataFrame:
     return rows.withColumn("_totals", packed).select(*rows.columns, "_totals.*")
 
 
-def with_group_values(rows: DataFrame, per_group: DataFrame, keys: Sequence[str]) -> DataFrame:
+def with_group_values(
+    rows: DataFrame, per_group: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Add each group's values to its rows. Null is a group; without keys, all rows are one.
 
     A summary that ``scratch.settle`` found to be small is broadcast. Any other is joined with both
@@ -51,7 +53,8 @@ def with_group_values(rows: DataFrame, per_group: DataFrame, keys: Sequence[str]
     """
     if not keys:
         return with_totals(rows, per_group)
-    return join_null_safe(rows, F.broadcast(per_group) if per_group.isLocal() else per_group, keys)
+    side = F.broadcast(per_group) if per_group.isLocal() else per_group
+    return join_null_safe(rows, side, keys, how)
 
 
 def join_with_indicator(

@@ -12,15 +12,20 @@ from tickerloom.functions.numbers import clamp
 from tickerloom.operators.reshape import fan_out
 
 
-def _varies(value: Column | str) -> Column:
+def _varies(value: str) -> Column:
     """Whether the values differ. A computed variance can miss zero by a rounding error."""
     return F.min(value) < F.max(value)
 
 
-def _moments(value: Column) -> Column:
-    """The count ``n``, the ``mean``, and the ``squares`` of the distances from it, summed."""
-    squares = F.when(_varies(value), F.var_pop(value) * F.count(value)).otherwise(0.0)
-    return F.struct(F.count(value).alias("n"), F.avg(value).alias("mean"), squares.alias("squares"))
+def _moments(value: str) -> Column:
+    """Of a SQL expression: its count ``n``, its ``mean``, and the summed ``squares`` around it."""
+    return F.expr(
+        f"""struct(
+            count({value}) AS n,
+            avg({value}) AS mean,
+            IF(min({value}) < max({value}), var_pop({value}) * count({value}), 0) AS squares
+        )"""
+    )
 
 
 def linear_fit(rows: DataFrame, keys: Sequence[str], x: str, y: str) -> DataFrame:
@@ -56,10 +61,9 @@ def two_sample_ttests(
     Returns ``n_<side>`` and ``mean_<side>`` for both ``sides``, then ``t_stat``, ``df`` and
     ``p_value``. The last three are null if a side has under two values or neither side varies.
     """
-    first = F.col(in_first)
     totals = rows.agg(
-        *(_moments(F.when(first, F.col(name))).alias(f"{name}_a") for name in measures),
-        *(_moments(F.when(~first, F.col(name))).alias(f"{name}_b") for name in measures),
+        *(_moments(f"IF(`{in_first}`, `{name}`, NULL)").alias(f"{name}_a") for name in measures),
+        *(_moments(f"IF(!`{in_first}`, `{name}`, NULL)").alias(f"{name}_b") for name in measures),
     )
     per_measure = totals.select(
         fan_out({"measure": F.lit(name), "a": f"{name}_a", "b": f"{name}_b"} for name in measures)
@@ -89,7 +93,7 @@ def paired_ttests(subjects: DataFrame, conditions: Mapping[object, str]) -> Data
     tests = [(a, b) for a in conditions for b in conditions]
     totals = subjects.agg(
         *(
-            _moments(F.col(conditions[a]) - F.col(conditions[b])).alias(f"_test_{number}")
+            _moments(f"`{conditions[a]}` - `{conditions[b]}`").alias(f"_test_{number}")
             for number, (a, b) in enumerate(tests)
         )
     )

@@ -21,9 +21,9 @@ from tickerloom.functions.tickers import to_symbol, to_ticker
 from tickerloom.operators.aggregates import count_by_source
 from tickerloom.operators.checks import (
     count_broken_rules,
+    flag_orphans,
     invalid_keys,
     null_profile,
-    orphans,
     reconcile,
 )
 from tickerloom.operators.joins import with_totals
@@ -56,7 +56,8 @@ def _violation_counts(store: Store, table: Table) -> DataFrame:
     rows = store.read(table)
     counts = {"key_invalid": invalid_keys(rows, table.key).agg(F.zeroifnull(F.sum("copies")))}
     if table is not COMPANY and "company_id" in table.columns:
-        unknown = orphans(rows.groupBy("company_id").count(), store.read(COMPANY), "company_id")
+        per_company = rows.groupBy("company_id").count().na.drop()
+        unknown = per_company.join(store.read(COMPANY), "company_id", "left_anti")
         counts["company_unknown"] = unknown.agg(F.zeroifnull(F.sum("count")))
     tagged = union_tagged({name: count.toDF("rows") for name, count in counts.items()}, "rule_name")
     return union_all([tagged, count_broken_rules(rows, table.rules)]) if table.rules else tagged
@@ -82,8 +83,8 @@ def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         for table in (PRICE, FINANCIAL, PORTFOLIO, CHECKED_QUOTES)
     }
     company = read_table(spark, data_dir, COMPANY)
-    found = orphans(union_tagged(children, "table_name"), company, "company_id")
-    return found.select("table_name", "row_id", "company_id")
+    flagged = flag_orphans(union_tagged(children, "table_name"), company, "company_id")
+    return flagged.where("is_orphan").select("table_name", "row_id", "company_id")
 
 
 def reconcile_prices(spark: SparkSession, data_dir: str) -> DataFrame:

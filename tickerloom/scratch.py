@@ -51,10 +51,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def settle(summary: DataFrame, inline_limit: int = INLINE_ROW_LIMIT) -> DataFrame:
-    """Fix the value of a per-group summary that steers the next pass of an iteration.
+    """Compute once a summary that is usually small and steers another pass over the data.
 
-    Up to ``inline_limit`` rows become a literal table, which saves a write in every pass. A
-    larger summary is materialized instead.
+    Up to ``inline_limit`` rows become a literal table, which saves a write and is safe to
+    broadcast. A larger summary is materialized instead.
     """
     first_rows = summary.limit(inline_limit + 1).toArrow()
     if first_rows.num_rows > inline_limit:
