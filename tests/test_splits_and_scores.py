@@ -9,14 +9,14 @@ import random
 
 import pytest
 
-from tests.builders import day, frame
+from tests.builders import day, frame, write_tables
 from tests.comparison import assert_rows
 from tickerloom.finance.holdings import current_positions
 from tickerloom.finance.scores import DEFAULT_WEIGHTS, score_companies
 from tickerloom.finance.splits import adjust_for_splits, with_split_ratios
 from tickerloom.plans.companies.screens import company_score
 from tickerloom.plans.market.series import share_splits, split_adjusted_prices
-from tickerloom.tables import COMPANY, FINANCIAL, PORTFOLIO, PRICE
+from tickerloom.tables import COMPANY, FINANCIAL, PORTFOLIO, PRICE, PRICE_FEED
 
 
 def nth_day(number):
@@ -70,6 +70,25 @@ def test_look_alikes_are_not_splits_and_gaps_do_not_hide_one(spark):
     )
 
 
+def test_a_split_in_the_downloads_restates_the_stored_days(spark, tmp_path):
+    closes = [(2, 30.0), (3, math.nan), (4, 10.0), (4, 10.0), (5, -1.0), (6, 10.5), (None, 1.0)]
+    folder = write_tables(
+        tmp_path,
+        {
+            COMPANY: [(1, "A.IS")],
+            PRICE: [{"company_id": n, "date": nth_day(1), "close": 33.0} for n in (1, 9)],
+            PRICE_FEED: [
+                (1, None, number and nth_day(number), ticker, "Close", close)
+                for number, close in closes
+                for ticker in ("A.IS", "UNKNOWN.IS", None)
+            ],
+        },
+    )
+    assert_rows(share_splits(spark, folder), [(1, nth_day(4), 3.0, "price")])
+    adjusted = split_adjusted_prices(spark, folder).select("company_id", "close")
+    assert_rows(adjusted, [(1, 11.0), (1, 10.0), (1, 10.0), (1, 10.5), (9, 33.0)])
+
+
 def test_the_sample_histories_become_continuous(spark, sample_dir):
     days = split_adjusted_prices(spark, sample_dir).where("close > 0").orderBy("company_id", "date")
     steps = [(a, b) for a, b in itertools.pairwise(days.collect()) if a.company_id == b.company_id]

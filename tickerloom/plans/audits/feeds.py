@@ -55,7 +55,11 @@ def _duplicate_cells(feed: DataFrame) -> DataFrame:
 
 
 def duplicate_feed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The natural keys that occur more than once in each of the three feeds."""
+    """The natural keys that occur more than once in each of the three feeds.
+
+    ``code`` is the ticker or symbol, and ``label`` the field or line name. Columns outside a feed's
+    key are null, and a key with a null in it is never a duplicate.
+    """
     cells, caps, lines = read_tables(spark, data_dir, PRICE_FEED, MARKET_CAP_FEED, STATEMENT_FEED)
     caps = caps.selectExpr("hgdg_hs_kodu AS code", "hgdg_tarih AS date")
     lines = lines.selectExpr("symbol AS code", "financial_item_name_en AS label")
@@ -87,7 +91,10 @@ def feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_feed_distincts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per download day, its usable cells and about how many tickers and ticker days they cover."""
+    """Per download day, its usable cells and about how many tickers and ticker days they cover.
+
+    The two estimates come from sketches, so the shuffle does not grow with the number of tickers.
+    """
     feed = read_table(spark, data_dir, PRICE_FEED)
     usable = feed.na.drop(subset=TICKER_DAY).where(finite("value").isNotNull())
     estimates = (
@@ -99,7 +106,11 @@ def approx_feed_distincts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_revision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Field by field, where downloads overlap stored prices and whether the last one differs."""
+    """Field by field, where downloads overlap stored prices and whether the last one differs.
+
+    ``feed_value`` is the latest download's value, and ``lowest`` and ``highest`` span all
+    downloads. Unlike in a load, negative values count and volumes are not truncated.
+    """
     feed, company, price = read_tables(spark, data_dir, PRICE_FEED, COMPANY, PRICE)
     # Most of a feed lies after the stored days, and this bound drops it at the scan.
     bars = download_bars(feed.where(F.col("date") <= price.agg(F.max("date")).scalar()))
@@ -164,6 +175,10 @@ def unlabelled_statement_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ticker_map_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ticker's id in the landed JSON maps beside its registered id, and whether they agree."""
+    """Each ticker's id in the landed JSON maps beside its registered id, and whether they agree.
+
+    ``status`` is ``ok``, ``wrong_id``, ``unmapped`` (in no map) or ``unregistered`` (only in a
+    map).
+    """
     files = read_table(spark, data_dir, LANDED_FILES)
     return check_ticker_maps(working_copy(spark, data_dir, COMPANY), files)

@@ -88,7 +88,12 @@ def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored prices against hand-checked quotes: within 1% for prices, 5% for volume and cap."""
+    """Stored prices against hand-checked quotes: within 1% for prices, 5% for volume and cap.
+
+    There is a row per check and field. Its ``status`` is ``pass``, ``fail``, ``missing_row`` if the
+    day is not stored, or ``not_comparable`` if a value is missing or the checked one is not above
+    zero.
+    """
     checks, price = read_tables(spark, data_dir, CHECKED_QUOTES, PRICE)
     return reconcile(checks, price, DAY_KEY, _TOLERANCES).select(
         "check_id", "field", *DAY_KEY, "expected", "actual", "deviation", "status"
@@ -153,7 +158,10 @@ def financial_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every company, the periods that others have reported and it has not, with the reason."""
+    """For every company, the periods that others have reported and it has not, with the reason.
+
+    ``reason`` is ``no_reports``, ``before_first``, ``after_last``, or ``gap`` between two reports.
+    """
     company, financial = read_tables(spark, data_dir, COMPANY, FINANCIAL)
     # The calendar bounds both sets of periods, whatever the number of companies.
     periods = F.collect_set(F.struct(*PERIOD))

@@ -18,7 +18,10 @@ _PRICE_ROUNDING = 0.005
 
 
 def portfolio_daily_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shares held, their cost and their market value, per company and trading day."""
+    """Shares held, their cost and their market value, per company and trading day.
+
+    A lot bought on a day without a price counts from the next one. Splits are not adjusted.
+    """
     return daily_holdings(*read_tables(spark, data_dir, PORTFOLIO, PRICE))
 
 

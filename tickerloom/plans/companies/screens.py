@@ -31,5 +31,9 @@ def value_screen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def company_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The companies still trading, scored on value, quality, growth and safety, and ranked."""
+    """The companies still trading, scored on value, quality, growth and safety, and ranked.
+
+    Scores run from 0 to 100, with 50 the middle of the field. ``finance.scores`` has the measures
+    and weights.
+    """
     return score_companies(*read_tables(spark, data_dir, COMPANY, PRICE, FINANCIAL))

@@ -50,7 +50,11 @@ def sector_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def roe_against_peers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each report's return on equity beside its peers', in sectors profitable on average."""
+    """Each report's return on equity beside its peers', in sectors profitable on average.
+
+    Peers are the reports of one sector and period with positive equity. ``distance`` is from their
+    mean, and ``high_flag`` is 1 at or above their median.
+    """
     reports = _reports_with(spark, data_dir, "roe", "roe_ttm")
     peers = settle(mean_and_median(reports, _PEERS, "roe").where(F.col("mean") > 0))
     roe = F.col("roe")

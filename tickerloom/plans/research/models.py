@@ -21,7 +21,10 @@ _PEER_TRAITS = {
 
 
 def peer_clusters(spark: SparkSession, data_dir: str, clusters: int = 4) -> DataFrame:
-    """Four learned peer groups by margins, leverage and turnover, as an alternative to sectors."""
+    """Four learned peer groups by margins, leverage and turnover, as an alternative to sectors.
+
+    Each company is described by its latest report that has all four traits.
+    """
     traits = (ratio_on_positive_base(name).alias(trait) for trait, name in _PEER_TRAITS.items())
     usable = read_table(spark, data_dir, FINANCIAL).select(*REPORT_KEY, *traits).na.drop()
     companies = latest_reports(usable).select("company_id", *_PEER_TRAITS)
@@ -29,5 +32,8 @@ def peer_clusters(spark: SparkSession, data_dir: str, clusters: int = 4) -> Data
 
 
 def next_quarter_loss_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each report of the latest year, the chance of a loss as seen one quarter before."""
+    """For each report of the latest year, the chance of a loss as seen one quarter before.
+
+    The model learns from the earlier years only, so ``is_loss`` beside it shows how good it is.
+    """
     return forecast_losses(read_table(spark, data_dir, FINANCIAL))

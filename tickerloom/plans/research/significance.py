@@ -37,7 +37,11 @@ def leverage_return_correlation(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def early_filer_ttests(spark: SparkSession, data_dir: str, alpha: float = 0.1) -> DataFrame:
-    """Ratio by ratio, whether reports published within 45 days differ from the rest."""
+    """Ratio by ratio, whether reports published within 45 days differ from the rest.
+
+    Reports without a publish date count as late. ``significant_share`` is the part of the five
+    tests with a p-value of at most ``alpha``; by chance alone it would be about ``alpha``.
+    """
     in_time = F.datediff("date_of_publish", period_end()) <= REPORT_LAG_DAYS
     reports = (
         read_table(spark, data_dir, FINANCIAL)

@@ -26,7 +26,10 @@ def access_log_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def log_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each hashtag in the log: how often, in how many messages, and when it was used."""
+    """Each hashtag in the log: how often, in how many messages, and when it was used.
+
+    A tag counts only if white space follows it.
+    """
     tagged = read_table(spark, data_dir, APP_LOGS).select(
         "ts", find_all("message", _TAG).alias("tags")
     )
