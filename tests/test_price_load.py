@@ -121,7 +121,7 @@ def test_rejected_bars_are_quarantined_once_with_their_reason(market):
 def test_a_revision_rewrites_only_its_month(market):
     before = set(prices(market).inputFiles())
     load(market, bar(1, MONDAY, "AAA.IS", 1))
-    assert before & set(prices(market).inputFiles()) == {p for p in before if "202507" in p}
+    assert before & set(prices(market).inputFiles()) == {p for p in before if "=202507" in p}
 
 
 def test_inserting_and_loading_again_rewrite_no_file(market):

@@ -105,6 +105,20 @@ def test_rebuilding_never_doubles_rows(market):
     assert (market.read(RATIO).count(), market.read(MULTIPLE).count()) == (1, 2)
 
 
+def test_rebuilding_from_a_date_leaves_earlier_days_and_months(spark, market):
+    build_multiple_table(market)
+    march = {path for path in market.read(MULTIPLE).inputFiles() if "part=202503" in path}
+    market.append(PRICE, days(spark, "2025-04-02"))
+    market.replace(FINANCIAL, frame(spark, FINANCIAL, [report(2024, 12, equity=600.0)]))
+    for _ in range(2):
+        build_multiple_table(market, first_date=day("2025-04-02"))
+    assert_rows(
+        market.read(MULTIPLE).select("date_of_price", "pb"),
+        [(day("2025-03-03"), None), (day("2025-04-01"), None), (day("2025-04-02"), 2.0)],
+    )
+    assert march and march < set(market.read(MULTIPLE).inputFiles())
+
+
 @pytest.mark.parametrize("bad_row", [report(2024, 12), report(2024, None)])
 def test_invalid_report_keys_stop_both_jobs_before_they_write(spark, market, bad_row):
     market.append(FINANCIAL, frame(spark, FINANCIAL, [bad_row]))

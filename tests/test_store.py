@@ -161,10 +161,19 @@ def test_row_labels_are_kept_on_update_and_assigned_on_insert(spark, store):
 
 
 def fake_session(master, setting):
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    folders = [None]
+    context = SimpleNamespace(
+        master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
+    )
     return SimpleNamespace(sparkContext=context, conf={scratch.CHECKPOINT_SETTING: setting})
 
 
+def test_a_single_machine_without_the_setting_gets_one_folder_of_its_own():
+    session = fake_session("local[2]", None)
+    assert scratch.checkpoint_root(session) == scratch.checkpoint_root(session)
+    assert Path(scratch.checkpoint_root(session)).is_dir()
+
+
 def test_scratch_data_goes_to_the_folder_that_the_cluster_names():
     assert scratch.checkpoint_root(fake_session("yarn", "hdfs:///shared")) == "hdfs:///shared"
 

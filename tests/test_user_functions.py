@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import operator
 
 import pandas as pd
 import pytest
@@ -39,6 +40,11 @@ def test_a_function_of_one_row(spark):
     assert_rows(result, [(LARGE + 1, 1, day("2025-01-31")), (None, None, None)])
 
 
+def test_a_function_may_return_plain_columns(rows):
+    doubled = apply_rows(rows, lambda batch: {"twice": 2 * batch["n"]}, "twice int", keep=["n"])
+    assert_rows(doubled, [(n, 2 * n) for n in range(len(KEYS))])
+
+
 def test_a_row_function_may_not_drop_rows(rows):
     with pytest.raises(PythonException, match="rows into 0"):
         apply_rows(rows, lambda batch: batch.head(0), "n int").collect()
@@ -69,6 +75,13 @@ def test_reducers_with_any_summary_and_of_whole_groups(rows):
     )
 
 
+def test_reducing_the_whole_table_and_a_key_that_is_not_a_number(rows):
+    size = {"size": Reducer(len, operator.add, int, "int")}
+    assert_rows(reduce_groups(rows, [], size), [(len(KEYS),)])
+    by_nan = reduce_groups(rows.withColumn("key", F.sqrt(-1 - F.col("n"))), ["key"], size)
+    assert_rows(by_nan.drop("key"), [(len(KEYS),)])
+
+
 def test_a_hot_group_is_reduced_in_several_tasks(spark, set_conf):
     set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", False)

@@ -44,7 +44,7 @@ _OPTIONS: dict[str, dict] = {
     "--landing": {**_REQUIRED, "help": "the folder in which Parquet files land"},
     "--checkpoint": {**_REQUIRED, "help": "a shared folder for this stream's progress"},
     "--files-per-batch": {"type": int, "help": "the most files in one batch"},
-    "--first-date": {**_DATE, "help": "the first trading day to load"},
+    "--first-date": {**_DATE, "help": "the first trading day to process"},
     "--last-date": {**_DATE, "help": "the last trading day to load"},
     "--first-year": {"type": int, "help": "the first year to load"},
     "--last-year": {"type": int, "help": "the last year to load"},
@@ -180,10 +180,10 @@ def _ratios(store: Store, args: Namespace) -> None:
     derived.build_ratio_table(store, args.by_calendar)
 
 
-@_command("multiples", "--lag-days")
+@_command("multiples", "--lag-days", "--first-date")
 def _multiples(store: Store, args: Namespace) -> None:
-    """rebuild the multiple table"""
-    derived.build_multiple_table(store, args.lag_days)
+    """rebuild the multiple table, or its days from a date on"""
+    derived.build_multiple_table(store, args.lag_days, args.first_date)
 
 
 @_command(

@@ -1,29 +1,46 @@
-"""The tables computed from prices and reports. Each run replaces its table as a whole."""
+"""The tables computed from prices and reports. A run replaces rows and never adds to them."""
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickerloom.finance.ratios import report_ratios
 from tickerloom.finance.valuation import REPORT_LAG_DAYS, daily_multiples
+from tickerloom.functions.dates import in_date_range
 from tickerloom.operators.checks import require_valid_keys
 from tickerloom.sources.store import Store
 from tickerloom.tables import FINANCIAL, MULTIPLE, PRICE, RATIO, Table
 
 
-def _read_checked(store: Store, table: Table) -> DataFrame:
-    """Read an input whose keys become the output's. Checking it shuffles nothing but the keys."""
-    rows = store.read(table)
+def _checked(table: Table, rows: DataFrame) -> DataFrame:
+    """Check an input whose keys become the output's, which shuffles nothing but the keys."""
     require_valid_keys(rows, table.key, f"table {table.name}")
     return rows
 
 
 def build_ratio_table(store: Store, by_calendar: bool = False) -> None:
     """Compute the ratios of every stored report. See ``finance.quarters`` for ``by_calendar``."""
-    store.replace(RATIO, report_ratios(_read_checked(store, FINANCIAL), by_calendar))
-
-
-def build_multiple_table(store: Store, lag_days: int = REPORT_LAG_DAYS) -> None:
-    """Compute the multiples of every stored day, allowing ``lag_days`` for reports to appear."""
-    price, financial = _read_checked(store, PRICE), _read_checked(store, FINANCIAL)
-    store.replace(MULTIPLE, daily_multiples(price, financial, lag_days))
+    store.replace(RATIO, report_ratios(_checked(FINANCIAL, store.read(FINANCIAL)), by_calendar))
+
+
+def build_multiple_table(
+    store: Store, lag_days: int = REPORT_LAG_DAYS, first_date: datetime.date | None = None
+) -> None:
+    """Compute the multiples of the stored days, allowing ``lag_days`` for reports to appear.
+
+    With ``first_date``, earlier days keep their multiples and earlier months are not written. That
+    is enough for a daily run as long as no older price or report has changed.
+    """
+    price = _checked(PRICE, store.read(PRICE).where(in_date_range("date", first_date, None)))
+    rows = daily_multiples(price, _checked(FINANCIAL, store.read(FINANCIAL)), lag_days)
+    if first_date is None:
+        store.replace(MULTIPLE, rows)
+        return
+    store.rewrite(
+        MULTIPLE,
+        lambda stored: stored.where(F.col("date_of_price") < F.lit(first_date)).unionByName(rows),
+        near=price.withColumnRenamed("date", "date_of_price"),
+    )

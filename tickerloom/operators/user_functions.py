@@ -10,7 +10,7 @@ from __future__ import annotations
 import itertools
 import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 from operator import itemgetter
 from typing import Any
@@ -21,6 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -90,8 +91,8 @@ def apply_rows(
     def run(batches: Batches) -> Batches:
         for batch in batches:
             result = function(_to_pandas(batch))
-            if len(result) != batch.num_rows:
-                raise ValueError(f"a row function turned {batch.num_rows} rows into {len(result)}")
+            if (count := _row_count(result)) != batch.num_rows:
+                raise ValueError(f"a row function turned {batch.num_rows} rows into {count}")
             yield _to_batch([batch[name] for name in keep], result, arrow_output)
 
     return rows.mapInArrow(run, output)
@@ -120,8 +121,11 @@ def reduce_groups(
     """One row per group, with each reducer's result under its name.
 
     Rebalancing keeps small groups together and cuts large ones across tasks. Each piece is
-    summarized where it lands, and only the summaries of a group meet in one task.
+    summarized where it lands, and only the summaries of a group meet in one task. Without keys,
+    all rows are one group.
     """
+    if not keys:
+        return reduce_groups(rows.withColumn("_all", F.lit(0)), ["_all"], reducers).drop("_all")
 
     def merge(a: dict, b: dict) -> dict:
         return {name: reducer.merge(a[name], b[name]) for name, reducer in reducers.items()}
@@ -162,15 +166,13 @@ def _map_groups(
     """
     output = _output_schema(rows, keys, schema)
     arrow_output = to_arrow_schema(output)
-    first_result = output.names[len(keys)]
 
     def results(batches: Batches) -> Batches:
         keyed = (piece for batch in batches for piece in _split_at_key_changes(batch, keys))
         for key, group in itertools.groupby(keyed, itemgetter(0)):
             result = function(piece for _, piece in group)
-            if len(result):
-                repeated_key = [pa.repeat(part, len(result[first_result])) for part in key]
-                yield _to_batch(repeated_key, result, arrow_output)
+            if count := _row_count(result):
+                yield _to_batch([pa.repeat(x, count) for x in key.values], result, arrow_output)
 
     return rows.sortWithinPartitions(*keys).mapInArrow(
         lambda batches: _combine_small(results(batches)), output
@@ -181,14 +183,18 @@ def _output_schema(rows: DataFrame, leading: Sequence[str], schema: str) -> Stru
     return StructType([*(rows.schema[name] for name in leading), *StructType.fromDDL(schema)])
 
 
+def _row_count(result: Columns) -> int:
+    return max((len(result[name]) for name in result), default=0)
+
+
 def _to_pandas(batch: pa.RecordBatch) -> pd.DataFrame:
     return batch.to_pandas(date_as_object=False)
 
 
 def _to_batch(leading: list[pa.Array], result: Columns, schema: pa.Schema) -> pa.RecordBatch:
     computed = [
-        pa.array(result[field.name], field.type, from_pandas=True)
-        for field in list(schema)[len(leading) :]
+        pa.array(result[column.name], column.type, from_pandas=True)
+        for column in list(schema)[len(leading) :]
     ]
     return pa.record_batch([*leading, *computed], schema=schema)
 
@@ -215,12 +221,21 @@ def _concatenate(frames: Iterable[pd.DataFrame], row_limit: int) -> pd.DataFrame
     return held[0] if len(held) == 1 else pd.concat(held, ignore_index=True)
 
 
+@dataclass
+class _Key:
+    """A group's key as Arrow values, which are exact. It compares by text, so NaN equals NaN."""
+
+    text: str
+    values: list[pa.Scalar] = field(compare=False)
+
+
 def _split_at_key_changes(
     batch: pa.RecordBatch, keys: Sequence[str]
-) -> Iterator[tuple[list[pa.Scalar], pd.DataFrame]]:
-    """Each run of equal keys in a batch. Keys stay in Arrow, where large integers are exact."""
+) -> Iterator[tuple[_Key, pd.DataFrame]]:
+    """Each run of equal keys in a batch."""
     codes = np.array([pc.dictionary_encode(batch[key], "encode").indices for key in keys])
     starts = np.flatnonzero(np.diff(codes, prepend=-1).any(axis=0))
     frame = _to_pandas(batch)
     for start, end in itertools.pairwise([*starts, batch.num_rows]):
-        yield [batch[key][start] for key in keys], frame.iloc[start:end].reset_index(drop=True)
+        values = [batch[key][start] for key in keys]
+        yield _Key(repr(values), values), frame.iloc[start:end].reset_index(drop=True)
