@@ -1,0 +1,17 @@
+"""Giving work to every core when the input's size in bytes hides how much work it is."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from tickerloom.functions.columns import ColumnOrName
+
+
+def spread(rows: DataFrame, *keys: ColumnOrName) -> DataFrame:
+    """Deal the rows over all cores by ``keys`` if they come from too few files to occupy them.
+
+    Text compresses so well that one small Parquet file can hold minutes of parsing. A large table
+    already has enough files and is not shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, *keys) if 0 < len(rows.inputFiles()) < cores else rows

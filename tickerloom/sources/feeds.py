@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.functions.text import text_after, text_before
+from tickerloom.operators.partitioning import spread
 from tickerloom.operators.reshape import normalize_column_names
 from tickerloom.tables import MARKET_CAP_FEED, PRICE_FEED, STATEMENT_FEED, STATEMENT_LABELS
 
@@ -55,7 +56,10 @@ def read_market_cap_feed(spark: SparkSession, path: str) -> DataFrame:
 
 def read_statement_feed(spark: SparkSession, path: str) -> DataFrame:
     """Wide statements in Parquet, with every period column that any of the files has."""
-    feed = normalize_column_names(spark.read.option("mergeSchema", True).parquet(path))
+    files = spark.read.option("mergeSchema", True).parquet(path)
+    # Runs of adjacent lines stay together, since they mostly belong to the same reports.
+    run = F.expr("_metadata.row_index div 256")
+    feed = normalize_column_names(spread(files, "_metadata.file_path", run))
     wanted = [*STATEMENT_FEED.columns, *period_columns(feed)]
     return feed.select(*(feed[name].cast("string") for name in wanted))
 

@@ -39,13 +39,3 @@ def read_landed_files(spark: SparkSession, path: str, kind: str) -> DataFrame:
 def of_kind(files: DataFrame, kind: str) -> DataFrame:
     """The landed files of one kind: ``prices``, ``manual``, ``page`` or ``tickers``."""
     return files.where(F.col("kind") == kind)
-
-
-def spread(files: DataFrame) -> DataFrame:
-    """Deal the files over all cores if they are stored in too few pieces to occupy them.
-
-    Text compresses so well that one small Parquet file can hold minutes of parsing. A large table
-    already has enough pieces and is not shuffled.
-    """
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(cores, "file_id") if len(files.inputFiles()) < cores else files

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from tickerloom.functions.dates import parse_iso_date
 from tickerloom.functions.numbers import parse_decimal
 from tickerloom.functions.text import split_lines, text_after, text_before
+from tickerloom.operators.partitioning import spread
 from tickerloom.operators.reshape import explode_numbered
-from tickerloom.sources.landed import of_kind, spread
+from tickerloom.sources.landed import of_kind
 
 
 def _data_lines(files: DataFrame) -> DataFrame:
@@ -31,7 +32,7 @@ def _data_lines(files: DataFrame) -> DataFrame:
 
 def sheet_cells(files: DataFrame) -> DataFrame:
     """The cells of the dated lines: ``file_id``, ``ticker``, ``date``, ``field`` and ``value``."""
-    dated = _data_lines(spread(files)).where(F.col("date").isNotNull())
+    dated = _data_lines(spread(files, "file_id")).where(F.col("date").isNotNull())
     cells = explode_numbered(dated, F.split("line", ","), "cell_no", "text")
     return (
         cells.where(F.col("cell_no") > 1)

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.text import NO_BREAK_SPACE, find_all, squeeze_spaces
+from tickerloom.operators.partitioning import spread
 from tickerloom.operators.reshape import explode_numbered
-from tickerloom.sources.landed import of_kind, spread
+from tickerloom.sources.landed import of_kind
 
 # A quoted attribute value may hold a ">".
 _REST_OF_TAG = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+>"""
@@ -29,7 +30,7 @@ def _visible_text(html: str) -> Column:
 
 def table_cells(files: DataFrame, table_no: int) -> DataFrame:
     """The cells of each page's n-th table. Tables, rows and cells are counted from 1."""
-    pages = spread(of_kind(files, "page"))
+    pages = spread(of_kind(files, "page"), "file_id")
     table = F.get(_elements("body", "table"), table_no - 1)
     rows = explode_numbered(pages, _elements(table, "tr"), "row_no", "row")
     return explode_numbered(rows, _elements("row", "t[hd]"), "cell_no", "cell").select(
