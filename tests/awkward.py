@@ -56,9 +56,25 @@ _NAMES = [
 _AMOUNTS = [None, "", "...", "-", "1,200.50 TL", " -3 lira", "0", "a-,5.b", "1.2.3", "٣"]
 _PERIOD_TEXTS = ["2024/6", "2024/06", "2024/12", "2024/5", "2024/6\n", " 2024/3", "24/3", None]
 _DATE_TEXTS = [
-    *("2024-05-16", " 2024-02-29 23:59:59 ", "2023-02-29", "2024-05-16 25:00:00", "2024-5-16"),
-    *("5/16/2024", "6/5/2024", "6-5-2024", "6/5-2024", "1.2.68", "1.2.69", "1.2.2024"),
-    *("16 mAy 2024", "SEPTEMBER 3, 2024", "Sept 3, 2024", "31 Apr 2024", "0000-01-01", "", None),
+    "2024-05-16",
+    " 2024-02-29 23:59:59 ",
+    "2023-02-29",
+    "2024-05-16 25:00:00",
+    "2024-5-16",
+    "5/16/2024",
+    "6/5/2024",
+    "6-5-2024",
+    "6/5-2024",
+    "1.2.68",
+    "1.2.69",
+    "1.2.2024",
+    "16 mAy 2024",
+    "SEPTEMBER 3, 2024",
+    "Sept 3, 2024",
+    "31 Apr 2024",
+    "0000-01-01",
+    "",
+    None,
 ]
 _FILES = [
     ("prices", "a", "Date,Close_AAA.IS,Close_AAA.IS,Volume_B_B_C.IS,Close\n2024-01-02,1,2,7.9,5\n"),

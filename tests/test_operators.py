@@ -172,7 +172,10 @@ def test_asof_join_against_a_search(spark):
     joined = asof_join(
         frame(spark, "key int, date date", left),
         frame(spark, "key int, since date, serial int", right),
-        *(["key"], "date", "since", ["serial"]),
+        ["key"],
+        "date",
+        "since",
+        ["serial"],
     )
     assert_rows(joined, [(*row, *search(*row)) for row in left])
 

@@ -26,14 +26,20 @@ FULL_YEAR = [
     ("NET PROFIT AFTER TAXES", 6918000000, 37309000000, 88831000000, 132258067345),
     (
         "PROFIT BEFORE TAX FROM CONTINUING OPERATIONS",
-        *(5095000000, 32778000000, 89465000000, 141666653096),
+        5095000000,
+        32778000000,
+        89465000000,
+        141666653096,
     ),
     ("Taxation on Continuing Operations", 1823000000, 4531000000, -634000000, -9408585752),
     ("Diluted Earnings per Share", 0, 0, 0, 0),
     ("Dividends Paid", 0, 0, 0, 0),
     (
         "Marketing Selling & Distrib. Expenses (-)",
-        *(-13716000000, -28840000000, -43636000000, -70334545496),
+        -13716000000,
+        -28840000000,
+        -43636000000,
+        -70334545496,
     ),
     ("General Administrative Expenses (-)", -3332000000, -6942000000, -12533000000, -21788856512),
     ("Research & Development Expenses (-)", 0, 0, 0, 0),

@@ -96,10 +96,12 @@ def test_exactly_ninety_quiet_days_are_not_enough(market):
 def test_health_counts_each_kind_of_damage(spark, market):
     market.append(PRICE, frame(spark, PRICE, [(None, 1, TODAY, -1.0)]))
     market.append(PORTFOLIO, frame(spark, PORTFOLIO, [(2, None, TODAY, 0, 1.0)]))
+    market.append(COMPANY, frame(spark, COMPANY, [(4, "T1.IS", "Name")]))
     damage = store_health(spark, market.root).where("rows > 0 AND rule_name <> 'company_unknown'")
     assert_rows(
         damage,
         [
+            ("company", "ticker_repeated", 2),
             ("price", "key_invalid", 2),
             ("price", "negative_open", 1),
             ("portfolio", "company_missing", 1),

@@ -104,7 +104,12 @@ def _init(store: Store, args: Namespace) -> None:
 
 @_command(
     "load-prices",
-    *("--prices", "--market-caps", "--tickers", "--first-date", "--last-date", "--new-days-only"),
+    "--prices",
+    "--market-caps",
+    "--tickers",
+    "--first-date",
+    "--last-date",
+    "--new-days-only",
 )
 def _load_prices(store: Store, args: Namespace) -> None:
     """insert new trading days and update revised ones"""
@@ -122,8 +127,13 @@ def _load_prices(store: Store, args: Namespace) -> None:
 
 @_command(
     "load-statements",
-    *("--statements", "--labels", "--tickers", "--first-year", "--last-year"),
-    *("--by-calendar", "--true-tax-rate"),
+    "--statements",
+    "--labels",
+    "--tickers",
+    "--first-year",
+    "--last-year",
+    "--by-calendar",
+    "--true-tax-rate",
 )
 def _load_statements(store: Store, args: Namespace) -> None:
     """append the reports that are not stored yet"""

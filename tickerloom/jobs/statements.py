@@ -86,7 +86,8 @@ def restate_from_feed(
 ) -> DataFrame:
     """Overwrite the income figures of the feed's periods, rebuilt over the full history.
 
-    Other columns and periods stay as stored. Returns the rows of ``restate_income``.
+    Other columns and periods stay as stored. Load the feed first: a period that is new here gets
+    only its income figures, and a later load will skip it. Returns the rows of ``restate_income``.
     """
     items = statement_items(feed, labels, ticker_map(store, tickers), REPORTED_INCOME)
     restated = materialize(restate_income(store.read(FINANCIAL), items))

@@ -2,10 +2,15 @@
 WITH counts AS (
     SELECT 'company' AS table_name, MAP {
         'key_invalid': count(*) FILTER (copies > 1 OR company_id IS NULL),
+        'ticker_repeated': count(*) FILTER (namesakes > 1),
         'ticker_missing': count(*) FILTER (ticker IS NULL),
         'name_missing': count(*) FILTER (company_name IS NULL)
     } AS broken
-    FROM (SELECT *, count(*) OVER (PARTITION BY company_id) AS copies FROM company)
+    FROM (
+        SELECT *, count(*) OVER (PARTITION BY company_id) AS copies,
+               count(ticker) OVER (PARTITION BY ticker) AS namesakes
+        FROM company
+    )
     UNION ALL
     SELECT 'price', MAP {
         'key_invalid': count(*) FILTER (copies > 1 OR company_id IS NULL OR date IS NULL),

@@ -21,6 +21,7 @@ from tickerloom.functions.tickers import to_symbol, to_ticker
 from tickerloom.operators.aggregates import count_by_source
 from tickerloom.operators.checks import (
     count_broken_rules,
+    duplicate_keys,
     flag_orphans,
     invalid_keys,
     null_profile,
@@ -55,7 +56,10 @@ def _violation_counts(store: Store, table: Table) -> DataFrame:
     """Per constraint of the table, the number of rows that break it."""
     rows = store.read(table)
     counts = {"key_invalid": invalid_keys(rows, table.key).agg(F.zeroifnull(F.sum("copies")))}
-    if table is not COMPANY and "company_id" in table.columns:
+    if table is COMPANY:
+        repeated = duplicate_keys(rows, ["ticker"])
+        counts["ticker_repeated"] = repeated.agg(F.zeroifnull(F.sum("copies")))
+    elif "company_id" in table.columns:
         per_company = rows.groupBy("company_id").count().na.drop()
         unknown = per_company.join(store.read(COMPANY), "company_id", "left_anti")
         counts["company_unknown"] = unknown.agg(F.zeroifnull(F.sum("count")))
@@ -116,8 +120,7 @@ def reconcile_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         filed.where(F.col("filed").isNotNull())
         .join(corrected, "entry_id", "left_anti")
-        .join(company, "ticker")
-        .join(financial, list(REPORT_KEY))
+        .join(financial.join(company, "company_id"), ["ticker", *PERIOD])
         .withColumns({"stored_value": stored_value, "deviation": deviation})
         .select("entry_id", *REPORT_KEY, "item", "filed", "stored_value", "deviation")
     )

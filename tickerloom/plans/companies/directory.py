@@ -80,6 +80,12 @@ def company_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     order = [F.asc_nulls_last("event_date"), "source", "row_id"]
     return number_rows(stacked, order, "event_no", keys=["company_id"]).select(
-        *("source", "row_id", "company_id", "event_date", "event_no"),
-        *("ticker", "net_income_q", "shares"),
+        "source",
+        "row_id",
+        "company_id",
+        "event_date",
+        "event_no",
+        "ticker",
+        "net_income_q",
+        "shares",
     )

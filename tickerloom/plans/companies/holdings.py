@@ -47,8 +47,13 @@ def lots_outside_day_range(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("side", side)
         .where(F.col("side").isNotNull())
         .select(
-            *("portfolio_id", "company_id", "date_purchased", "purchase_price"),
-            *("low", "high", "side"),
+            "portfolio_id",
+            "company_id",
+            "date_purchased",
+            "purchase_price",
+            "low",
+            "high",
+            "side",
             (F.col("shares") * (paid - bound)).alias("excess_cost"),
         )
     )
