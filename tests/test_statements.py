@@ -6,6 +6,7 @@ import json
 import math
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.builders import frame, statement_feed, write_parquet
 from tests.comparison import assert_rows
@@ -147,6 +148,14 @@ def test_files_with_different_periods_are_read_as_one_feed(spark, market, tmp_pa
     assert history(market)["period_year"] == [2024, 2031]
 
 
+def test_an_empty_folder_adds_nothing_and_a_missing_one_is_an_error(spark, market, tmp_path):
+    (tmp_path / "feed").mkdir()
+    feed = read_statement_feed(spark, str(tmp_path / "feed"))
+    assert load_statement_feed(market, feed, read_statement_labels(spark)).added.isEmpty()
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        read_statement_feed(spark, str(tmp_path / "absent"))
+
+
 def test_restating_fills_trailing_figures_and_keeps_other_columns(spark, market):
     lines = [("Net Sales", 10, 30, 60, 100), ("Shareholders Equity", 5, 5, 5, 5)]
     load_statement_feed(market, *feeds(spark, lines))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,8 +56,16 @@ def read_market_cap_feed(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_statement_feed(spark: SparkSession, path: str) -> DataFrame:
-    """Wide statements in Parquet, with every period column that any of the files has."""
-    files = spark.read.option("mergeSchema", True).parquet(path)
+    """Wide statements in Parquet, with every period column that any of the files has.
+
+    A folder without files is an empty feed.
+    """
+    try:
+        files = spark.read.option("mergeSchema", True).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return spark.read.schema(STATEMENT_FEED.ddl).parquet(path)
     # Runs of adjacent lines stay together, since they mostly belong to the same reports.
     run = F.expr("_metadata.row_index div 256")
     feed = normalize_column_names(spread(files, "_metadata.file_path", run))
