@@ -39,12 +39,16 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
+        """``publish`` for UTF-8 text."""
+        self.publish(name, text.encode())
+
+    def publish(self, name: str, content: bytes) -> None:
         """Create a file that readers see whole or not at all. Never replaces an existing one."""
         target = self._child(name)
         draft = self._hadoop_path(target.getParent(), f".draft-{uuid.uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._fs.exists(target) or not self._fs.rename(draft, target):
