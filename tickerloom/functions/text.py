@@ -45,6 +45,11 @@ def ascii_upper(text: ColumnOrName) -> Column:
     return F.translate(text, string.ascii_lowercase, string.ascii_uppercase)
 
 
+def ascii_lower(text: ColumnOrName) -> Column:
+    """Lower-case A to Z and leave every other letter alone."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def like_ignoring_case(text: ColumnOrName, pattern: str) -> Column:
     """SQL's LIKE, with a to z matching A to Z. Unlike ``ilike``, it folds no other letters."""
     return ascii_upper(text).like(pattern.encode().upper().decode())
