@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 import operator
+import statistics
 
 import pandas as pd
 import pytest
@@ -19,6 +20,7 @@ from tickerloom.operators.user_functions import (
     apply_rows,
     reduce_groups,
     row_by_row,
+    stream_groups,
 )
 
 LARGE = 2**53
@@ -58,15 +60,39 @@ def test_a_group_function_gets_each_group_whole(rows):
     assert_rows(result, [(*key, size) for key, size in SIZES.items() if size > 1])
 
 
-def test_an_oversized_group_is_an_error_and_not_cut_short(rows):
-    with pytest.raises(PythonException, match="over 39 rows"):
-        apply_groups(rows, ["id"], lambda group: group, "n int", row_limit=39).collect()
+@pytest.mark.parametrize("batch_rows", [1, 10_000])
+def test_large_integers_stay_exact_beside_a_null(spark, set_conf, batch_rows):
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    set_conf("spark.sql.shuffle.partitions", 1)
+    values = [(1, LARGE + 1, True), (2, None, None), (3, 7, False)]
+    table = frame(spark, "key int, n bigint, flag boolean", values).coalesce(1)
+    schema = "n bigint, flag boolean"
+    for function in (lambda batch: batch, row_by_row(lambda row: row._asdict())):
+        assert_rows(apply_rows(table, function, schema, keep=["key"]), values)
+    assert_rows(apply_groups(table, ["key"], lambda group: group, schema), values)
+    largest = Reducer(lambda piece: piece["n"].max(), max, lambda n: n, "bigint")
+    assert_rows(reduce_groups(table, ["key"], {"n": largest}), [row[:2] for row in values])
 
 
-def test_reducers_with_any_summary_and_of_whole_groups(rows):
+def test_a_group_of_millions_of_rows_arrives_whole_or_as_ordered_frames(spark):
+    size = 4_100_000
+    table = spark.range(size).selectExpr("0 AS key", f"{size - 1} - id AS n")
+
+    def follow(frames):
+        seen = 0
+        for piece in frames:
+            yield {"in_order": [(piece["n"] == range(seen, seen + len(piece))).all()], "rows": [len(piece)]}
+            seen += len(piece)
+
+    frames = stream_groups(table, ["key"], follow, "in_order boolean, rows int", order=["n"])
+    assert_rows(frames.selectExpr("every(in_order)", "sum(rows)", "max(rows)"), [(True, size, 10_000)])
+    assert_rows(apply_groups(table, ["key"], lambda group: {"rows": [len(group)]}, "rows int"), [(0, size)])
+
+
+def test_reducers_with_any_summary(rows):
     reducers = {
         "distinct": Reducer(lambda piece: set(piece["n"]), set.union, len, "bigint"),
-        "median": Reducer.of_whole_group(lambda group: group["n"].median()),
+        "median": Reducer(lambda piece: piece["n"].tolist(), operator.add, statistics.median),
     }
     medians = [19.5, 40.0, 41.0, 42.5]
     assert_rows(

@@ -1,8 +1,9 @@
 """Running a caller's own pandas code over rows and groups.
 
-Data moves in Arrow batches. Dates reach the caller's code as datetime64 and nulls as NaN, NaT or
-None, which come back as null. The code must be importable on the executors, or be a lambda or a
-nested function.
+Data moves in Arrow batches. Integers and booleans always reach the caller's code in pandas'
+nullable types, so they stay exact beside a null. Dates arrive as datetime64, and nulls as NA, NaN,
+NaT or None, which all come back as null. The code must be importable on the executors, or be a
+lambda or a nested function.
 """
 
 from __future__ import annotations
@@ -25,20 +26,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tickerloom.session import shuffle_partitions
+
 # This module's helpers travel with the tasks, so the executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The most rows handed to a function at once. It exceeds the days from year 1 to 9999, so a daily
-# series always fits.
-GROUP_ROW_LIMIT = 4_000_000
-
 _BATCH_BYTES = 256 * 1024
 
+_NULLABLE_TYPES = {
+    pa.bool_(): pd.BooleanDtype(),
+    pa.int8(): pd.Int8Dtype(),
+    pa.int16(): pd.Int16Dtype(),
+    pa.int32(): pd.Int32Dtype(),
+    pa.int64(): pd.Int64Dtype(),
+}
+
 Batches = Iterator[pa.RecordBatch]
 
 # A function returns a frame, or a mapping of equally long columns, which is cheaper to build.
 Columns = pd.DataFrame | Mapping[str, np.ndarray | list]
 FrameFunction = Callable[[pd.DataFrame], Columns]
+StreamFunction = Callable[[Iterator[pd.DataFrame]], Iterable[Columns]]
 
 
 @dataclass(frozen=True)
@@ -57,25 +65,11 @@ class Reducer:
     finish: Callable[[Any], Any]
     returns: str = "double"
 
-    @classmethod
-    def of_whole_group(
-        cls,
-        function: Callable[[pd.DataFrame], Any],
-        returns: str = "double",
-        row_limit: int = GROUP_ROW_LIMIT,
-    ) -> Reducer:
-        """Wrap a function that must see all rows at once. A group above the limit is an error."""
-        return cls(
-            summarize=lambda piece: _concatenate([piece], row_limit),
-            merge=lambda first, second: _concatenate([first, second], row_limit),
-            finish=function,
-            returns=returns,
-        )
-
 
 def row_by_row(function: Callable[[Any], Mapping[str, Any]]) -> FrameFunction:
     """Adapt a function of one row, a named tuple, for ``apply_rows``. Column code is faster."""
-    return lambda frame: pd.DataFrame([function(row) for row in frame.itertuples(index=False)])
+    # Left to infer a type, pandas would turn integers beside a None into floats.
+    return lambda frame: pd.DataFrame(map(function, frame.itertuples(index=False)), dtype=object)
 
 
 def apply_rows(
@@ -99,20 +93,34 @@ def apply_rows(
 
 
 def apply_groups(
+    rows: DataFrame, keys: Sequence[str], function: FrameFunction, schema: str
+) -> DataFrame:
+    """Hand each group to ``function`` and return its rows, of ``schema``, beside the group's keys.
+
+    A group arrives as one frame, so it must fit in memory, as a daily series does. For groups
+    without such a bound, use ``stream_groups`` or ``reduce_groups``.
+    """
+
+    def whole(pieces: Iterator[pd.DataFrame]) -> Iterator[Columns]:
+        first, *more = pieces
+        yield function(pd.concat([first, *more], ignore_index=True) if more else first)
+
+    return stream_groups(rows, keys, whole, schema)
+
+
+def stream_groups(
     rows: DataFrame,
     keys: Sequence[str],
-    function: FrameFunction,
+    function: StreamFunction,
     schema: str,
-    row_limit: int = GROUP_ROW_LIMIT,
+    order: Sequence[str] = (),
 ) -> DataFrame:
-    """Hand each group to ``function`` and return its rows, of ``schema``, beside the group's keys.
+    """Hand each group to ``function`` as an iterator of frames, with the rows sorted by ``order``.
 
-    This is for groups with a known bound, such as a daily series. One above ``row_limit`` fails
-    the job with a clear message before it can exhaust an executor's memory.
+    ``function`` yields rows of ``schema`` as it goes. Spark sorts on disk and only one frame is in
+    memory at a time, so a group may have any size.
     """
-    return _map_groups(
-        _gather(rows, keys), keys, lambda pieces: function(_concatenate(pieces, row_limit)), schema
-    )
+    return _map_groups(_gather(rows, keys), keys, function, schema, order)
 
 
 def reduce_groups(
@@ -130,17 +138,17 @@ def reduce_groups(
     def merge(a: dict, b: dict) -> dict:
         return {name: reducer.merge(a[name], b[name]) for name, reducer in reducers.items()}
 
-    def summarize(pieces: Iterator[pd.DataFrame]) -> dict:
+    def summarize(pieces: Iterator[pd.DataFrame]) -> Iterator[dict]:
         summaries = (
             {name: reducer.summarize(piece) for name, reducer in reducers.items()}
             for piece in pieces
         )
-        return {"_summary": [cloudpickle.dumps(reduce(merge, summaries))]}
+        yield {"_summary": [cloudpickle.dumps(reduce(merge, summaries))]}
 
-    def finish(pieces: Iterator[pd.DataFrame]) -> dict:
+    def finish(pieces: Iterator[pd.DataFrame]) -> Iterator[dict]:
         summaries = (cloudpickle.loads(packed) for piece in pieces for packed in piece["_summary"])
         whole = reduce(merge, summaries)
-        return {name: [reducer.finish(whole[name])] for name, reducer in reducers.items()}
+        yield {name: [reducer.finish(whole[name])] for name, reducer in reducers.items()}
 
     results = ", ".join(f"`{name}` {reducer.returns}" for name, reducer in reducers.items())
     partial = _map_groups(rows.hint("rebalance", *keys), keys, summarize, "_summary binary")
@@ -150,14 +158,15 @@ def reduce_groups(
 def _gather(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     # A stated number of partitions keeps Spark from merging them by size in bytes, which says
     # little about the time that Python code will take.
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
 def _map_groups(
     rows: DataFrame,
     keys: Sequence[str],
-    function: Callable[[Iterator[pd.DataFrame]], Columns],
+    function: StreamFunction,
     schema: str,
+    order: Sequence[str] = (),
 ) -> DataFrame:
     """Call ``function`` with the pieces of each group within each partition.
 
@@ -170,11 +179,11 @@ def _map_groups(
     def results(batches: Batches) -> Batches:
         keyed = (piece for batch in batches for piece in _split_at_key_changes(batch, keys))
         for key, group in itertools.groupby(keyed, itemgetter(0)):
-            result = function(piece for _, piece in group)
-            if count := _row_count(result):
-                yield _to_batch([pa.repeat(x, count) for x in key.values], result, arrow_output)
+            for result in function(piece for _, piece in group):
+                if count := _row_count(result):
+                    yield _to_batch([pa.repeat(x, count) for x in key.values], result, arrow_output)
 
-    return rows.sortWithinPartitions(*keys).mapInArrow(
+    return rows.sortWithinPartitions(*keys, *order).mapInArrow(
         lambda batches: _combine_small(results(batches)), output
     )
 
@@ -188,7 +197,7 @@ def _row_count(result: Columns) -> int:
 
 
 def _to_pandas(batch: pa.RecordBatch) -> pd.DataFrame:
-    return batch.to_pandas(date_as_object=False)
+    return batch.to_pandas(date_as_object=False, types_mapper=_NULLABLE_TYPES.get)
 
 
 def _to_batch(leading: list[pa.Array], result: Columns, schema: pa.Schema) -> pa.RecordBatch:
@@ -211,16 +220,6 @@ def _combine_small(batches: Batches) -> Batches:
         yield pa.concat_batches(held)
 
 
-def _concatenate(frames: Iterable[pd.DataFrame], row_limit: int) -> pd.DataFrame:
-    held, size = [], 0
-    for frame in frames:
-        held.append(frame)
-        size += len(frame)
-        if size > row_limit:
-            raise ValueError(f"a group has over {row_limit} rows; use finer keys or a Reducer")
-    return held[0] if len(held) == 1 else pd.concat(held, ignore_index=True)
-
-
 @dataclass
 class _Key:
     """A group's key as Arrow values, which are exact. It compares by text, so NaN equals NaN."""

@@ -1,9 +1,14 @@
-"""A Spark session for the command line. The library itself works in any session."""
+"""Spark sessions and their settings. The library itself works in any session."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+# For the command line.
 SETTINGS = {
     # Split a hot join key even where that costs one more shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -19,3 +24,17 @@ SETTINGS = {
 def session_builder() -> SparkSession.Builder:
     """A builder with ``SETTINGS``. The master and all sizes are left to the deployment."""
     return SparkSession.builder.appName("tickerloom").config(map=SETTINGS)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions into which the session deals a shuffle."""
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
+def session_with(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
+    """A separate session like this one but for ``settings``, which other queries never see."""
+    session = spark.newSession()
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if session.conf.get(name, None) != str(value):
+            session.conf.set(name, value)
+    return session
