@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerloom.functions.text import text_after, text_before
-from tickerloom.operators.partitioning import spread
 from tickerloom.operators.reshape import normalize_column_names
 from tickerloom.tables import MARKET_CAP_FEED, PRICE_FEED, STATEMENT_FEED, STATEMENT_LABELS
 
@@ -66,9 +65,7 @@ def read_statement_feed(spark: SparkSession, path: str) -> DataFrame:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
         return spark.read.schema(STATEMENT_FEED.ddl).parquet(path)
-    # Runs of adjacent lines stay together, since they mostly belong to the same reports.
-    run = F.expr("_metadata.row_index div 256")
-    feed = normalize_column_names(spread(files, "_metadata.file_path", run))
+    feed = normalize_column_names(files)
     wanted = [*STATEMENT_FEED.columns, *period_columns(feed)]
     return feed.select(*(feed[name].cast("string") for name in wanted))
 
