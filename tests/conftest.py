@@ -32,7 +32,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "1000")
-        .config("spark.sql.ui.retainedExecutions", "10")
+        .config("spark.sql.ui.retainedExecutions", "150")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         # A zone with daylight saving time exposes any result that depends on the session's zone.
         .config("spark.sql.session.timeZone", "America/New_York")
@@ -45,6 +45,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample data sets."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

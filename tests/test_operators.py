@@ -140,11 +140,11 @@ def test_chains_are_followed_to_any_depth_and_loops_give_null(spark):
     )
 
 
-def test_a_salted_lookup_spreads_a_hot_key_over_the_tasks(spark):
+def test_a_salted_lookup_spreads_a_hot_key_over_the_tasks(spark, many_partitions):
     keys = ["hot"] * 9000 + ["a", "a", "b", None]
     rows = frame(spark, "id int, key string", enumerate(keys))
     table = frame(spark, "key string, label string", [("hot", "H"), ("a", "A"), (None, "N")])
-    found = salted_lookup(rows, table, "key", "id").withColumn("task", F.spark_partition_id())
+    found = salted_lookup(rows, table, ["key"]).withColumn("task", F.spark_partition_id())
     assert_rows(
         found.groupBy("key", "label").count(),
         [("hot", "H", 9000), ("a", "A", 2), ("b", None, 1), (None, None, 1)],

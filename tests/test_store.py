@@ -183,8 +183,13 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
         scratch.checkpoint_root(fake_session("yarn", None))
 
 
-def test_settle_inlines_small_summaries_and_writes_large_ones(spark):
-    small, large = (scratch.settle(spark.range(5), inline_limit=limit) for limit in (5, 4))
-    assert small.isLocal() and not large.isLocal()
-    assert Path(scratch.checkpoint_root(spark)).name in large.inputFiles()[0]
-    assert_rows(large, small.collect())
+def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
+    def exists(table):
+        return Path(table.inputFiles()[0].removeprefix("file:")).exists()
+
+    outside = scratch.materialize(spark.range(5))
+    with scratch.scratch_scope():
+        inside = scratch.materialize(outside)
+        assert exists(inside)
+    assert exists(outside) and not exists(inside)
+    assert Path(scratch.checkpoint_root(spark)).name in outside.inputFiles()[0]

@@ -7,9 +7,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.functions.categories import first_true
+from tickerloom.functions.categories import first_contained, first_true, recode
 from tickerloom.functions.text import strip_annotations, strip_suffix
 from tickerloom.operators.changes import update_columns
+from tickerloom.operators.joins import salted_lookup
 from tickerloom.operators.reshape import explode_numbered
 
 # The legal form of a joint-stock company, which people leave out.
@@ -43,11 +44,14 @@ def match_names(
     worded = cleaned.withColumn("words", F.split("cleaned", " "))
     first, second = F.get("words", 0), F.get("words", 1)
     probes = F.concat("words", F.array(F.concat(first, F.lit(" "), second), first))
-    best = (
+    sought = (
         explode_numbered(worded, probes, "rank", "key")
+        .where(F.col("key").isNotNull())
         .select(row_id, "key", (F.col("rank") - F.array_size("words")).alias("rank"))
         .withColumn("is_ticker", F.col("rank") <= 0)
-        .join(tickers.unionByName(names), ["is_ticker", "key"])
+    )
+    best = (
+        salted_lookup(sought, tickers.unionByName(names), ["is_ticker", "key"], "inner")
         .groupBy(row_id)
         .agg(F.min_by("company_id", "rank").alias("company_id"), F.min("rank").alias("rank"))
     )
@@ -56,8 +60,6 @@ def match_names(
     matched = cleaned.join(best, row_id, "left").withColumn("matched_by", rule).drop("rank")
     if not aliases:
         return matched
-    meant = F.coalesce(
-        *(F.when(F.col("cleaned").contains(phrase), number) for phrase, number in aliases.items())
-    )
+    meant = recode(first_contained("cleaned", aliases), aliases)
     overruled = {"company_id": meant, "matched_by": F.lit("alias")}
     return update_columns(matched, overruled, where=meant.isNotNull())

@@ -18,6 +18,22 @@ def divide_elements(dividends: ColumnOrName, divisors: ColumnOrName) -> Column:
     return F.zip_with(dividends, divisors, lambda above, below: F.try_divide(above, below))
 
 
+def modulo_elements(values: ColumnOrName, divisor: Column | float) -> Column:
+    """Each element's remainder, which has the divisor's sign; null for a zero divisor."""
+    by = F.lit(divisor)
+
+    def floored(value: Column) -> Column:
+        rest = F.try_mod(value, by)
+        return F.when(F.signum(rest) == -F.signum(by), rest + by).otherwise(rest)
+
+    return F.transform(values, floored)
+
+
+def smaller_elements(left: ColumnOrName, right: ColumnOrName) -> Column:
+    """The smaller of each pair of elements; null where either is missing."""
+    return F.zip_with(left, right, lambda x, y: F.when(x <= y, x).when(x > y, y))
+
+
 def array_sum(values: ColumnOrName) -> Column:
     """The sum of the elements present, or null if there are none."""
     nothing = F.lit(None).cast("double")

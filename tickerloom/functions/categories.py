@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,13 +12,28 @@ from tickerloom.functions.columns import ColumnOrName, as_column
 
 def first_true(conditions: Mapping[str, Column]) -> Column:
     """The name of the first condition that holds, or null if none does."""
-    return F.coalesce(*(F.when(condition, name) for name, condition in conditions.items()))
+    return _first_filled(F.when(condition, name) for name, condition in conditions.items())
+
+
+def first_contained(text: ColumnOrName, phrases: Iterable[str]) -> Column:
+    """The first of a few phrases, in their own order, that occurs anywhere in the text."""
+    return first_true({phrase: as_column(text).contains(phrase) for phrase in phrases})
 
 
 def recode(value: ColumnOrName, codes: Mapping[object, object]) -> Column:
     """The code of the value in a short mapping, or null if it has none."""
     value = as_column(value)
-    return F.coalesce(*(F.when(value == known, F.lit(code)) for known, code in codes.items()))
+    return _first_filled(F.when(value == known, F.lit(code)) for known, code in codes.items())
+
+
+def replace_values(value: ColumnOrName, replacements: Mapping[object, object]) -> Column:
+    """Replace the listed values, once and possibly by null, and keep all others."""
+    value = as_column(value)
+    return F.when(value.isin(*replacements), recode(value, replacements)).otherwise(value)
+
+
+def _first_filled(choices: Iterable[Column]) -> Column:
+    return F.coalesce(*choices, F.lit(None))
 
 
 def column_named_by(selector: ColumnOrName, columns: Mapping[object, str]) -> Column:

@@ -134,16 +134,19 @@ def in_date_range(
 
 
 def in_span(date: ColumnOrName, span: str) -> Column:
-    """Whether the date lies in a year (``2025``), a month (``2024-12``) or a range of them.
+    """Whether the date lies within ``span_bounds``. A Parquet scan can skip what lies outside."""
+    return in_date_range(date, *span_bounds(span))
 
-    A range is written ``2024-06:2025`` and includes both ends; either may be left out. The result
-    compares the date with constants, so a Parquet scan can skip what lies outside.
+
+def span_bounds(span: str) -> tuple[datetime.date | None, datetime.date | None]:
+    """The first and last day of a year (``2025``), a month (``2024-12``) or a range of them.
+
+    A range is written ``2024-06:2025`` and includes both ends; either may be left out.
     """
     start, colon, end = span.partition(":")
     end = end if colon else start
     first = _first_and_last_day(start)[0] if start else None
-    last = _first_and_last_day(end)[1] if end else None
-    return in_date_range(date, first, last)
+    return first, _first_and_last_day(end)[1] if end else None
 
 
 def _first_and_last_day(year_or_month: str) -> tuple[datetime.date, datetime.date]:

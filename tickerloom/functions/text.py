@@ -50,6 +50,11 @@ def ascii_lower(text: ColumnOrName) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def ascii_capitalize(text: ColumnOrName) -> Column:
+    """Upper-case the first character and lower-case the rest, as far as they are ASCII letters."""
+    return F.concat(ascii_upper(F.substring(text, 1, 1)), ascii_lower(F.substr(text, F.lit(2))))
+
+
 def like_ignoring_case(text: ColumnOrName, pattern: str) -> Column:
     """SQL's LIKE, with a to z matching A to Z. Unlike ``ilike``, it folds no other letters."""
     return ascii_upper(text).like(pattern.encode().upper().decode())

@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 from tickerloom.operators.joins import salted_lookup
 from tickerloom.scratch import materialize
 
-# Joins between two writes. With three, the distance covered grows fourfold in every pass.
-_JUMPS_PER_PASS = 3
-
 
 def trace_roots(rows: DataFrame, node: str, parent: str) -> DataFrame:
     """For each ``node``: the ``root`` that its links lead to, its ``depth`` and ``family_size``.
@@ -23,13 +20,13 @@ def trace_roots(rows: DataFrame, node: str, parent: str) -> DataFrame:
     """
     nodes = rows.select(F.col(node).alias("_node"), F.col(parent).alias("_parent"))
     children = rows.groupBy(F.col(parent).alias("_node")).agg(F.count("*").alias("_children"))
-    parents = _walk_to_roots(nodes.join(children, "_node"))
+    parents = _walk_to_roots(materialize(nodes.join(children, "_node")))
 
     done = F.col("_done")
     families = parents.where(done).groupBy("_ancestor").agg((F.sum("_children") + 1).alias("_size"))
-    by_parent = salted_lookup(parents, families, "_ancestor", "_node")
+    by_parent = salted_lookup(parents, families, ["_ancestor"])
     by_parent = by_parent.withColumnRenamed("_node", "_parent")
-    traced = salted_lookup(nodes, by_parent, "_parent", "_node")
+    traced = salted_lookup(nodes, by_parent, ["_parent"])
 
     is_root = done.isNull()
     size = F.when(is_root, F.coalesce("_own_size", F.lit(1))).otherwise(F.col("_size"))
@@ -47,12 +44,10 @@ def _walk_to_roots(nodes: DataFrame) -> DataFrame:
     An unfinished node jumps to wherever its ancestor points, so the number of passes grows with
     the logarithm of the longest chain. A pass that finishes no node shows that only loops are left.
     """
-    known = nodes.select(F.col("_node").alias("_known"))
-    # A node without a link looks itself up, which keeps the null keys from meeting in one task.
-    sought = F.coalesce("_parent", "_node")
-    has_parent = F.col("_parent").isNotNull() & F.col("_known").isNotNull()
+    known = nodes.selectExpr("_node AS _parent", "_node AS _known")
+    has_parent = F.col("_known").isNotNull()
     pointers = materialize(
-        nodes.join(known, sought == F.col("_known"), "left").select(
+        salted_lookup(nodes, known, ["_parent"]).select(
             "_node",
             "_children",
             F.coalesce("_known", "_node").alias("_ancestor"),
@@ -63,9 +58,7 @@ def _walk_to_roots(nodes: DataFrame) -> DataFrame:
     unfinished = ~F.col("_done")
     open_before, still_open = None, pointers.where(unfinished).count()
     while still_open not in (0, open_before):
-        walkers = pointers.where(unfinished)
-        for _ in range(_JUMPS_PER_PASS):
-            walkers = _jump(walkers, pointers)
+        walkers = _jump(pointers.where(unfinished), pointers)
         pointers = materialize(pointers.where(~unfinished).unionByName(walkers))
         open_before, still_open = still_open, pointers.where(unfinished).count()
     return pointers
@@ -76,7 +69,7 @@ def _jump(walkers: DataFrame, pointers: DataFrame) -> DataFrame:
     onward = pointers.selectExpr(
         "_node AS _ancestor", "_ancestor AS _next", "_depth AS _distance", "_done AS _arrives"
     )
-    return walkers.join(onward, "_ancestor", "left").selectExpr(
+    return salted_lookup(walkers, onward, ["_ancestor"]).selectExpr(
         "_node",
         "_children",
         "_next AS _ancestor",

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from tickerloom.functions.categories import first_true
 from tickerloom.functions.columns import all_of, any_of
 from tickerloom.functions.numbers import finite
-from tickerloom.operators.joins import join_with_indicator, with_group_values
+from tickerloom.operators.joins import join_with_indicator, salted_lookup
 from tickerloom.operators.reshape import fan_out
-from tickerloom.scratch import settle
+from tickerloom.scratch import materialize
 
 _EXAMPLES_IN_ERROR = 3
 
@@ -62,11 +62,11 @@ def flag_orphans(children: DataFrame, parents: DataFrame, key: str) -> DataFrame
     """Add ``is_orphan``: whether the row's key is filled but found in no parent row.
 
     The unknown keys are found among the distinct ones first. They are far fewer than the parents,
-    so the children, hot keys and all, can usually stay where they are.
+    so the children can usually stay where they are. Where they must move, hot keys are split.
     """
     used = children.select(key).where(F.col(key).isNotNull()).distinct()
     unknown = used.join(parents, key, "left_anti").withColumn("is_orphan", F.lit(True))
-    return with_group_values(children, settle(unknown), [key], "left").na.fill({"is_orphan": False})
+    return salted_lookup(children, materialize(unknown), [key]).na.fill({"is_orphan": False})
 
 
 def reconcile(

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.functions.categories import first_true
+from tickerloom.functions.columns import all_of
+from tickerloom.session import shuffle_partitions
 
-# How many ways a hot key is split.
-SALTS = 4096
+# A hot key is split into parts of which this many make an average shuffle partition.
+_PARTS_PER_PARTITION = 32
 
 
 def join_null_safe(
@@ -22,16 +24,34 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def salted_lookup(rows: DataFrame, table: DataFrame, key: str, row_id: str) -> DataFrame:
-    """A left join to a table that holds each ``key`` once, for rows that may share a hot key.
+def salted_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    match_nulls: bool = False,
+) -> DataFrame:
+    """A left, inner, semi or anti join to a table with each key once, for rows with hot keys.
 
-    The rows of a key are split by a hash of ``row_id``, so a retried task splits them the same
-    way. The table's row is copied once for each part that really occurs.
+    The keys are counted first. One with more than its share of the rows is split by a hash of the
+    whole row, which a retried task repeats, and the table's row is copied for each part. The hot
+    keys are broadcast: there are at most a few dozen per shuffle partition, whatever the data.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(row_id), F.lit(SALTS)))
-    copies = salted.select(key, "_salt").distinct().join(table, key)
-    joined = salted.join(copies, [key, "_salt"], "left")
-    return joined.select(*rows.columns, *table.drop(key).columns)
+    parts = _PARTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    total = counts.agg(F.sum("_rows")).scalar()
+    salts = F.least(F.ceil(F.col("_rows") / total * parts), "_rows")
+    hot = F.broadcast(counts.select(*keys, salts.alias("_salts")).where("_salts > 1"))
+
+    salts = F.coalesce("_salts", F.lit(1))
+    salted = join_null_safe(rows, hot, keys, "left").select(
+        *rows.columns, F.pmod(F.xxhash64(*rows.columns), salts).alias("_salt")
+    )
+    usable = table if match_nulls else table.where(all_of(F.isnotnull(key) for key in keys))
+    copies = join_null_safe(usable, hot, keys, "left").select(
+        *table.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
+    )
+    return join_null_safe(salted, copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def with_totals(rows: DataFrame, totals: DataFrame) -> DataFrame:
@@ -48,13 +68,12 @@ def with_group_values(
 ) -> DataFrame:
     """Add each group's values to its rows. Null is a group; without keys, all rows are one.
 
-    A summary that ``scratch.settle`` found to be small is broadcast. Any other is joined with both
-    sides shuffled, so that adaptive execution can split a hot group.
+    Materialize ``per_group`` to let Spark choose the join from its true size. If both sides are
+    shuffled, adaptive execution can split a hot group.
     """
     if not keys:
         return with_totals(rows, per_group)
-    side = F.broadcast(per_group) if per_group.isLocal() else per_group
-    return join_null_safe(rows, side, keys, how)
+    return join_null_safe(rows, per_group, keys, how)
 
 
 def join_with_indicator(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tickerloom.functions.numbers import finite, magnitude_bucket
 from tickerloom.operators.joins import with_group_values
 from tickerloom.operators.windows import so_far
-from tickerloom.scratch import settle
+from tickerloom.scratch import materialize
 
 # Buckets per doubling in successive histograms. Whatever the data, each histogram of a group, and
 # the distinct doubles left in a bucket of the last, number at most a few million.
@@ -34,10 +34,11 @@ def mean_and_median(
     without values has ``n`` 0, and without keys the result is one row.
     """
     number = finite(F.col(value).cast("double"))
-    values = rows.select(*keys, number.alias("_original"), number.alias("_value"))
+    values = materialize(rows.select(*keys, number.alias("_original")))
+    values = values.withColumn("_value", F.col("_original"))
     narrowed = values
     for per_doubling in _RESOLUTIONS:
-        middle = settle(_middle(narrowed, keys, magnitude_bucket("_value", per_doubling)))
+        middle = materialize(_middle(narrowed, keys, magnitude_bucket("_value", per_doubling)))
         moved = F.least(F.greatest("_value", "_low"), "_high").alias("_value")
         narrowed = with_group_values(values, middle, keys).select(*keys, "_original", moved)
         crowded = (F.col("_inside") > sort_limit) & (F.col("_low") < F.col("_high"))

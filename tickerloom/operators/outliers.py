@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.numbers import finite
 from tickerloom.operators.joins import with_group_values
-from tickerloom.scratch import materialize, settle
+from tickerloom.scratch import materialize
 
 
 def clip_outliers(
@@ -35,7 +35,7 @@ def clip_outliers(
         F.min(number).alias("_low"),
         F.max(number).alias("_high"),
     ]
-    state = settle(
+    state = materialize(
         values.groupBy(*keys).agg(F.count("*").alias("_total"), F.lit(0).alias("passes"), *moments)
     )
 
@@ -51,6 +51,6 @@ def clip_outliers(
         advanced = remaining.groupBy(*keys).agg(
             F.max("_total").alias("_total"), (F.max("passes") + 1).alias("passes"), *moments
         )
-        state = settle(advanced.unionByName(state.where(~unfinished)))
+        state = materialize(advanced.unionByName(state.where(~unfinished)))
     removed = F.col("_total") - F.col("kept")
     return state.select(*keys, "kept", removed.alias("removed"), "passes", "mean", "std")

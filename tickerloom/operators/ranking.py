@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.columns import ColumnOrName
 from tickerloom.functions.numbers import finite
-from tickerloom.operators.joins import join_null_safe
+from tickerloom.operators.joins import join_null_safe, salted_lookup
 from tickerloom.operators.reshape import pivot_cells
 from tickerloom.operators.windows import so_far
 from tickerloom.scratch import materialize
@@ -51,7 +51,7 @@ def percentile_ranks(rows: DataFrame, row_id: str, measures: Sequence[str]) -> D
     distinct values are cut into sorted slices, so that no task sees all of a measure.
     """
     cells = rows.unpivot(row_id, list(measures), "_measure", "_value")
-    cells = cells.where(finite("_value").isNotNull())
+    cells = materialize(cells.where(finite("_value").isNotNull()))
     distinct = materialize(
         cells.groupBy("_measure", "_value")
         .agg(F.count("*").alias("_ties"))
@@ -72,7 +72,7 @@ def percentile_ranks(rows: DataFrame, row_id: str, measures: Sequence[str]) -> D
         "_measure", "_value", (below / F.col("_all")).alias("_share")
     )
     return (
-        cells.join(shares, ["_measure", "_value"])
+        salted_lookup(cells, shares, ["_measure", "_value"], "inner")
         .groupBy(row_id)
         .agg(*pivot_cells("_measure", "_share", dict(zip(measures, measures)), "max"))
     )

@@ -18,7 +18,7 @@ from tickerloom.operators.medians import mean_and_median
 from tickerloom.operators.outliers import clip_outliers
 from tickerloom.operators.reshape import fan_out, pivot_cells, pivot_with_totals
 from tickerloom.plans.inputs import read_tables
-from tickerloom.scratch import settle
+from tickerloom.scratch import materialize
 from tickerloom.tables import COMPANY, FINANCIAL, PERIOD, REPORT_KEY
 
 _PEERS = ("sector", *PERIOD)
@@ -55,8 +55,8 @@ def roe_against_peers(spark: SparkSession, data_dir: str) -> DataFrame:
     Peers are the reports of one sector and period with positive equity. ``distance`` is from their
     mean, and ``high_flag`` is 1 at or above their median.
     """
-    reports = _reports_with(spark, data_dir, "roe", "roe_ttm")
-    peers = settle(mean_and_median(reports, _PEERS, "roe").where(F.col("mean") > 0))
+    reports = materialize(_reports_with(spark, data_dir, "roe", "roe_ttm"))
+    peers = materialize(mean_and_median(reports, _PEERS, "roe").where(F.col("mean") > 0))
     roe = F.col("roe")
     return with_group_values(reports, peers, _PEERS).select(
         *reports.columns,

@@ -12,7 +12,7 @@ from tickerloom.finance.snapshots import with_sector
 from tickerloom.functions.categories import tier
 from tickerloom.operators.aggregates import top_rows
 from tickerloom.plans.inputs import read_table, read_tables
-from tickerloom.scratch import settle
+from tickerloom.scratch import materialize
 from tickerloom.tables import COMPANY, PRICE
 
 # The smallest market cap of each size tier.
@@ -74,7 +74,7 @@ def top_turnover_days(spark: SparkSession, data_dir: str, count: int = 10) -> Da
     price, company = read_tables(spark, data_dir, PRICE, COMPANY)
     traded = price.select("company_id", "date", turnover().alias("turnover")).na.drop()
     order = [F.desc("turnover"), "date", "company_id"]
-    best = settle(top_rows(traded, order, count, "list_position"))
+    best = materialize(top_rows(traded, order, count, "list_position"))
     # Narrowing the companies first keeps both sides of the outer join within ``count`` rows.
     named = company.join(best, "company_id", "left_semi")
     return named.join(best, "company_id", "right").select(

@@ -49,7 +49,7 @@ def entry_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
         "rivals",
     )
     differs = ~F.col("old_amount_text").eqNullSafe(F.col("new_amount_text"))
-    return salted_lookup(corrections, targets, link, "entry_id").select(
+    return salted_lookup(corrections, targets, [link]).select(
         "entry_id",
         link,
         "target_found",

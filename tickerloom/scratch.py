@@ -7,6 +7,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,8 +17,7 @@ from tickerloom.sources.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# The most rows that ``settle`` keeps inside a query plan.
-INLINE_ROW_LIMIT = 10_000
+_scope: ContextVar[list[Folder]] = ContextVar("scratch folders of the innermost scope")
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -31,9 +33,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new, uniquely named shared folder, which is removed when the application ends."""
+    """Make a new, uniquely named shared folder, which goes with its scope or the application."""
     folder = Folder(spark, f"{checkpoint_root(spark)}/tickerloom-{purpose}-{uuid.uuid4().hex}")
     folder.create_temporary()
+    _scope.get([]).append(folder)
     return folder.path
 
 
@@ -50,13 +53,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def settle(summary: DataFrame, inline_limit: int = INLINE_ROW_LIMIT) -> DataFrame:
-    """Compute once a summary that is usually small and steers another pass over the data.
-
-    Up to ``inline_limit`` rows become a literal table, which saves a write and is safe to
-    broadcast. A larger summary is materialized instead.
-    """
-    first_rows = summary.limit(inline_limit + 1).toArrow()
-    if first_rows.num_rows > inline_limit:
-        return materialize(summary)
-    return summary.sparkSession.createDataFrame(first_rows, summary.schema)
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that this thread makes inside the block as soon as it ends."""
+    made: list[Folder] = []
+    token = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in made:
+            folder.release()

@@ -16,6 +16,7 @@ class Folder:
         location = self._hadoop_path(str(path))
         self._fs = location.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path: str = self._fs.makeQualified(location).toString()
+        self._made_here = False
 
     def _child(self, name: str = "") -> JavaObject:
         return self._hadoop_path(f"{self.path}/{name}")
@@ -60,3 +61,11 @@ class Folder:
             raise FileExistsError(self.path)
         self._fs.mkdirs(self._child())
         self._fs.deleteOnExit(self._child())
+        self._made_here = True
+
+    def release(self) -> None:
+        """Remove the folder early, provided that this object's ``create_temporary`` made it."""
+        if self._made_here:
+            self._fs.delete(self._child(), True)
+            self._fs.cancelDeleteOnExit(self._child())
+            self._made_here = False
