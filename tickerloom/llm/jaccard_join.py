@@ -54,7 +54,7 @@ def near_duplicate_groups(
     unsettled = pairs.where("one <> other OR NOT linked")
     others = compare_groups(groups, unsettled, join.threshold, spanning_links)
     roots = connected_components(to_leaders.union(others.select("one_id", "other_id")))
-    return salted_lookup(members, roots.toDF("first_id", "root"), "first_id", "doc_id").select(
+    return salted_lookup(members, roots.toDF("first_id", "root"), ["first_id"]).select(
         "doc_id", "n_shingles", F.coalesce("root", "first_id").alias("component_id")
     )
 
@@ -122,7 +122,7 @@ class _Join:
         firsts = described.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
         first_id = F.when(can_link, F.col("first_id")).otherwise(F.col("doc_id"))
         return materialize(
-            salted_lookup(described, firsts, "digest", "doc_id").select(
+            salted_lookup(described, firsts, ["digest"]).select(
                 "doc_id", "n_shingles", "bands", first_id.alias("first_id")
             )
         )
