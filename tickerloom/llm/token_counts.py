@@ -7,7 +7,9 @@ lies and how many there were.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.llm.workers import ship_library
 from tickerloom.scratch import materialize
+from tickerloom.session import shuffle_partitions
 
 # The prefix scan has two levels, so that no task holds all the blocks of a huge file.
 _SECTION_BLOCKS = 4096
@@ -27,6 +30,12 @@ def list_token_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.format("binaryFile").load(path).select("path", "length")
 
 
+def locate(path: str) -> tuple[fs.FileSystem, str]:
+    """PyArrow's file system and name for a path as Spark writes it, which is not escaped."""
+    uri = f"file:{path}" if path.startswith("/") else re.sub(r"^s3[an]:", "s3:", path)
+    return fs.FileSystem.from_uri(quote(uri, safe="/:@"))
+
+
 def count_tokens(
     files: DataFrame, separator: int, dtype: str = "<u2", block_tokens: int = 4 * 1024 * 1024
 ) -> DataFrame:
@@ -38,7 +47,7 @@ def count_tokens(
     path or length, give no documents. A file listed twice counts once; other columns are ignored.
 
     Args:
-        files: The ``path``, a URI that PyArrow can open on the executors, and ``length`` in bytes.
+        files: The ``path``, in a store that PyArrow reaches from the executors, and ``length``.
         separator: The id that ends a document. It is not counted.
         dtype: The NumPy type of a token, such as ``<u2`` or ``<u4``.
         block_tokens: How many tokens a task holds at once.
@@ -71,7 +80,7 @@ def _blocks(files: DataFrame, token: np.dtype, block_tokens: int) -> DataFrame:
     numbers = F.sequence(F.lit(0), F.expr(f"(file_tokens - 1) div {block_tokens}"))
     first = F.col("block") * block_tokens
     # Stating the number keeps Spark from merging these partitions, which are tiny only on paper.
-    partitions = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(files.sparkSession)
     return (
         sized.where("file_tokens > 0")
         .withColumn("block", F.explode(numbers))
@@ -87,7 +96,7 @@ def _search(blocks: DataFrame, separator: int, dtype: str) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number, block in enumerate(batch.to_pylist()):
-                system, path = fs.FileSystem.from_uri(block["path"])
+                system, path = locate(block["path"])
                 size = block["stop"] - block["first"]
                 with system.open_input_file(path) as file:
                     content = file.read_at(size * width, block["first"] * width)
