@@ -133,7 +133,7 @@ def _occurrences(documents: DataFrame, benchmark: DataFrame, window: int) -> Dat
     # Written tables have a known size, so Spark broadcasts them only while they are small.
     windows = union_all(_windows(items, scheme, served) for scheme, served in schemes.items())
     reaches = materialize(windows.select("fingerprint", "offset", "length").distinct())
-    phrases = materialize(windows.select("phrase", "item_id").distinct())
+    phrases = materialize(windows.select("phrase", "length", "item_id").distinct())
 
     texts = documents.select(_row(), "text")
     fingerprints = union_all(_fingerprints(texts, scheme) for scheme in schemes)
@@ -149,7 +149,7 @@ def _occurrences(documents: DataFrame, benchmark: DataFrame, window: int) -> Dat
         .select("row", "around", _words())
         .select("row", "words", F.inline_outer("around"))
         .select("row", "start", "length", _phrase())
-        .join(phrases, "phrase")
+        .join(phrases, ["phrase", "length"])
     )
 
 
