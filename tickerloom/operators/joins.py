@@ -30,17 +30,22 @@ def salted_lookup(
     keys: Sequence[str],
     how: str = "left",
     match_nulls: bool = False,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
-    """A left, inner, semi or anti join to a table with each key once, for rows with hot keys.
+    """A left, inner, semi or anti join for rows with hot keys, to a table without any.
 
     The keys are counted first. One with more than its share of the rows is split by a hash of the
     whole row, which a retried task repeats, and the table's row is copied for each part. The hot
     keys are broadcast: there are at most a few dozen per shuffle partition, whatever the data.
+
+    Args:
+        match_nulls: Let a null key match a null key.
+        counts: The keys with their ``count`` of rows, if known already. Rare keys may be left out.
     """
     parts = _PARTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    total = counts.agg(F.sum("_rows")).scalar()
-    salts = F.least(F.ceil(F.col("_rows") / total * parts), "_rows")
+    counts = rows.groupBy(*keys).count() if counts is None else counts
+    total = counts.agg(F.sum("count")).scalar()
+    salts = F.least(F.ceil(F.col("count") / total * parts), "count")
     hot = F.broadcast(counts.select(*keys, salts.alias("_salts")).where("_salts > 1"))
 
     salts = F.coalesce("_salts", F.lit(1))

@@ -64,3 +64,11 @@ def scratch_scope() -> Iterator[None]:
         _scope.reset(token)
         for folder in made:
             folder.release()
+
+
+def release_shuffle_files(spark: SparkSession) -> None:
+    """Let the executors drop the shuffle output of finished steps now.
+
+    Spark does so when the JVM has collected their plans, which it forces only every half hour.
+    """
+    spark._jvm.System.gc()
