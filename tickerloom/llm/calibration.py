@@ -23,35 +23,41 @@ class ExtremeValueLaw:
 
     def probability(self, scores: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
         """How likely chance alone stays below each score."""
-        return np.exp(-self._expected(scores, lengths))
+        return np.exp(-self.expected(scores, lengths))
 
-    def _expected(self, scores: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
+    def expected(self, scores: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
+        """How many segments reach each score by chance."""
         logarithm = self.log_k + np.log(np.maximum(lengths, 1)) - self.slope * scores
         return np.exp(np.clip(logarithm, -30, 6))
 
 
 def fit_extreme_value_law(
-    scores: np.ndarray, lengths: np.ndarray, labels: np.ndarray
+    scores: np.ndarray, lengths: np.ndarray, labels: np.ndarray, label_noise: float = 0.005
 ) -> ExtremeValueLaw:
     """The law whose probabilities best explain 0/1 labels, by Fisher scoring.
 
     A unit normal prior around the theoretical law keeps the fit finite when the scores separate
-    the labels perfectly, and is the result when there are none.
+    the labels perfectly, and is the result when there are none. The share ``label_noise`` of the
+    labels is taken to be wrong, so that a few such cannot flatten the curve.
     """
     prior = np.array([1.0, 0.0])
     design = np.stack([-scores, np.ones_like(scores)], axis=1)
 
+    def chances(point: np.ndarray) -> np.ndarray:
+        law = ExtremeValueLaw(*point)
+        return label_noise + (1 - 2 * label_noise) * law.probability(scores, lengths)
+
     def log_posterior(point: np.ndarray) -> float:
-        expected = ExtremeValueLaw(*point)._expected(scores, lengths)
-        likelihood = np.where(labels == 1, -expected, np.log(-np.expm1(-expected))).sum()
+        likelihood = np.log(np.abs(1 - labels - chances(point))).sum()
         return likelihood - ((point - prior) ** 2).sum() / 2 if point[0] > 0 else -np.inf
 
     point = prior
     for _ in range(_FIT_STEPS):
-        expected = ExtremeValueLaw(*point)._expected(scores, lengths)
-        ratio = expected / np.expm1(expected)
-        slope = design.T @ np.where(labels == 1, -expected, ratio) - (point - prior)
-        step = np.linalg.solve((design.T * expected * ratio) @ design + np.eye(2), slope)
+        chance = chances(point)
+        change = (label_noise - chance) * ExtremeValueLaw(*point).expected(scores, lengths)
+        weighted = design.T * change / (chance * (1 - chance))
+        slope = weighted @ (labels - chance) - (point - prior)
+        step = np.linalg.solve(weighted * change @ design + np.eye(2), slope)
         to_beat = log_posterior(point) + 1e-9
         tries = (point + size * step for size in _STEP_SIZES)
         if (better := next((new for new in tries if log_posterior(new) > to_beat), None)) is None:

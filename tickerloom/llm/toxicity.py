@@ -20,7 +20,7 @@ from tickerloom.functions.columns import ColumnOrName
 from tickerloom.llm.calibration import ExtremeValueLaw, fit_extreme_value_law
 from tickerloom.llm.samples import labelled_texts
 from tickerloom.llm.segments import Segment, maximal_segments
-from tickerloom.llm.words import Words, distinct, letters, look_up, mix, split_words
+from tickerloom.llm.words import Words, letters, look_up, mix, split_words
 from tickerloom.llm.workers import map_texts
 from tickerloom.scratch import materialize
 
@@ -50,8 +50,8 @@ class Lexicon:
 
     def segments(self, words: Words, tokens: list[np.ndarray]) -> list[list[Segment]]:
         """Per text, its maximal scoring segments. A word scores as its best token."""
-        scores = np.max([look_up(self.tokens, self.log_odds, kind, self.other) for kind in tokens], 0)
-        return list(map(maximal_segments, words.by_text(scores)))
+        scores = [look_up(self.tokens, self.log_odds, kind, self.other) for kind in tokens]
+        return list(map(maximal_segments, words.by_text(np.max(scores, axis=0))))
 
 
 @dataclass(frozen=True)
@@ -119,7 +119,7 @@ def fit_toxicity_model(
     Args:
         max_examples: The most labelled documents to learn from, sampled evenly.
         max_tokens: The most words and stems that the lexicon may choose from.
-        prior_strength: How many texts' worth of belief that a token is neutral.
+        prior_strength: How many occurrences' worth of belief that a token is neutral.
     """
     examples = materialize(_one_per_family(labelled_texts(documents, labels, label, max_examples)))
     tokens, counts, totals = _count_tokens(examples, max_tokens)
@@ -149,30 +149,34 @@ def _one_per_family(examples: DataFrame) -> DataFrame:
 
 
 def _count_tokens(examples: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The tokens that lean toxic, their texts by fold and label, and the same over all tokens."""
+    """The tokens that lean toxic, their counts by fold and label, and the same over all tokens."""
 
-    def token_sets(texts: list[str]) -> list[np.ndarray]:
+    def tokens_of_distinct_words(texts: list[str]) -> list[np.ndarray]:
         words = split_words(texts, letters())
         tokens = np.stack(_tokens(words), axis=1)
-        return [distinct(own.ravel()).view(np.int64) for own in words.by_text(tokens)]
+        return [
+            own[np.unique(own[:, 0], return_index=True)[1]].ravel().view(np.int64)
+            for own in words.by_text(tokens)
+        ]
 
     cell = F.col("fold") * 2 + F.col("label")
     cells = range(2 * _FOLDS)
-    sets = examples.withColumn("tokens", map_texts("text", token_sets, "array<bigint>"))
+    of_text = map_texts("text", tokens_of_distinct_words, "array<bigint>")
+    sets = examples.withColumn("tokens", of_text)
     sizes = dict(sets.groupBy(cell).agg(F.sum(F.size("tokens"))).collect())
     totals = np.array([sizes.get(number, 0) for number in cells]).reshape(_FOLDS, 2)
 
     clean_total, toxic_total = totals.sum(axis=0).tolist()
-    toxic, clean = F.col("toxic"), F.col("texts") - F.col("toxic")
+    toxic, clean = F.col("toxic"), F.col("uses") - F.col("toxic")
     leaning = (
         sets.select("fold", "label", F.explode_outer("tokens").alias("token"))
         .groupBy("token")
         .agg(
-            F.count("token").alias("texts"),
+            F.count("token").alias("uses"),
             F.sum("label").alias("toxic"),
             F.array(*(F.count_if(cell == number) for number in cells)).alias("counts"),
         )
-        .where((F.least(toxic, "texts") > 1) & (toxic * clean_total > 2 * clean * toxic_total))
+        .where((F.least(toxic, "uses") > 1) & (toxic * clean_total > 2 * clean * toxic_total))
         .orderBy((toxic / (clean + 1)).desc(), "token")
         .limit(limit)
         .toArrow()
