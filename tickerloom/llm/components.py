@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.operators.joins import salted_lookup
 from tickerloom.scratch import materialize
 
 
@@ -13,16 +16,14 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has two columns of node ids. Roots themselves are not listed, and links with a null
     end or from a node to itself are ignored. Each pass keeps connectivity, never adds to the
-    number of links and shortens paths by a constant factor or so. A node's neighbours are reduced
-    to their minimum before any shuffle, and adaptive execution splits the joins on a hub.
+    number of links and shortens paths, so passes grow with the logarithm of the longest. A node's
+    neighbours are reduced to their minimum before any shuffle, and the links of a hub are split.
     """
     ends = links.dropna().toDF("one", "other").where("one <> other")
-    stars = materialize(
-        ends.select(F.greatest("one", "other").alias("node"), F.least("one", "other").alias("root"))
-        .distinct()
-    )
+    downhill = ends.selectExpr("greatest(one, other) AS node", "least(one, other) AS root")
+    stars, passes = materialize(downhill.distinct()), itertools.cycle([_small_stars, _large_stars])
     while not _are_stars(stars):
-        stars = materialize(_small_stars(_large_stars(stars)).distinct())
+        stars = materialize(next(passes)(stars).distinct())
     return stars
 
 
@@ -32,14 +33,14 @@ def _smallest_neighbours(links: DataFrame, name: str) -> DataFrame:
 
 def _large_stars(links: DataFrame) -> DataFrame:
     """Link every node's larger neighbours to the smallest of it and its neighbours."""
-    joined = links.join(_smallest_neighbours(links, "root"), "root", "left")
+    joined = salted_lookup(links, _smallest_neighbours(links, "root"), ["root"])
     return joined.select("node", F.coalesce("smallest", "root").alias("root"))
 
 
 def _small_stars(links: DataFrame) -> DataFrame:
     """Link every node and its smaller neighbours to the smallest of those."""
     moved = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
-    joined = links.join(_smallest_neighbours(links, "node"), "node")
+    joined = salted_lookup(links, _smallest_neighbours(links, "node"), ["node"])
     return joined.select(moved.alias("node"), F.col("smallest").alias("root"))
 
 

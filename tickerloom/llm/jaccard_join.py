@@ -31,7 +31,7 @@ from tickerloom.llm.tiles import all_links, compare_groups, spanning_links
 from tickerloom.llm.words import look_up, non_spaces, split_words
 from tickerloom.llm.workers import map_arrays, map_texts
 from tickerloom.operators.joins import salted_lookup
-from tickerloom.scratch import materialize
+from tickerloom.scratch import materialize, release_shuffle_files
 
 
 def near_duplicate_groups(
@@ -54,8 +54,9 @@ def near_duplicate_groups(
     unsettled = pairs.where("one <> other OR NOT linked")
     others = compare_groups(groups, unsettled, join.threshold, spanning_links)
     roots = connected_components(to_leaders.union(others.select("one_id", "other_id")))
-    return salted_lookup(members, roots.toDF("first_id", "root"), ["first_id"]).select(
-        "doc_id", "n_shingles", F.coalesce("root", "first_id").alias("component_id")
+    of_sets = _first_ids(members).join(roots.toDF("first_id", "root"), "first_id", "left")
+    return salted_lookup(members.drop("bands"), of_sets, ["digest"]).select(
+        "doc_id", "n_shingles", F.coalesce("root", "first_id", "doc_id").alias("component_id")
     )
 
 
@@ -69,9 +70,9 @@ def similar_pairs(
     """
     join = _Join.of(threshold, shingle_words)
     members = join.members(documents)
-    copies = members.where("first_id < doc_id").select("first_id", "doc_id", F.lit(1.0)).distinct()
-    groups, pairs = join.candidates(documents, members)
-    return compare_groups(groups, pairs, join.threshold, all_links).union(copies)
+    copies = salted_lookup(members, _first_ids(members), ["digest"]).where("first_id < doc_id")
+    between_sets = compare_groups(*join.candidates(documents, members), join.threshold, all_links)
+    return between_sets.union(copies.select("first_id", "doc_id", F.lit(1.0)).distinct())
 
 
 def drop_near_duplicates(
@@ -79,7 +80,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Of each of the ``near_duplicate_groups``, one row with the smallest id, with all columns.
 
-    Rows without words or without an id all stay.
+    Repeated rows become one, except that rows without an id all stay.
     """
     groups = near_duplicate_groups(documents, threshold, shingle_words)
     followers = materialize(groups.where("component_id < doc_id").select("doc_id"))
@@ -101,30 +102,24 @@ class _Join:
     @classmethod
     def of(cls, threshold: float, shingle_words: int) -> _Join:
         if not 0 < threshold <= 1 or shingle_words < 1:
-            raise ValueError("the threshold must be above 0 and at most 1, and shingles need a word")
+            raise ValueError("the threshold must lie in (0, 1], and a shingle needs a word")
         return cls(Fraction(threshold).limit_denominator(10**6), shingle_words)
 
     def members(self, documents: DataFrame) -> DataFrame:
-        """Each row's ``n_shingles``, its ``bands`` and the ``first_id`` that has the same set."""
+        """Each row's ``n_shingles``, its ``bands`` and, if it can link, its set's ``digest``."""
 
         def describe(tokens: np.ndarray) -> tuple:
             digest = _digest(tokens)
             own = bands(len(tokens), self.threshold)
             return digest, len(tokens), [(_owner(digest, b.number), b.max_distance) for b in own]
 
-        kind = "digest binary, n_shingles bigint, bands array<struct<owner: long, max_distance: long>>"
-        described = materialize(
-            documents.select("doc_id", self._of_sets(describe, kind).alias("set")).select(
-                "doc_id", "set.*"
-            )
-        )
+        band = "struct<owner: bigint, max_distance: bigint>"
+        described = self._of_sets(describe, f"digest binary, n_shingles bigint, bands array<{band}>")
         can_link = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
-        firsts = described.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
-        first_id = F.when(can_link, F.col("first_id")).otherwise(F.col("doc_id"))
         return materialize(
-            salted_lookup(described, firsts, ["digest"]).select(
-                "doc_id", "n_shingles", "bands", first_id.alias("first_id")
-            )
+            documents.select("doc_id", described.alias("set"))
+            .select("doc_id", "set.*")
+            .withColumn("digest", F.when(can_link, F.col("digest")))
         )
 
     def candidates(self, documents: DataFrame, members: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -160,7 +155,7 @@ class _Join:
                 for band in bands(len(tokens), self.threshold)
             ]
 
-        kind = "array<struct<owner: long, subsets: array<long>>>"
+        kind = "array<struct<owner: bigint, subsets: array<bigint>>>"
         private = (
             documents.select(F.inline_outer(self._of_sets(filled_subsets, kind)))
             .select("owner", F.explode("subsets").alias("subset"))
@@ -171,18 +166,23 @@ class _Join:
             .agg(F.count("*").alias("private"))
         )
         unsettled = materialize(
-            members.where("doc_id = first_id")
-            .select("doc_id", F.inline("bands"))
+            members.select("doc_id", F.inline("bands"))
+            .groupBy("owner")
+            .agg(F.min("doc_id").alias("doc_id"), F.max("max_distance").alias("max_distance"))
             .join(private, "owner", "left")
             .where("coalesce(private, 0) <= max_distance")
             .select("doc_id")
         )
-        tokens = self._of_sets(lambda tokens: tokens.view(np.int64), "array<long>")
-        return materialize(
+        release_shuffle_files(documents.sparkSession)
+        tokens = self._of_sets(lambda tokens: tokens.view(np.int64), "array<bigint>")
+        sets = materialize(
             documents.select("doc_id", "text")
             .join(unsettled, "doc_id", "left_semi")
-            .select(F.monotonically_increasing_id().alias("set_id"), "doc_id", tokens.alias("tokens"))
+            .withColumn("set_id", F.monotonically_increasing_id())
+            .select("set_id", "doc_id", tokens.alias("tokens"))
         )
+        release_shuffle_files(documents.sparkSession)
+        return sets
 
     def _allocate(self, sets: DataFrame) -> DataFrame:
         """Each set's cheapest ``signatures`` that others have too, and its ``rank`` as a leader.
@@ -203,20 +203,21 @@ class _Join:
             def cost(signatures: np.ndarray) -> np.ndarray:
                 return look_up(shared[order], counts[order], signatures.view(np.uint64), 1)
 
-            own = _joined(band.allocate(tokens, cost) for band in bands(len(tokens), self.threshold))
+            own = _joined(b.allocate(tokens, cost) for b in bands(len(tokens), self.threshold))
             is_shared = cost(own) > 1
             return own[is_shared], 1 - is_shared.mean()
 
-        postings = sets.select(
-            "set_id", F.explode_outer(map_arrays(index, "array<long>", "tokens")).alias("signature")
-        )
+        signatures = map_arrays(index, "array<bigint>", "tokens")
+        postings = sets.select("set_id", F.explode_outer(signatures).alias("signature"))
         counts = materialize(postings.groupBy("signature").count().where("count > 1"))
-        shared = postings.join(counts, "signature").groupBy("set_id").agg(
-            F.collect_list(F.struct("signature", "count")).alias("shared")
+        shared = (
+            salted_lookup(postings, counts, ["signature"], "inner", counts=counts)
+            .groupBy("set_id")
+            .agg(F.collect_list(F.struct("signature", "count")).alias("shared"))
         )
         allocation = map_arrays(
             lambda *arrays: list(map(allocate, *map(_rows, arrays))),
-            "signatures array<long>, private_share double",
+            "signatures array<bigint>, private_share double",
             "tokens",
             "shared.signature",
             "shared.count",
@@ -235,24 +236,30 @@ class _Join:
     def _group_by_leader(self, sets: DataFrame, taken: DataFrame) -> DataFrame:
         """Add each set's ``leader_id``, whether it is ``linked`` to it, and its ``group``."""
         best = F.min_by("set_id", "rank").alias("leader"), F.min("rank").alias("leader_rank")
-        choices = materialize(taken.groupBy("signature").agg(*best))
-        chosen = (
-            taken.join(choices, "signature")
+        choices = materialize(taken.groupBy("signature").agg(*best, F.count("*").alias("count")))
+        chosen = materialize(
+            salted_lookup(taken, choices, ["signature"], "inner", counts=choices)
             .groupBy("set_id")
             .agg(F.min_by("leader", "leader_rank").alias("leader"))
         )
         common = F.size(F.array_intersect("tokens", "leader_tokens")).cast("bigint")
         sizes = F.size("tokens").cast("bigint") + F.size("leader_tokens")
         least = self.threshold / (1 + self.threshold)
+        leaders = sets.toDF("leader", "leader_id", "leader_tokens")
+        followers = chosen.groupBy("leader").count()
         return materialize(
-            sets.join(chosen, "set_id")
-            .join(sets.toDF("leader", "leader_id", "leader_tokens"), "leader")
+            salted_lookup(sets.join(chosen, "set_id"), leaders, ["leader"], counts=followers)
             .withColumn("linked", common * least.denominator >= sizes * least.numerator)
             .withColumn("group", F.col("leader") * 2 + F.col("linked").cast("bigint"))
             .select("set_id", "doc_id", "tokens", "leader_id", "linked", "group")
         )
 
 
+def _first_ids(members: DataFrame) -> DataFrame:
+    """The smallest id that has each set, which stands for its copies."""
+    return members.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
+
+
 def _digest(tokens: np.ndarray) -> bytes:
     return hashlib.blake2b(tokens, digest_size=16).digest()
 
