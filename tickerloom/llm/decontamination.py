@@ -3,7 +3,8 @@
 Both sides keep the smallest k-gram hash of every window of words (Schleimer, Wilkerson and Aiken,
 2003). Equal windows keep the same k-gram, so joining the fingerprints misses no shared window,
 although only a few of a document's k-grams take part. Each hit is then extended to the whole window
-around it, which is compared word for word.
+around it, which is compared word for word. Documents are read once and never shuffled: only the few
+words around a fingerprint that the benchmark may have leave the scan.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.text import ascii_lower
+from tickerloom.operators.joins import salted_lookup
 from tickerloom.operators.sets import union_all
 from tickerloom.scratch import materialize
 
@@ -24,6 +26,9 @@ WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 # leftmost smallest hash. An array of more words than this would not fit in a Spark row.
 _PLACE_MASK = 2**27 - 1
 
+# The benchmark's fingerprints are broadcast as a bitmap with at most this many 64-bit cells.
+_CELL_BITS = 22
+
 
 class _Scheme(NamedTuple):
     """Winnowing of ``gram``-word hashes, which finds every shared run of ``guarantee`` words."""
@@ -37,26 +42,26 @@ class _Scheme(NamedTuple):
         guarantee = words if words == full_window else 2 ** (words.bit_length() - 1)
         return cls(guarantee, min(guarantee, -(-full_window // 2)))
 
+    @property
+    def marks(self) -> str:
+        return f"marks_{self.guarantee}"
+
     def winnow(self, rows: DataFrame) -> DataFrame:
-        """Add ``marks``: the smallest mark of the run that starts at each of the ``words``."""
+        """Add a column, named ``marks``, of the smallest mark in each run of the ``words``."""
         words, grams = F.col("words"), F.col("grams")
 
         def mark(place: Column) -> Column:
-            gram = F.xxhash64(*(words[place + step] for step in range(self.gram)))
-            return gram.bitwiseAND(~_PLACE_MASK).bitwiseOR(place)
+            gram = (words[place + step] for step in range(self.gram))
+            return F.xxhash64(*gram).bitwiseAND(~_PLACE_MASK).bitwiseOR(place)
 
         def smallest(place: Column) -> Column:
             marks = [grams[place + step] for step in range(self.guarantee - self.gram + 1)]
             return F.least(*marks) if len(marks) > 1 else marks[0]
 
         return rows.withColumn("grams", F.transform(_starts(words, self.gram), mark)).withColumn(
-            "marks", F.transform(_starts(grams, self.guarantee - self.gram + 1), smallest)
+            self.marks, F.transform(_starts(grams, self.guarantee - self.gram + 1), smallest)
         )
 
-    def fingerprint(self, mark: Column) -> Column:
-        """The mark with the scheme's number in place of its position."""
-        return mark.bitwiseAND(~_PLACE_MASK).bitwiseOR(self.guarantee).alias("fingerprint")
-
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """For every row of ``documents``, the words that it shares with the ``benchmark``.
@@ -73,7 +78,8 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
         ``doc_id``, ``n_words``, ``n_hit``, the sorted ``item_ids`` that were found, and the hit
         ``spans``, each from word ``start`` up to word ``end``, counted from 0.
     """
-    found = _occurrences(documents, benchmark, window).groupBy("row").agg(
+    rows, occurrences = _search(documents, benchmark, window)
+    found = occurrences.groupBy("row").agg(
         F.collect_set(F.struct("start", "length")).alias("windows"),
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),
     )
@@ -81,9 +87,8 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
     hits = found.withColumn("hit", F.sort_array(F.array_distinct(F.flatten(covered)))).select(
         "row", F.size("hit").alias("n_hit"), "item_ids", _runs(F.col("hit")).alias("spans")
     )
-    counted = documents.select("doc_id", _row(), F.regexp_count("text", F.lit(WORD)).alias("n_words"))
-    return counted.join(hits, "row", "left").select(
-        "doc_id",
+    return rows.join(hits, "row", "left").select(
+        "row.doc_id",
         *(F.coalesce(name, F.lit(0)).cast("bigint").alias(name) for name in ("n_words", "n_hit")),
         *(F.coalesce(name, F.array()).alias(name) for name in ("item_ids", "spans")),
     )
@@ -91,7 +96,8 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """The rows, with all their columns, in which ``find_contamination`` would hit no word."""
-    found = materialize(_occurrences(documents, benchmark, window).select("row").distinct())
+    _, occurrences = _search(documents, benchmark, window)
+    found = materialize(occurrences.select("row").distinct())
     return documents.join(found, _row() == found["row"], "left_anti")
 
 
@@ -117,59 +123,82 @@ def _runs(places: Column) -> Column:
     return F.zip_with(starts, lasts, lambda a, b: F.struct(a.alias("start"), (b + 1).alias("end")))
 
 
-def _phrase() -> Column:
-    return F.array_join(F.slice("words", F.col("start") + 1, "length"), " ").alias("phrase")
+def _phrase(start: Column) -> Column:
+    return F.array_join(F.slice("words", start + 1, "length"), " ").alias("phrase")
+
+
+def _fingerprint(mark: Column) -> Column:
+    return mark.bitwiseAND(~_PLACE_MASK).alias("fingerprint")
 
 
-def _occurrences(documents: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
-    """The ``row``, ``start``, ``length`` and ``item_id`` of every occurrence of a window."""
+def _place(mark: Column) -> Column:
+    return mark.bitwiseAND(_PLACE_MASK).cast("int")
+
+
+def _search(documents: DataFrame, benchmark: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
+    """Every ``row`` with ``n_words``, and ``start``, ``length`` and ``item_id`` of its windows."""
     length = F.greatest(F.least(F.size("words"), F.lit(window)), F.lit(1))
     items = benchmark.select("item_id", _words()).withColumn("length", length)
-    lengths = [row.length for row in items.where("size(words) > 0").groupBy("length").count().collect()]
+    (lengths,) = items.where("size(words) > 0").agg(F.collect_set("length")).first()
     schemes: dict[_Scheme, list[int]] = {}
     for words in lengths or [window]:
         schemes.setdefault(_Scheme.for_window(words, window), []).append(words)
 
-    # Written tables have a known size, so Spark broadcasts them only while they are small.
-    windows = union_all(_windows(items, scheme, served) for scheme, served in schemes.items())
-    reaches = materialize(windows.select("fingerprint", "offset", "length").distinct())
-    phrases = materialize(windows.select("phrase", "length", "item_id").distinct())
-
-    texts = documents.select(_row(), "text")
-    fingerprints = union_all(_fingerprints(texts, scheme) for scheme in schemes)
-    around = F.struct((F.col("place") - F.col("offset")).alias("start"), "length")
-    hits = materialize(
-        fingerprints.join(reaches, "fingerprint")
-        .where("place >= offset")
-        .groupBy("row")
-        .agg(F.collect_set(around).alias("around"))
+    windows = materialize(union_all(_windows(items, *served) for served in schemes.items()))
+    seeds = materialize(_seeds(documents, list(schemes), windows, window))
+    reaches = windows.select("fingerprint", "offset", "length").distinct()
+    start = F.col("place") - F.col("offset")
+    extended = materialize(
+        salted_lookup(seeds.where("words IS NOT NULL"), reaches, ["fingerprint"], "inner")
+        .where(start >= 0)
+        .select("row", start.alias("start"), "length", _phrase(start - F.col("words_start")))
     )
+    phrases = windows.select("phrase", "length", "item_id").distinct()
     return (
-        texts.join(hits, "row")
-        .select("row", "around", _words())
-        .select("row", "words", F.inline_outer("around"))
-        .select("row", "start", "length", _phrase())
-        .join(phrases, ["phrase", "length"])
+        seeds.where("is_first").select("row", "n_words"),
+        salted_lookup(extended, phrases, ["phrase", "length"], "inner"),
     )
 
 
 def _windows(items: DataFrame, scheme: _Scheme, lengths: list[int]) -> DataFrame:
     """Each window of these lengths, with its fingerprint and that k-gram's ``offset`` in it."""
-    start = F.explode(_starts(F.col("words"), F.col("length"))).alias("start")
-    mark = F.col("marks")[F.col("start")]
-    offset = (mark.bitwiseAND(_PLACE_MASK) - F.col("start")).cast("int").alias("offset")
+    start = F.col("start")
+    mark = F.col(scheme.marks)[start]
+    offset = (_place(mark) - start).alias("offset")
     return (
         scheme.winnow(items.where(F.col("length").isin(lengths)))
-        .select("*", start)
-        .select("item_id", "length", _phrase(), scheme.fingerprint(mark), offset)
+        .withColumn("start", F.explode(_starts(F.col("words"), F.col("length"))))
+        .select("item_id", "length", _phrase(start), _fingerprint(mark), offset)
     )
 
 
-def _fingerprints(texts: DataFrame, scheme: _Scheme) -> DataFrame:
-    mark = F.col("mark")
+def _seeds(
+    documents: DataFrame, schemes: list[_Scheme], windows: DataFrame, reach: int
+) -> DataFrame:
+    """The fingerprints that the benchmark may have, with the ``words`` within reach of each.
+
+    Every document also keeps one row, marked ``is_first``, that carries its number of words.
+    """
+    cell = F.shiftrightunsigned("fingerprint", 64 - _CELL_BITS).alias("cell")
+    bit = F.expr(f"shiftleft(1L, int(shiftright(fingerprint, {58 - _CELL_BITS}) & 63))")
+    bitmap = windows.groupBy(cell).agg(F.bit_or(bit).alias("bits"))
+    is_hit = F.col("bits").bitwiseAND(bit) != 0
+
+    texts = documents.select(_row(), _words())
+    for scheme in schemes:
+        texts = scheme.winnow(texts)
+    marks = F.array_distinct(F.concat(*(scheme.marks for scheme in schemes)))
+    words_start = F.greatest(F.col("place") - reach, F.lit(0))
     return (
-        scheme.winnow(texts.select("row", _words()))
-        # An inner explode would add a filter that computes the marks a second time.
-        .select("row", F.explode_outer(F.array_distinct("marks")).alias("mark"))
-        .select("row", scheme.fingerprint(mark), mark.bitwiseAND(_PLACE_MASK).cast("int").alias("place"))
+        texts.select("row", "words", F.posexplode_outer(marks).alias("number", "mark"))
+        .select("*", _fingerprint(F.col("mark")), _place(F.col("mark")).alias("place"))
+        .select("*", cell, (F.zeroifnull("number") == 0).alias("is_first"))
+        .join(F.broadcast(bitmap), "cell", "left")
+        .where(is_hit | F.col("is_first"))
+        .select(
+            *("row", "is_first", "fingerprint", "place"),
+            F.array_size("words").alias("n_words"),
+            words_start.alias("words_start"),
+            F.when(is_hit, F.slice("words", words_start + 1, 2 * reach)).alias("words"),
+        )
     )
