@@ -20,6 +20,8 @@ from tickerloom.llm.workers import map_arrays, map_texts
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
 _WORDS_PER_CALL = 8192
+# A worker remembers the ids of the first words that it meets, up to this size.
+_MEMORY_BYTES = 16 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -33,7 +35,7 @@ class PieceCodec:
         model: The content of the model file. It travels with the tasks.
         threads: The threads with which each task encodes. Match it to ``spark.task.cpus``. A
             Python worker keeps the number with which it first encoded.
-        piece_bytes: How much text is encoded at once. Each distinct word in it is encoded once.
+        piece_bytes: How much text is encoded at once.
     """
 
     model: bytes = field(repr=False)
@@ -86,7 +88,9 @@ class _Backend:
         model = parse_model(codec.model)
         self._codec = codec
         self._tokenizer = build_tokenizer(model)
-        self._word_by_word = model.encodes_word_by_word
+        self._may_border_cut = np.isin(np.arange(256), model.word_border_bytes)
+        self._words = pa.array([], pa.large_string())
+        self._ids_of_words = pa.array([], pa.list_(pa.int32()))
         # The last entry is for ids that stand for no piece.
         self._surfaces = pa.array([*map(model.surface, model.pieces), b""], pa.large_binary())
         self._visible = pc.binary_length(self._surfaces).to_numpy() > 0
@@ -100,12 +104,16 @@ class _Backend:
 
     def encode(self, texts: list[str]) -> pa.ListArray:
         words, first_words = self._cut_into_words(texts)
-        coded = words.dictionary_encode()
-        vocabulary = [
+        known = len(self._words)
+        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
+        of_new_words = (
             self._encode_each(coded.dictionary[start : start + _WORDS_PER_CALL].to_pylist())
-            for start in range(0, len(coded.dictionary), _WORDS_PER_CALL)
-        ]
-        ids = pa.concat_arrays(vocabulary).take(coded.indices)
+            for start in range(known, len(coded.dictionary), _WORDS_PER_CALL)
+        )
+        ids_of_words = pa.concat_arrays([self._ids_of_words, *of_new_words])
+        if coded.dictionary.nbytes <= _MEMORY_BYTES:
+            self._words, self._ids_of_words = coded.dictionary, ids_of_words
+        ids = ids_of_words.take(coded.indices[known:])
         return pa.ListArray.from_arrays(ids.offsets.take(first_words), ids.values)
 
     def _encode_each(self, words: list[str]) -> pa.ListArray:
@@ -115,15 +123,15 @@ class _Backend:
     def _cut_into_words(self, texts: list[str]) -> tuple[pa.Array, np.ndarray]:
         """Parts of the texts that encode independently, and the number of each text's first.
 
-        Cuts replace single spaces between visible ASCII characters, which no normalizer moves.
+        Cuts replace single spaces, which the dummy prefix of the next part puts back.
         """
         encoded = [text.encode() for text in texts]
         data = np.frombuffer(b" ".join([*encoded, b""]), np.uint8)
         text_ends = np.cumsum([len(text) + 1 for text in encoded]) - 1
         is_cut = np.zeros(len(data), bool)
-        if self._word_by_word:
-            visible = (data > ord(" ")) & (data <= ord("~"))
-            is_cut[1:-1] = (data[1:-1] == ord(" ")) & visible[:-2] & visible[2:]
+        spaces = np.flatnonzero(data[1:-1] == ord(" ")) + 1
+        before, after = (self._may_border_cut[data[spaces + side]] for side in (-1, 1))
+        is_cut[spaces] = before & after
         is_cut[text_ends] = True
         cuts = np.flatnonzero(is_cut)
         offsets = np.append(0, cuts - np.arange(len(cuts)))

@@ -56,11 +56,14 @@ class PieceModel:
     remove_extra_spaces: bool
 
     @property
-    def encodes_word_by_word(self) -> bool:
-        """Whether two words with a space between them encode as each would alone."""
-        return self.add_dummy_prefix and not any(
-            MARKER in piece.text.lstrip(MARKER) for piece in self.pieces
-        )
+    def word_border_bytes(self) -> list[int]:
+        """The bytes between which a space parts a text into two that encode as each would alone."""
+        spans_words = any(MARKER in piece.text.lstrip(MARKER) for piece in self.pieces)
+        if spans_words or not self.add_dummy_prefix:
+            return []
+        # A character map may turn anything but visible ASCII into a space, as the marker is one.
+        last = ord("~") if self.character_map else 0xFF
+        return [byte for byte in range(ord("!"), last + 1) if byte not in MARKER.encode()]
 
     def surface(self, piece: Piece) -> bytes:
         """The UTF-8 bytes that a piece decodes to."""
