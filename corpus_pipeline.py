@@ -43,7 +43,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id``, the text's ``ids``, their ``parity`` and ``round_trip`` checks and their number."""
+    """``doc_id``, the text's ``ids``, their ``parity`` and ``round_trip`` checks, ``n_tokens``."""
     encoded = docs.select("doc_id", PieceCodec.from_file().encode_verified("text").alias("encoded"))
     return encoded.select(
         "doc_id", "encoded.*", F.size("encoded.ids").cast("bigint").alias("n_tokens")

@@ -45,9 +45,17 @@ def test_no_text_or_role_can_fake_a_turn(spark):
 
 def test_nulls_ties_repeats_and_long_texts(spark):
     long = "x" * 2_000_000
-    rows = [(None, None, "a", long), (None, 1, "a", "z"), (None, 1, "a", "y"), *[(None, 0, None, None)] * 2]
+    rows = [
+        (None, None, "a", long),
+        (None, 1, "a", "z"),
+        (None, 1, "a", "y"),
+        *[(None, 0, None, None)] * 2,
+    ]
     examples = expand_replies(turns(spark, [*rows, (2, 0, "u", "unanswered")]), SHORT, "a")
-    assert_rows(examples.select("conv_id", "n_turns", masked_text()), [(None, 3, "y"), (None, 4, "z"), (None, 5, long)])
+    assert_rows(
+        examples.select("conv_id", "n_turns", masked_text()),
+        [(None, 3, "y"), (None, 4, "z"), (None, 5, long)],
+    )
     last = examples.where("n_turns = 5").select(SHORT.read_turns("text")).first()[0]
     assert last == [("", ""), ("", ""), ("a", "y"), ("a", "z"), ("a", long)]
     assert_rows(expand_replies(turns(spark, [])), [])
@@ -58,7 +66,9 @@ def test_one_shuffle_and_no_python(spark):
     assert plan.toString().count("Exchange") == 1 and "Python" not in plan.toString()
 
 
-@pytest.mark.parametrize("markers", [("#", "<b>", "<c>"), ("<\\a>", "<b>", "<c>"), ("##", "<b>", "<c>")])
+@pytest.mark.parametrize(
+    "markers", [("#", "<b>", "<c>"), ("<\\a>", "<b>", "<c>"), ("##", "<b>", "<c>")]
+)
 def test_markers_that_escaping_could_not_protect_are_refused(markers):
     with pytest.raises(ValueError):
         ChatTemplate(*markers)

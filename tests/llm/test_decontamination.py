@@ -40,7 +40,9 @@ def test_every_shared_window_is_found_where_hashes_tie_all_the_time(spark, many_
     rng = random.Random(window)
 
     def babble(size):
-        return rng.choice([" ", ", ", "\n"]).join(rng.choices("aAbcéÉ", [9, 9, 18, 1, 1, 1], k=size))
+        return rng.choice([" ", ", ", "\n"]).join(
+            rng.choices("aAbcéÉ", [9, 9, 18, 1, 1, 1], k=size)
+        )
 
     items = list(enumerate([*map(babble, [*range(4, 12), 40, 60]), "É", "c é", "a c b", None, "?"]))
     texts = [*(babble(rng.randrange(60)) for _ in range(200)), "a " * 300, *ODD_TEXTS]
@@ -72,5 +74,7 @@ def test_null_and_repeated_ids_long_texts_and_near_misses(spark):
 
 
 def test_empty_tables(spark):
-    assert_rows(find_contamination(documents(spark, [ITEM]), benchmark(spark, [])), [(0, 11, 0, [], [])])
+    assert_rows(
+        find_contamination(documents(spark, [ITEM]), benchmark(spark, [])), [(0, 11, 0, [], [])]
+    )
     assert_rows(find_contamination(documents(spark, []), benchmark(spark, [(1, ITEM)])), [])

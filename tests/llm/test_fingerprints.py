@@ -49,7 +49,10 @@ def test_features_are_the_windows_that_win_enough_neighbourhoods():
 def test_likeness_estimates_the_shared_part_both_ways(spark, digest):
     text, other = TEXTS[:2]
     shares = (1, 0.75, 0.5, 0.25, 0)
-    edits = [other[: round(len(text) * (1 - share))] + text[: round(len(text) * share)] for share in shares]
+    edits = [
+        other[: round(len(text) * (1 - share))] + text[: round(len(text) * share)]
+        for share in shares
+    ]
     pairs = [(text, edit) for edit in edits]
     found = compare(spark, digest, [*pairs, *(pair[::-1] for pair in pairs)])
     assert found[:5] == found[5:] == pytest.approx(shares, abs=0.08)

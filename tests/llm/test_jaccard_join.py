@@ -21,7 +21,9 @@ from tickerloom.llm.words import mix
 
 def shingles(text, width):
     found = (text or "").encode().lower().split()
-    return frozenset(tuple(found[i : i + width]) for i in range(max(len(found) - width + 1, 1))) - {()}
+    return frozenset(
+        tuple(found[i : i + width]) for i in range(max(len(found) - width + 1, 1))
+    ) - {()}
 
 
 def all_links(sets, threshold):
@@ -67,7 +69,9 @@ def test_sets_at_the_threshold_take_a_common_signature_whatever_the_costs(thresh
     for _ in range(500):
         common = int(rng.integers(1, 150))
         extra = int(common / threshold) - common
-        tokens, cut = rng.integers(2**64, size=common + extra, dtype=np.uint64), rng.integers(extra + 1)
+        tokens, cut = rng.integers(
+            2**64, size=common + extra, dtype=np.uint64
+        ), rng.integers(extra + 1)
         assert taken(tokens[: common + cut]) & taken(tokens[cut:])
 
 
@@ -117,8 +121,12 @@ def test_a_crowd_of_near_copies_needs_no_comparing_within_itself(spark, monkeypa
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     long = " ".join(words(random.Random(2), 200_000))
-    kept = [(-3, long + " end"), (5, "twice"), (6, None), (7, None), (None, "twice"), (None, "twice")]
-    rows = with_clashes(frame(spark, "doc_id bigint, text string", [*kept, (4, long), (5, "twice")]))
+    kept = [
+        (-3, long + " end"), (5, "twice"), (6, None), (7, None), (None, "twice"), (None, "twice")
+    ]
+    rows = with_clashes(
+        frame(spark, "doc_id bigint, text string", [*kept, (4, long), (5, "twice")])
+    )
     found = drop_near_duplicates(rows)
     assert found.columns == rows.columns
     assert_rows(found.select("doc_id", "text"), kept)

@@ -37,11 +37,15 @@ def test_forward_backward_equals_summing_over_every_labelling():
     marginals, moves = np.zeros((12, 3)), np.zeros((3, 3))
     for places in np.split(np.arange(12), np.cumsum(lengths)[:-1]):
         paths = np.array(list(itertools.product(range(3), repeat=len(places))))
-        weights = np.exp(emissions[places, paths].sum(1) + transitions[paths[:, :-1], paths[:, 1:]].sum(1))
+        weights = np.exp(
+            emissions[places, paths].sum(1) + transitions[paths[:, :-1], paths[:, 1:]].sum(1)
+        )
         for path, chance in zip(paths, weights / weights.sum()):
             marginals[places, path] += chance
             np.add.at(moves, (path[:-1], path[1:]), chance)
-    for found, expected in zip(forward_backward(emissions, transitions, lengths), (marginals, moves)):
+    for found, expected in zip(
+        forward_backward(emissions, transitions, lengths), (marginals, moves)
+    ):
         np.testing.assert_allclose(found, expected)
 
 
@@ -56,7 +60,9 @@ def test_unseen_texts_get_their_language_also_a_rare_one(spark, model):
 
 def test_code_switches_are_found_at_the_word(spark, model):
     rng = random.Random(2)
-    parts = [prose(rng, size, lang).strip(" .\n") for size, lang in ((8, "aa"), (600, "bb"), (8, "cc"))]
+    parts = [
+        prose(rng, size, lang).strip(" .\n") for size, lang in ((8, "aa"), (600, "bb"), (8, "cc"))
+    ]
     text = " / ".join(parts)
     (found,) = results(spark, model.identify("text"), [text])
     assert found.lang == "bb"
@@ -66,7 +72,9 @@ def test_code_switches_are_found_at_the_word(spark, model):
 
 def test_the_whole_text_counts_and_not_its_start(spark, model):
     rng = random.Random(3)
-    (found,) = results(spark, model.identify("text"), [prose(rng, 50_000) + prose(rng, 150_000, "bb")])
+    (found,) = results(
+        spark, model.identify("text"), [prose(rng, 50_000) + prose(rng, 150_000, "bb")]
+    )
     assert (found.lang, round(found.score, 2)) == ("bb", 0.75)
 
 

@@ -31,7 +31,9 @@ def test_matching_statistics_equal_brute_force(sequences, text):
 
 
 def test_every_template_gets_its_own_label_and_not_that_of_a_relative(spark):
-    found = results(spark, scan_licenses("text"), [f"xx {text.upper()} yy" for _, text in TEMPLATES])
+    found = results(
+        spark, scan_licenses("text"), [f"xx {text.upper()} yy" for _, text in TEMPLATES]
+    )
     for row, (label, text) in zip(found, TEMPLATES):
         assert [(n.label, n.coverage, n.start) for n in row.notices] == [(label, 1.0, 3)]
         assert (row.score, row.notices[0].end) == (1.0, 3 + len(text.rstrip(".")))
@@ -49,13 +51,19 @@ def test_matches_are_chained_across_small_edits_only_and_in_order(spark):
     ]
     found = results(spark, scan_licenses("text", template, max_gap=2), texts)
     assert [row.score for row in found] == [0.9, 1.0, 0.5, 0.5, 0.0, 0.5]
-    assert [row.notices for row in found] == [[("own", 0.9, 0, 19, 0, 10)], [("own", 1.0, 0, 23, 0, 10)], *[[]] * 4]
+    assert [row.notices for row in found] == [
+        [("own", 0.9, 0, 19, 0, 10)], [("own", 1.0, 0, 23, 0, 10)], *[[]] * 4
+    ]
 
 
 def test_phrases_count_at_every_place_to_the_end_of_a_long_text(spark):
     body = prose(random.Random(0), 200_000)
     size = len(body.split())
-    texts = [f"MIT-License mit license {body} lesser General\nPublic_License", "the mit", "license submit license"]
+    texts = [
+        f"MIT-License mit license {body} lesser General\nPublic_License",
+        "the mit",
+        "license submit license",
+    ]
     long, *others = results(spark, scan_licenses("text"), texts)
     assert long.phrases == [("mit", 0), ("mit", 2), ("gpl", size + 5)]
     assert long.n_words == size + 8

@@ -14,7 +14,9 @@ from tests.llm.texts import ODD_TEXTS, prose, results
 from tickerloom.llm.piece_codec import PieceCodec
 from tickerloom.llm.piece_models import Algorithm, Kind, parse_model
 
-TRICKY = ["the", " ", "  ", " " * 17, "\n", "\t", "</s>", "<unk>", "<0x41>", "▁", "é", "ﬁ", "𓀀", "7", "ab"]
+TRICKY = [
+    "the", " ", "  ", " " * 17, "\n", "\t", "</s>", "<unk>", "<0x41>", "▁", "é", "ﬁ", "𓀀", "7", "ab"
+]
 TEXTS = st.lists(st.lists(st.sampled_from(TRICKY) | st.text(max_size=3)).map("".join), min_size=1)
 
 
@@ -34,7 +36,9 @@ def unigram_model(normalizer=b"", byte_fallback=True, extra=()):
     rng = random.Random(0)
     pieces = [("<unk>", Kind.UNKNOWN), ("<s>", Kind.CONTROL), ("</s>", Kind.CONTROL), *extra]
     pieces += [(f"<0x{byte:02X}>", Kind.BYTE) for byte in range(256) if byte_fallback]
-    pieces += [(text, Kind.NORMAL) for text in [*"▁abthefisunkx<>/014", "▁the", "he", "ab", "▁a", "fi"]]
+    pieces += [
+        (text, Kind.NORMAL) for text in [*"▁abthefisunkx<>/014", "▁the", "he", "ab", "▁a", "fi"]
+    ]
     scores = (-rng.uniform(2, 9) if kind == Kind.NORMAL else 0.0 for _, kind in pieces)
     entries = (
         field(1, field(1, text.encode()) + field(2, score) + field(3, kind))
@@ -72,7 +76,9 @@ def test_ids_equal_those_of_the_original_library(name):
 def test_the_model_file_is_read_as_the_library_reads_it():
     content = PieceCodec.from_file().model
     model, original = parse_model(content), SentencePieceProcessor(model_proto=content)
-    assert (model.algorithm, model.byte_fallback, len(model.pieces)) == (Algorithm.BPE, True, 32_000)
+    assert (model.algorithm, model.byte_fallback, len(model.pieces)) == (
+        Algorithm.BPE, True, 32_000
+    )
     assert all(
         (piece.text, piece.score) == (original.id_to_piece(n), original.get_score(n))
         for n, piece in enumerate(model.pieces)

@@ -16,7 +16,9 @@ from tickerloom.scratch import materialize
 
 
 def write_corpus(folder, documents=(), labels=(), benchmark=()):
-    write_parquet(folder / "documents.parquet", "doc_id bigint, text string, lang string", documents)
+    write_parquet(
+        folder / "documents.parquet", "doc_id bigint, text string, lang string", documents
+    )
     write_parquet(folder / "labels.parquet", "doc_id bigint, quality int, toxic int", labels)
     write_parquet(folder / "benchmark.parquet", "item_id bigint, text string", benchmark)
     return str(folder)

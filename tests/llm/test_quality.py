@@ -78,7 +78,9 @@ def test_partition_sums_give_the_ridge_solution_of_all_rows(model, training):
 
 
 def test_falling_rates_are_pooled_by_weight():
-    knots, rates = isotonic_fit(np.arange(5.0), np.array([0, 0.6, 0.8, 0.2, 1]), np.array([1, 1, 1, 2, 1]))
+    knots, rates = isotonic_fit(
+        np.arange(5.0), np.array([0, 0.6, 0.8, 0.2, 1]), np.array([1, 1, 1, 2, 1])
+    )
     assert (knots.tolist(), rates.tolist()) == ([0, 2.25, 4], pytest.approx([0, 0.45, 1]))
 
 

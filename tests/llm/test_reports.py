@@ -39,7 +39,11 @@ def test_held_out_accuracy(spark, sample_dir, query, table, truth, prediction, f
     for row in found:
         assert row.held_out == (zlib.crc32(str(row.doc_id).encode()) % fold[0] == fold[1])
         assert 0 <= row.score <= 1
-    right = [row[prediction] == known[row.doc_id] for row in found if row.held_out and row.doc_id in known]
+    right = [
+        row[prediction] == known[row.doc_id]
+        for row in found
+        if row.held_out and row.doc_id in known
+    ]
     assert sum(right) >= accuracy * len(right) > 0
 
 

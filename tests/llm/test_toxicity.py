@@ -25,7 +25,9 @@ def by_definition(scores, start, end):
     best = max(spans, key=lambda s: (sum(scores[s[0] : s[1]]), s[0] - s[1]), default=None)
     if best is None or (total := sum(scores[best[0] : best[1]])) <= 0:
         return []
-    return [*by_definition(scores, start, best[0]), (*best, total), *by_definition(scores, best[1], end)]
+    return [
+        *by_definition(scores, start, best[0]), (*best, total), *by_definition(scores, best[1], end)
+    ]
 
 
 def text(rng, size, insults=0):
@@ -37,13 +39,17 @@ def text(rng, size, insults=0):
 
 def fit(spark, labelled):
     labels = frame(spark, "doc_id bigint, toxic int", enumerate(label for _, label in labelled))
-    return fit_toxicity_model(documents(spark, (text for text, _ in labelled)), with_clashes(labels))
+    return fit_toxicity_model(
+        documents(spark, (text for text, _ in labelled)), with_clashes(labels)
+    )
 
 
 @pytest.fixture(scope="module")
 def model(spark):
     rng = random.Random(0)
-    labelled = [(text(rng, rng.randint(20, 300), 4 * label), label) for label in [0] * 300 + [1] * 40]
+    labelled = [
+        (text(rng, rng.randint(20, 300), 4 * label), label) for label in [0] * 300 + [1] * 40
+    ]
     crowd = [(f"{labelled[-1][0]} quixote windmill {n}", 1) for n in range(100)]
     unusable = [(text(rng, 20, 9), label) for label in (None, 7) * 20]
     return fit(spark, [*labelled, *crowd, *unusable, *((odd, 0) for odd in ODD_TEXTS)])
@@ -66,7 +72,9 @@ def test_the_extreme_value_law_is_recovered_from_labels_drawn_by_it_of_which_a_f
 def test_unseen_texts_are_told_apart(spark, model):
     rng = random.Random(1)
     truth = [0, 1] * 100
-    found = results(spark, model.assess("text"), [text(rng, rng.randint(20, 200), 4 * t) for t in truth])
+    found = results(
+        spark, model.assess("text"), [text(rng, rng.randint(20, 200), 4 * t) for t in truth]
+    )
     assert [int(row.score >= 0.5) for row in found] == truth
 
 

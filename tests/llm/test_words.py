@@ -60,7 +60,9 @@ def test_invalid_utf8_arrives_as_replacement_characters(spark):
 def test_the_labelled_sample_is_bounded_even_and_the_same_for_any_partitioning(spark):
     rows = spark.range(2000).selectExpr("id AS doc_id", "string(id) AS text", "id % 3 AS mark")
     one, other = (
-        sorted(labelled_texts(rows, rows.repartition(parts), "mark", 100).collect()) for parts in (1, 5)
+        sorted(
+            labelled_texts(rows, rows.repartition(parts), "mark", 100).collect()
+        ) for parts in (1, 5)
     )
     assert one == other and len(one) == 100
     assert all(int(row.text) % 3 == row.label < 2 for row in one)

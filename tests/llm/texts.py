@@ -29,7 +29,9 @@ def words(rng: random.Random, count: int, language: str = "aa") -> list[str]:
 def prose(rng: random.Random, count: int, language: str = "aa") -> str:
     """About this many words, in sentences and lines."""
     sentences = (" ".join(words(rng, rng.randint(4, 12), language)) for _ in range(count // 8 + 1))
-    return "".join(f"{sentence.capitalize()}.{rng.choice('  ' + chr(10))}" for sentence in sentences)
+    return "".join(
+        f"{sentence.capitalize()}.{rng.choice('  ' + chr(10))}" for sentence in sentences
+    )
 
 
 def with_clashes(rows: DataFrame) -> DataFrame:

@@ -114,10 +114,10 @@ class _Join:
             return digest, len(tokens), [(_owner(digest, b.number), b.max_distance) for b in own]
 
         band = "struct<owner: bigint, max_distance: bigint>"
-        described = self._of_sets(describe, f"digest binary, n_shingles bigint, bands array<{band}>")
+        kind = f"digest binary, n_shingles bigint, bands array<{band}>"
         can_link = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
         return materialize(
-            documents.select("doc_id", described.alias("set"))
+            documents.select("doc_id", self._of_sets(describe, kind).alias("set"))
             .select("doc_id", "set.*")
             .withColumn("digest", F.when(can_link, F.col("digest")))
         )

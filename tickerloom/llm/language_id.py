@@ -210,7 +210,8 @@ def _maximize_likelihood(model: LanguageModel, words: Words, labels: np.ndarray)
     random = np.random.default_rng(0)
     first_chars = run_starts(words.lengths)
     lengths = np.full(_STEP_CHAINS, _STEP_CHAIN_WORDS)
-    weight_squares, transition_squares = np.ones_like(model.weights), np.ones_like(model.transitions)
+    weight_squares = np.ones_like(model.weights)
+    transition_squares = np.ones_like(model.transitions)
     for _ in range(_TRAINING_STEPS):
         chosen = _spliced_runs(labels, lengths.sum(), random)
         truth = np.eye(len(model.languages))[labels[chosen]]

@@ -40,7 +40,8 @@ class FourierFeatures:
     frequencies: np.ndarray
 
     def __call__(self, statistics: np.ndarray) -> np.ndarray:
-        angles = np.clip((statistics - self.means) / self.scales, -_REACH, _REACH) @ self.frequencies
+        standardized = (statistics - self.means) / self.scales
+        angles = standardized.clip(-_REACH, _REACH) @ self.frequencies
         return np.hstack([np.cos(angles), np.sin(angles)]) / math.sqrt(self.frequencies.shape[1])
 
 

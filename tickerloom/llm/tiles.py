@@ -93,7 +93,9 @@ def compare_groups(
         for one, other, is_diagonal in (row for batch in batches for row in zip(*batch.columns)):
             one, other = _Block.of(one.values), _Block.of(other.values)
             found = _similarities(one, other, threshold)
-            *ids, jaccard = choose(one.ids, other.ids, np.triu(found, 1) if is_diagonal.as_py() else found)
+            if is_diagonal.as_py():
+                found = np.triu(found, 1)
+            *ids, jaccard = choose(one.ids, other.ids, found)
             if len(jaccard):
                 yield pa.record_batch(
                     {"one_id": np.minimum(*ids), "other_id": np.maximum(*ids), "jaccard": jaccard}
@@ -122,7 +124,9 @@ class _Block(NamedTuple):
 
     def incidence(self, columns: np.ndarray) -> np.ndarray:
         """A 0/1 matrix that says which set has which of these sorted tokens."""
-        near = slice(self.tokens.searchsorted(columns[0]), self.tokens.searchsorted(columns[-1], "right"))
+        near = slice(
+            self.tokens.searchsorted(columns[0]), self.tokens.searchsorted(columns[-1], "right")
+        )
         places = columns.searchsorted(self.tokens[near])
         present = columns[places] == self.tokens[near]
         matrix = np.zeros((len(self.ids), len(columns)), np.float32)
@@ -137,4 +141,5 @@ def _similarities(one: _Block, other: _Block, threshold: Fraction) -> np.ndarray
         columns = shared[start : start + _MATRIX_COLUMNS]
         common += (one.incidence(columns) @ other.incidence(columns).T).astype(np.int64)
     union = one.sizes[:, None] + other.sizes - common
-    return np.where(common * threshold.denominator >= union * threshold.numerator, common / union, 0)
+    linked = common * threshold.denominator >= union * threshold.numerator
+    return np.where(linked, common / union, 0)
