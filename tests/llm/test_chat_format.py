@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import frame
 from tests.comparison import assert_rows
@@ -61,9 +62,16 @@ def test_nulls_ties_repeats_and_long_texts(spark):
     assert_rows(expand_replies(turns(spark, [])), [])
 
 
-def test_one_shuffle_and_no_python(spark):
-    plan = expand_replies(turns(spark, [(1, 0, "u", "")] * 9))._jdf.queryExecution().executedPlan()
-    assert plan.toString().count("Exchange") == 1 and "Python" not in plan.toString()
+def test_a_long_conversation_is_expanded_by_several_tasks_without_python(spark):
+    rows = turns(spark, [(1, n, "ua"[n % 2], f"{n:03}") for n in range(641)])
+    examples = expand_replies(rows, SHORT, "a", keep_unanswered=True)
+    replies = [(n + 1, 13 * (n + 1), f"{n:03}") for n in range(1, 641, 2)]
+    found = examples.select("n_turns", F.length("text"), masked_text())
+    assert_rows(found, [*replies, (641, 13 * 641, "")])
+    assert max(
+        count for _, count in examples.groupBy(F.spark_partition_id()).count().collect()
+    ) < 120
+    assert "Python" not in examples._jdf.queryExecution().executedPlan().toString()
 
 
 @pytest.mark.parametrize(

@@ -9,6 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.columns import ColumnOrName, as_column
+from tickerloom.session import shuffle_partitions
+
+# A conversation's examples grow with the square of its turns, so one task makes only this many.
+PART_TURNS = 32
 
 
 @dataclass(frozen=True)
@@ -99,10 +103,12 @@ def expand_replies(
     conversations = turns.groupBy("conv_id").agg(
         F.transform(F.sort_array(F.collect_list(row)), render).alias("turns")
     )
-    n_turns = F.col("place") + 1
+    targets = F.slice("turns", F.col("first") + 1, PART_TURNS)
+    n_turns = F.col("first") + F.col("place") + 1
     examples = (
-        conversations.select("*", F.posexplode_outer("turns").alias("place", "turn"))
-        .where(F.col("turn.is_reply") | (F.lit(keep_unanswered) & (n_turns == F.size("turns"))))
+        _in_parts(conversations)
+        .select("*", F.posexplode_outer(targets).alias("place", "turn"))
+        .where(F.col("turn.is_reply") | (F.lit(keep_unanswered) & (n_turns == F.col("all_turns"))))
         .withColumn("text", F.array_join(F.slice("turns", 1, n_turns)["text"], ""))
     )
     size = F.length("text").cast("bigint")
@@ -117,6 +123,25 @@ def expand_replies(
     )
 
 
+def _in_parts(conversations: DataFrame) -> DataFrame:
+    """A row for each part, from turn ``first``, with the ``turns`` up to the part's end.
+
+    The first part, which is all that most conversations have, stays where it is.
+    """
+    size = F.size("turns")
+    firsts = F.sequence(F.lit(0), size - 1, F.lit(PART_TURNS))
+
+    def parts(first: Column) -> DataFrame:
+        cut = F.slice("turns", 1, F.col("first") + PART_TURNS)
+        return conversations.withColumn("first", first).withColumns(
+            {"all_turns": size, "turns": cut}
+        )
+
+    later = parts(F.explode(F.array_remove(firsts, 0)))
+    partitions = shuffle_partitions(conversations.sparkSession)
+    return parts(F.lit(0)).unionByName(later.repartition(partitions, "conv_id", "first"))
+
+
 def masked_text() -> Column:
     """The part of an example's text that lies under its loss mask, still escaped."""
     start = F.col("loss_start")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import contextvars
 import functools
 import io
 import itertools
@@ -82,7 +83,9 @@ def _ship_once(context: SparkContext) -> None:
     with zipfile.ZipFile(archive, "w") as packed:
         for name, module in _modules(resources.files(library), library):
             packed.writestr(name, module.read_bytes())
-    folder = Folder(SparkSession.active(), scratch_folder(SparkSession.active(), "code"))
+    # Executors that start later fetch the archive too, so it belongs to no caller's scratch scope.
+    spark = SparkSession.active()
+    folder = Folder(spark, contextvars.Context().run(scratch_folder, spark, "code"))
     name = f"{folder.path.rpartition('/')[2]}.zip"
     folder.publish(name, archive.getvalue())
     context.addPyFile(f"{folder.path}/{name}")
