@@ -27,8 +27,10 @@ def nth_day(number):
 def test_adjusting_restores_the_history_that_splits_had_broken(spark, with_caps):
     rng = random.Random(0)
     splits = {1: {}, 2: {20: 2.0}, 3: {10: 5.0, 40: 3.0}, 4: {30: 0.1}}
+    fractions = [3 / 2, 5 / 2, 4 / 3, 5 / 3, *([6 / 5, 8 / 5, 1.137] if with_caps else [])]
+    splits |= {10 + n: {15: ratio, 45: 1 / ratio} for n, ratio in enumerate(fractions)}
     if with_caps:
-        splits |= {5: {25: 1.5}, 6: {1: 2.0, 59: 4.0}}
+        splits |= {6: {1: 2.0, 59: 4.0}}
     quoted, continuous = [], []
     for company, ratios in splits.items():
         close = 20.0
@@ -44,29 +46,40 @@ def test_adjusting_restores_the_history_that_splits_had_broken(spark, with_caps)
 
 
 def test_look_alikes_are_not_splits_and_gaps_do_not_hide_one(spark):
-    before = [(10, 1000), (10, 1000)]
+    before, no_caps = [(10, 1000, 100)] * 2, [(10, None, 100)] * 2
     histories = {
-        "crash": [*before, (5, 500), (5, 500)],
+        "crash": [*before, (5, 500, 200), (5, 500, 200)],
         "share issue": [*before, (10, 2000), (10, 2000)],
         "cap in the wrong unit": [*before, (10, 1e6), (10, 1000)],
         "bad quote": [*before, (5, 1000), (10, 1000), (10, 1000)],
-        "bad quote without caps": [(10, None), (10, None), (5, None), (10, None), (10, None)],
-        "unconfirmed last day": [*before, (5, None)],
-        "uneven fall without caps": [*before, (4, None), (4, None)],
+        "bad quote without caps": [*no_caps, (5, None, 200), *no_caps],
+        "unconfirmed last day": [*before, (5, None, 200)],
+        "uneven fall": [*no_caps, (2.9, None, 345), (2.9, None, 345)],
+        "halving on the usual volume": [*no_caps, *[(5, None, 100)] * 4],
+        "halving in a panic": [*no_caps, *((5, None, n) for n in (900, 500, 200, 100, 100, 100))],
         "split behind blanks": [*before, (None, None), (0, 0), (5, 1000), (5, 1000)],
-        "split with a wrong cap": [*before, (5, 1e6), (5, 1000)],
+        "split with a wrong cap": [*before, (5, 1e6, 200), (5, 1000, 200)],
     }
     rows = [
         (name, nth_day(number), *values)
         for name, history in histories.items()
         for number, values in enumerate(history)
     ]
-    rows += [("long pause", nth_day(number), 10 if number < 9 else 5) for number in (0, 1, 50, 51)]
-    table = frame(spark, "company_id string, date date, close double, market_cap double", rows)
-    found = with_split_ratios(table).select("company_id", "split_ratio", "evidence").na.drop()
+    rows += [
+        ("long pause", nth_day(n), *((10, None, 1) if n < 9 else (5, None, 2)))
+        for n in (0, 1, 50, 51)
+    ]
+    columns = "company_id string, date date, close double, market_cap double, volume bigint"
+    found = with_split_ratios(frame(spark, columns, rows)).where("evidence IS NOT NULL")
     assert_rows(
-        found,
-        [("split behind blanks", 2.0, "share_count"), ("split with a wrong cap", 2.0, "price")],
+        found.select("company_id", "split_ratio", "evidence"),
+        [
+            ("split behind blanks", 2.0, "share_count"),
+            ("split with a wrong cap", 2.0, "volume"),
+            ("uneven fall", None, "unexplained"),
+            ("halving on the usual volume", None, "unexplained"),
+            ("halving in a panic", None, "unexplained"),
+        ],
     )
 
 
@@ -78,13 +91,14 @@ def test_a_split_in_the_downloads_restates_the_stored_days(spark, tmp_path):
             COMPANY: [(1, "A.IS")],
             PRICE: [{"company_id": n, "date": nth_day(1), "close": 33.0} for n in (1, 9)],
             PRICE_FEED: [
-                (1, None, number and nth_day(number), ticker, "Close", close)
+                (1, None, number and nth_day(number), ticker, field, value)
                 for number, close in closes
+                for field, value in (("Close", close), ("Volume", 3000 / close))
                 for ticker in ("A.IS", "UNKNOWN.IS", None)
             ],
         },
     )
-    assert_rows(share_splits(spark, folder), [(1, nth_day(4), 3.0, "price")])
+    assert_rows(share_splits(spark, folder), [(1, nth_day(4), 3.0, "volume", 3.0)])
     adjusted = split_adjusted_prices(spark, folder).select("company_id", "close")
     assert_rows(adjusted, [(1, 11.0), (1, 10.0), (1, 10.0), (1, 10.5), (9, 33.0)])
 
@@ -95,13 +109,16 @@ def test_the_sample_histories_become_continuous(spark, sample_dir):
     breaks = [(a, b) for a, b in steps if b.unadjusted_close < 0.55 * a.unadjusted_close]
     assert breaks
     assert all(0.9 < b.close / a.close < 1.1 for a, b in breaks)
-    found = share_splits(spark, sample_dir).drop("evidence")
+    found = share_splits(spark, sample_dir).drop("evidence", "price_ratio")
     assert_rows(found, [(b.company_id, b.date, b.split_ratio) for _, b in breaks])
 
 
 def test_positions_count_the_shares_that_a_split_added(spark):
-    closes = [20.0, 20.0, 10.0, 11.0, None]
-    price = [{"company_id": 1, "date": nth_day(2 * n), "close": x} for n, x in enumerate(closes)]
+    days = [(20.0, 100), (20.0, 100), (10.0, 200), (11.0, 200), (None, None)]
+    price = [
+        {"company_id": 1, "date": nth_day(2 * n), "close": close, "volume": volume}
+        for n, (close, volume) in enumerate(days)
+    ]
     price += [{"company_id": company, "date": nth_day(0), "close": 5.0} for company in (2, 9)]
     lots = [(1, 1, 10, 20.0), (1, 1, 10, 20.0), (1, 4, 10, 10.0), (2, 7, 90, 0.0), (3, 0, 1, 4.0)]
     portfolio = [(None, company, nth_day(number), *lot) for company, number, *lot in lots]

@@ -8,31 +8,42 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.finance.prices import price_series
+from tickerloom.functions.categories import first_true
 from tickerloom.tables import DAY_KEY, QUOTE_COLUMNS
 
-# How far, in logarithms, the change in the implied share count may be from a split's ratio.
+# How far, in logarithms, the change in the implied share count may be from a whole ratio.
 SHARE_COUNT_TOLERANCE = 0.02
 
-# How far the price move may be from it without a share count: about one day's limit move.
-PRICE_TOLERANCE = 0.1
-
-# The smallest ratio that is taken for a split, five for four.
-SMALLEST_SPLIT = 1.25
+# Two providers' closes and market caps disagree by a few percent on their own.
+SHARE_COUNT_NOISE = 0.045
 
 # A share count that changes by more than this factor comes from a market cap in the wrong unit.
 LARGEST_SPLIT = 150
 
-# After a longer pause in trading, a price move alone proves nothing.
+# How far the price move may be from a ratio without a share count: about one day's limit move.
+PRICE_TOLERANCE = 0.1
+
+# Besides whole numbers, the ratios that a price move can tell apart.
+SMALL_FRACTIONS = (4 / 3, 3 / 2, 5 / 3, 5 / 2)
+
+# After a longer pause in trading, a price move proves nothing.
 MAX_QUIET_DAYS = 10
 
+# The rows on either side of a jump whose volumes are compared.
+VOLUME_DAYS = 20
+
 
 def with_split_ratios(price: DataFrame) -> DataFrame:
     """Add ``split_ratio``, new shares per old share, on the first day after a split.
 
-    Where market caps exist on both sides, the share count that they imply must change by a round
-    ratio and the price must move the other way; a crash or a share issue moves only one of them.
-    Otherwise the price must move overnight by a whole ratio. Either way it must stay at its new
-    level, which a bad quote does not. ``evidence`` is ``share_count`` or ``price``.
+    Where market caps exist on both sides, the ratio is the change in the share count that they
+    imply, and the price must move the other way; a crash or a share issue moves only one of them.
+    Otherwise the price must move overnight by a small fraction and the usual volume the other way,
+    which it does not in a crash. Either way the change must last, which a bad quote does not.
+
+    ``evidence`` is ``share_count`` or ``volume``, or ``unexplained`` for a lasting jump of that
+    size which is not taken for a split, although no steady share count refutes one.
+    ``price_ratio`` is the previous close over the day's.
     """
 
     def quote(shift: str, steps: int) -> Column:
@@ -43,38 +54,86 @@ def with_split_ratios(price: DataFrame) -> DataFrame:
     shares = (F.log("market_cap") - F.log("close")).alias("shares")
     quotes = price.withColumn("_now", F.when(F.col("close") > 0, F.struct("date", level, shares)))
     quotes = quotes.withColumns(
-        {"_before": quote("lag", 2), "_last": quote("lag", 1), "_next": quote("lead", 1)}
+        {
+            "_before": quote("lag", 2),
+            "_last": quote("lag", 1),
+            "_next": quote("lead", 1),
+            "_old_volume": _usual_volume(-VOLUME_DAYS, -1),
+            "_new_volume": _usual_volume(1, VOLUME_DAYS),
+        }
     )
     before, last, now, following = map(F.col, ("_before", "_last", "_now", "_next"))
 
-    def stays_with(own: Column, other: Column, outer: Column) -> Column:
-        return F.abs(outer["level"] - own["level"]) < F.abs(outer["level"] - other["level"])
+    def lasts(field: str) -> Column:
+        def strays(own: Column, other: Column, outer: Column) -> Column:
+            return F.abs(outer[field] - own[field]) >= F.abs(outer[field] - other[field])
+
+        return ~(strays(now, last, following) | strays(last, now, before)).eqNullSafe(True)
 
     drop = last["level"] - now["level"]
     dilution = now["shares"] - last["shares"]
     counted = F.abs(dilution) < math.log(LARGEST_SPLIT)
-    size = F.when(counted, F.rint(4 * F.exp(F.abs(dilution))) / 4).otherwise(
-        F.rint(F.exp(F.abs(drop)))
-    )
+    measured = F.exp(F.abs(F.when(counted, dilution).otherwise(drop)))
+    size = F.when(counted, _tidied(F.col("_size"))).otherwise(_nearest_small(F.col("_size")))
     step = F.signum(drop) * F.log("_size")
-    price_follows = F.abs(drop - step) < F.abs(drop)
-    count_agrees = (F.abs(dilution - step) < SHARE_COUNT_TOLERANCE) & price_follows
-    price_suffices = (
-        (F.abs(drop - step) < PRICE_TOLERANCE)
-        & (F.datediff(now["date"], last["date"]) <= MAX_QUIET_DAYS)
-        & following.isNotNull()
+
+    count_changes = F.abs(dilution) > SHARE_COUNT_NOISE
+    price_follows = F.abs(drop - dilution) < F.abs(drop)
+    overnight = (F.datediff(now["date"], last["date"]) <= MAX_QUIET_DAYS) & following.isNotNull()
+    is_jump = overnight & (F.abs(drop) > math.log(min(SMALL_FRACTIONS)) - PRICE_TOLERANCE)
+    evidence = first_true(
+        {
+            "share_count": counted & count_changes & price_follows & lasts("shares"),
+            "volume": ~counted.eqNullSafe(True)
+            & is_jump
+            & (F.abs(drop - step) < PRICE_TOLERANCE)
+            & _volume_moves_by(step),
+            "unexplained": is_jump & ~count_changes.eqNullSafe(False),
+        }
     )
-    is_split = (
-        (F.col("_size") >= SMALLEST_SPLIT)
-        & F.when(counted, count_agrees).otherwise(price_suffices)
-        & (following.isNull() | stays_with(now, last, following))
-        & (before.isNull() | stays_with(last, now, before))
+    is_split = F.col("evidence") != "unexplained"
+    return (
+        quotes.withColumn("_size", measured)
+        .withColumn("_size", size)
+        .withColumn("evidence", F.when(lasts("level"), evidence))
+        .select(
+            *price.columns,
+            F.when(is_split, F.pow("_size", F.signum(drop))).alias("split_ratio"),
+            "evidence",
+            F.exp(drop).alias("price_ratio"),
+        )
     )
-    return quotes.withColumn("_size", size).select(
-        *price.columns,
-        F.when(is_split, F.pow("_size", F.signum(drop))).alias("split_ratio"),
-        F.when(is_split, F.when(counted, "share_count").otherwise("price")).alias("evidence"),
+
+
+def _tidied(ratio: Column) -> Column:
+    """The simplest fraction that a measured ratio rounds to, or else the ratio itself."""
+    fractions = ((F.rint(ratio * below) / below, below) for below in range(1, 11))
+    close_enough = (
+        F.when(F.abs(F.log(fraction / ratio)) < SHARE_COUNT_TOLERANCE / below**2, fraction)
+        for fraction, below in fractions
     )
+    return F.coalesce(*close_enough, ratio)
+
+
+def _nearest_small(ratio: Column) -> Column:
+    choices = [F.greatest(F.rint(ratio), F.lit(2.0)), *map(F.lit, SMALL_FRACTIONS)]
+    misses = (F.struct(F.abs(F.log(x / ratio)).alias("miss"), x.alias("ratio")) for x in choices)
+    return F.least(*misses)["ratio"]
+
+
+def _usual_volume(first: int, last: int) -> Column:
+    """The ``mean`` logarithm of the volumes in these rows, and its squared standard ``error``."""
+    rows, volume = price_series().rowsBetween(first, last), F.log("volume")
+    error = F.zeroifnull(F.try_divide(F.var_samp(volume).over(rows), F.count(volume).over(rows)))
+    return F.struct(F.avg(volume).over(rows).alias("mean"), error.alias("error"))
+
+
+def _volume_moves_by(step: Column) -> Column:
+    """Whether the usual volume changes beyond its noise, and by about this logarithm."""
+    old, new = F.col("_old_volume"), F.col("_new_volume")
+    change = (new["mean"] - old["mean"]) * F.signum(step)
+    noise = 2 * F.sqrt(old["error"] + new["error"])
+    return change.between(F.greatest(F.abs(step) / 2, noise), F.abs(step) * 3 / 2 + noise)
 
 
 def later_splits() -> Column:
