@@ -61,6 +61,31 @@ def test_peer_clusters_are_tight(spark, data_dir):
         assert ((points - means[labels]) ** 2).sum() <= 0.7 * (points**2).sum()
 
 
+def test_heavy_tailed_traits_end_at_rest_and_near_the_best_of_many_starts(spark):
+    rng = np.random.default_rng(0)
+    traits = rng.standard_t(3, size=(600, 4))
+    points = (traits - traits.mean(axis=0)) / traits.std(axis=0)
+
+    def nearest(means):
+        return ((points[:, None] - means) ** 2).sum(axis=2).argmin(axis=1)
+
+    def means_of(labels):
+        return np.array([points[labels == label].mean(axis=0) for label in np.unique(labels)])
+
+    def settled_cost(means):
+        while not np.array_equal(means, means := means_of(nearest(means))):
+            pass
+        return ((points - means[nearest(means)]) ** 2).sum()
+
+    rows = frame(spark, "n int, a double, b double, c double, d double", zip(range(600), *traits.T))
+    labels = np.array(
+        [row.cluster for row in sorted(assign_clusters(rows, "abcd", 4, "cluster").collect())]
+    )
+    assert (nearest(means_of(labels)) == labels).all()
+    best = min(settled_cost(rng.choice(points, 4, replace=False)) for _ in range(100))
+    assert settled_cost(means_of(labels)) <= 1.05 * best
+
+
 @pytest.mark.parametrize("values", [[1.0], [1.0] * 5, [1.0, 1.0, 9.0]])
 def test_fewer_distinct_points_than_clusters(spark, values):
     rows = frame(spark, "x double, constant double", [(x, 0.1) for x in values])

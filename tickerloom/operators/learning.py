@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.scratch import materialize
 
+# A centre that moves by less, in standard deviations, moves only by rounding.
+_AT_REST = 1e-9
+
 
 def _vector(columns: Sequence[Column | str]) -> Column:
     return array_to_vector(F.array(*columns))
@@ -22,20 +26,17 @@ def assign_clusters(
     features: Sequence[str],
     clusters: int,
     name: str,
-    max_starts: int = 6,
-    tight_enough: float = 0.66,
+    starts: int = 6,
 ) -> DataFrame:
     """Add the column ``name``: each row's k-means cluster, from 0, on standardized features.
 
     The features must be filled. A constant one carries no weight. K-means can end in a poor local
-    optimum, so it starts again from other seeds until no cluster is empty and the share of the
-    variance left inside them is ``tight_enough``. The best attempt is used.
+    optimum, so it runs to convergence from several ``starts`` side by side. The attempt with the
+    fewest empty clusters wins, and among those the tightest.
     """
     rows = materialize(rows)
     spreads = (F.when(F.min(x) < F.max(x), F.stddev_pop(x)) for x in features)
-    count, means, deviations = rows.agg(
-        F.count("*"), F.array(*map(F.avg, features)), F.array(*spreads)
-    ).first()
+    means, deviations = rows.agg(F.array(*map(F.avg, features)), F.array(*spreads)).first()
     if not any(deviations):
         return rows.withColumn(name, F.lit(0))
     standardized = [
@@ -43,17 +44,17 @@ def assign_clusters(
         for feature, mean, deviation in zip(features, means, deviations)
     ]
     points = rows.withColumn("_point", _vector(standardized))
-    estimator = KMeans(k=clusters, featuresCol="_point", predictionCol=name, maxIter=50, tol=1e-2)
-    total_cost = count * sum(deviation is not None for deviation in deviations)
-    attempts = []
-    for seed in range(max_starts):
-        model = estimator.setSeed(seed).fit(points)
-        empty = clusters - sum(size > 0 for size in model.summary.clusterSizes)
-        share_left = model.summary.trainingCost / total_cost
-        attempts.append((empty, share_left, seed, model))
-        if not empty and share_left <= tight_enough:
-            break
-    *_, best = min(attempts)
+
+    def fit(seed: int) -> KMeansModel:
+        # Each iteration lowers the cost, so the centres come to rest without a limit on them.
+        estimator = KMeans(k=clusters, seed=seed, maxIter=2**31 - 1, tol=_AT_REST)
+        return estimator.setFeaturesCol("_point").setPredictionCol(name).fit(points)
+
+    def badness(model: KMeansModel) -> tuple[int, float]:
+        return -sum(size > 0 for size in model.summary.clusterSizes), model.summary.trainingCost
+
+    with ThreadPoolExecutor(starts) as pool:
+        best = min(pool.map(fit, range(starts)), key=badness)
     return best.transform(points).drop("_point")
 
 
