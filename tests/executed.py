@@ -1,56 +1,64 @@
-"""What Spark really ran during a block: the plan of every action, and each task's input."""
+"""What Spark really ran during a block, from an event log in a test's own folder."""
 
 from __future__ import annotations
 
-import uuid
+import io
+import json
+from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import SparkSession
 
 
 @dataclass(frozen=True)
 class Executed:
-    """Reads the session's in-memory records of the jobs that carry ``name``."""
-
-    spark: SparkSession
-    name: str
-
-    def plans(self) -> list[str]:
-        """The physical plans, writes to scratch and to a store included."""
-        executions = self._items(self.spark._jsparkSession.sharedState().statusStore().executionsList)
-        return [each.physicalPlanDescription() for each in executions if each.description() == self.name]
-
-    def shuffle_reads(self) -> list[list[int]]:
-        """Per stage, the number of shuffled rows that each task read."""
-        tracker = self.spark.sparkContext.statusTracker()
-        records = self.spark.sparkContext._jsc.sc().statusStore()
-        self._catch_up()
-        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(self.name))
-        return [
-            [
-                task.taskMetrics().get().shuffleReadMetrics().recordsRead()
-                for task in self._items(records.taskList, stage, 0, 1000)
-            ]
-            for stage in {stage for job in jobs for stage in job.stageIds}
-        ]
-
-    def _catch_up(self) -> None:
-        self.spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-
-    def _items(self, fetch, *arguments) -> list:
-        self._catch_up()
-        found = fetch(*arguments)
-        return [found.apply(place) for place in range(found.size())]
+    """Filled in when the block ends.
+
+    Attributes:
+        plans: By job description, the physical plan of every action, writes included.
+        shuffle_reads: By stage, the number of shuffled rows that each task read.
+    """
+
+    plans: dict[str, list[str]] = field(default_factory=lambda: defaultdict(list))
+    shuffle_reads: dict[int, list[int]] = field(default_factory=lambda: defaultdict(list))
+
+    @property
+    def all_plans(self) -> list[str]:
+        return [plan for plans in self.plans.values() for plan in plans]
+
+    def read(self, lines: Iterator[bytes]) -> None:
+        for line in lines:
+            kind = line[: line.index(b",")]
+            if kind.endswith(b'SQLExecutionStart"'):
+                event = json.loads(line)
+                self.plans[event["description"]].append(event["physicalPlanDescription"])
+            elif kind.endswith(b'TaskEnd"') and "Task Metrics" in (event := json.loads(line)):
+                shuffled = event["Task Metrics"]["Shuffle Read Metrics"]
+                self.shuffle_reads[event["Stage ID"]].append(shuffled["Total Records Read"])
 
 
 @contextmanager
-def executed(spark: SparkSession) -> Iterator[Executed]:
-    """Tag this thread's jobs during the block."""
-    name = uuid.uuid4().hex
-    spark.sparkContext.setJobGroup(name, name)
+def executed(spark: SparkSession, folder: Path) -> Iterator[Executed]:
+    """Log events for the length of the block only, since the log of a whole session is huge."""
+    jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
+    logger = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events",
+        jvm.scala.Option.empty(),
+        jvm.java.net.URI(folder.as_uri()),
+        context.getConf().set("spark.eventLog.rolling.enabled", "false"),
+    )
+    logger.start()
+    context.listenerBus().addToEventLogQueue(logger)
+    run = Executed()
     try:
-        yield Executed(spark, name)
+        yield run
     finally:
-        spark.sparkContext._jsc.clearJobGroup()
+        context.listenerBus().waitUntilEmpty(120_000)
+        context.removeSparkListener(logger)
+        logger.stop()
+    with pa.input_stream(folder / "events.zstd", "zstd") as log:
+        run.read(io.BufferedReader(log))

@@ -30,7 +30,9 @@ def chains(rows):
 
 def names(rows):
     texts = rows.selectExpr("id", "concat('Name', key) AS typed")
-    company = rows.selectExpr("id AS company_id", "concat(id, '.IS') AS ticker", "concat('Name', id) AS company_name")
+    company = rows.selectExpr(
+        "id AS company_id", "concat(id, '.IS') AS ticker", "concat('Name', id) AS company_name"
+    )
     matched = match_names(texts, company, "id", "typed")
     return matched.agg(F.count("company_id"), F.count_if(F.col("company_id") == 0)), [(SIZE, THIRD)]
 
@@ -40,13 +42,14 @@ def ties(rows):
 
 
 @pytest.mark.parametrize("case", [orphans, chains, names, ties])
-def test_the_largest_tasks_share_is_bounded(spark, set_conf, many_partitions, case):
+def test_the_largest_tasks_share_is_bounded(spark, set_conf, many_partitions, tmp_path, case):
     set_conf("spark.sql.adaptive.skewJoin.enabled", False)
     set_conf("spark.sql.shuffle.partitions", 16)
     rows = spark.range(SIZE).selectExpr("id", f"if(id < {THIRD}, 0, id) AS key")
-    with executed(spark) as run:
+    with executed(spark, tmp_path) as run:
         assert_rows(*case(rows))
-    shares = [max(tasks) / sum(tasks) for tasks in run.shuffle_reads() if sum(tasks) >= THIRD]
+    stages = run.shuffle_reads.values()
+    shares = [max(tasks) / sum(tasks) for tasks in stages if sum(tasks) >= THIRD]
     assert shares and max(shares) < 0.12
 
 

@@ -13,6 +13,7 @@ from tickerloom.operators.joins import join_null_safe, salted_lookup
 from tickerloom.operators.reshape import pivot_cells
 from tickerloom.operators.windows import so_far
 from tickerloom.scratch import materialize
+from tickerloom.session import shuffle_partitions
 
 
 def number_rows(
@@ -68,8 +69,11 @@ def percentile_ranks(rows: DataFrame, row_id: str, measures: Sequence[str]) -> D
     )
     in_slice = so_far(Window.partitionBy("_measure", "_slice").orderBy("_value"))
     below = F.col("_before") + F.sum("_ties").over(in_slice) - F.col("_ties") / 2
-    shares = distinct.join(slices, ["_measure", "_slice"]).select(
-        "_measure", "_value", (below / F.col("_all")).alias("_share")
+    # Sorted slices meet each measure in one run, so their counts are a row per partition or so.
+    shares = (
+        distinct.repartitionById(shuffle_partitions(rows.sparkSession), "_slice")
+        .join(F.broadcast(slices), ["_measure", "_slice"])
+        .select("_measure", "_value", (below / F.col("_all")).alias("_share"))
     )
     return (
         salted_lookup(cells, shares, ["_measure", "_value"], "inner")
