@@ -43,7 +43,7 @@ def test_the_jobs_one_by_one_then_a_backup(spark, store, run, tmp_path):
     question = "SELECT pb FROM multiple JOIN company_snapshot USING (company_id)"
     assert "5.0" in run("sql @store", question)
     run("compact @store")
-    assert "quarantine" in run("unused-folders @store")
+    assert "app_logs" in run("unused-folders @store")
 
     run("export @store --backup @backup")
     run("restore @copy --backup @backup")
@@ -83,3 +83,18 @@ def test_text_files_from_folders(store, run, tmp_path):
     assert store.read(tables.SHEET_PRICE).first().close == 7
     assert store.read(tables.MANUAL_FIGURE).first().amount == 8
     assert store.read(tables.PRICE_FEED_QUARANTINE).isEmpty()
+
+
+def test_the_daily_run_from_wide_sheets_with_its_own_tickers_and_dates(store, run, tmp_path):
+    (tmp_path / "sheets").mkdir()
+    (tmp_path / "sheets" / "a.csv").write_text("Date,Close_AAA.IS\n2025-09-03,2\n2025-09-04,3\n")
+    (tmp_path / "tickers.json").write_text('{"AAA.IS": 77}')
+    run(
+        "refresh @store --sheets @sheets --market-caps @caps --statements @statements"
+        " --tickers @tickers.json --last-date 2025-09-03 --true-tax-rate --incremental"
+    )
+    assert store.read(tables.MULTIPLE).select("company_id", "pb").collect() == [(77, 5.0)]
+    report = run(
+        "load-sheet-prices @store --files @sheets --market-caps @caps --tickers @tickers.json"
+    )
+    assert "insert" in report and "unchanged" in report

@@ -224,7 +224,7 @@ def test_a_typed_file_replaces_its_earlier_version_across_loads(spark, store):
 def test_a_stopped_typed_load_keeps_the_old_rows_until_it_is_run_again(spark, store):
     old, new = (frame(spark, LANDED_FILES, [typed(n, "a", f"A;;;{n}")]) for n in (1, 2))
     load_typed_files(store, old)
-    assert not finishes_within(2, lambda: load_typed_files(store, new))
+    assert not finishes_within(1, lambda: load_typed_files(store, new))
     assert_rows(store.read(MANUAL_FIGURE).select("amount"), [(1.0,)])
     load_typed_files(store, new)
     assert_rows(store.read(MANUAL_FIGURE).select("amount"), [(2.0,)])

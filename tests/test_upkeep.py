@@ -103,6 +103,7 @@ def test_health_counts_each_kind_of_damage(spark, market):
         [
             ("company", "ticker_repeated", 2),
             ("price", "key_invalid", 2),
+            ("price", "id_invalid", 2),
             ("price", "negative_open", 1),
             ("portfolio", "company_missing", 1),
             ("portfolio", "shares_not_positive", 1),
@@ -121,7 +122,7 @@ def feeds(spark, store):
     )
 
 
-@pytest.mark.parametrize("changes", [3, 6, 9])
+@pytest.mark.parametrize("changes", [1, 4, 7])
 def test_a_stopped_refresh_resumes_without_lost_or_doubled_rows(store, feeds, changes):
     assert not finishes_within(changes, lambda: refresh(store, feeds, run_id="monday"))
     refresh(store, feeds, run_id="monday")

@@ -81,12 +81,19 @@ def test_a_group_of_millions_of_rows_arrives_whole_or_as_ordered_frames(spark):
     def follow(frames):
         seen = 0
         for piece in frames:
-            yield {"in_order": [(piece["n"] == range(seen, seen + len(piece))).all()], "rows": [len(piece)]}
+            yield {
+                "in_order": [(piece["n"] == range(seen, seen + len(piece))).all()],
+                "rows": [len(piece)],
+            }
             seen += len(piece)
 
     frames = stream_groups(table, ["key"], follow, "in_order boolean, rows int", order=["n"])
-    assert_rows(frames.selectExpr("every(in_order)", "sum(rows)", "max(rows)"), [(True, size, 10_000)])
-    assert_rows(apply_groups(table, ["key"], lambda group: {"rows": [len(group)]}, "rows int"), [(0, size)])
+    assert_rows(
+        frames.selectExpr("every(in_order)", "sum(rows)", "max(rows)"), [(True, size, 10_000)]
+    )
+    assert_rows(
+        apply_groups(table, ["key"], lambda group: {"rows": [len(group)]}, "rows int"), [(0, size)]
+    )
 
 
 def test_reducers_with_any_summary(rows):

@@ -24,17 +24,24 @@ from tickerloom.sources.views import run_sql
 from tickerloom.streaming.logs import stream_hourly_counts
 from tickerloom.streaming.multiples import stream_valuations
 from tickerloom.streaming.prices import stream_prices
-from tickerloom.tables import ALL_TABLES, PRICE, STORE_TABLES
+from tickerloom.tables import ALL_TABLES, MANUAL_ENTRIES, PRICE, STORE_TABLES
 
 _LISTING_DDL = "ticker string, company_name string, sector string"
 
+_DAYS = ("first_date", "last_date")
+_REPORTS = ("first_year", "last_year", "by_calendar", "true_tax_rate")
+
 _REQUIRED = {"required": True, "metavar": "PATH"}
 _FLAG = {"action": "store_true"}
 _DATE = {"type": datetime.date.fromisoformat, "metavar": "YYYY-MM-DD"}
 
+# A question mark tells the optional form of an option from the required one.
 _OPTIONS: dict[str, dict] = {
     "--companies": {**_REQUIRED, "help": "ticker, company_name and sector, as Parquet or .csv"},
     "--prices": {**_REQUIRED, "help": "the price feed"},
+    "--prices?": {"metavar": "PATH", "help": "the price feed"},
+    "--sheets": {"metavar": "PATH", "help": "a folder of wide CSV price sheets"},
+    "--entries": {**_REQUIRED, "help": "the typed entries"},
     "--market-caps": {**_REQUIRED, "help": "the market-cap feed"},
     "--statements": {**_REQUIRED, "help": "the statement feed"},
     "--labels": {"help": "a table of statement labels; by default the standard ones"},
@@ -44,11 +51,13 @@ _OPTIONS: dict[str, dict] = {
     "--landing": {**_REQUIRED, "help": "the folder in which Parquet files land"},
     "--checkpoint": {**_REQUIRED, "help": "a shared folder for this stream's progress"},
     "--files-per-batch": {"type": int, "help": "the most files in one batch"},
+    "--state-partitions": {"type": int, "help": "how many partitions hold the stream's state"},
     "--first-date": {**_DATE, "help": "the first trading day to process"},
     "--last-date": {**_DATE, "help": "the last trading day to load"},
     "--first-year": {"type": int, "help": "the first year to load"},
     "--last-year": {"type": int, "help": "the last year to load"},
     "--new-days-only": {**_FLAG, "help": "start each company at its last stored day"},
+    "--incremental": {**_FLAG, "help": "value only the months that are out of date"},
     "--by-calendar": {**_FLAG, "help": "give null after a skipped report"},
     "--true-tax-rate": {**_FLAG, "help": "store a rate in effective_tax_rate_ttm, not a sum"},
     "--lag-days": {"type": int, "default": REPORT_LAG_DAYS, "help": "days until a report counts"},
@@ -85,6 +94,15 @@ def _statement_feeds(store: Store, args: Namespace) -> tuple[DataFrame, DataFram
     return lines, feeds.read_statement_labels(store.spark, args.labels)
 
 
+def _options(args: Namespace, *names: str) -> dict[str, object]:
+    return {name: getattr(args, name) for name in names}
+
+
+def _summarize(load: prices.PriceLoad) -> None:
+    load.rows.groupBy("outcome").count().show()
+    load.rejected.groupBy("reason").count().show()
+
+
 def _deliver(result: DataFrame, args: Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
@@ -117,12 +135,9 @@ def _load_prices(store: Store, args: Namespace) -> None:
         store,
         *_daily_feeds(store, args),
         _tickers(store, args),
-        first_date=args.first_date,
-        last_date=args.last_date,
-        new_days_only=args.new_days_only,
+        **_options(args, *_DAYS, "new_days_only"),
     )
-    load.rows.groupBy("outcome").count().show()
-    load.rejected.groupBy("reason").count().show()
+    _summarize(load)
 
 
 @_command(
@@ -138,13 +153,7 @@ def _load_prices(store: Store, args: Namespace) -> None:
 def _load_statements(store: Store, args: Namespace) -> None:
     """append the reports that are not stored yet"""
     load = statements.load_statement_feed(
-        store,
-        *_statement_feeds(store, args),
-        _tickers(store, args),
-        first_year=args.first_year,
-        last_year=args.last_year,
-        by_calendar=args.by_calendar,
-        true_tax_rate=args.true_tax_rate,
+        store, *_statement_feeds(store, args), _tickers(store, args), **_options(args, *_REPORTS)
     )
     print(
         f"{load.added.count()} reports added, {load.already_stored.count()} already stored,"
@@ -158,9 +167,20 @@ def _restate(store: Store, args: Namespace) -> None:
     statements.restate_from_feed(store, *_statement_feeds(store, args), _tickers(store, args))
 
 
+@_command(
+    "load-sheet-prices", "--files", "--market-caps", "--tickers", "--first-date", "--last-date"
+)
+def _load_sheet_prices(store: Store, args: Namespace) -> None:
+    """insert and update trading days from wide CSV price sheets"""
+    files = read_landed_files(store.spark, args.files, "prices")
+    caps = feeds.read_market_cap_feed(store.spark, args.market_caps)
+    days = _options(args, *_DAYS)
+    _summarize(prices.load_sheet_prices(store, files, caps, _tickers(store, args), **days))
+
+
 @_command("load-sheets", "--files")
 def _load_sheets(store: Store, args: Namespace) -> None:
-    """load wide CSV price sheets"""
+    """collect wide CSV price sheets, unchecked, in the table sheet_price"""
     prices.load_price_sheets(store, read_landed_files(store.spark, args.files, "prices"))
 
 
@@ -170,6 +190,19 @@ def _load_typed(store: Store, args: Namespace) -> None:
     statements.load_typed_files(store, read_landed_files(store.spark, args.files, "manual"))
 
 
+@_command("load-entries", "--entries", "--tickers")
+def _load_entries(store: Store, args: Namespace) -> None:
+    """replace the provider's figures by those typed from filings"""
+    entries = store.spark.read.schema(MANUAL_ENTRIES.ddl).parquet(args.entries)
+    statements.load_typed_entries(store, entries, _tickers(store, args))
+
+
+@_command("standardize-sectors", "--output")
+def _standardize_sectors(store: Store, args: Namespace) -> None:
+    """recode the stored sectors and fill blanks from company names"""
+    _deliver(companies.standardize_stored_sectors(store).where("changed"), args)
+
+
 @_command("check-prices", "--prices")
 def _check_prices(store: Store, args: Namespace) -> None:
     """quarantine every price cell that breaks a rule, without loading anything"""
@@ -190,19 +223,31 @@ def _ratios(store: Store, args: Namespace) -> None:
     derived.build_ratio_table(store, args.by_calendar)
 
 
-@_command("multiples", "--lag-days", "--first-date")
+@_command("multiples", "--lag-days", "--first-date", "--incremental")
 def _multiples(store: Store, args: Namespace) -> None:
-    """rebuild the multiple table, or its days from a date on"""
-    derived.build_multiple_table(store, args.lag_days, args.first_date)
+    """rebuild the multiple table, its days from a date on, or whatever is out of date"""
+    if args.incremental:
+        derived.update_multiple_table(store, args.lag_days)
+    else:
+        derived.build_multiple_table(store, args.lag_days, args.first_date)
 
 
 @_command(
-    "refresh", "--prices", "--market-caps", "--statements", "--labels", "--lag-days", "--run-id"
+    "refresh",
+    *("--prices?", "--sheets", "--market-caps", "--statements", "--labels", "--tickers"),
+    *("--first-date", "--last-date", "--first-year", "--last-year"),
+    *("--by-calendar", "--true-tax-rate", "--lag-days", "--incremental", "--run-id"),
 )
 def _refresh(store: Store, args: Namespace) -> None:
-    """run both loads, then rebuild ratios and multiples"""
-    all_feeds = Feeds(*_daily_feeds(store, args), *_statement_feeds(store, args))
-    refresh(store, all_feeds, args.lag_days, args.run_id)
+    """run the loads, then rebuild ratios and multiples"""
+    all_feeds = Feeds(
+        feeds.read_price_feed(store.spark, args.prices) if args.prices else None,
+        feeds.read_market_cap_feed(store.spark, args.market_caps),
+        *_statement_feeds(store, args),
+        sheets=read_landed_files(store.spark, args.sheets, "prices") if args.sheets else None,
+    )
+    options = _options(args, "lag_days", "run_id", "incremental", *_DAYS, *_REPORTS)
+    refresh(store, all_feeds, tickers=_tickers(store, args), **options)
 
 
 @_command("stream-prices", "--landing", "--checkpoint", "--market-caps", "--files-per-batch")
@@ -218,10 +263,11 @@ def _stream_multiples(store: Store, args: Namespace) -> None:
     stream_valuations(store, args.landing, args.checkpoint, args.lag_days, args.files_per_batch)
 
 
-@_command("stream-logs", "--landing", "--checkpoint", "--files-per-batch")
+@_command("stream-logs", "--landing", "--checkpoint", "--files-per-batch", "--state-partitions")
 def _stream_logs(store: Store, args: Namespace) -> None:
     """count the log lines that landed since the last run"""
-    stream_hourly_counts(store, args.landing, args.checkpoint, args.files_per_batch)
+    options = _options(args, "files_per_batch", "state_partitions")
+    stream_hourly_counts(store, args.landing, args.checkpoint, **options)
 
 
 @_command("remove-dormant", "--quiet-days", "--output")
@@ -278,7 +324,7 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         subparser.add_argument("store", help="the store's folder")
         for option in options:
-            subparser.add_argument(option, **_OPTIONS[option])
+            subparser.add_argument(option.removesuffix("?"), **_OPTIONS[option])
     return parser
 
 

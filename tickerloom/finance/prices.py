@@ -79,12 +79,12 @@ def winning_bars(judged_bars: DataFrame) -> DataFrame:
 def incoming_prices(
     judged_bars: DataFrame, market_cap_feed: DataFrame, tickers: DataFrame
 ) -> DataFrame:
-    """The winning bars with ``market_cap`` and ``company_id``, each null if it is not known."""
+    """The winning bars with ``market_cap`` and the columns of ``tickers``, null if not known."""
     return (
         winning_bars(judged_bars)
         .join(latest_market_caps(market_cap_feed), TICKER_DAY, "left")
         .join(tickers, "ticker", "left")
-        .select(*DAY_KEY, *PRICE_VALUES, "ticker", "fetch_id")
+        .select(*tickers.columns, "date", *PRICE_VALUES, "fetch_id")
     )
 
 

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import datetime
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.functions.categories import first_true
+from tickerloom.functions.categories import first_contained, first_true, recode, replace_values
 from tickerloom.functions.columns import all_of
+from tickerloom.functions.text import ascii_capitalize
+from tickerloom.jobs.journal import job
 from tickerloom.jobs.quarantine import quarantine
 from tickerloom.operators.aggregates import count_by_source
 from tickerloom.operators.checks import broken_rules, require_valid_keys
@@ -27,6 +30,19 @@ from tickerloom.tables import (
     STORE_TABLES,
 )
 
+# Spellings of a sector that stand for another, or for none.
+SECTOR_REPLACEMENTS = {"Banking": "Financials", "Property": "Real estate", "": None, "...": None}
+
+# Turkish trade words that give away a company's sector, in order of precedence.
+SECTOR_ALIASES = {
+    "Finans": "Financials",
+    "Makine": "Industrials",
+    "Gıda": "Consumer",
+    "Çimento": "Materials",
+    "Yazılım": "Technology",
+    "Enerji": "Energy",
+}
+
 
 def set_up_store(store: Store, listing: DataFrame, today: datetime.date | None = None) -> None:
     """Create whichever of the seven tables are missing, and register the listed companies."""
@@ -67,6 +83,31 @@ def register_companies(
     store.append(COMPANY, number_rows(newcomers, ["ticker"], "company_id").withColumns(assigned))
 
 
+@job("standardize_sectors")
+def standardize_stored_sectors(
+    store: Store,
+    replacements: Mapping[str, str | None] = SECTOR_REPLACEMENTS,
+    aliases: Mapping[str, str] = SECTOR_ALIASES,
+) -> DataFrame:
+    """Tidy the case and spaces of every stored sector, recode it, and fill blanks from the name.
+
+    ``replacements`` apply to the tidied values. Where no sector is left, the first of ``aliases``
+    that the name contains gives one. Returns each company's ``old_sector``, new ``sector`` and
+    ``matched_alias``, and whether it ``changed``.
+    """
+    recoded = replace_values(ascii_capitalize(F.trim("old_sector")), replacements)
+    alias = F.when(recoded.isNull(), first_contained("company_name", aliases)).cast("string")
+    sectors = (
+        store.read(COMPANY)
+        .withColumnRenamed("sector", "old_sector")
+        .withColumn("matched_alias", alias)
+        .withColumn("sector", F.coalesce(recoded, recode("matched_alias", aliases)))
+        .withColumn("changed", ~F.col("sector").eqNullSafe(F.col("old_sector")))
+    )
+    store.upsert(COMPANY, sectors.where("changed").select("company_id", "sector"))
+    return sectors.select("company_id", "old_sector", "sector", "matched_alias", "changed")
+
+
 def ticker_map(store: Store, tickers: DataFrame | None = None) -> DataFrame:
     """The map from ``ticker`` to ``company_id`` for a load: the given one, or the store's own.
 
@@ -76,7 +117,7 @@ def ticker_map(store: Store, tickers: DataFrame | None = None) -> DataFrame:
         return store.read(COMPANY).select("ticker", "company_id")
     for key in ("ticker", "company_id"):
         require_valid_keys(tickers, [key], "the ticker map")
-    return tickers
+    return tickers.select("ticker", "company_id")
 
 
 def check_ticker_maps(store: Store, files: DataFrame) -> DataFrame:

@@ -9,38 +9,88 @@ from pyspark.sql import functions as F
 
 from tickerloom.finance.ratios import report_ratios
 from tickerloom.finance.valuation import REPORT_LAG_DAYS, daily_multiples
-from tickerloom.functions.dates import in_date_range
+from tickerloom.jobs.journal import job, step
 from tickerloom.operators.checks import require_valid_keys
-from tickerloom.sources.store import Store
-from tickerloom.tables import FINANCIAL, MULTIPLE, PRICE, RATIO, Table
+from tickerloom.sources.store import Store, partition_name
+from tickerloom.tables import FINANCIAL, MULTIPLE, PRICE, RATIO, VALUATION_INPUT, Table
 
 
 def _checked(table: Table, rows: DataFrame) -> DataFrame:
     """Check an input whose keys become the output's, which shuffles nothing but the keys."""
-    require_valid_keys(rows, table.key, f"table {table.name}")
+    with step(f"check the keys of {table.name}"):
+        require_valid_keys(rows, table.key, f"table {table.name}")
     return rows
 
 
+@job("build_ratios")
 def build_ratio_table(store: Store, by_calendar: bool = False) -> None:
     """Compute the ratios of every stored report. See ``finance.quarters`` for ``by_calendar``."""
-    store.replace(RATIO, report_ratios(_checked(FINANCIAL, store.read(FINANCIAL)), by_calendar))
+    reports = _checked(FINANCIAL, store.read(FINANCIAL))
+    with step("write ratios"):
+        store.replace(RATIO, report_ratios(reports, by_calendar))
 
 
+@job("build_multiples")
 def build_multiple_table(
     store: Store, lag_days: int = REPORT_LAG_DAYS, first_date: datetime.date | None = None
 ) -> None:
     """Compute the multiples of the stored days, allowing ``lag_days`` for reports to appear.
 
-    With ``first_date``, earlier days keep their multiples and earlier months are not written. That
-    is enough for a daily run as long as no older price or report has changed.
+    With ``first_date``, earlier days keep their multiples, and earlier months are neither read nor
+    written. ``update_multiple_table`` finds out by itself what is out of date.
     """
-    price = _checked(PRICE, store.read(PRICE).where(in_date_range("date", first_date, None)))
-    rows = daily_multiples(price, _checked(FINANCIAL, store.read(FINANCIAL)), lag_days)
-    if first_date is None:
-        store.replace(MULTIPLE, rows)
+    price = store.read_days(PRICE, first_date, None)
+    rows = _multiples(store, price, lag_days)
+    with step("write multiples"):
+        if first_date is None:
+            store.replace(MULTIPLE, rows)
+        else:
+            store.rewrite(
+                MULTIPLE,
+                lambda old: old.where(F.col("date_of_price") < F.lit(first_date)).unionByName(rows),
+                near=price.withColumnRenamed("date", "date_of_price"),
+            )
+
+
+@job("build_multiples")
+def update_multiple_table(store: Store, lag_days: int = REPORT_LAG_DAYS) -> None:
+    """Give the result of ``build_multiple_table``, computing only the months that are out of date.
+
+    A run notes the folders that it saw. A month is out of date if its prices or multiples have
+    other folders now, or the reports of its year or an earlier one. It does not matter which job
+    made the change, or whether an earlier run was stopped. The first run computes everything.
+    """
+    for table in (MULTIPLE, VALUATION_INPUT):
+        store.create(table)
+    changes = set(map(tuple, store.read(VALUATION_INPUT).collect())) ^ _inputs(store, lag_days)
+    if not changes:
         return
-    store.rewrite(
-        MULTIPLE,
-        lambda stored: stored.where(F.col("date_of_price") < F.lit(first_date)).unionByName(rows),
-        near=price.withColumnRenamed("date", "date_of_price"),
-    )
+    if all(partition.isdigit() for _, partition, _ in changes):
+        months = {partition for name, partition, _ in changes if name != FINANCIAL.name}
+        if years := [int(year) for name, year, _ in changes if name == FINANCIAL.name]:
+            valued = store.folders(MULTIPLE).values()
+            months |= {month for month in valued if int(month) // 100 >= min(years)}
+        is_stale = {table: partition_name(table).isin(*months) for table in (PRICE, MULTIPLE)}
+        rows = _multiples(store, store.read(PRICE, months).where(is_stale[PRICE]), lag_days)
+        with step("write multiples"):
+            store.rewrite(
+                MULTIPLE, lambda old: old.where(~is_stale[MULTIPLE]).unionByName(rows), months
+            )
+    else:
+        build_multiple_table(store, lag_days)
+    noted = store.spark.createDataFrame(sorted(_inputs(store, lag_days)), VALUATION_INPUT.ddl)
+    store.replace(VALUATION_INPUT, noted.coalesce(1))
+
+
+def _multiples(store: Store, price: DataFrame, lag_days: int) -> DataFrame:
+    price, reports = _checked(PRICE, price), _checked(FINANCIAL, store.read(FINANCIAL))
+    return daily_multiples(price, reports, lag_days)
+
+
+def _inputs(store: Store, lag_days: int) -> set[tuple[str, str, str]]:
+    """Rows for ``valuation_input``. What has no partition concerns every month."""
+    return {("lag_days", "", str(lag_days))} | {
+        (table.name, partition or "", folder)
+        for table in (PRICE, FINANCIAL, MULTIPLE)
+        for folder, partition in store.folders(table).items()
+    }

@@ -11,16 +11,19 @@ from pyspark.sql import functions as F
 from tickerloom.finance.prices import download_bars, incoming_prices, judge_bars, latest_bars
 from tickerloom.functions.columns import any_filled
 from tickerloom.functions.dates import in_date_range
+from tickerloom.functions.numbers import finite
 from tickerloom.jobs.companies import ticker_map
+from tickerloom.jobs.journal import job, step
 from tickerloom.jobs.quarantine import quarantine
-from tickerloom.operators.changes import classify_changes, from_high_water
+from tickerloom.operators.changes import classify_changes, from_high_water, high_water_marks
 from tickerloom.operators.checks import broken_rules, flag_orphans
 from tickerloom.scratch import materialize
 from tickerloom.sources.price_sheets import sheet_cells, undated_lines
-from tickerloom.sources.store import Store
+from tickerloom.sources.store import Store, partition_name
 from tickerloom.tables import (
     BAR_COLUMNS,
     DAY_KEY,
+    FEED_FIELDS,
     PRICE,
     PRICE_FEED,
     PRICE_FEED_QUARANTINE,
@@ -46,6 +49,7 @@ class PriceLoad:
         return self.rows.where(F.col("outcome") != "insert").select(*DAY_KEY, "outcome")
 
 
+@job("load_prices")
 def load_price_feed(
     store: Store,
     price_feed: DataFrame,
@@ -66,28 +70,75 @@ def load_price_feed(
         first_date: The first trading day to load, if not the earliest.
         last_date: The last trading day to load, if not the latest.
         new_days_only: Start each company at its last stored date, given as ``high_water``, and
-            ignore revisions of earlier days.
+            ignore revisions of earlier days. Cells before every company's start are not read.
     """
     cells = price_feed.where(in_date_range("date", first_date, last_date))
     caps = market_cap_feed.where(in_date_range("hgdg_tarih", first_date, last_date))
-    load = prepare_price_load(store, download_bars(cells), caps, tickers, new_days_only)
+    tickers = ticker_map(store, tickers)
+    if new_days_only:
+        delivered = tickers.join(cells.select("ticker").distinct(), "ticker")
+        tickers = _with_high_water(store, delivered)
+        # Nulls sort first, so one company without a stored day leaves the feeds unbounded.
+        start = tickers.orderBy("high_water").first()
+        if start and start.high_water:
+            cells = cells.where(F.isnull("date") | in_date_range("date", start.high_water, None))
+            caps = caps.where(in_date_range("hgdg_tarih", start.high_water, None))
+        cells = from_high_water(cells, tickers.select("ticker", "high_water"), ["ticker"], "date")
+    load = prepare_price_load(store, download_bars(cells), caps, tickers)
     write_price_changes(store, load)
     return load
 
 
-def prepare_price_load(
+@step("find each company's last stored day")
+def _with_high_water(store: Store, tickers: DataFrame) -> DataFrame:
+    """Add ``high_water``. Earlier months are read only if the newest lacks one of the companies."""
+
+    def marked(months: list[str] | None) -> DataFrame:
+        marks = high_water_marks(store.read(PRICE, months), ["company_id"], "date")
+        return materialize(tickers.join(marks, "company_id", "left"))
+
+    stored = filter(None, store.folders(PRICE).values())
+    newest = max(filter(str.isdigit, stored), key=int, default=None)
+    if newest is not None:
+        recent = marked([newest])
+        elsewhere = ~partition_name(PRICE).eqNullSafe(newest)
+        if recent.withColumn("date", F.col("high_water")).where(elsewhere).isEmpty():
+            return recent
+    return marked(None)
+
+
+@job("load_sheets")
+def load_sheet_prices(
     store: Store,
-    bars: DataFrame,
+    files: DataFrame,
     market_cap_feed: DataFrame,
     tickers: DataFrame | None = None,
-    new_days_only: bool = False,
+    *,
+    first_date: datetime.date | None = None,
+    last_date: datetime.date | None = None,
+) -> PriceLoad:
+    """``load_price_feed`` for landed wide sheets. Each file is a download, later by ``file_id``.
+
+    Lines without a valid date are quarantined, and files that are lost or empty change nothing.
+    """
+    _quarantine_undated_lines(store, files)
+    cells = sheet_cells(files).withColumnRenamed("file_id", "fetch_id")
+    numbers = cells.where(F.col("field").isin(*FEED_FIELDS) & finite("value").isNotNull())
+    return load_price_feed(
+        store, numbers, market_cap_feed, tickers, first_date=first_date, last_date=last_date
+    )
+
+
+def prepare_price_load(
+    store: Store, bars: DataFrame, market_cap_feed: DataFrame, tickers: DataFrame
 ) -> PriceLoad:
     """Quarantine the bars that cannot be stored, and compare the winners with the price table."""
-    judged = materialize(judge_bars(bars))
-    incoming = incoming_prices(judged, market_cap_feed, ticker_map(store, tickers))
-    if new_days_only:
-        incoming = from_high_water(incoming, store.read(PRICE), ["company_id"], "date")
-    days = materialize(classify_changes(incoming, store.read(PRICE, near=judged), DAY_KEY))
+    with step("read the downloads"):
+        judged = materialize(judge_bars(bars))
+    with step("add market caps and compare with stored days"):
+        stored = store.read(PRICE, near=judged.where(F.col("reason").isNull()))
+        incoming = incoming_prices(judged, market_cap_feed, tickers)
+        days = materialize(classify_changes(incoming, stored, DAY_KEY))
 
     is_known = F.col("company_id").isNotNull()
     unknown = days.where(~is_known).select(*bars.columns, F.lit("ticker_unknown").alias("reason"))
@@ -96,25 +147,21 @@ def prepare_price_load(
     return PriceLoad(days.where(is_known), rejected)
 
 
+@step("write prices")
 def write_price_changes(store: Store, load: PriceLoad) -> None:
-    """Store the inserts and updates of a prepared load, as one change.
+    """Store the inserts and updates of a prepared load, as ``Store.apply`` describes."""
+    store.apply(PRICE, load.rows)
 
-    Inserts are simply added. Only a month that holds an update is written again, and its rows
-    meet only the keys of the updates, which are few.
-    """
-    changed = load.rows.where(F.col("outcome") != "unchanged").select(*PRICE.columns)
-    revised = load.rows.where(F.col("outcome") == "update").select(*DAY_KEY)
-    store.rewrite(
-        PRICE,
-        lambda stored: stored.join(revised, list(DAY_KEY), "left_anti").unionByName(changed),
-        near=revised,
-    )
+
+def _quarantine_undated_lines(store: Store, files: DataFrame) -> None:
+    undated = undated_lines(files).withColumn("reason", F.lit("date_invalid"))
+    quarantine(store, "price_sheet", undated)
 
 
+@job("collect_sheets")
 def load_price_sheets(store: Store, files: DataFrame) -> None:
     """Load landed wide sheets into ``sheet_price``. Each day is taken from its newest file."""
-    undated = undated_lines(files).withColumn("reason", F.lit("date_invalid"))
-    quarantine(store, "price_sheet", undated)
+    _quarantine_undated_lines(store, files)
     bars = download_bars(sheet_cells(files), "file_id").where(any_filled(BAR_COLUMNS))
     rows = latest_bars(bars, "file_id").join(ticker_map(store), "ticker", "left")
     store.upsert(SHEET_PRICE, rows, version="file_id")

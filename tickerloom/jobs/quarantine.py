@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerloom.operators.changes import absent_from
+from tickerloom.jobs.journal import step
 from tickerloom.operators.sets import union_all
 from tickerloom.sources.store import Store
 from tickerloom.tables import QUARANTINE
@@ -15,10 +15,12 @@ from tickerloom.tables import QUARANTINE
 _log = logging.getLogger(__name__)
 
 
+@step("quarantine")
 def quarantine(store: Store, source: str, *rejected: DataFrame) -> None:
     """Record rows with their ``reason``, and their other columns as JSON.
 
-    A row that is already recorded for the same reason is not added again.
+    A row that is already recorded for the same reason is not added again. It is compared only with
+    the records of its source and, if it has a ``date``, of that year.
     """
     records = union_all(
         rows.select(
@@ -28,8 +30,6 @@ def quarantine(store: Store, source: str, *rejected: DataFrame) -> None:
         )
         for rows in rejected
     )
-    store.create(QUARANTINE)
-    recorded = store.read(QUARANTINE).where(F.col("source") == source)
-    added = store.append(QUARANTINE, absent_from(records, recorded, QUARANTINE.key))
+    added = store.insert_missing(QUARANTINE, records)
     if _log.isEnabledFor(logging.INFO):
         _log.info("quarantined %d new rows of %s", added.count(), source)

@@ -3,80 +3,89 @@
 from __future__ import annotations
 
 import datetime
-import time
-from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.finance.valuation import REPORT_LAG_DAYS
-from tickerloom.functions.columns import named
-from tickerloom.jobs.derived import build_multiple_table, build_ratio_table
-from tickerloom.jobs.prices import load_price_feed
+from tickerloom.jobs.derived import build_multiple_table, build_ratio_table, update_multiple_table
+from tickerloom.jobs.journal import logged, was_logged
+from tickerloom.jobs.prices import load_price_feed, load_sheet_prices
 from tickerloom.jobs.statements import load_statement_feed
 from tickerloom.operators.sets import union_tagged
+from tickerloom.scratch import scratch_scope
 from tickerloom.sources.store import Store
-from tickerloom.tables import APP_LOGS, FINANCIAL, MULTIPLE, PRICE, RATIO, STORE_TABLES
+from tickerloom.tables import FINANCIAL, MULTIPLE, PRICE, RATIO, STORE_TABLES
 
 
 @dataclass(frozen=True)
 class Feeds:
-    """The input of one refresh; see ``sources.feeds`` for the readers."""
+    """The input of one refresh; see ``sources.feeds`` and ``sources.landed`` for the readers.
 
-    prices: DataFrame
+    Prices come as a feed of cells, as wide ``sheets``, or both. A day in both is the sheets'.
+    """
+
+    prices: DataFrame | None
     market_caps: DataFrame
     statements: DataFrame
     statement_labels: DataFrame
+    sheets: DataFrame | None = None
 
 
 def refresh(
-    store: Store, feeds: Feeds, lag_days: int = REPORT_LAG_DAYS, run_id: str | None = None
+    store: Store,
+    feeds: Feeds,
+    lag_days: int = REPORT_LAG_DAYS,
+    run_id: str | None = None,
+    *,
+    tickers: DataFrame | None = None,
+    first_date: datetime.date | None = None,
+    last_date: datetime.date | None = None,
+    incremental: bool = False,
+    by_calendar: bool = False,
+    **statement_options: int | bool | None,
 ) -> None:
-    """Run the four jobs in order, and log the outcome of each in the store's ``app_logs``.
+    """Run the loads, then the derived tables, and log each outcome in the store's ``app_logs``.
 
     Every job is safe to repeat, so a stopped refresh is simply started again. If it is given the
     same ``run_id``, the jobs that had finished are skipped.
+
+    Args:
+        tickers: ``ticker`` and ``company_id`` for all loads; by default the store's companies.
+        first_date: The first trading day to load, if not the earliest.
+        last_date: The last trading day to load, if not the latest.
+        incremental: Value only the months that are out of date, as suits a daily run.
+        by_calendar: Give null after a skipped report, in both reports and ratios.
+        statement_options: The year range and definitions of ``load_statement_feed``.
     """
     for table in STORE_TABLES:
         store.create(table)
-    jobs: dict[str, Callable[[], object]] = {
-        "load_prices": lambda: load_price_feed(store, feeds.prices, feeds.market_caps),
-        "load_statements": lambda: load_statement_feed(
-            store, feeds.statements, feeds.statement_labels
+    days = {"first_date": first_date, "last_date": last_date}
+    price_loads = {
+        "load_prices": (load_price_feed, feeds.prices),
+        "load_sheets": (load_sheet_prices, feeds.sheets),
+    }
+    statements = feeds.statements, feeds.statement_labels, tickers
+    value = update_multiple_table if incremental else build_multiple_table
+    jobs = {
+        **{
+            action: partial(load, store, prices, feeds.market_caps, tickers, **days)
+            for action, (load, prices) in price_loads.items()
+            if prices is not None
+        },
+        "load_statements": partial(
+            load_statement_feed, store, *statements, by_calendar=by_calendar, **statement_options
         ),
-        "build_ratios": lambda: build_ratio_table(store),
-        "build_multiples": lambda: build_multiple_table(store, lag_days),
+        "build_ratios": partial(build_ratio_table, store, by_calendar),
+        "build_multiples": partial(value, store, lag_days),
     }
     success = "finished" if run_id is None else f"finished in run {run_id}"
-    for action, job in jobs.items():
-        if run_id is not None and _was_logged(store, action, success):
-            continue
-        try:
-            job()
-        except Exception as error:
-            write_log(store, action, "ERROR", f"failed: {error}")
-            raise
-        write_log(store, action, "INFO", success)
-
-
-def write_log(store: Store, action: str, level: str, message: str) -> None:
-    """Append one line to ``app_logs``, stamped in UTC."""
-    now = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
-    line = {
-        "log_id": time.time_ns(),
-        "ts": now.isoformat(),
-        "action": action,
-        "level": level,
-        "message": message,
-    }
-    values = named({name: F.lit(value) for name, value in line.items()})
-    store.append(APP_LOGS, store.spark.range(1, numPartitions=1).select(*values))
-
-
-def _was_logged(store: Store, action: str, message: str) -> bool:
-    wanted = (F.col("action") == action) & (F.col("message") == message)
-    return not store.read(APP_LOGS).where(wanted).isEmpty()
+    for action, run in jobs.items():
+        if run_id is None or not was_logged(store, action, success):
+            with logged(store, action, success), scratch_scope():
+                run()
 
 
 def store_inventory(store: Store) -> DataFrame:

@@ -13,15 +13,24 @@ from tickerloom.finance.statements import (
     restate_income,
     statement_items,
 )
+from tickerloom.finance.typed_entries import judge_entries, typed_reports
 from tickerloom.functions.tickers import to_ticker
 from tickerloom.jobs.companies import ticker_map
+from tickerloom.jobs.journal import job, step
 from tickerloom.jobs.quarantine import quarantine
 from tickerloom.operators.changes import absent_from, present_in
 from tickerloom.scratch import materialize
 from tickerloom.sources.feeds import period_columns
 from tickerloom.sources.manual_files import figure_lines, newest_versions, unreadable_files
 from tickerloom.sources.store import Store
-from tickerloom.tables import FINANCIAL, MANUAL_FIGURE, MANUAL_FILE, REPORT_KEY, STATEMENT_FEED
+from tickerloom.tables import (
+    FINANCIAL,
+    MANUAL_ENTRIES,
+    MANUAL_FIGURE,
+    MANUAL_FILE,
+    REPORT_KEY,
+    STATEMENT_FEED,
+)
 
 
 @dataclass(frozen=True)
@@ -39,6 +48,7 @@ class StatementLoad:
     unknown_symbols: DataFrame
 
 
+@job("load_statements")
 def load_statement_feed(
     store: Store,
     feed: DataFrame,
@@ -77,10 +87,12 @@ def load_statement_feed(
     items = statement_items(in_range, labels, tickers, any_line_counts=True)
     reports = build_reports(items, **definitions)
     stored = store.read(FINANCIAL).where(F.col("period_year").isin(*set(periods.values())))
-    added = store.append(FINANCIAL, absent_from(reports, stored, REPORT_KEY))
+    with step("build and append reports"):
+        added = store.append(FINANCIAL, absent_from(reports, stored, REPORT_KEY))
     return StatementLoad(added, present_in(items.select(*REPORT_KEY), stored, REPORT_KEY), unknown)
 
 
+@job("restate")
 def restate_from_feed(
     store: Store, feed: DataFrame, labels: DataFrame, tickers: DataFrame | None = None
 ) -> DataFrame:
@@ -90,11 +102,36 @@ def restate_from_feed(
     only its income figures, and a later load will skip it. Returns the rows of ``restate_income``.
     """
     items = statement_items(feed, labels, ticker_map(store, tickers), REPORTED_INCOME)
-    restated = materialize(restate_income(store.read(FINANCIAL), items))
-    store.upsert(FINANCIAL, restated.drop("was_stored"))
+    with step("rebuild reports"):
+        restated = materialize(restate_income(store.read(FINANCIAL), items))
+    with step("write reports"):
+        store.upsert(FINANCIAL, restated.drop("was_stored"))
     return restated
 
 
+@job("load_typed_entries")
+def load_typed_entries(
+    store: Store, entries: DataFrame, tickers: DataFrame | None = None
+) -> DataFrame:
+    """Put typed figures into the financial table, and return the rows of ``typed_reports``.
+
+    Entries that were corrected or cannot be read are quarantined. Other columns and companies stay
+    as stored, and a missing period is added with only the typed figures.
+    """
+    with step("read entries"):
+        judged = materialize(judge_entries(entries, ticker_map(store, tickers)))
+    is_usable = F.col("reason").isNull()
+    quarantine(
+        store, MANUAL_ENTRIES.name, judged.where(~is_usable).select(*entries.columns, "reason")
+    )
+    with step("rebuild reports"):
+        reports = materialize(typed_reports(store.read(FINANCIAL), judged.where(is_usable)))
+    with step("write reports"):
+        store.upsert(FINANCIAL, reports.drop("typed_items"))
+    return reports
+
+
+@job("load_typed_files")
 def load_typed_files(store: Store, files: DataFrame) -> DataFrame:
     """Load hand-typed files into ``manual_figure`` and return their lines, accepted or not.
 

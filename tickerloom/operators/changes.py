@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.functions.columns import all_of
-from tickerloom.operators.joins import join_null_safe, join_with_indicator
+from tickerloom.operators.joins import join_null_safe, join_with_indicator, salted_lookup
 
 
 def absent_from(incoming: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -44,6 +44,19 @@ def upsert(
     Columns that ``incoming`` lacks keep their stored values and are null in new rows. With a
     ``version`` column, an incoming row does not replace a stored one of a greater version.
     """
+    return _merge(stored, incoming, keys, version, "full").select(*stored.columns)
+
+
+def upserted_rows(
+    stored: DataFrame, incoming: DataFrame, keys: Sequence[str], version: str | None = None
+) -> DataFrame:
+    """Only the rows that ``upsert`` would add or alter, with ``outcome``: insert or update."""
+    return _merge(stored, incoming, keys, version, "right").where(F.col("outcome").isNotNull())
+
+
+def _merge(
+    stored: DataFrame, incoming: DataFrame, keys: Sequence[str], version: str | None, how: str
+) -> DataFrame:
     supplied = set(incoming.columns)
     if foreign := supplied - set(stored.columns):
         raise ValueError(f"cannot upsert unknown columns {sorted(foreign)}")
@@ -55,13 +68,18 @@ def upsert(
     def merged(name: str) -> str:
         if name not in supplied:
             return f"old.`{name}`"
-        return f"IF({wins}, new.`{name}`, old.`{name}`) AS `{name}`"
+        return f"IF({wins}, new.`{name}`, old.`{name}`)"
 
+    same = " AND ".join(f"{merged(name)} <=> old.`{name}`" for name in incoming.columns)
+    outcome = f"CASE WHEN old._stored IS NULL THEN 'insert' WHEN NOT ({same}) THEN 'update' END"
     same_key = [F.expr(f"old.`{key}` <=> new.`{key}`") for key in keys]
     return (
-        stored.alias("old")
-        .join(incoming.withColumn("_arrived", F.lit(True)).alias("new"), same_key, "full")
-        .selectExpr(*map(merged, stored.columns))
+        stored.withColumn("_stored", F.lit(True))
+        .alias("old")
+        .join(incoming.withColumn("_arrived", F.lit(True)).alias("new"), same_key, how)
+        .selectExpr(
+            *(f"{merged(name)} AS `{name}`" for name in stored.columns), f"{outcome} AS outcome"
+        )
     )
 
 
@@ -72,13 +90,17 @@ def update_columns(rows: DataFrame, assignments: Mapping[str, Column], where: Co
     )
 
 
+def high_water_marks(stored: DataFrame, keys: Sequence[str], date: str) -> DataFrame:
+    """Each key's last stored date, as ``high_water``."""
+    return stored.groupBy(*keys).agg(F.max(date).alias("high_water"))
+
+
 def from_high_water(
-    incoming: DataFrame, stored: DataFrame, keys: Sequence[str], date: str
+    incoming: DataFrame, marks: DataFrame, keys: Sequence[str], date: str
 ) -> DataFrame:
-    """The incoming rows dated on or after their key's last stored date, added as ``high_water``.
+    """The incoming rows that are not dated before their key's ``high_water``, which is added.
 
-    A key with nothing stored keeps all its rows.
+    A key without a mark keeps all its rows.
     """
-    marks = stored.groupBy(*keys).agg(F.max(date).alias("high_water"))
-    mark = F.col("high_water")
-    return incoming.join(marks, list(keys), "left").where(mark.isNull() | (F.col(date) >= mark))
+    is_earlier = (F.col(date) < F.col("high_water")).eqNullSafe(True)
+    return salted_lookup(incoming, marks, keys).where(~is_earlier)

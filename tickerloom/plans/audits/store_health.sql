@@ -14,6 +14,7 @@ WITH counts AS (
     UNION ALL
     SELECT 'price', MAP {
         'key_invalid': count(*) FILTER (copies > 1 OR company_id IS NULL OR date IS NULL),
+        'id_invalid': count(*) FILTER (id_copies > 1 OR price_id IS NULL),
         'company_unknown': count(*) FILTER (company_id NOT IN (SELECT company_id FROM company)),
         'negative_open': count(*) FILTER (open < 0),
         'negative_close': count(*) FILTER (close < 0),
@@ -21,15 +22,21 @@ WITH counts AS (
         'negative_low': count(*) FILTER (low < 0),
         'negative_volume': count(*) FILTER (volume < 0)
     }
-    FROM (SELECT *, count(*) OVER (PARTITION BY company_id, date) AS copies FROM price)
+    FROM (
+        SELECT *, count(*) OVER (PARTITION BY company_id, date) AS copies,
+               count(*) OVER (PARTITION BY price_id) AS id_copies
+        FROM price
+    )
     UNION ALL
     SELECT 'financial', MAP {
         'key_invalid':
             count(*) FILTER (copies > 1 OR company_id + period_year + period_month IS NULL),
+        'id_invalid': count(*) FILTER (id_copies > 1 OR financial_id IS NULL),
         'company_unknown': count(*) FILTER (company_id NOT IN (SELECT company_id FROM company))
     }
     FROM (
-        SELECT *, count(*) OVER (PARTITION BY company_id, period_year, period_month) AS copies
+        SELECT *, count(*) OVER (PARTITION BY company_id, period_year, period_month) AS copies,
+               count(*) OVER (PARTITION BY financial_id) AS id_copies
         FROM financial
     )
     UNION ALL

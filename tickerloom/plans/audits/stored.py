@@ -56,6 +56,8 @@ def _violation_counts(store: Store, table: Table) -> DataFrame:
     """Per constraint of the table, the number of rows that break it."""
     rows = store.read(table)
     counts = {"key_invalid": invalid_keys(rows, table.key).agg(F.zeroifnull(F.sum("copies")))}
+    if table.row_id is not None:
+        counts["id_invalid"] = invalid_keys(rows, [table.row_id]).agg(F.zeroifnull(F.sum("copies")))
     if table is COMPANY:
         repeated = duplicate_keys(rows, ["ticker"])
         counts["ticker_repeated"] = repeated.agg(F.zeroifnull(F.sum("copies")))

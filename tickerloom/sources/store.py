@@ -17,15 +17,17 @@ folder of Parquet exports can be opened as a store.
 
 from __future__ import annotations
 
+import datetime
 import json
 import uuid
 from collections import Counter
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerloom.functions.dates import in_date_range
 from tickerloom.operators import changes
 from tickerloom.scratch import materialize
 from tickerloom.sources.files import Folder
@@ -33,6 +35,9 @@ from tickerloom.tables import Table
 
 _PARTITION = "part"
 
+# Some of a table's partitions, by name or as rows that fall in them. None stands for all.
+Near = DataFrame | Collection[str] | None
+
 
 class MissingTableError(LookupError):
     """A store was asked for a table that it does not hold."""
@@ -76,9 +81,26 @@ class Store:
             copy._publish(table, _Version(), self._existing(table).folders)
         return copy
 
-    def read(self, table: Table, near: DataFrame | None = None) -> DataFrame:
-        """The table's rows; with ``near``, only the partitions that those rows fall in."""
-        return self._scan(table, self._folders_near(table, self._existing(table), near))
+    def read(self, table: Table, near: Near = None) -> DataFrame:
+        """The table's rows; with ``near``, only the folders that can hold those partitions."""
+        return self._scan_near(table, self._existing(table), near)
+
+    def read_days(
+        self, table: Table, first: datetime.date | None, last: datetime.date | None
+    ) -> DataFrame:
+        """The rows of a dated table in an inclusive range. Only its months are opened."""
+        low, high = (
+            day.year * 100 + day.month
+            for day in (first or datetime.date.min, last or datetime.date.max)
+        )
+        stored = filter(None, self.folders(table).values())
+        months = [name for name in stored if name.isdigit() and low <= int(name) <= high]
+        in_range = in_date_range(table.dated_by, first, last)
+        return self.read(table, months if first or last else None).where(in_range)
+
+    def folders(self, table: Table) -> dict[str, str | None]:
+        """The table's folders, which never change, with the partition of each if it has one."""
+        return {folder: _partition_of(folder) for folder in self._existing(table).folders}
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
@@ -98,46 +120,66 @@ class Store:
         if batch is not None and batch == version.batch:
             return _conform(table, rows)
         added = self._write(table, rows)
-        self._publish(table, version, [*version.folders, *added], batch)
+        if added or not version.exists:
+            self._publish(table, version, [*version.folders, *added], batch)
         return self._scan(table, added)
 
     def insert_missing(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add the rows whose key is not stored yet, and return them."""
-        stored = self._scan(table, self._folders_near(table, self._current(table), rows))
+        stored = self._scan_near(table, self._current(table), rows)
         return self.append(table, changes.absent_from(rows, stored, table.key))
 
     def upsert(self, table: Table, rows: DataFrame, version: str | None = None) -> None:
         """Insert or overwrite rows by key, as ``changes.upsert`` describes."""
-        if any(map(_partition_of, self._current(table).folders)):
-            # The rows are needed twice: to find their partitions, and to be written.
+        current = self._current(table)
+        if any(map(_partition_of, current.folders)):
+            # The rows are needed twice: to find their partitions, and to be compared.
             rows = materialize(rows)
-        self.rewrite(table, lambda old: changes.upsert(old, rows, table.key, version), near=rows)
+        stored = self._scan_near(table, current, rows)
+        self.create(table)
+        self.apply(table, materialize(changes.upserted_rows(stored, rows, table.key, version)))
+
+    def apply(self, table: Table, rows: DataFrame) -> None:
+        """Store the rows whose ``outcome`` is insert or update, as one change.
+
+        Inserts are simply added. Only a partition that holds an update is written again, and
+        without either nothing is written at all.
+        """
+        changed = rows.where(F.col("outcome").isin("insert", "update"))
+        is_update = F.col("outcome") == "update"
+        count, revised = changed.agg(
+            F.count("*"), F.collect_set(F.when(is_update, partition_name(table)))
+        ).first()
+
+        def change(stored: DataFrame) -> DataFrame:
+            kept = changes.absent_from(stored, changed.where(is_update), table.key)
+            return kept.unionByName(changed.select(*table.columns))
+
+        if count:
+            self.rewrite(table, change, revised)
 
     def update(self, table: Table, assignments: Mapping[str, Column], where: Column) -> None:
         """Set columns in the rows that meet a condition, like SQL's UPDATE."""
-        self.rewrite(
-            table,
-            lambda stored: changes.update_columns(stored, assignments, where),
-            near=self.read(table).where(where),
-        )
+        if touched := partitions_of(table, self.read(table).where(where)):
+            self.rewrite(
+                table, lambda old: changes.update_columns(old, assignments, where), touched
+            )
 
     def delete(self, table: Table, matches: DataFrame) -> None:
         """Remove the rows that equal a row of ``matches`` in all of its columns."""
-        self.rewrite(
-            table,
-            lambda stored: stored.join(matches, matches.columns, "left_anti"),
-            near=self.read(table).join(matches, matches.columns, "left_semi"),
-        )
+        found = self.read(table).join(matches, matches.columns, "left_semi")
+        if touched := partitions_of(table, found):
+            self.rewrite(
+                table, lambda old: old.join(matches, matches.columns, "left_anti"), touched
+            )
 
     def rewrite(
-        self,
-        table: Table,
-        change: Callable[[DataFrame], DataFrame],
-        near: DataFrame | None = None,
+        self, table: Table, change: Callable[[DataFrame], DataFrame], near: Near = None
     ) -> None:
-        """Replace the partitions that ``near`` falls in (by default all) by ``change`` of them."""
+        """Replace the partitions ``near`` (by default all) by ``change`` of them."""
         version = self._current(table)
-        touched = self._folders_near(table, version, near)
+        names = partitions_of(table, near) if isinstance(near, DataFrame) else near
+        touched = _folders_near(version, names) if names is None or names else []
         self._swap(table, version, touched, change(self._scan(table, touched)))
 
     def compact(self, table: Table) -> None:
@@ -203,25 +245,21 @@ class Store:
             return _conform(table, self.spark.range(0).limit(0).select())
         return self.spark.read.schema(table.ddl).parquet(*folders)
 
-    def _folders_near(
-        self, table: Table, version: _Version, near: DataFrame | None
-    ) -> Sequence[str]:
-        partitions = {folder: _partition_of(folder) for folder in version.folders}
-        if near is None or not any(partitions.values()):
-            return version.folders
-        wanted = near.agg(F.collect_set(_partition_value(table))).first()[0]
-        return [folder for folder, part in partitions.items() if part is None or part in wanted]
+    def _scan_near(self, table: Table, version: _Version, near: Near) -> DataFrame:
+        if isinstance(near, DataFrame):
+            near = partitions_of(table, near) if any(map(_partition_of, version.folders)) else None
+        return self._scan(table, _folders_near(version, near))
 
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
         name = f"{table.name}/rows-{uuid.uuid4().hex}"
         rows = _conform(table, rows)
-        if table.partition_by is None:
+        if table.partition is None:
             writer = rows.write
         else:
             # Rebalancing spreads a large partition over many tasks and gives a small one a single
             # file. Sorting by key lets readers skip row groups.
             writer = (
-                rows.withColumn(_PARTITION, _partition_value(table))
+                rows.withColumn(_PARTITION, partition_name(table))
                 .hint("rebalance", _PARTITION)
                 .sortWithinPartitions(_PARTITION, *table.key)
                 .write.partitionBy(_PARTITION)
@@ -231,13 +269,24 @@ class Store:
 
     def _folders_of(self, table: Table, write: str) -> list[str]:
         path = f"{self.root}/{write}"
-        if table.partition_by is None:
+        if table.partition is None:
             return [path]
         return [f"{path}/{name}" for name in self._folder.names(write) if _partition_of(name)]
 
 
-def _partition_value(table: Table) -> Column:
-    return F.coalesce(F.expr(table.partition_by).cast("string"), F.lit("none"))
+def partition_name(table: Table) -> Column:
+    """The name of the partition that a row of the table falls in."""
+    return F.coalesce(F.expr(table.partition or "NULL").cast("string"), F.lit("none"))
+
+
+def partitions_of(table: Table, rows: DataFrame) -> list[str]:
+    """The names of the table's partitions that these rows fall in."""
+    return rows.agg(F.collect_set(partition_name(table))).first()[0]
+
+
+def _folders_near(version: _Version, names: Collection[str] | None) -> list[str]:
+    wanted = None if names is None else {None, *names}
+    return [name for name in version.folders if wanted is None or _partition_of(name) in wanted]
 
 
 def _partition_of(folder: str) -> str | None:

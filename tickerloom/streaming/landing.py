@@ -7,11 +7,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickerloom.scratch import scratch_scope
 from tickerloom.sources.files import Folder
 from tickerloom.tables import Table
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
-
 
 def read_landing(
     spark: SparkSession, landing: str, table: Table, files_per_batch: int | None = None
@@ -29,22 +28,20 @@ def drain(
     checkpoint: str,
     apply_batch: Callable[[DataFrame, str], None],
     output_mode: str = "append",
-    max_partitions: int | None = None,
 ) -> None:
     """Process everything that has landed since the last run on this checkpoint, then stop.
 
     ``apply_batch`` gets each batch's rows and a name that no other batch has. After a stop, Spark
     hands over the unfinished batch again under the same name, so it must be safe to repeat.
-
-    A stream with little state sets ``max_partitions``, because every shuffle partition writes a
-    state file in every batch.
+    The scratch tables that it makes are removed when it returns.
     """
     progress = Folder(stream.sparkSession, checkpoint)
 
     def apply_named(rows: DataFrame, batch_id: int) -> None:
         # Batch ids start again from 0 with a new checkpoint, but the stream's id is then new too.
         stream_id = json.loads(progress.read_text("metadata"))["id"]
-        apply_batch(rows, f"{stream_id}#{batch_id}")
+        with scratch_scope():
+            apply_batch(rows, f"{stream_id}#{batch_id}")
 
     writer = (
         stream.writeStream.outputMode(output_mode)
@@ -52,12 +49,4 @@ def drain(
         .foreachBatch(apply_named)
         .trigger(availableNow=True)
     )
-    # A stream copies the session's settings as it starts, so the change is undone at once.
-    settings = stream.sparkSession.conf
-    usual = int(settings.get(_PARTITIONS))
-    settings.set(_PARTITIONS, min(usual, max_partitions or usual))
-    try:
-        query = writer.start()
-    finally:
-        settings.set(_PARTITIONS, usual)
-    query.awaitTermination()
+    writer.start().awaitTermination()

@@ -5,13 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerloom.session import SHUFFLE_PARTITIONS, session_with
 from tickerloom.sources.store import Store
 from tickerloom.streaming.landing import drain, read_landing
 from tickerloom.tables import APP_LOGS, HOURLY_LOG_COUNT
 
-# Tasks count their own lines first, so only one row per task, hour and action reaches the state.
-_STATE_PARTITIONS = 16
-
 
 def hourly_counts(logs: DataFrame) -> DataFrame:
     """Lines, warnings and errors per clock hour and action, for a stream or a table."""
@@ -29,18 +27,28 @@ def hourly_counts(logs: DataFrame) -> DataFrame:
 
 
 def stream_hourly_counts(
-    store: Store, landing: str, checkpoint: str, files_per_batch: int | None = None
+    store: Store,
+    landing: str,
+    checkpoint: str,
+    files_per_batch: int | None = None,
+    state_partitions: int | None = None,
 ) -> None:
     """Count the log files that have landed since the last run into ``hourly_log_count``.
 
     There is no watermark, so a line counts however late it is; the state grows by one small row
     per hour and action. Each batch writes the new totals of the hours it touched, not increments,
     so repeating it counts nothing twice.
+
+    Every shuffle partition writes a state file in every batch. On a large cluster, choose far fewer
+    ``state_partitions`` on the first run; the stream then gets a session of its own.
     """
 
     def apply_batch(totals: DataFrame, _batch: str) -> None:
         store.upsert(HOURLY_LOG_COUNT, totals)
 
     store.create(HOURLY_LOG_COUNT)
-    counts = hourly_counts(read_landing(store.spark, landing, APP_LOGS, files_per_batch))
-    drain(counts, checkpoint, apply_batch, output_mode="update", max_partitions=_STATE_PARTITIONS)
+    spark = store.spark
+    if state_partitions is not None:
+        spark = session_with(spark, {SHUFFLE_PARTITIONS: state_partitions})
+    counts = hourly_counts(read_landing(spark, landing, APP_LOGS, files_per_batch))
+    drain(counts, checkpoint, apply_batch, output_mode="update")

@@ -20,13 +20,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerloom.finance.prices import TICKER_DAY
+from tickerloom.functions.dates import in_date_range
 from tickerloom.functions.numbers import finite
+from tickerloom.functions.tickers import to_ticker
 from tickerloom.jobs.companies import ticker_map
 from tickerloom.jobs.prices import prepare_price_load, write_price_changes
-from tickerloom.operators.changes import present_in
+from tickerloom.operators.changes import absent_from, present_in
 from tickerloom.operators.reshape import pivot_cells
 from tickerloom.operators.sets import union_all
-from tickerloom.sources.store import Store
+from tickerloom.scratch import materialize
+from tickerloom.sources.store import Store, partition_name, partitions_of
 from tickerloom.streaming.landing import drain, read_landing
 from tickerloom.tables import (
     BAR_COLUMNS,
@@ -57,17 +60,23 @@ def stream_prices(
 
 def _apply_batch(store: Store, market_cap_feed: DataFrame, cells: DataFrame, batch: str) -> None:
     """Decide anew every day that the cells touch. Repeating the last ``batch`` changes nothing."""
-    earlier = store.read(STREAMED_CELLS, near=cells).where(F.col("batch") != batch)
-    totals = _cell_totals(cells).withColumn("batch", F.lit(batch))
-    arrived = store.append(STREAMED_CELLS, totals, batch)
-    touched = arrived.select(*TICKER_DAY).distinct()
-    bars = _bars_from_totals(arrived.unionByName(present_in(earlier, touched, TICKER_DAY)))
-    caps = market_cap_feed.where(F.col("hgdg_tarih") >= arrived.agg(F.min("date")).scalar())
-    load = prepare_price_load(store, bars, caps)
+    totals = materialize(_cell_totals(cells).withColumn("batch", F.lit(batch)))
+    months, first, last = totals.agg(
+        F.collect_set(partition_name(STREAMED_CELLS)), F.min("date"), F.max("date")
+    ).first()
+    store.append(STREAMED_CELLS, totals, batch)
+    touched = totals.select(*TICKER_DAY).distinct()
+    bars = _bars_from_totals(present_in(store.read(STREAMED_CELLS, months), touched, TICKER_DAY))
+    same_day = [to_ticker("hgdg_hs_kodu") == F.col("ticker"), F.col("hgdg_tarih") == F.col("date")]
+    caps = market_cap_feed.where(in_date_range("hgdg_tarih", first, last))
+    load = prepare_price_load(store, bars, caps.join(touched, same_day, "semi"), ticker_map(store))
 
     doubtful = load.rejected.select(*TICKER_DAY).distinct().join(ticker_map(store), "ticker")
-    _undo_days(store, doubtful.join(load.rows, _DAY, "left_anti"))
-    store.insert_missing(DISPLACED_PRICE, _displaced_by(store, load.rows))
+    lost = doubtful.join(load.rows, _DAY, "left_anti")
+    recorded = store.read(DISPLACED_PRICE, months)
+    _restore(store, recorded.join(lost, _DAY, "left_semi"))
+    displaced = _displaced_by(load.rows, store.read(PRICE, months))
+    store.append(DISPLACED_PRICE, absent_from(displaced, recorded, DAY_KEY))
     write_price_changes(store, load)
 
 
@@ -90,22 +99,21 @@ def _bars_from_totals(totals: DataFrame) -> DataFrame:
     return totals.groupBy("fetch_id", *TICKER_DAY).agg(*means)
 
 
-def _displaced_by(store: Store, winners: DataFrame) -> DataFrame:
+def _displaced_by(winners: DataFrame, stored: DataFrame) -> DataFrame:
     updates = winners.where(F.col("outcome") == "update")
-    overwritten = store.read(PRICE, near=updates).join(updates, _DAY, "left_semi")
+    overwritten = stored.join(updates, _DAY, "left_semi")
     vacant = winners.where(F.col("outcome") == "insert").select(*_DAY)
     return union_all([overwritten.withColumn("was_stored", F.lit(True)), vacant])
 
 
-def _undo_days(store: Store, days: DataFrame) -> None:
-    """Put these days back as they were before the stream wrote them, if it ever did."""
-    originals = store.read(DISPLACED_PRICE, near=days).join(days, _DAY, "left_semi")
-    if originals.isEmpty():
+def _restore(store: Store, originals: DataFrame) -> None:
+    """Put these displaced days back as they were before the stream wrote them."""
+    if not (months := partitions_of(PRICE, originals)):
         return
     restored = originals.where("was_stored").drop("was_stored")
-    store.rewrite(
-        PRICE,
-        lambda stored: union_all([stored.join(originals, _DAY, "left_anti"), restored]),
-        near=originals,
-    )
-    store.delete(DISPLACED_PRICE, originals.select(*_DAY))
+
+    def others(stored: DataFrame) -> DataFrame:
+        return stored.join(originals, _DAY, "left_anti")
+
+    store.rewrite(PRICE, lambda stored: union_all([others(stored), restored]), months)
+    store.rewrite(DISPLACED_PRICE, others, months)

@@ -17,6 +17,7 @@ class Table:
         row_id: A column that labels rows in reports. A row written without one gets a hash of
             its key, so the label is the same on every run.
         partition_by: A SQL expression that splits the table into parts rewritten independently.
+        dated_by: A date column. The table is then partitioned by its month, written ``202503``.
         rules: SQL conditions by name. As with a CHECK constraint, only false breaks a rule.
     """
 
@@ -25,8 +26,15 @@ class Table:
     key: tuple[str, ...] = ()
     row_id: str | None = None
     partition_by: str | None = None
+    dated_by: str | None = None
     rules: Mapping[str, str] = field(default_factory=dict)
 
+    @property
+    def partition(self) -> str | None:
+        """The SQL expression for a row's partition, or None if the table is one whole."""
+        month = self.dated_by and f"year({self.dated_by}) * 100 + month({self.dated_by})"
+        return self.partition_by or month
+
     @property
     def types(self) -> dict[str, str]:
         """The SQL type of each column, in table order."""
@@ -42,10 +50,6 @@ def _doubles(names: Iterable[str]) -> str:
     return ", ".join(f"{name} double" for name in names)
 
 
-def _month_of(column: str) -> str:
-    return f"year({column}) * 100 + month({column})"
-
-
 DAY_KEY = ("company_id", "date")
 PERIOD = ("period_year", "period_month")
 REPORT_KEY = ("company_id", *PERIOD)
@@ -113,7 +117,7 @@ PRICE = Table(
     f"price_id bigint, {_PRICE_DDL}",
     key=DAY_KEY,
     row_id="price_id",
-    partition_by=_month_of("date"),
+    dated_by="date",
     rules={f"negative_{column}": f"{column} >= 0" for column in BAR_COLUMNS},
 )
 FINANCIAL = Table(
@@ -134,7 +138,7 @@ MULTIPLE = Table(
     f"company_id bigint, date_of_price date, {_PERIOD_DDL}, {_doubles(MULTIPLE_MEASURES)},"
     " peg double",
     key=("company_id", "date_of_price"),
-    partition_by=_month_of("date_of_price"),
+    dated_by="date_of_price",
 )
 PORTFOLIO = Table(
     "portfolio",
@@ -196,6 +200,7 @@ QUARANTINE = Table(
     "quarantine",
     "source string, reason string, record string",
     key=("source", "reason", "record"),
+    partition_by="concat_ws('-', source, left(get_json_object(record, '$.date'), 4))",
 )
 PRICE_FEED_QUARANTINE = Table(
     "price_feed_quarantine",
@@ -205,7 +210,7 @@ SHEET_PRICE = Table(
     "sheet_price",
     f"ticker string, date date, company_id bigint, file_id bigint, {_BAR_DDL}",
     key=("ticker", "date"),
-    partition_by=_month_of("date"),
+    dated_by="date",
 )
 MANUAL_FILE = Table("manual_file", "file_name string, file_id bigint", key=("file_name",))
 MANUAL_FIGURE = Table(
@@ -219,24 +224,25 @@ PENDING_REMOVAL = Table(
     "company_id bigint, ticker string, price_rows bigint, financial_rows bigint",
     key=("company_id",),
 )
+VALUATION_INPUT = Table("valuation_input", "table_name string, partition string, folder string")
 STREAMED_CELLS = Table(
     "streamed_cells",
     "batch string, fetch_id bigint, ticker string, date date, "
     + ", ".join(f"{column}_sum double, {column}_cells bigint" for column in BAR_COLUMNS),
-    partition_by=_month_of("date"),
+    dated_by="date",
 )
 DISPLACED_PRICE = Table(
     "displaced_price",
     f"{PRICE.ddl}, was_stored boolean",
     key=DAY_KEY,
-    partition_by=_month_of("date"),
+    dated_by="date",
 )
 LIVE_MULTIPLE = Table(
     "live_multiple",
     f"company_id bigint, date date, {_PERIOD_DDL}, market_cap double,"
     f" {_doubles(MULTIPLE_MEASURES)}, line_id bigint",
     key=DAY_KEY,
-    partition_by=_month_of("date"),
+    dated_by="date",
 )
 HOURLY_LOG_COUNT = Table(
     "hourly_log_count",
@@ -263,6 +269,7 @@ ALL_TABLES = (
     MANUAL_FILE,
     MANUAL_FIGURE,
     PENDING_REMOVAL,
+    VALUATION_INPUT,
     STREAMED_CELLS,
     DISPLACED_PRICE,
     LIVE_MULTIPLE,
