@@ -18,6 +18,8 @@ _DUCKDB_TYPES = {
     "date": "DATE",
     "timestamp_ntz": "TIMESTAMP",
     "array<double>": "DOUBLE[]",
+    "array<bigint>": "BIGINT[]",
+    "array<boolean>": "BOOLEAN[]",
 }
 
 

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tickerloom.finance.prices import price_series
 from tickerloom.finance.splits import later_splits, with_split_ratios
+from tickerloom.functions.arrays import modulo_elements, smaller_elements
 from tickerloom.functions.numbers import growth
+from tickerloom.operators.reshape import pivot_cells
 from tickerloom.operators.sets import union_all
 from tickerloom.scratch import materialize
 from tickerloom.tables import DAY_KEY
@@ -29,7 +31,8 @@ def daily_purchases(portfolio: DataFrame) -> DataFrame:
 
 def daily_holdings(portfolio: DataFrame, price: DataFrame) -> DataFrame:
     """``shares_held``, ``cost`` and ``market_value`` on every trading day since the first lot."""
-    trading_days = price.select(*DAY_KEY, "close", F.lit(True).alias("is_trading_day"))
+    of_held = price.join(portfolio.select("company_id").distinct(), "company_id", "left_semi")
+    trading_days = of_held.select(*DAY_KEY, "close", F.lit(True).alias("is_trading_day"))
     # An ordered window reaches through the current date, so a lot counts on the day it is bought.
     to_date = price_series()
     held = {"shares_held": F.sum("shares").over(to_date), "cost": F.sum("cost").over(to_date)}
@@ -66,3 +69,34 @@ def current_positions(portfolio: DataFrame, price: DataFrame) -> DataFrame:
     return positions.withColumns(
         {"gain": growth("market_value", "cost"), "weight": F.try_divide("market_value", whole)}
     )
+
+
+def monthly_liquidity(
+    portfolio: DataFrame, price: DataFrame, volume_percent: int = 1, round_lot: int = 100
+) -> DataFrame:
+    """Per company and year of purchases, twelve months of buying against what the market offered.
+
+    ``capacity`` is ``volume_percent`` of the month's traded shares, rounded down, and null in a
+    month without any volume. ``odd_shares`` are those beyond whole round lots.
+    """
+    keys = ["company_id", "purchase_year"]
+
+    def by_month(rows: DataFrame, value: str, name: str) -> DataFrame:
+        dated = rows.withColumns({"purchase_year": F.year("date"), "month": F.month("date")})
+        cells = pivot_cells("month", value, {month: str(month) for month in range(1, 13)}, "sum")
+        return dated.groupBy(*keys).agg(F.array(*cells).alias(name))
+
+    bought = by_month(dated_lots(portfolio), "shares", "bought")
+    capacity = f"traded[month] * {int(volume_percent)} div 100"
+    years = bought.join(by_month(price, "volume", "traded"), keys, "left").select(
+        *keys,
+        F.transform("bought", lambda shares: F.coalesce(shares, F.lit(0))).alias("bought"),
+        F.expr(f"transform(bought, (_, month) -> {capacity})").alias("capacity"),
+    )
+    return years.withColumns(
+        {
+            "odd_shares": modulo_elements("bought", round_lot),
+            "fillable": smaller_elements("bought", "capacity"),
+            "over_capacity": F.zip_with("bought", "capacity", lambda wanted, most: wanted > most),
+        }
+    )

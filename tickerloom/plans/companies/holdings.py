@@ -5,7 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerloom.finance.holdings import current_positions, daily_holdings, dated_lots
+from tickerloom.finance.holdings import (
+    current_positions,
+    daily_holdings,
+    dated_lots,
+    monthly_liquidity,
+)
 from tickerloom.functions.categories import column_named_by, first_true
 from tickerloom.operators.aggregates import count_by_source
 from tickerloom.operators.joins import with_totals
@@ -88,3 +93,14 @@ def purchase_check_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     sets = fan_out({"set_name": F.lit(name), "copies": count} for name, count in copies.items())
     return days.select(*DAY_KEY, sets).where("copies > 0").select("set_name", *DAY_KEY, "copies")
+
+
+def purchase_liquidity(
+    spark: SparkSession, data_dir: str, volume_percent: int = 1, round_lot: int = 100
+) -> DataFrame:
+    """Each company year's monthly purchases against 1% of the traded volume, as vectors of twelve.
+
+    ``fillable`` is what the market could have filled, and ``odd_shares`` what exceeds round lots.
+    """
+    tables = read_tables(spark, data_dir, PORTFOLIO, PRICE)
+    return monthly_liquidity(*tables, volume_percent, round_lot)

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerloom.finance.prices import download_bars, incoming_prices, judge_bars
-from tickerloom.jobs.prices import load_price_feed, load_price_sheets
+from tickerloom.jobs.prices import PriceLoad, load_price_feed, load_price_sheets, load_sheet_prices
 from tickerloom.plans.inputs import read_table, read_tables, working_copy
+from tickerloom.sources.store import Store
 from tickerloom.tables import (
     COMPANY,
     DAY_KEY,
@@ -34,6 +35,20 @@ def load_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     store = working_copy(spark, data_dir, COMPANY, PRICE)
     load = load_price_feed(store, *read_tables(spark, data_dir, PRICE_FEED, MARKET_CAP_FEED))
+    return _table_with_outcomes(store, load)
+
+
+def load_sheets_into_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The price table after loading the landed wide sheets, with the ``outcome`` of each row.
+
+    Each day is taken whole from the newest file in which it has no negative value.
+    """
+    store = working_copy(spark, data_dir, COMPANY, PRICE)
+    load = load_sheet_prices(store, *read_tables(spark, data_dir, LANDED_FILES, MARKET_CAP_FEED))
+    return _table_with_outcomes(store, load)
+
+
+def _table_with_outcomes(store: Store, load: PriceLoad) -> DataFrame:
     return (
         store.read(PRICE)
         .select(*DAY_KEY, *PRICE_VALUES)

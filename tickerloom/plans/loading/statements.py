@@ -3,11 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickerloom.finance.statements import build_reports, statement_items
-from tickerloom.jobs.statements import load_statement_feed, load_typed_files, restate_from_feed
+from tickerloom.finance.typed_entries import TYPED_FIGURES
+from tickerloom.jobs.statements import (
+    load_statement_feed,
+    load_typed_entries,
+    load_typed_files,
+    restate_from_feed,
+)
 from tickerloom.plans.inputs import read_statements, read_table, working_copy
-from tickerloom.tables import COMPANY, FINANCIAL, LANDED_FILES
+from tickerloom.tables import COMPANY, FINANCIAL, LANDED_FILES, MANUAL_ENTRIES, REPORT_KEY
 
 
 def financials_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,3 +41,18 @@ def load_manual_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of each hand-typed file's newest version, with the figure of those accepted."""
     files = read_table(spark, data_dir, LANDED_FILES)
     return load_typed_files(working_copy(spark, data_dir), files).drop("line")
+
+
+def load_manual_financials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The financial table after figures typed from filings have replaced the provider's.
+
+    An entry counts unless another corrects it, and the newest per report and item wins. Revenue and
+    net income are rebuilt in all periods of its company. ``typed_items`` counts the items set.
+    """
+    store = working_copy(spark, data_dir, COMPANY, FINANCIAL)
+    typed = load_typed_entries(store, read_table(spark, data_dir, MANUAL_ENTRIES))
+    return (
+        store.read(FINANCIAL)
+        .join(typed.select(*REPORT_KEY, "typed_items"), list(REPORT_KEY), "left")
+        .select(*REPORT_KEY, F.zeroifnull("typed_items").alias("typed_items"), *TYPED_FIGURES)
+    )

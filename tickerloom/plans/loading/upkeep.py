@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 
 from tickerloom.functions.numbers import without_commas
 from tickerloom.jobs.backup import export_tables, restore_tables
-from tickerloom.jobs.companies import dormant_companies, remove_companies, set_up_store
+from tickerloom.jobs.companies import (
+    dormant_companies,
+    remove_companies,
+    set_up_store,
+    standardize_stored_sectors,
+)
 from tickerloom.jobs.refresh import Feeds, refresh, store_inventory
 from tickerloom.plans.inputs import AS_OF, read_statements, read_table, read_tables, working_copy
 from tickerloom.scratch import scratch_folder
@@ -84,3 +89,8 @@ def strip_amount_commas(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(changed.withColumn("was_changed", F.lit(True)), "entry_id", "left")
         .na.fill({"was_changed": False})
     )
+
+
+def standardize_sectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each company's sector before and after recoding it and filling blanks from its name."""
+    return standardize_stored_sectors(working_copy(spark, data_dir, COMPANY))

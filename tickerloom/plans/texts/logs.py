@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from tickerloom.functions.categories import level_rank
 from tickerloom.functions.dates import epoch_seconds, next_month_end
 from tickerloom.functions.text import extract_fields, find_all, match_position, text_before
+from tickerloom.jobs.journal import job_health
 from tickerloom.operators.reshape import explode_numbered
 from tickerloom.plans.inputs import AS_OF, read_table
 from tickerloom.sources.access_logs import access_records
+from tickerloom.sources.store import Store
 from tickerloom.tables import APP_LOGS
 
 _LEVELS = ("INFO", "WARN", "ERROR")
@@ -82,3 +84,12 @@ def log_calendar_fields(
         F.add_months(date, 1).alias("month_later"),
         next_month_end(date).alias("next_month_end"),
     )
+
+
+def job_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each job last succeeded for each company, and where it is still failing.
+
+    A line concerns the companies whose tickers its message names, or a null ``company_id``.
+    ``open_errors`` counts the errors after the last success.
+    """
+    return job_health(Store(spark, data_dir))
