@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tests.executed import executed
 from tickerloom import Store
 from tickerloom.finance.ratios import report_ratios
 from tickerloom.finance.statements import build_reports
@@ -17,7 +18,6 @@ from tickerloom.plans.inputs import read_statement_items
 from tickerloom.tables import FINANCIAL, PRICE
 
 QUERIES = all_queries()
-REPORTS = [name for name, query in QUERIES.items() if ".loading." not in query.__module__]
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -36,15 +36,6 @@ def plan(spark, awkward_dir, set_conf):
     return lambda name: plan_of(QUERIES[name](spark, awkward_dir))
 
 
-@pytest.mark.parametrize("name", REPORTS)
-def test_no_cross_join_no_python_and_only_bounded_broadcasts(plan, name):
-    text = plan(name)
-    assert "CartesianProduct" not in text and "NestedLoopJoin" not in text
-    assert bool(re.search("Python|MapInArrow|InPandas", text)) == name.startswith("custom_")
-    if "BroadcastExchange" in text:
-        assert name == "market_beta" or re.search("statement_labels|LocalTableScan", text)
-
-
 @pytest.mark.parametrize(
     ("name", "expected"),
     [
@@ -94,3 +85,20 @@ def test_a_hot_group_is_split_when_its_values_are_joined_back(spark, set_conf):
     joined = with_group_values(rows, rows.groupBy("key").count(), ["key"])
     joined.toArrow()
     assert "skew=true" in plan_of(joined)
+
+
+@pytest.mark.parametrize(
+    ("name", "feed", "scans"),
+    [
+        ("load_prices", "price_feed", 1),
+        ("load_prices", "market_cap_feed", 1),
+        ("calc_multiples", "price", 2),
+    ],
+)
+def test_how_many_of_a_jobs_steps_read_its_large_input(
+    spark, sample_dir, set_conf, tmp_path, name, feed, scans
+):
+    set_conf("spark.sql.maxMetadataStringLength", 2000)
+    with executed(spark, tmp_path) as run:
+        QUERIES[name](spark, sample_dir).count()
+    assert sum(f"/{feed}.parquet" in plan for plan in run.all_plans) == scans

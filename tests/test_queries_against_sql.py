@@ -6,6 +6,7 @@ each test waits for its own.
 
 from __future__ import annotations
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -14,6 +15,7 @@ from tests.awkward import awkward_tables
 from tests.builders import write_tables
 from tests.comparison import assert_matches_sql
 from tests.conftest import LIKE_LARGE_DATA
+from tests.executed import executed
 from tickerloom.plans.catalog import all_queries, sql_for
 
 QUERIES = all_queries()
@@ -21,19 +23,20 @@ CASES = [
     (tables, name)
     for tables in ("sample", "awkward", "empty")
     for name in QUERIES
-    if sql_for(name) or tables == "empty"
+    if sql_for(name) or tables != "sample"
 ]
 
 # The queries without SQL that return rows even for empty tables.
 FIXED_SIZES = {"early_filer_ttests": 5, "seasonal_paired_ttests": 16}
 
 
-def compare(name, spark, folder):
+def compare(tables, name, spark, folder):
+    spark.sparkContext.setJobDescription(f"{name} on {tables}")
     result = QUERIES[name](spark, folder)
     if sql := sql_for(name):
         assert_matches_sql(result, sql, folder)
     else:
-        assert len(result.collect()) == FIXED_SIZES.get(name, 0)
+        assert len(result.collect()) == FIXED_SIZES.get(name, 0) or tables != "empty"
 
 
 @pytest.fixture(scope="module")
@@ -43,16 +46,34 @@ def comparisons(request, spark, sample_dir, awkward_dir, tmp_path_factory):
     sessions = {tables: spark.newSession() for tables in folders}
     for setting, value in LIKE_LARGE_DATA.items():
         sessions["awkward"].conf.set(setting, value)
+    sessions["awkward"].conf.set("spark.sql.maxMetadataStringLength", 2000)
 
-    selected = (item.callspec.params for item in request.session.items if item.path == request.path)
-    pool = ThreadPoolExecutor(max_workers=6)
-    yield {
-        (tables, name): pool.submit(compare, name, sessions[tables], folders[tables])
-        for tables, name in (case.values() for case in selected)
+    selected = {
+        (item.callspec.params.get("tables", "awkward"), item.callspec.params["name"]): None
+        for item in request.session.items
+        if item.path == request.path
     }
-    pool.shutdown(cancel_futures=True)
+    with executed(spark, tmp_path_factory.mktemp("events")) as run, ThreadPoolExecutor(6) as pool:
+        outcomes = {
+            (tables, name): pool.submit(compare, tables, name, sessions[tables], folders[tables])
+            for tables, name in selected
+        }
+    return outcomes, run.plans
 
 
 @pytest.mark.parametrize(("tables", "name"), CASES)
 def test_query(comparisons, tables, name):
-    comparisons[tables, name].result()
+    outcomes, _ = comparisons
+    outcomes[tables, name].result()
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_no_step_has_a_cross_join_python_or_an_unbounded_broadcast(comparisons, name):
+    _, plans = comparisons
+    steps = plans[f"{name} on awkward"]
+    text = "".join(steps)
+    assert steps and "CartesianProduct" not in text and "NestedLoopJoin" not in text
+    assert bool(re.search("EvalPython|MapInArrow|InPandas", text)) == name.startswith("custom_")
+    for plan in steps:
+        if "BroadcastExchange" in plan:
+            assert name == "market_beta" or re.search("statement_labels|_salts|_slice", plan)
