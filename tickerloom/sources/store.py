@@ -242,7 +242,8 @@ class Store:
 
     def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
         if not folders:
-            return _conform(table, self.spark.range(0).limit(0).select())
+            # Spark knows that an empty literal table is empty, and drops the joins with it.
+            return _conform(table, self.spark.sql("VALUES (0)").limit(0).select())
         return self.spark.read.schema(table.ddl).parquet(*folders)
 
     def _scan_near(self, table: Table, version: _Version, near: Near) -> DataFrame:
