@@ -119,6 +119,17 @@ def test_a_crowd_of_near_copies_needs_no_comparing_within_itself(spark, monkeypa
     assert not compared
 
 
+def test_a_crowd_of_pages_from_one_template_stays_out_of_the_tiles(spark, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("a tile was compared")
+
+    monkeypatch.setattr(jaccard_join, "spanning_links", refuse)
+    template = " ".join(words(random.Random(1), 100))
+    crowd = (template + "".join(f" own{n}x{k}" for k in range(26)) for n in range(1000))
+    found = near_duplicate_groups(documents(spark, crowd))
+    assert found.where("doc_id = component_id").count() == 1000
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     long = " ".join(words(random.Random(2), 200_000))
     kept = [

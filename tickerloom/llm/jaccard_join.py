@@ -44,8 +44,8 @@ def near_duplicate_groups(
     documents link when their sets' Jaccard similarity is ``threshold`` or more, ties included.
 
     A null or empty text has no shingles and links with nothing, so its ``component_id`` is its own
-    id. A row without an id links with nothing either. Repeated rows are each returned, and columns
-    other than ``doc_id`` and ``text`` are ignored. No documents give no rows.
+    id. A row without an id links with nothing either. Repeated rows are each returned, and links to
+    any text of an id are links to that id. Other columns are ignored. No documents give no rows.
     """
     join = _Join.of(threshold, shingle_words)
     members = join.members(documents)
@@ -136,7 +136,8 @@ class _Join:
             .where("one < other")
             .select("one", "other", F.lit(False).alias("linked"))
         )
-        return groups, between.union(groups.select("group", "group", "linked")).distinct()
+        within = groups.select("group", "group", "linked")
+        return groups, materialize(between.union(within).distinct())
 
     def _of_sets(self, function: Callable[[np.ndarray], object], returns: str) -> Column:
         def over_texts(texts: list[str]) -> list:

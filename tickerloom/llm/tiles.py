@@ -53,11 +53,12 @@ def compare_groups(
     """The links between the sets of paired groups: ``one_id`` < ``other_id`` and ``jaccard``.
 
     Args:
-        sets: Each set's ``group``, ``doc_id`` and distinct ``tokens``.
+        sets: Each set's ``set_id``, ``group``, ``doc_id`` and distinct ``tokens``.
         pairs: The groups ``one`` and ``other``, which may be the same. Each pair stands once.
     """
+    sets = materialize(_with_enough_shared_tokens(sets, pairs, threshold))
     weight = F.sum(F.size("tokens") + _SET_OVERHEAD)
-    sizes = sets.groupBy("group").agg(F.ceil(weight / BLOCK_TOKENS).alias("blocks"))
+    sizes = materialize(sets.groupBy("group").agg(F.ceil(weight / BLOCK_TOKENS).alias("blocks")))
     sized = pairs.join(sizes.toDF("one", "one_blocks"), "one").join(
         sizes.toDF("other", "other_blocks"), "other"
     )
@@ -66,17 +67,12 @@ def compare_groups(
         for end in ("one", "other")
     ]
     # The blocks of the smaller group are the ones that get copied.
-    ordered = materialize(
-        sized.select(F.least(*ends).alias("smaller"), F.greatest(*ends).alias("larger"))
-    )
-    needed = ordered.select(F.inline(F.array("smaller", "larger"))).distinct()
+    tiles = sized.select(F.least(*ends).alias("smaller"), F.greatest(*ends).alias("larger"))
     blocks = materialize(
-        sets.join(materialize(needed), "group")
+        sets.join(sizes, "group")
         .groupBy("group", F.pmod(F.xxhash64("doc_id"), "blocks").alias("block"))
         .agg(F.collect_list(F.struct("doc_id", "tokens")).alias("sets"))
     )
-
-    tiles = ordered
     for end in ("smaller", "larger"):
         keys = [f"{end}_group", f"{end}_block"]
         tiles = (
@@ -105,6 +101,29 @@ def compare_groups(
     return tiles.mapInArrow(compare, "one_id bigint, other_id bigint, jaccard double")
 
 
+def _with_enough_shared_tokens(sets: DataFrame, pairs: DataFrame, threshold: Fraction) -> DataFrame:
+    """The sets of the paired groups, less those with too many tokens that none of the rest has.
+
+    Pages made of one template and some words of their own share signatures without being similar.
+    This keeps a crowd of them out of the tiles.
+    """
+    paired = pairs.select(F.explode(F.array("one", "other")).alias("group")).distinct()
+    involved = materialize(sets.join(paired, "group"))
+    private = (
+        involved.select("set_id", F.explode("tokens").alias("token"))
+        .groupBy("token")
+        .agg(F.min("set_id").alias("set_id"), F.count("*").alias("sets"))
+        .where("sets = 1")
+        .groupBy("set_id")
+        .count()
+    )
+    size = F.size("tokens").cast("bigint")
+    enough = (size - F.zeroifnull("count")) * threshold.denominator >= size * threshold.numerator
+    return involved.join(private, "set_id", "left").where(enough).select(
+        "group", "doc_id", "tokens"
+    )
+
+
 class _Block(NamedTuple):
     """The sets' ids and sizes, all their tokens in sorted order, and the set that has each."""
 
