@@ -32,7 +32,7 @@ _AFFIX_LENGTHS = (1, 2, 3, 4)
 _NGRAM_LENGTHS = (1, 2, 3)
 
 _MEAN_RUN_WORDS = 16
-_TRAINING_STEPS = 160
+_STEPS_PER_LANGUAGE = 50
 _STEP_CHAINS, _STEP_CHAIN_WORDS = 64, 48
 _LEARNING_RATE = 0.15
 
@@ -97,7 +97,7 @@ class LanguageModel:
         if not self.languages or not len(words.hashes):
             return [(UNDETERMINED, 0.0, [])] * len(texts)
         _, firsts, repeats = np.unique(words.hashes, return_index=True, return_inverse=True)
-        features = self._features(words, run_starts(words.lengths), firsts)
+        features = self.features(words, run_starts(words.lengths), firsts)
         emissions = features.emissions(self.weights)[repeats]
         marginals, _ = forward_backward(emissions, self.transitions, _chains(words.counts))
 
@@ -111,7 +111,8 @@ class LanguageModel:
             ["lang", "score", "spans"],
         )
 
-    def _features(self, words: Words, first_chars: np.ndarray, chosen: np.ndarray) -> _Features:
+    def features(self, words: Words, first_chars: np.ndarray, chosen: np.ndarray) -> _Features:
+        """The features of the ``chosen`` words, given where each word starts in ``words.chars``."""
         lengths = words.lengths[chosen]
         chars = words.chars[ranges(first_chars[chosen], lengths)]
         firsts = run_starts(lengths)
@@ -153,15 +154,15 @@ def _spans(words: Words, labels: np.ndarray, names: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.searchsorted(firsts, words.offsets).astype(np.int32), spans)
 
 
-def fit_language_model(examples: DataFrame, passages_per_language: int = 800) -> LanguageModel:
+def fit_language_model(examples: DataFrame, max_passages: int = 3200) -> LanguageModel:
     """Learn the languages of ``examples``, which has ``text`` and ``lang``.
 
-    The field is fitted on an even sample of at most ``passages_per_language`` distinct passages
-    per language, each of at most ``PASSAGE_CHARS`` characters from anywhere in a text. Rows
+    The field is fitted on a sample of at most ``max_passages`` distinct passages, shared evenly
+    among the languages, each of at most ``PASSAGE_CHARS`` characters from anywhere in a text. Rows
     without a language or without a letter teach nothing, and other columns are ignored. The
     model does not depend on row order, and without usable rows it knows no language.
     """
-    passages = sorted(_sample_passages(examples, passages_per_language).collect())
+    passages = sorted(_sample_passages(examples, max_passages).collect())
     languages = tuple(sorted({row.lang for row in passages}))
     words = split_words([row.passage for row in passages], letters())
     labels = np.repeat([languages.index(row.lang) for row in passages], words.counts)
@@ -176,9 +177,12 @@ def fit_language_model(examples: DataFrame, passages_per_language: int = 800) ->
     return model
 
 
-def _sample_passages(examples: DataFrame, limit: int) -> DataFrame:
+def _sample_passages(examples: DataFrame, total: int) -> DataFrame:
     labelled = examples.select(F.col("lang").cast("string"), F.col("text").cast("string")).dropna()
-    sizes = dict(labelled.groupBy("lang").agg(F.approx_count_distinct("text")).collect())
+    per_language = labelled.groupBy("lang").agg(F.approx_count_distinct("text"))
+    sizes = dict(per_language.orderBy("lang").limit(total + 1).collect())
+    if not (limit := total // max(len(sizes), 1)):
+        raise ValueError(f"there are more languages than the {total} passages to learn them from")
     size_of = F.map_from_arrays(
         F.lit(list(sizes)).cast("array<string>"), F.lit(list(sizes.values())).cast("array<bigint>")
     )
@@ -212,10 +216,10 @@ def _maximize_likelihood(model: LanguageModel, words: Words, labels: np.ndarray)
     lengths = np.full(_STEP_CHAINS, _STEP_CHAIN_WORDS)
     weight_squares = np.ones_like(model.weights)
     transition_squares = np.ones_like(model.transitions)
-    for _ in range(_TRAINING_STEPS):
+    for _ in range(_STEPS_PER_LANGUAGE * len(model.languages)):
         chosen = _spliced_runs(labels, lengths.sum(), random)
         truth = np.eye(len(model.languages))[labels[chosen]]
-        features = model._features(words, first_chars, chosen)
+        features = model.features(words, first_chars, chosen)
         marginals, expected_moves = forward_backward(
             features.emissions(model.weights), model.transitions, lengths
         )
