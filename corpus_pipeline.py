@@ -17,7 +17,7 @@ from tickerloom.llm.piece_codec import PieceCodec
 from tickerloom.llm.quality import fit_quality_model
 from tickerloom.llm.tables import read_corpus_table
 from tickerloom.llm.toxicity import fit_toxicity_model
-from tickerloom.scratch import materialize
+from tickerloom.scratch import scratch_folder, scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,9 +63,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``.
 
     Each stage's result is written as Parquet under ``spark.checkpoint.dir`` and read back for the
-    next, so losing an executor never repeats a finished stage.
+    next, so losing an executor never repeats a finished stage. Its working tables go at once.
     """
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        path = f"{scratch_folder(spark, name)}/rows"
+        with scratch_scope():
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
