@@ -9,7 +9,7 @@ from tests.comparison import assert_rows
 from tests.executed import executed
 from tickerloom.finance.names import match_names
 from tickerloom.operators.chains import trace_roots
-from tickerloom.operators.checks import flag_orphans
+from tickerloom.operators.checks import flag_orphans, reconcile
 from tickerloom.operators.medians import mean_and_median
 from tickerloom.operators.ranking import percentile_ranks
 
@@ -41,7 +41,13 @@ def ties(rows):
     return percentile_ranks(rows, "id", ["key"]).agg(F.min("key"), F.count("key")), [(1 / 6, SIZE)]
 
 
-@pytest.mark.parametrize("case", [orphans, chains, names, ties])
+def checks(rows):
+    truth = rows.selectExpr("id", "nullif(key, 0) AS key", "1 AS x")
+    judged = reconcile(truth, rows.selectExpr("id AS key", "1 AS x"), ["key"], {"x": 0.01})
+    return judged.groupBy("status").count(), [("missing_row", THIRD), ("pass", 2 * THIRD)]
+
+
+@pytest.mark.parametrize("case", [orphans, chains, names, ties, checks])
 def test_the_largest_tasks_share_is_bounded(spark, set_conf, many_partitions, tmp_path, case):
     set_conf("spark.sql.adaptive.skewJoin.enabled", False)
     set_conf("spark.sql.shuffle.partitions", 16)

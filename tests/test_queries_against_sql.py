@@ -76,4 +76,4 @@ def test_no_step_has_a_cross_join_python_or_an_unbounded_broadcast(comparisons,
     assert bool(re.search("EvalPython|MapInArrow|InPandas", text)) == name.startswith("custom_")
     for plan in steps:
         if "BroadcastExchange" in plan:
-            assert name == "market_beta" or re.search("statement_labels|_salts|_slice", plan)
+            assert name == "market_beta" or re.search("statement_labels|_slice", plan)

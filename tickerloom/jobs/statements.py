@@ -86,7 +86,8 @@ def load_statement_feed(
     in_range = feed.select(*STATEMENT_FEED.columns, *periods)
     items = statement_items(in_range, labels, tickers, any_line_counts=True)
     reports = build_reports(items, **definitions)
-    stored = store.read(FINANCIAL).where(F.col("period_year").isin(*set(periods.values())))
+    years = set(periods.values())
+    stored = store.read(FINANCIAL, list(map(str, years))).where(F.col("period_year").isin(*years))
     with step("build and append reports"):
         added = store.append(FINANCIAL, absent_from(reports, stored, REPORT_KEY))
     return StatementLoad(added, present_in(items.select(*REPORT_KEY), stored, REPORT_KEY), unknown)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tickerloom.functions.categories import first_true
 from tickerloom.functions.columns import all_of, any_of
 from tickerloom.functions.numbers import finite
-from tickerloom.operators.joins import join_with_indicator, salted_lookup
+from tickerloom.operators.joins import salted_lookup
 from tickerloom.operators.reshape import fan_out
 from tickerloom.scratch import materialize
 
@@ -78,13 +78,12 @@ def reconcile(
     ``not_comparable``, ``pass`` if the deviation is below the field's tolerance, or ``fail``.
     """
     carried = [name for name in truth.columns if name not in tolerances]
-    joined = join_with_indicator(
-        truth, stored.select(*keys, *tolerances), keys, suffixes=("_expected", "_actual")
-    )
+    actual = (F.col(name).alias(f"{name}_actual") for name in tolerances)
+    joined = salted_lookup(truth, stored.select(*keys, *actual, F.lit(True).alias("_stored")), keys)
     fields = fan_out(
         {
             "field": F.lit(name),
-            "expected": finite(F.col(f"{name}_expected").cast("double")),
+            "expected": finite(F.col(name).cast("double")),
             "actual": F.col(f"{name}_actual").cast("double"),
             "tolerance": F.lit(tolerance),
         }
@@ -93,14 +92,14 @@ def reconcile(
     expected, deviation = F.col("expected"), F.col("deviation")
     status = first_true(
         {
-            "missing_row": F.col("found_in") == "left_only",
+            "missing_row": F.isnull("_stored"),
             "not_comparable": deviation.isNull(),
             "pass": deviation < F.col("tolerance"),
             "fail": F.lit(True),
         }
     )
     return (
-        joined.select(*carried, "found_in", fields)
+        joined.select(*carried, "_stored", fields)
         .withColumn("deviation", F.when(expected > 0, F.abs(F.col("actual") - expected) / expected))
         .select(*carried, "field", "expected", "actual", "deviation", status.alias("status"))
     )

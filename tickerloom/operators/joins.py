@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerloom.functions.categories import first_true
 from tickerloom.functions.columns import all_of
 from tickerloom.session import shuffle_partitions
 
-# A hot key is split into parts of which this many make an average shuffle partition.
-_PARTS_PER_PARTITION = 32
+# A key is hot from this share of an average shuffle partition, and is cut into parts of that one.
+_HOT_SHARE = 1 / 4
+_PART_SHARE = 1 / 32
 
 
 def join_null_safe(
@@ -35,30 +37,39 @@ def salted_lookup(
     """A left, inner, semi or anti join for rows with hot keys, to a table without any.
 
     The keys are counted first. One with more than its share of the rows is split by a hash of the
-    whole row, which a retried task repeats, and the table's row is copied for each part. The hot
-    keys are broadcast: there are at most a few dozen per shuffle partition, whatever the data.
+    whole row, which a retried task repeats, and the table's row is copied for each part. Spark
+    can still broadcast a table that it knows to be small, and then the rows stay where they are.
 
     Args:
         match_nulls: Let a null key match a null key.
         counts: The keys with their ``count`` of rows, if known already. Rare keys may be left out.
     """
-    parts = _PARTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    counts = rows.groupBy(*keys).count() if counts is None else counts
-    total = counts.agg(F.sum("count")).scalar()
-    salts = F.least(F.ceil(F.col("count") / total * parts), "count")
-    hot = F.broadcast(counts.select(*keys, salts.alias("_salts")).where("_salts > 1"))
-
-    salts = F.coalesce("_salts", F.lit(1))
-    salted = join_null_safe(rows, hot, keys, "left").select(
-        *rows.columns, F.pmod(F.xxhash64(*rows.columns), salts).alias("_salt")
-    )
+    parts = _parts_per_key(rows.groupBy(*keys).count() if counts is None else counts, keys)
+    salt = F.when(parts > 1, F.pmod(F.xxhash64(*rows.columns), parts)).otherwise(0)
     usable = table if match_nulls else table.where(all_of(F.isnotnull(key) for key in keys))
-    copies = join_null_safe(usable, hot, keys, "left").select(
-        *table.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
-    )
+    copies = usable.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
+    salted = rows.withColumn("_salt", salt.cast("int"))
     return join_null_safe(salted, copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def _parts_per_key(counts: DataFrame, keys: Sequence[str]) -> Column:
+    """Into how many parts a row's key is cut: a power of two, and no more than it has rows.
+
+    The hashes of the hot keys are written into the expression. Whatever the data, there are at
+    most four of them per shuffle partition.
+    """
+    key_hash = F.xxhash64(*(F.col(key).try_cast(counts.schema[key].dataType) for key in keys))
+    total = counts.agg(F.sum("count")).scalar()
+    share = (F.col("count") / total * shuffle_partitions(counts.sparkSession)).alias("share")
+    wanted = F.least(F.floor(F.col("share") / _PART_SHARE), "count")
+    hot = counts.select("*", share).where((F.col("share") > _HOT_SHARE) & (wanted > 1))
+    by_parts = defaultdict(list)
+    for hashed, parts in hot.select(key_hash, wanted).collect():
+        by_parts[2 ** (parts.bit_length() - 1)].append(hashed)
+    tiers = (F.when(key_hash.isin(hashes), parts) for parts, hashes in by_parts.items())
+    return F.coalesce(*tiers, F.lit(1))
+
+
 def with_totals(rows: DataFrame, totals: DataFrame) -> DataFrame:
     """Add the columns of a one-row DataFrame to every row.
 

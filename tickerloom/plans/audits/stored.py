@@ -27,7 +27,7 @@ from tickerloom.operators.checks import (
     null_profile,
     reconcile,
 )
-from tickerloom.operators.joins import with_totals
+from tickerloom.operators.joins import salted_lookup, with_totals
 from tickerloom.operators.reshape import fan_out
 from tickerloom.operators.sets import union_all, union_tagged
 from tickerloom.plans.inputs import AS_OF, read_table, read_tables
@@ -119,10 +119,10 @@ def reconcile_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     stored_value = column_named_by("item", HEADLINE_COLUMNS)
     deviation = F.try_divide(F.abs(stored_value - F.col("filed")), F.abs("filed"))
+    reports = financial.join(company, "company_id")
     return (
-        filed.where(F.col("filed").isNotNull())
+        salted_lookup(filed.na.drop(subset="filed"), reports, ["ticker", *PERIOD], "inner")
         .join(corrected, "entry_id", "left_anti")
-        .join(financial.join(company, "company_id"), ["ticker", *PERIOD])
         .withColumns({"stored_value": stored_value, "deviation": deviation})
         .select("entry_id", *REPORT_KEY, "item", "filed", "stored_value", "deviation")
     )
@@ -225,7 +225,7 @@ def company_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         "reports": financial,
         "lots": portfolio,
         "checks": checks,
-        "priced_lots": dated_lots(portfolio).join(price, list(DAY_KEY), "left_semi"),
+        "priced_lots": salted_lookup(dated_lots(portfolio), price, DAY_KEY, "left_semi"),
     }
     counts = count_by_source(sources, ["company_id"])
     return company.select("company_id", "ticker").join(counts, "company_id", "left").na.fill(0)

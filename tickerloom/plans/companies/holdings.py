@@ -13,7 +13,7 @@ from tickerloom.finance.holdings import (
 )
 from tickerloom.functions.categories import column_named_by, first_true
 from tickerloom.operators.aggregates import count_by_source
-from tickerloom.operators.joins import with_totals
+from tickerloom.operators.joins import salted_lookup, with_totals
 from tickerloom.operators.reshape import fan_out
 from tickerloom.plans.inputs import read_tables
 from tickerloom.tables import CHECKED_QUOTES, DAY_KEY, PORTFOLIO, PRICE
@@ -46,9 +46,9 @@ def lots_outside_day_range(spark: SparkSession, data_dir: str) -> DataFrame:
         }
     )
     bound = column_named_by("side", {"below": "low", "above": "high"})
+    ranges = price.select(*DAY_KEY, "low", "high").na.drop()
     return (
-        dated_lots(portfolio)
-        .join(price.na.drop(subset=["low", "high"]), list(DAY_KEY))
+        salted_lookup(dated_lots(portfolio), ranges, DAY_KEY, "inner")
         .withColumn("side", side)
         .where(F.col("side").isNotNull())
         .select(
