@@ -15,13 +15,13 @@ from sentencepiece import SentencePieceProcessor
 
 from tickerloom.functions.columns import ColumnOrName
 from tickerloom.llm.piece_models import MARKER, build_tokenizer, parse_model
-from tickerloom.llm.workers import map_arrays, map_texts
+from tickerloom.llm.workers import map_arrays, stream_texts
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
 _WORDS_PER_CALL = 8192
 # A worker remembers the ids of the first words that it meets, up to this size.
-_MEMORY_BYTES = 16 * 1024 * 1024
+_MEMORY_BYTES = 8 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -40,7 +40,7 @@ class PieceCodec:
 
     model: bytes = field(repr=False)
     threads: int = 2
-    piece_bytes: int = 8 * 1024 * 1024
+    piece_bytes: int = 4 * 1024 * 1024
 
     @classmethod
     def from_file(cls, path: str | None = None, threads: int = 2) -> PieceCodec:
@@ -51,7 +51,7 @@ class PieceCodec:
 
     def encode(self, text: ColumnOrName) -> Column:
         """The text's ids, as an array."""
-        return map_texts(text, self.encode_texts, "array<int>", self.piece_bytes)
+        return stream_texts(text, self.encode_texts, "array<int>", self.piece_bytes)
 
     def encode_texts(self, texts: list[str]) -> pa.ListArray:
         """``encode`` for code that already runs inside a task, such as a writer of token files."""
@@ -72,7 +72,7 @@ class PieceCodec:
         they decode to the text, which is not so where the model's normalizer changes it or where
         the text holds the metaspace marker itself.
         """
-        return map_texts(
+        return stream_texts(
             text,
             lambda texts: _backend(self).encode_verified(texts),
             "ids array<int>, parity boolean, round_trip boolean",

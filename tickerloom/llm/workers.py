@@ -6,6 +6,7 @@ import contextvars
 import functools
 import io
 import itertools
+import typing
 import zipfile
 from collections.abc import Callable, Iterator
 from importlib import resources
@@ -50,6 +51,24 @@ def map_texts(
     return map_arrays(over_pieces, returns, as_column(text).cast("string"))
 
 
+def stream_texts(
+    text: ColumnOrName, function: Callable[[list[str]], pa.Array], returns: str, piece_bytes: int
+) -> Column:
+    """``map_texts`` for results as large as the texts: each piece's are sent back at once.
+
+    Such a column takes a Python worker of its own, whereas several of ``map_texts`` share one.
+    """
+
+    def over_pieces(batches: typing.Iterator[pa.Array]) -> typing.Iterator[pa.Array]:
+        for texts in batches:
+            for piece in pieces(texts, piece_bytes):
+                yield function(piece)
+                _release_memory()
+
+    ship_library()
+    return F.arrow_udf(over_pieces, DataType.fromDDL(returns))(as_column(text).cast("string"))
+
+
 def map_arrays(function: Callable[..., Values], returns: str, *columns: ColumnOrName) -> Column:
     """A column of SQL type ``returns``, from a function of one Arrow array per column."""
     ship_library()
@@ -57,7 +76,9 @@ def map_arrays(function: Callable[..., Values], returns: str, *columns: ColumnOr
     arrow_type = to_arrow_type(spark_type)
 
     def typed(*arrays):
-        return pa.array(function(*arrays), arrow_type)
+        result = pa.array(function(*arrays), arrow_type)
+        _release_memory()
+        return result
 
     return F.arrow_udf(typed, spark_type)(*columns)
 
@@ -71,6 +92,12 @@ def pieces(texts: pa.Array, piece_bytes: int = PIECE_BYTES) -> Iterator[list[str
         yield [(text or b"").decode(errors="replace") for text in raw[first:end].to_pylist()]
 
 
+def _release_memory() -> None:
+    """Workers are reused, so what one operator leaves with the allocators would burden the next."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def ship_library() -> None:
     """Make the library importable on the executors, whether or not it is installed there."""
     _ship_once(SparkSession.active().sparkContext)
