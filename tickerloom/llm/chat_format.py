@@ -87,6 +87,22 @@ def expand_replies(
         ``conv_id``, the example's ``n_turns``, its ``text``, and the mask as ``loss_start`` up to
         ``loss_end``, in code points from 0.
     """
+    options = template, trainable_role, train_turn_end, keep_unanswered
+    return DataFrame.unionByName(*expand_short_and_long(turns, *options))
+
+
+def expand_short_and_long(
+    turns: DataFrame,
+    template: ChatTemplate = ChatTemplate(),
+    trainable_role: str = "assistant",
+    train_turn_end: bool = False,
+    keep_unanswered: bool = False,
+) -> tuple[DataFrame, DataFrame]:
+    """``expand_replies`` for the conversations of up to ``PART_TURNS`` turns, and for the others.
+
+    The first are still partitioned by ``conv_id``, so grouping them again costs no shuffle. The
+    others are spread over the tasks.
+    """
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
     row = F.struct(F.isnull("turn").alias("last"), "turn", role.alias("role"), text.alias("text"))
 
@@ -100,46 +116,44 @@ def expand_replies(
             (turn["role"] == trainable_role).alias("is_reply"),
         )
 
+    def examples(parts: DataFrame) -> DataFrame:
+        targets = F.slice("turns", F.col("first") + 1, PART_TURNS)
+        n_turns = F.col("first") + F.col("place") + 1
+        is_reply, size = F.col("turn.is_reply"), F.length("text").cast("bigint")
+        reply_start = size - F.length("turn.text") + F.col("turn.head_chars")
+        reply_end = size - (0 if train_turn_end else len(template.turn_end))
+        return (
+            parts.withColumn("turns", F.transform("turns", render))
+            .select("*", F.posexplode_outer(targets).alias("place", "turn"))
+            .where(is_reply | (F.lit(keep_unanswered) & (n_turns == F.col("all_turns"))))
+            .withColumn("text", F.array_join(F.slice("turns", 1, n_turns)["text"], ""))
+            .select(
+                "conv_id",
+                n_turns.cast("bigint").alias("n_turns"),
+                "text",
+                F.when(is_reply, reply_start).otherwise(size).alias("loss_start"),
+                F.when(is_reply, reply_end).otherwise(size).alias("loss_end"),
+            )
+        )
+
     conversations = turns.groupBy("conv_id").agg(
-        F.transform(F.sort_array(F.collect_list(row)), render).alias("turns")
-    )
-    targets = F.slice("turns", F.col("first") + 1, PART_TURNS)
-    n_turns = F.col("first") + F.col("place") + 1
-    examples = (
-        _in_parts(conversations)
-        .select("*", F.posexplode_outer(targets).alias("place", "turn"))
-        .where(F.col("turn.is_reply") | (F.lit(keep_unanswered) & (n_turns == F.col("all_turns"))))
-        .withColumn("text", F.array_join(F.slice("turns", 1, n_turns)["text"], ""))
-    )
-    size = F.length("text").cast("bigint")
-    reply_start = size - F.length("turn.text") + F.col("turn.head_chars")
-    reply_end = size - (0 if train_turn_end else len(template.turn_end))
-    return examples.select(
-        "conv_id",
-        n_turns.cast("bigint").alias("n_turns"),
-        "text",
-        F.when(F.col("turn.is_reply"), reply_start).otherwise(size).alias("loss_start"),
-        F.when(F.col("turn.is_reply"), reply_end).otherwise(size).alias("loss_end"),
+        F.sort_array(
+            F.collect_list(row)
+        ).alias("turns"), F.count("*").cast("int").alias("all_turns")
     )
+    is_short = F.col("all_turns") <= PART_TURNS
+    short = conversations.where(is_short).withColumn("first", F.lit(0))
+    return examples(short), examples(_in_parts(conversations.where(~is_short)))
 
 
 def _in_parts(conversations: DataFrame) -> DataFrame:
-    """A row for each part, from turn ``first``, with the ``turns`` up to the part's end.
-
-    The first part, which is all that most conversations have, stays where it is.
-    """
-    size = F.size("turns")
-    firsts = F.sequence(F.lit(0), size - 1, F.lit(PART_TURNS))
-
-    def parts(first: Column) -> DataFrame:
-        cut = F.slice("turns", 1, F.col("first") + PART_TURNS)
-        return conversations.withColumn("first", first).withColumns(
-            {"all_turns": size, "turns": cut}
-        )
-
-    later = parts(F.explode(F.array_remove(firsts, 0)))
-    partitions = shuffle_partitions(conversations.sparkSession)
-    return parts(F.lit(0)).unionByName(later.repartition(partitions, "conv_id", "first"))
+    """A row for each part, from turn ``first``, with the ``turns`` up to the part's end."""
+    firsts = F.sequence(F.lit(0), F.col("all_turns") - 1, F.lit(PART_TURNS))
+    return (
+        conversations.withColumn("first", F.explode(firsts))
+        .withColumn("turns", F.slice("turns", 1, F.col("first") + PART_TURNS))
+        .repartition(shuffle_partitions(conversations.sparkSession), "conv_id", "first")
+    )
 
 
 def masked_text() -> Column:
