@@ -39,7 +39,6 @@ _WEAK_CLASSES = 300
 _SIGNIFICANCE = 4.5
 # UTF-8 never uses this byte.
 _PADDING = b"\xff"
-_PIECE_BYTES = 128 * 1024
 
 # c * log2(c) for each count of a byte. Integers keep running sums exact wherever a text stands.
 _UNIT = 2**16
@@ -58,7 +57,7 @@ class Fingerprinter:
         Null and empty texts have the empty digest. Any other has at least one feature: a text
         shorter than a window is padded to one. Equal texts have equal digests.
         """
-        return map_texts(text, self._digests, "string", _PIECE_BYTES)
+        return map_texts(text, self._digests, "string")
 
     def _digests(self, texts: list[str]) -> list[str]:
         data, starts, counts = _lay_out(texts)
@@ -78,7 +77,7 @@ def fit_fingerprinter(documents: DataFrame) -> Fingerprinter:
 
     def count_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows = np.zeros(ENTROPY_CLASSES, np.int64)
-        for texts in (piece for batch in batches for piece in pieces(batch[0], _PIECE_BYTES)):
+        for texts in (piece for batch in batches for piece in pieces(batch[0])):
             data, starts, counts = _lay_out(texts)
             classes = _entropy_classes(data)[ranges(starts, counts)]
             windows += np.bincount(classes, minlength=ENTROPY_CLASSES)

@@ -238,7 +238,7 @@ class _Join:
         """Add each set's ``leader_id``, whether it is ``linked`` to it, and its ``group``."""
         best = F.min_by("set_id", "rank").alias("leader"), F.min("rank").alias("leader_rank")
         choices = materialize(taken.groupBy("signature").agg(*best, F.count("*").alias("count")))
-        chosen = materialize(
+        chosen = (
             salted_lookup(taken, choices, ["signature"], "inner", counts=choices)
             .groupBy("set_id")
             .agg(F.min_by("leader", "leader_rank").alias("leader"))
@@ -247,7 +247,7 @@ class _Join:
         sizes = F.size("tokens").cast("bigint") + F.size("leader_tokens")
         least = self.threshold / (1 + self.threshold)
         leaders = sets.toDF("leader", "leader_id", "leader_tokens")
-        followers = chosen.groupBy("leader").count()
+        followers = choices.groupBy("leader").agg(F.max("count").alias("count"))
         return materialize(
             salted_lookup(sets.join(chosen, "set_id"), leaders, ["leader"], counts=followers)
             .withColumn("linked", common * least.denominator >= sizes * least.numerator)

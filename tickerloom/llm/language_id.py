@@ -27,6 +27,8 @@ CHAIN_WORDS = 256
 PASSAGE_CHARS = 1000
 LEXICON_WORDS = 500
 
+# Features are computed once per distinct word of a piece, so larger pieces pay off.
+_PIECE_BYTES = 512 * 1024
 _FEATURE_BITS = 17
 _AFFIX_LENGTHS = (1, 2, 3, 4)
 _NGRAM_LENGTHS = (1, 2, 3)
@@ -90,7 +92,7 @@ class LanguageModel:
         A text that is null or has no letter is ``und`` with score 0 and no spans, as is every
         text if the model learned no language. Each row's result depends on that row alone.
         """
-        return map_texts(text, self._identify, _RESULT)
+        return map_texts(text, self._identify, _RESULT, _PIECE_BYTES)
 
     def _identify(self, texts: list[str]) -> pa.StructArray | list[tuple]:
         words = split_words(texts, letters())

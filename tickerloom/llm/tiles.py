@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tickerloom.llm.words import distinct
 from tickerloom.llm.workers import ship_library
+from tickerloom.operators.joins import salted_lookup
 from tickerloom.scratch import materialize
 
 # A group is cut into blocks of about this many tokens, with each set counted as somewhat larger
@@ -58,7 +59,7 @@ def compare_groups(
     """
     sets = materialize(_with_enough_shared_tokens(sets, pairs, threshold))
     weight = F.sum(F.size("tokens") + _SET_OVERHEAD)
-    sizes = materialize(sets.groupBy("group").agg(F.ceil(weight / BLOCK_TOKENS).alias("blocks")))
+    sizes = sets.groupBy("group").agg(F.ceil(weight / BLOCK_TOKENS).alias("blocks"))
     sized = pairs.join(sizes.toDF("one", "one_blocks"), "one").join(
         sizes.toDF("other", "other_blocks"), "other"
     )
@@ -69,7 +70,7 @@ def compare_groups(
     # The blocks of the smaller group are the ones that get copied.
     tiles = sized.select(F.least(*ends).alias("smaller"), F.greatest(*ends).alias("larger"))
     blocks = materialize(
-        sets.join(sizes, "group")
+        salted_lookup(sets, sizes, ["group"])
         .groupBy("group", F.pmod(F.xxhash64("doc_id"), "blocks").alias("block"))
         .agg(F.collect_list(F.struct("doc_id", "tokens")).alias("sets"))
     )

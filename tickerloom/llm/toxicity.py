@@ -21,7 +21,7 @@ from tickerloom.llm.calibration import ExtremeValueLaw, fit_extreme_value_law
 from tickerloom.llm.samples import labelled_texts
 from tickerloom.llm.segments import Segment, maximal_segments
 from tickerloom.llm.words import Words, letters, look_up, mix, split_words
-from tickerloom.llm.workers import map_texts
+from tickerloom.llm.workers import map_texts, stream_texts
 from tickerloom.scratch import materialize
 
 # A word also counts under its first letters, so that what is learned carries over to inflections.
@@ -161,7 +161,7 @@ def _count_tokens(examples: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarr
 
     cell = F.col("fold") * 2 + F.col("label")
     cells = range(2 * _FOLDS)
-    of_text = map_texts("text", tokens_of_distinct_words, "array<bigint>")
+    of_text = stream_texts("text", tokens_of_distinct_words, "array<bigint>")
     sets = examples.withColumn("tokens", of_text)
     sizes = dict(sets.groupBy(cell).agg(F.sum(F.size("tokens"))).collect())
     totals = np.array([sizes.get(number, 0) for number in cells]).reshape(_FOLDS, 2)

@@ -14,7 +14,6 @@ import numpy as np
 Alphabet = np.ndarray
 
 _CODE_POINTS = sys.maxunicode + 1
-_CODE_POINT_BITS = 21
 
 
 @functools.cache
@@ -88,12 +87,15 @@ class Words:
         A text with fewer words has its whole sequence as one shingle, or none without words.
         """
         counts = np.minimum(self.counts, np.maximum(self.counts - width + 1, 1))
-        firsts = ranges(self.offsets[:-1], counts)
-        ends = np.repeat(self.offsets[1:], counts)
-        shingles = np.zeros(len(firsts), np.uint64)
-        for step in range(width):
-            word = self.hashes.take(firsts + step, mode="clip") * (firsts + step < ends)
-            shingles = mix(shingles + word)
+        # Zeros after each text keep its shingles from reaching into the next.
+        firsts = run_starts(self.counts + width)
+        padded = np.zeros(len(self.hashes) + width * len(counts), np.uint64)
+        padded[ranges(firsts, self.counts)] = self.hashes
+        runs = len(padded) - width + 1
+        sums = sum(
+            padded[step : step + runs] * factor for step, factor in enumerate(_factors(width))
+        )
+        shingles = mix(sums[ranges(firsts, counts)])
         return [distinct(own) for own in np.split(shingles, np.cumsum(counts)[:-1])]
 
 
@@ -112,7 +114,14 @@ def split_words(texts: Sequence[str], alphabet: Alphabet) -> Words:
 
 def _hash_runs(chars: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     places = ranges(np.zeros_like(lengths), lengths)
-    return mix(np.add.reduceat(mix(places << _CODE_POINT_BITS | chars), run_starts(lengths)))
+    terms = _factors(lengths.max(initial=0)).take(places)
+    terms *= chars
+    return mix(np.add.reduceat(terms, run_starts(lengths)))
+
+
+def _factors(count: int) -> np.ndarray:
+    """A random odd factor for each place of a sequence, whose weighted sum then makes a hash."""
+    return mix(np.arange(count)) | np.uint64(1)
 
 
 def code_points(text: str) -> np.ndarray:

@@ -26,8 +26,8 @@ from tickerloom.scratch import scratch_folder
 from tickerloom.sources.files import Folder
 
 # Text is handed over in pieces of about this size, plus at most one text. Working arrays are some
-# fifty times larger than their text, so this bounds a worker's memory.
-PIECE_BYTES = 512 * 1024
+# fifty times larger than their text, so this bounds a worker's memory and keeps them in cache.
+PIECE_BYTES = 128 * 1024
 
 Values = pa.Array | list
 
@@ -52,18 +52,22 @@ def map_texts(
 
 
 def stream_texts(
-    text: ColumnOrName, function: Callable[[list[str]], pa.Array], returns: str, piece_bytes: int
+    text: ColumnOrName,
+    function: Callable[[list[str]], Values],
+    returns: str,
+    piece_bytes: int = PIECE_BYTES,
 ) -> Column:
     """``map_texts`` for results as large as the texts: each piece's are sent back at once.
 
     Such a column takes a Python worker of its own, whereas several of ``map_texts`` share one.
     """
+    arrow_type = to_arrow_type(DataType.fromDDL(returns))
 
     def over_pieces(batches: typing.Iterator[pa.Array]) -> typing.Iterator[pa.Array]:
         for texts in batches:
             for piece in pieces(texts, piece_bytes):
-                yield function(piece)
-                _release_memory()
+                yield pa.array(function(piece), arrow_type)
+            _release_memory()
 
     ship_library()
     return F.arrow_udf(over_pieces, DataType.fromDDL(returns))(as_column(text).cast("string"))
