@@ -19,7 +19,8 @@ from tickerloom.llm.workers import map_arrays, stream_texts
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
-_WORDS_PER_CALL = 8192
+_WORDS_PER_CALL = 16_384
+_WORDS_PER_LINE = 64
 # A worker remembers the ids of the first words that it meets, up to this size.
 _MEMORY_BYTES = 8 * 1024 * 1024
 
@@ -89,6 +90,7 @@ class _Backend:
         self._codec = codec
         self._tokenizer = build_tokenizer(model)
         self._may_border_cut = np.isin(np.arange(256), model.word_border_bytes)
+        self._plain_word = model.plain_word
         self._words = pa.array([], pa.large_string())
         self._ids_of_words = pa.array([], pa.list_(pa.int32()))
         # The last entry is for ids that stand for no piece.
@@ -107,7 +109,7 @@ class _Backend:
         known = len(self._words)
         coded = pa.concat_arrays([self._words, words]).dictionary_encode()
         of_new_words = (
-            self._encode_each(coded.dictionary[start : start + _WORDS_PER_CALL].to_pylist())
+            self._encode_words(coded.dictionary[start : start + _WORDS_PER_CALL])
             for start in range(known, len(coded.dictionary), _WORDS_PER_CALL)
         )
         ids_of_words = pa.concat_arrays([self._ids_of_words, *of_new_words])
@@ -116,6 +118,18 @@ class _Backend:
         ids = ids_of_words.take(coded.indices[known:])
         return pa.ListArray.from_arrays(ids.offsets.take(first_words), ids.values)
 
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Plain words are encoded as lines, which is faster, and parted again at the markers."""
+        is_plain = pc.match_substring_regex(words, self._plain_word).to_numpy(zero_copy_only=False)
+        plain = words.filter(is_plain).to_pylist()
+        starts = range(0, len(plain), _WORDS_PER_LINE)
+        ids = self._encode_each([" ".join(plain[n : n + _WORDS_PER_LINE]) for n in starts]).values
+        firsts = np.flatnonzero(np.append(self._has_prefix[ids.to_numpy()], True))
+        of_plain = pa.ListArray.from_arrays(firsts.astype(np.int32), ids)
+        of_others = self._encode_each(words.filter(~is_plain).to_pylist())
+        places = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
+        return pa.concat_arrays([of_plain, of_others]).take(places)
+
     def _encode_each(self, words: list[str]) -> pa.ListArray:
         encoded = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
         return pa.array([word.ids for word in encoded], pa.list_(pa.int32()))

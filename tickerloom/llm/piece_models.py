@@ -65,6 +65,14 @@ class PieceModel:
         last = ord("~") if self.character_map else 0xFF
         return [byte for byte in range(ord("!"), last + 1) if byte not in MARKER.encode()]
 
+    @property
+    def plain_word(self) -> str:
+        """A pattern for words in which the first piece, and no other, starts with the marker."""
+        has_marker = any(piece.text == MARKER for piece in self.pieces)
+        if not (has_marker and self.word_border_bytes):
+            return r"[^\s\S]"
+        return r"\A[!-~]+\z" if self.character_map else rf"\A[^ {MARKER}]+\z"
+
     def surface(self, piece: Piece) -> bytes:
         """The UTF-8 bytes that a piece decodes to."""
         if piece.kind == Kind.BYTE:
